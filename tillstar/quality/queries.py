@@ -6,8 +6,8 @@ from tillstar.plans.warehouse import Warehouse
 from tillstar.quality import audits, profiles
 from tillstar.quality.star_schema import faulty_sales_lines
 from tillstar.sources.inputs import RawLayer, input_path, read_events, read_input, read_monthly_rates
-from tillstar.sources.scratch import materialize, scratch_folder
-from tillstar.warehouse.queries import keyed_sales
+from tillstar.sources.scratch import scratch_folder
+from tillstar.warehouse.facts import standalone_sales_fact
 
 RAW_TABLES = ("raw_event", "raw_ip_location", "raw_product")
 
@@ -23,7 +23,8 @@ def dq_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines, before copies are removed, that break the grain, lack a key or are negative."""
-    return faulty_sales_lines(materialize(keyed_sales(spark, data_dir, keep_copies=True), "sales_with_copies"))
+    inputs = (read_input(spark, data_dir, name) for name in ("raw_event", "raw_ip_location", "exchange_rate_monthly"))
+    return faulty_sales_lines(standalone_sales_fact(*inputs, keep_copies=True))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,16 @@ LINE_FAULTS = {
 
 def faulty_sales_lines(fact: DataFrame) -> DataFrame:
     """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well."""
-    repeated = (
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in LINE_FAULTS.items())
+    findings = [
+        "'duplicate_sales_order_detail_key', occurrences, bigint(occurrences > 1)",
+        *(f"'{name}', 1L, {name}" for name in LINE_FAULTS),
+    ]
+    return (
         fact.groupBy(*LINE_KEY)
-        .agg(F.expr("count(*) AS total_rows"))
-        .where("total_rows > 1")
-        .selectExpr("'duplicate_sales_order_detail_key' AS test_name", *LINE_KEY, "total_rows")
+        .agg(F.expr("count(*) AS occurrences"), *counts)
+        .selectExpr(*LINE_KEY, f"stack({len(findings)}, {', '.join(findings)}) AS (test_name, total_rows, times)")
+        .where("times > 0")
+        .selectExpr("*", "explode(sequence(1, times))")
+        .selectExpr("test_name", *LINE_KEY, "total_rows")
     )
-    faults = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in LINE_FAULTS.items())
-    faulty = fact.selectExpr(f"explode(array({faults})) AS test_name", *LINE_KEY, "1L AS total_rows")
-    return repeated.union(faulty.where("test_name IS NOT NULL"))

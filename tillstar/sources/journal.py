@@ -14,7 +14,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.files = Files(spark, folder)
-        self._folder = folder
+        self.folder = folder
         self._number = 0
         self._entry: dict = {}
 
@@ -36,4 +36,4 @@ class Journal:
         self._number, self._entry = self._number + 1, entry
 
     def _entry_path(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self.folder}/{number:08d}.json"

@@ -43,6 +43,9 @@ def keep_current(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(target, batch_id):
             apply(batch, batch_id)
+        elif output_mode == "update":
+            # A streaming aggregation saves its state only when the batch is consumed.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)

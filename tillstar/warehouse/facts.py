@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import date_key
 from tillstar.operators.numbering import number_rows
-from tillstar.warehouse.keys import KeyRegistry
-from tillstar.warehouse.sales import with_dollars, with_places
+from tillstar.sources.scratch import scratch_folder
+from tillstar.warehouse.keys import KeyRegistry, member_mentions
+from tillstar.warehouse.sales import sales_lines, with_dollars, with_places
 
 SALES_SOURCE = "raw_event"
 RATES_SOURCE = "exchange_rate_monthly"
@@ -62,6 +63,15 @@ def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFra
     return keyed.withColumns(own_keys).selectExpr(*SALES_FACT_COLUMNS, "product_id", "rate_source")
 
 
+def standalone_sales_fact(
+    events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame, keep_copies: bool = False
+) -> DataFrame:
+    """The whole fact outside any warehouse, with the keys that a first build would hand out."""
+    keys = KeyRegistry(events.sparkSession, scratch_folder(events.sparkSession, "dimension_keys"))
+    keys.register(member_mentions(events, ip_locations, monthly_rates))
+    return sales_fact(sales_lines(events, keep_copies=keep_copies), ip_locations, monthly_rates, keys)
+
+
 def rate_fact(monthly_rates: DataFrame, currency_keys: DataFrame) -> DataFrame:
     """The monthly dollar rates, numbered by currency and month and keyed to both dimensions."""
     return (

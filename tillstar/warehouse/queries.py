@@ -13,7 +13,7 @@ from tillstar.sources.rate_lists import read_rate_list, write_rate_list
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.table import scratch_table, stored
 from tillstar.warehouse import customer_history, dimensions, facts, incremental, keys, staging
-from tillstar.warehouse.sales import LINE_KEY, dollar_sales, read_sales, sales_lines
+from tillstar.warehouse.sales import LINE_KEY, dollar_sales, read_sales
 
 # The days on which the incremental jobs are replayed unless others are given.
 RUN_DAYS = (date(2024, 1, 1), date(2024, 2, 1), date(2024, 4, 1))
@@ -104,18 +104,10 @@ def fact_exchange_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_model(facts.rate_fact(rates, currency_keys), "fact_exchange_rate", facts.RATES_SOURCE)
 
 
-def keyed_sales(spark: SparkSession, data_dir: str, keep_copies: bool = False) -> DataFrame:
-    """The rows of a fully built sales fact, not yet stored."""
-    events, ip_locations, rates = _sales_inputs(spark, data_dir)
-    registry = keys.KeyRegistry(spark, scratch_folder(spark, "dimension_keys"))
-    registry.register(keys.member_mentions(events, ip_locations, rates))
-    return facts.sales_fact(sales_lines(events, keep_copies=keep_copies), ip_locations, rates, registry)
-
-
 def fact_sales_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cart line of a successful checkout, with dimension keys and dollar amounts."""
-    fact = _stored_model(keyed_sales(spark, data_dir), "fact_sales_order_detail", facts.SALES_SOURCE)
-    return fact.selectExpr(*facts.SALES_FACT_COLUMNS)
+    fact = facts.standalone_sales_fact(*_sales_inputs(spark, data_dir))
+    return _stored_model(fact, "fact_sales_order_detail", facts.SALES_SOURCE).selectExpr(*facts.SALES_FACT_COLUMNS)
 
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
