@@ -56,6 +56,9 @@ PAYLOADS = [
     '{"ip": "1.2.3.4", "ip": null, "a": 1, "a": "last", "\\u0062": true, "": {"k": 1, "k": 2}, "A": [[]]}',
     '{"\\u0069p": "9.9.9.9", "email_address": true, "note": "say \\"x\\": 1.5, \\\\", "big": ' + "9" * 45 + "}",
     json.dumps({f"field {number}": number for number in range(40)} | {"ip": "::1", "email_address": "\N{RING}ab@x"}),
+    '{"nested": {"ip": "10.0.0.2"}, "email_address" :"bo@y.example", "_end": 0, "_broken": 1}',
+    '{"note": "ip", "ip": "10.0.0.3", "email_address": "q\\"uote@x.example"}',
+    '{"ip": {"v4": "10.0.0.4"}}',
     "",
     *NOT_OBJECTS,
 ]
@@ -72,6 +75,9 @@ FIELDS = [
     '"cart_products": [{"option": [{"value_id": false}]}, {}, {"option": null}]',
     '"cart_products": ["gift wrap", {"option": ""}]',
     '"cart_products": [{"option": [3]}]',
+    '"cart_products": [{"price": "1"}, ""], "option": [{"value_id": 1}, null]',
+    '"option": [[{"value_id": 1}]], "_end": 0, "_broken": true',
+    '"ip" : "[1]", "order_id":"\\u00017\\u0001", "store_id": "\\u005b", "resolution": ": 5", "local_time": "a\\": 1"',
     '"ip": "first", "ip": "last", "IP": "other", "unknown": {"deep": [1.0]}',
     '"user_agent": "caf\\u00e9 \\ud83d\\udc8d \N{RING} \\"q\\" \\\\ \\n \N{LINE SEPARATOR}"',
 ]
@@ -162,7 +168,7 @@ def _random_event(draw, device, second):
 
 def _place(draw):
     return {
-        part: draw.choice([None, "", "-", "Vel", "Vel ", 'a,"b"'])
+        part: draw.choice([None, "", "-", "Vel", "Vel ", "Vel\t", 'a,"b"'])
         for part in ("country_code", "country_name", "region", "city")
     }
 

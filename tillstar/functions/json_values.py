@@ -1,4 +1,4 @@
-"""Strict, lossless JSON parsing into Spark's VARIANT type.
+"""Strict, lossless parsing of JSON of any shape into Spark's VARIANT type.
 
 Spark's own parser overlooks text after the first value, refuses repeated field names and respells
 numbers (``7.0`` becomes ``7``). ``with_json_value`` closes these three gaps without leaving the JVM.
@@ -6,26 +6,25 @@ numbers (``7.0`` becomes ``7``). ``with_json_value`` closes these three gaps wit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _SHORT_INTEGER = r"-?[0-9]{1,38}+(?![0-9.eE])"
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 # Everything up to the next number that Spark would respell, and that number.
-_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({NUMBER})(?!\s*+:)'
 _MAY_HOLD_FRAGILE_NUMBER = r"[:,\[]\s*+-?(?:[0-9]++[.eE]|[0-9]{39})"
 
 
 def with_json_value(rows: DataFrame, text: str, name: str, number_prefix: str | None = None) -> DataFrame:
     """Add the VARIANT column ``name``: the one strict JSON value in ``text``, or null if it is anything else.
 
-    Of repeated field names the last counts; this switches the matching session setting on. With a
-    ``number_prefix``, fractions, exponents and integers beyond 38 digits become strings that hold
-    the prefix and the number as written.
+    With a ``number_prefix``, fractions, exponents and integers beyond 38 digits become strings that
+    hold the prefix and the number as written.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_names(rows.sparkSession)
     source = F.col(text)
     if number_prefix is not None:
         quoted = F.regexp_replace(source, _NEXT_FRAGILE_NUMBER, f'$1"{number_prefix}$2"')
@@ -38,25 +37,11 @@ def with_json_value(rows: DataFrame, text: str, name: str, number_prefix: str |
     return computed_once(computed_once(rows, "_sealed", sealed), name, value).drop("_sealed")
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of repeated field names count when this session parses JSON into VARIANT."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that later filters use it rather than compute it again."""
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def is_object(value: str) -> str:
-    """SQL that tells whether a VARIANT expression is a JSON object."""
-    return f"try_cast({value} AS struct<_:boolean>) IS NOT NULL"
-
-
-def is_array(value: str) -> str:
-    """SQL that tells whether a VARIANT expression is a JSON array."""
-    return f"try_cast({value} AS array<struct<_:boolean>>) IS NOT NULL"
-
-
-def json_type(value: str) -> str:
-    """SQL for the JSON name of a VARIANT expression's type."""
-    scalar = (
-        f"CASE schema_of_variant({value}) WHEN 'STRING' THEN 'string' WHEN 'VOID' THEN 'null' "
-        "WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END"
-    )
-    return f"CASE WHEN {is_object(value)} THEN 'object' WHEN {is_array(value)} THEN 'array' ELSE {scalar} END"

@@ -1,12 +1,10 @@
 """Views that show personal data to admins only. Stored values are never changed."""
 
-import uuid
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.json_values import with_json_value
 from tillstar.functions.masking import mask_email, mask_ip
+from tillstar.governance.payloads import mask_fields
 
 ADMIN = "admin"
 VIEWER = "viewer"
@@ -20,7 +18,7 @@ MASKS = {
     "ip_address": mask_ip,
 }
 PAYLOAD = "payload_json"
-PAYLOAD_FIELDS = ("email_address", "ip")
+PAYLOAD_MASKS = {"email_address": mask_email, "ip": mask_ip}
 
 
 def secure_view(rows: DataFrame, role: str) -> DataFrame:
@@ -28,31 +26,10 @@ def secure_view(rows: DataFrame, role: str) -> DataFrame:
     if role == ADMIN:
         return rows
     masked = rows.withColumns({name: mask(F.col(name)) for name, mask in MASKS.items() if name in rows.columns})
-    return _mask_payload(masked) if PAYLOAD in rows.columns else masked
+    return mask_fields(masked, PAYLOAD, PAYLOAD_MASKS) if PAYLOAD in rows.columns else masked
 
 
 def by_role(rows: DataFrame) -> DataFrame:
     """The admin's and the viewer's view side by side, told apart by ``role``."""
     admin, viewer = (secure_view(rows, role).selectExpr(f"'{role}' AS role", "*") for role in (ADMIN, VIEWER))
     return admin.union(viewer)
-
-
-def _mask_payload(rows: DataFrame) -> DataFrame:
-    """Mask top-level fields of the source document. What cannot be masked with certainty becomes null.
-
-    Numbers travel as marked strings and are unquoted at the end, so that they keep every digit.
-    """
-    number_mark = f"#{uuid.uuid4().hex}#"
-
-    def protect(name: Column, value: Column) -> Column:
-        text = value.cast("string")
-        is_text = (F.schema_of_variant(value) == "STRING") & ~text.startswith(number_mark)
-        masked = F.coalesce(*(F.when(name == field, MASKS[field](text)) for field in PAYLOAD_FIELDS))
-        return F.when(~name.isin(*PAYLOAD_FIELDS), value).when(is_text, masked.cast("variant"))
-
-    document = F.to_json(F.transform_values(F.col("_payload").try_cast("map<string,variant>"), protect))
-    return (
-        with_json_value(rows, PAYLOAD, "_payload", number_prefix=number_mark)
-        .withColumn(PAYLOAD, F.regexp_replace(document, f'"{number_mark}([^"]+)"', "$1"))
-        .drop("_payload")
-    )

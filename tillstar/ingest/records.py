@@ -5,15 +5,20 @@ Both readers are SQL expressions generated from the declared schema, so a new fi
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
-
-from tillstar.functions.json_values import computed_once, is_array, is_object, with_json_value
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from tillstar.functions.json_fields import (
+    is_literal,
+    is_nested,
+    literal,
+    members,
+    nested_text,
+    scalar_text,
+    with_json_fields,
+)
 from tillstar.functions.text import WHITE_SPACE, has_content
-from tillstar.sources.schemas import EVENT, record
+from tillstar.sources.schemas import EVENT
 
 NOT_AN_OBJECT = "not_json_object"
 WRONG_TYPE = "wrong_type"
@@ -26,21 +31,20 @@ def normalize_documents(documents: DataFrame) -> DataFrame:
     Loose values are coerced rather than refused: scalars become text, a list that is not an array
     becomes empty, members that are not objects vanish and an unreadable amount is 0.
     """
-    loose = _loose_type(record("_id", *(field for field in EVENT if field.name not in ("event_id", "payload_json"))))
-    object_id = """try_variant_get(_doc._id, '$["$oid"]')"""
-    columns = {field.name: _rebuild(f"_doc.{field.name}", field, _coerce) for field in EVENT}
-    columns["event_id"] = f"if({_is_scalar('_doc._id')}, {_as_text('_doc._id')}, {_as_text(object_id)})"
-    columns["payload_json"] = "doc"
+    fields = [field for field in EVENT if field.name not in ("event_id", "payload_json")]
+    identity = f"""if({is_nested("_doc._id")}, get_json_object(_doc._id, "$['$oid']"), _doc._id)"""
     skip_reason = (
         f"CASE WHEN _malformed THEN '{NOT_AN_OBJECT}' "
         f"WHEN exists(cart_products, member -> member.amount IS NULL) THEN '{AMOUNT_OUT_OF_RANGE}' END"
     )
-    parsed = with_json_value(documents, "doc", "_value", number_prefix="")
-    return (
-        computed_once(parsed, "_doc", F.expr(f"try_cast(_value AS {loose})"))
-        .selectExpr("doc_no", *(f"{value} AS {name}" for name, value in columns.items()), "_doc IS NULL AS _malformed")
-        .selectExpr("* EXCEPT (_malformed)", f"{skip_reason} AS skip_reason")
+    events = with_json_fields(documents, "doc", ["_id", *(field.name for field in fields)], "_doc").selectExpr(
+        "doc_no",
+        f"{_as_text(identity)} AS event_id",
+        *(f"{_coerced('_doc', field)} AS {field.name}" for field in fields),
+        "doc AS payload_json",
+        "_doc IS NULL AS _malformed",
     )
+    return events.selectExpr("* EXCEPT (_malformed)", f"{skip_reason} AS skip_reason")
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -49,84 +53,76 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A good ``line`` is one strict JSON object in which text fields hold scalars, integer fields hold
     unquoted 64-bit integers and lists hold objects. Null, missing and unknown fields are fine.
     """
-    parsed = with_json_value(lines.where(has_content("line")), "line", "_value", number_prefix="").selectExpr(
-        *lines.columns,
-        f"try_cast(_value AS {_shallow_type(schema)}) AS _fields",
-        f"try_cast(_value AS {schema.simpleString()}) AS _record",
-    )
-    rejection = (
-        f"CASE WHEN _fields IS NULL THEN '{NOT_AN_OBJECT}' WHEN NOT ({_fits('_fields', schema)}) THEN '{WRONG_TYPE}' END"
-    )
-    values = (f"{_rebuild(f'_record.{field.name}', field, lambda value, _: value)} AS {field.name}" for field in schema)
-    return computed_once(parsed, "rejection", F.expr(rejection)).selectExpr(*lines.columns, "rejection", *values)
-
-
-def _loose_type(declared: DataType) -> str:
-    """The declared nesting with a VARIANT at every leaf."""
-    if isinstance(declared, ArrayType):
-        return f"array<{_loose_type(declared.elementType)}>"
-    if isinstance(declared, StructType):
-        return "struct<" + ",".join(f"{field.name}:{_loose_type(field.dataType)}" for field in declared) + ">"
-    return "variant"
-
-
-def _shallow_type(declared: StructType) -> str:
-    return "struct<" + ",".join(f"{name}:variant" for name in declared.names) + ">"
+    parsed = with_json_fields(lines.where(has_content("line")), "line", schema.names, "_fields")
+    rejection = f"""CASE WHEN _fields IS NULL THEN '{NOT_AN_OBJECT}'
+                         WHEN {_misfits("_fields", "_record", schema)} THEN '{WRONG_TYPE}' END"""
+    typed = parsed.selectExpr("*", f"{_typed('_fields', schema)} AS _record")
+    return typed.selectExpr(*lines.columns, f"{rejection} AS rejection", "_record.*")
 
 
-def _is_scalar(value: str) -> str:
-    return f"NOT ({is_object(value)} OR {is_array(value)})"
-
-
-def _fits(fields: str, declared: StructType) -> str:
-    """Whether every VARIANT in the struct ``fields`` suits its declared type."""
-    conditions = []
+def _typed(fields: str, declared: StructType) -> str:
+    """The record for a struct of marked values. Integers, lists and members that do not fit are null."""
+    values = []
     for field in declared:
         value = f"{fields}.{field.name}"
         if isinstance(field.dataType, ArrayType):
             member, inner = f"{field.name}_member", field.dataType.elementType
-            members = f"try_cast({value} AS array<{_shallow_type(inner)}>)"
-            suits = f"forall({members}, {member} -> {member} IS NOT NULL AND {_fits(member, inner)}) IS TRUE"
+            fitting = f"get(filter(array({_typed(member, inner)}), typed -> NOT {_misfits(member, 'typed', inner)}), 0)"
+            values.append(f"if({value} IS NULL, array(), transform({members(value, inner.names)}, {member} -> {fitting}))")
+        elif isinstance(field.dataType, LongType):
+            values.append(f"try_cast({literal(value)} AS bigint)")
+        else:
+            values.append(scalar_text(value))
+    return _struct(declared, values)
+
+
+def _misfits(fields: str, typed: str, declared: StructType) -> str:
+    """Whether the marked ``fields`` are missing altogether or lost something on the way to ``typed``."""
+    faults = [f"{fields} IS NULL"]
+    for field in declared:
+        if isinstance(field.dataType, ArrayType):
+            faults.append(f"exists({typed}.{field.name}, entry -> entry IS NULL) IS NOT FALSE")
         elif isinstance(field.dataType, LongType):
-            suits = f"schema_of_variant({value}) = 'BIGINT'"
+            faults.append(f"{fields}.{field.name} IS NOT NULL AND {typed}.{field.name} IS NULL")
         else:
-            suits = _is_scalar(value)
-        conditions.append(f"({value} IS NULL OR is_variant_null({value}) OR {suits})")
-    return " AND ".join(conditions)
+            faults.append(is_nested(f"{fields}.{field.name}"))
+    return f"(({' OR '.join(faults)}) IS TRUE)"
 
 
-def _rebuild(value: str, field: StructField, leaf: Callable[[str, StructField], str]) -> str:
-    """Apply ``leaf`` to every scalar under ``value``. Lists lose null members and are never null."""
+def _coerced(fields: str, field: StructField) -> str:
+    value = f"{fields}.{field.name}"
     if not isinstance(field.dataType, ArrayType):
-        return leaf(value, field)
-    member = f"{field.name}_member"
-    parts = (f"'{part.name}', {_rebuild(f'{member}.{part.name}', part, leaf)}" for part in field.dataType.elementType)
-    members = f"filter({value}, {member} -> {member} IS NOT NULL)"
-    return f"coalesce(transform({members}, {member} -> named_struct({', '.join(parts)})), array())"
+        return {"time_stamp": _as_seconds, "amount": _as_quantity}.get(field.name, _as_text)(value)
+    member, inner = f"{field.name}_member", field.dataType.elementType
+    objects = f"filter({members(value, inner.names)}, {member} -> {member} IS NOT NULL)"
+    typed = _struct(inner, [_coerced(member, part) for part in inner])
+    return f"coalesce(transform({objects}, {member} -> {typed}), array())"
 
 
-def _coerce(value: str, field: StructField) -> str:
-    return {"time_stamp": _as_seconds, "amount": _as_quantity}.get(field.name, _as_text)(value)
+def _struct(declared: StructType, values: list[str]) -> str:
+    return "struct(" + ", ".join(f"{value} AS {name}" for name, value in zip(declared.names, values)) + ")"
 
 
 def _as_text(value: str) -> str:
-    text = f"cast({value} AS string)"
-    is_boolean = f"{text} IN ('true', 'false') AND schema_of_variant({value}) = 'BOOLEAN'"
-    return f"if({is_boolean}, if({text} = 'true', 'True', 'False'), {text})"
+    return f"""CASE
+        WHEN {is_literal(value, "true")} THEN 'True'
+        WHEN {is_literal(value, "false")} THEN 'False'
+        WHEN {is_nested(value)} THEN {nested_text(value)}
+        ELSE {scalar_text(value)} END"""
 
 
 def _as_seconds(value: str) -> str:
-    text = f"cast({value} AS string)"
-    return rf"if(schema_of_variant({value}) = 'BIGINT' OR {text} RLIKE r'\A[0-9]+\z', try_cast({text} AS bigint), NULL)"
+    text = scalar_text(value)
+    return rf"try_cast(coalesce({literal(value)}, if({text} RLIKE r'\A[0-9]+\z', {text}, NULL)) AS bigint)"
 
 
 def _as_quantity(value: str) -> str:
     """A number or numeric text cut toward zero. Null stands for infinite or beyond 64 bits."""
-    text = f"btrim(cast({value} AS string), '{WHITE_SPACE}')"
+    text = f"btrim({scalar_text(value)}, '{WHITE_SPACE}')"
     mantissa = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)"
     return rf"""CASE
         WHEN {text} RLIKE r'\A[+-]?[0-9]++\.?[0-9]*\z' THEN try_cast(substring_index({text}, '.', 1) AS bigint)
         WHEN {text} RLIKE r'{mantissa}(?:[eE][+-]?[0-9]+)?\z' THEN try_cast(try_cast({text} AS double) AS bigint)
         WHEN {text} RLIKE r'(?i)\A[+-]?inf(?:inity)?\z' THEN NULL
-        WHEN schema_of_variant({value}) = 'BOOLEAN' AND {text} = 'true' THEN 1L
+        WHEN {is_literal(value, "true")} THEN 1L
         ELSE 0L END"""

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+# By default Spark cuts files into splits of between these sizes.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
+
 _SMALLEST_TASK_BYTES = 64 * 1024
 
 
@@ -25,7 +28,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def spread_unsplittable(rows: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:

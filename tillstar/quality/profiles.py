@@ -7,11 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.json_values import json_type, with_json_value
+from tillstar.functions.json_values import with_json_value
+from tillstar.functions.literals import translate
 from tillstar.functions.times import utc_date
 from tillstar.operators.sizing import spread
 from tillstar.sources.inputs import literal_rows
 
+# JSON types by the first letters of their VARIANT type. All others are numbers.
+_JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "OB": "object", "AR": "array", "": "invalid"}
+
 
 def profile(table: DataFrame, null_columns: Sequence[str], distinct_columns: Sequence[str]) -> DataFrame:
     """One row with ``total_rows`` and an exact ``null_<column>`` or ``distinct_<column>`` for each column."""
@@ -71,14 +75,15 @@ def payload_census(events: DataFrame) -> DataFrame:
     Payloads are reduced to their shape before any shuffle, and fields are listed once per shape.
     """
     parsed = with_json_value(spread(events).select("event_id", "collection", "payload_json"), "payload_json", "payload")
-    types = f"transform_values(try_cast(payload AS map<string,variant>), (name, value) -> {json_type('value')})"
+    types = "transform_values(try_cast(payload AS map<string,variant>), (name, value) -> left(schema_of_variant(value), 2))"
     shapes = parsed.selectExpr("event_id", "collection", f"to_json({types}) AS shape").distinct()
     fields = "map_entries(from_json(shape, 'map<string,string>'))"
-    invalid = "array(struct(string(NULL) AS key, 'invalid' AS value))"
+    no_object = "array(struct(string(NULL) AS key, '' AS value))"
+    json_type = F.coalesce(translate("letters", _JSON_TYPES), F.lit("number"))
     return (
         shapes.groupBy("collection", "shape")
         .count()
-        .selectExpr("collection", f"inline(coalesce({fields}, {invalid})) AS (field_name, json_type)", "count")
-        .groupBy("collection", "field_name", "json_type")
+        .selectExpr("collection", f"inline(coalesce({fields}, {no_object})) AS (field_name, letters)", "count")
+        .groupBy("collection", "field_name", json_type.alias("json_type"))
         .agg(F.sum("count").alias("events"))
     )

@@ -39,9 +39,15 @@ class Dimension:
 
     @property
     def member_id(self) -> str:
-        """SQL for one text that identifies a member. In a compound id, nulls are equal."""
-        columns = ", ".join(self.id_columns)
-        return columns if len(self.id_columns) == 1 else f"to_json(array({columns}))"
+        """SQL for one text that identifies a member and sorts as its id columns do.
+
+        In a compound id, null equals the empty string. Each part ends in two NULs, which sort before
+        any content, because a NUL within a part is followed by U+0001.
+        """
+        if len(self.id_columns) == 1:
+            return self.id_columns[0]
+        parts = (f"replace(coalesce({part}, ''), chr(0), chr(0) || chr(1))" for part in self.id_columns)
+        return f"concat_ws(chr(0) || chr(0), {', '.join(parts)})"
 
     def numbered(self, members: DataFrame) -> DataFrame:
         """Key the members 1 to N in id order, regardless of earlier builds."""
@@ -82,11 +88,15 @@ class KeyRegistry:
         All dimensions share one shuffle, one sort and one commit. The new keys and the count of keys
         in use are committed together, so a stopped run cannot hand out a key twice.
         """
-        members = reduce(DataFrame.union, (_identify(*mention) for mention in mentions.items())).distinct()
+        named = (
+            rows.selectExpr(f"'{dimension.name}' AS dimension", f"{dimension.member_id} AS member_id")
+            for dimension, rows in mentions.items()
+        )
+        members = reduce(DataFrame.union, named).where("member_id IS NOT NULL").distinct()
         if self._table.exists():
             members = members.join(self._table.read(), ["dimension", "member_id"], "left_anti")
         in_use = self._table.progress().get("last_keys")
-        numbered = number_series(members, "dimension", ["id_parts", "member_id"], "member_key", in_use)
+        numbered = number_series(members, "dimension", ["member_id"], "member_key", in_use)
         entries = numbered.rows.selectExpr("member_id", "member_key", f"{run} AS first_run", "dimension")
         self._table.append(entries, last_keys=numbered.last)
 
@@ -109,13 +119,3 @@ class KeyRegistry:
         identified = lines.selectExpr("*", *(f"{dimension.member_id} AS {name}" for name, dimension in ids.items()))
         lookups = [(self.keys_of(dimension, name), [name]) for name, dimension in ids.items()]
         return look_up(identified, *lookups, spread_by="event_id").drop(*ids)
-
-
-def _identify(dimension: Dimension, mentions: DataFrame) -> DataFrame:
-    """``id_parts`` gives compound ids their order, which their JSON text would not."""
-    parts = f"array({', '.join(dimension.id_columns)})" if len(dimension.id_columns) > 1 else "NULL"
-    return mentions.selectExpr(
-        f"'{dimension.name}' AS dimension",
-        f"{dimension.member_id} AS member_id",
-        f"cast({parts} AS array<string>) AS id_parts",
-    ).where("member_id IS NOT NULL")
