@@ -2,12 +2,13 @@
 
 import csv
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
 from tests.helpers import Stopped, assert_same_rows, defined_rows, event, frame, stopping_at, table_rows
+from tests.html_tree import title_of
 from tillstar.enrichment import addresses, crawl, queries, work_list
 from tillstar.functions.html_titles import find_title
 from tillstar.plans.product_names import ProductEnrichment
@@ -32,6 +33,10 @@ PAGES = {
     "<![oops]><h1>A</h1>": ("A", 5),
     "<img class=page-title>x<h1 class=Page-Title>A</h1>": ("A", 5),
     "<div>" * 20_000 + "<h1>deep</h1>": ("deep", 5),
+    "<h1>A<a href=/b/>B</a><i class=page-title />C</h1>D": ("A B C", 5),
+    '<meta content="a > b" property=og:title><meta property="og:title" content="cut': ("a > b", 1),
+    "<h1>&#" + "1" * 5_000 + ";": ("&#" + "1" * 5_000 + ";", 5),
+    "<a " * 50_000: (None, None),
     "<p>none</p>": (None, None),
     "": (None, None),
     None: (None, None),
@@ -50,7 +55,7 @@ def slug(url):
 def outcome(fetch):
     code = fetch["status_code"]
     if code in (200, 201):
-        name = find_title(fetch["html"])[0] or slug(fetch["final_url"] or fetch["url"])
+        name = title_of(fetch["html"])[0] or slug(fetch["final_url"] or fetch["url"])
         status, reason = ("success", None) if name else ("failed", "title_not_found")
     elif code is None:
         status, name, reason = "failed", slug(fetch["url"]), fetch["error"]
@@ -84,8 +89,13 @@ def test_titles_follow_the_order_of_preference():
     assert {page: find_title(page) for page in PAGES} == PAGES
 
 
+def test_titles_agree_with_an_element_tree(large_sample_dir):
+    pages = [row["html"] for row in table_rows(large_sample_dir, "page_fetches")]
+    assert list(map(find_title, pages)) == list(map(title_of, pages))
+
+
 def test_every_stored_page_gets_its_title(spark, data_dir):
-    expected = [(row["fetch_id"], *find_title(row["html"])) for row in table_rows(data_dir, "page_fetches")]
+    expected = [(row["fetch_id"], *title_of(row["html"])) for row in table_rows(data_dir, "page_fetches")]
     assert_same_rows(queries.page_titles(spark, data_dir), expected)
 
 
@@ -95,6 +105,13 @@ def test_crawl_and_retry_agree_with_a_sequential_crawler(spark, data_dir):
     assert_same_rows(queries.retry_failed_products(spark, data_dir), [(key, *row.values()) for key, row in retried.items()])
 
 
+def test_outcome_counts_cover_every_crawled_product_once(spark, awkward_dir):
+    first, retried = replay_crawler(awkward_dir)
+    expected = Counter(("retry" if key in retried else "crawl", row["status"]) for key, row in (first | retried).items())
+    counts = queries.crawl_outcome_counts(spark, awkward_dir).groupBy("stage", "status").sum("products")
+    assert_same_rows(counts, [(*key, count) for key, count in expected.items()])
+
+
 def test_every_listed_product_gets_the_last_word_on_it(spark, data_dir):
     first, retried = replay_crawler(data_dir)
     expected = []

@@ -148,6 +148,14 @@ def test_the_monitoring_robot_is_found_by_its_behavior_alone(spark, large_sample
     assert [(row["device_id"], row["reason"] in robots.SIGNALS) for row in found] == [(busiest, True)]
 
 
+def test_headline_figures_leave_out_the_robot(spark, sample_dir):
+    (robot, _), *_ = Counter(row["device_id"] for row in table_rows(sample_dir, "raw_event")).most_common(1)
+    lines = [line for line in defined_rows(sample_dir, "dollar_sales") if line["device_id"] != robot]
+    revenue, units = (sum(line[column] or 0 for line in lines) for column in ("sales_amount_usd", "order_qty"))
+    orders, customers = (len({line[column] for line in lines} - {None}) for column in ("order_id", "customer_id"))
+    assert_same_rows(queries.kpi_summary_without_robots(spark, sample_dir), [(revenue, orders, customers, units)])
+
+
 def test_silent_and_self_declared_robots_are_kept_out(spark):
     # The user agents are made up for the test.
     people = [event(f"{d}-{n}", device_id=f"d{d}", user_agent="Abbot 7") for d in range(40) for n in range(1 + d % 9)]

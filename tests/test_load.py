@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, stopping_at, table_rows
+from tests.helpers import assert_same_rows, settings, stopping_at, table_rows
 from tillstar.ingest import load, queries
-from tillstar.ingest.landing import EVENTS, IP_LOCATIONS, PRODUCTS
+from tillstar.ingest.landing import EVENTS, IP_LOCATIONS, PRODUCTS, numbered_lines
 from tillstar.sources.table import Table
 from tillstar.streaming.raw_layer import load_arrivals
 
@@ -35,6 +35,15 @@ def first_column(spark, raw, route):
     return sorted(row[0] for row in load.read_raw(spark, raw, route).collect())
 
 
+def test_lines_are_numbered_across_file_splits(spark, landing):
+    files = {"a/b+c %20.gz": ["x", "", "y"], "plain.txt": [f"line {number}" for number in range(2_000)]}
+    land(landing, files)
+    (landing / "plain.txt").write_text("\n".join(files["plain.txt"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = numbered_lines(spark, str(landing))
+    assert_same_rows(lines, [(name, *numbered) for name in files for numbered in enumerate(files[name], start=1)])
+
+
 def test_quarantine_holds_the_lines_that_row_by_row_rules_reject(spark, data_dir):
     expected = []
     for row in table_rows(data_dir, "landing_lines"):

@@ -48,7 +48,8 @@ def sessions(events: DataFrame, max_gap: int = VISIT_GAP) -> DataFrame:
 def funnel(events: DataFrame) -> DataFrame:
     """Per store, the devices that view a product, then add to the cart, then check out.
 
-    A device's hour is summed up in one row, whose set of cart seconds has at most 3,600 members.
+    A device's hour is summed up in one row. Of its at most 3,600 cart seconds only two can matter:
+    the first, and the first after the hour's own first view.
     """
     steps = of_type(events, PRODUCT_VIEW, CART_ADDITION, CHECKOUT).where(f"{TRACEABLE} AND store_id IS NOT NULL")
     hours = steps.groupBy("store_id", "device_id", period("time_stamp", HOUR)).agg(
@@ -56,14 +57,13 @@ def funnel(events: DataFrame) -> DataFrame:
         F.expr(f"collect_set(if(collection = '{CART_ADDITION}', time_stamp, NULL)) AS additions"),
         F.expr(f"max(if(collection = '{CHECKOUT}', time_stamp, NULL)) AS last_checkout"),
     )
+    first_after_view = "array_min(filter(additions, added -> added >= first_view))"
     return (
-        hours.withColumn("first_view", F.min("first_view").over(Window.partitionBy("store_id", "device_id")))
+        hours.withColumn("additions", F.expr(f"array(array_min(additions), {first_after_view})"))
+        .withColumn("first_view", F.min("first_view").over(Window.partitionBy("store_id", "device_id")))
         .where("first_view IS NOT NULL")
         .groupBy("store_id", "device_id")
-        .agg(
-            F.expr("min(array_min(filter(additions, added -> added >= first_view))) AS carted_at"),
-            F.expr("max(last_checkout) AS last_checkout"),
-        )
+        .agg(F.expr(f"min({first_after_view}) AS carted_at"), F.expr("max(last_checkout) AS last_checkout"))
         .groupBy("store_id")
         .agg(
             F.expr("count(*) AS viewed"),

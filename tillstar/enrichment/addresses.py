@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.network import ipv4_number
 from tillstar.operators.range_join import find_ranges
 from tillstar.sources.table import Table
+from tillstar.warehouse.sales import place_per_address
 
 log = logging.getLogger(__name__)
 
@@ -47,3 +48,21 @@ def write_locations(addresses: DataFrame, ranges: DataFrame, all_rows: Table, lo
     located.replace(all_rows.read().where("error IS NULL").drop("error"))
     log.info("looked up addresses: %s", counts.get)
     return counts.get
+
+
+def location_changes(ip_locations: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Stored addresses that the current ranges place elsewhere, with the widest part that would ``change``.
+
+    This shows what a new edition of the ranges would do to reports before it is loaded.
+    """
+    current = locate(ip_locations, ranges).where("error IS NULL")
+    new_parts = (f"nullif({part}, '') AS new_{part}" for part in ("country_name", "region", "city"))
+    change = """CASE WHEN NOT country_name <=> new_country_name THEN 'country'
+                     WHEN NOT region_name <=> new_region THEN 'region'
+                     WHEN NOT city_name <=> new_city THEN 'city' END"""
+    return (
+        place_per_address(ip_locations)
+        .join(current.selectExpr("ip AS ip_address", *new_parts), "ip_address")
+        .selectExpr("ip_address", f"{change} AS change", "* EXCEPT (ip_address, country_code)")
+        .where("change IS NOT NULL")
+    )

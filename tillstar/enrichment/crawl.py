@@ -119,3 +119,9 @@ def final_results(first_crawl: DataFrame, retries: DataFrame) -> DataFrame:
     """The last word on each product, and the ``stage`` that spoke it."""
     not_retried = first_crawl.join(retries, "product_id", "left_anti")
     return not_retried.withColumn("stage", F.lit("crawl")).unionByName(retries.withColumn("stage", F.lit("retry")))
+
+
+def outcome_counts(results: DataFrame) -> DataFrame:
+    """Products per status, source of the name and cause of failure. Unanswered requests are one cause."""
+    cause = F.expr("if(status_code IS NULL, 'no_answer', reason) AS cause")
+    return results.groupBy("stage", "status", "method", cause).agg(F.expr("count(*) AS products"))

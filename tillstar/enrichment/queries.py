@@ -43,11 +43,13 @@ def crawl_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_failed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of up to three more tries for each product that failed the first crawl."""
-    folder, fetches = scratch_folder(spark, "enrichment"), read_input(spark, data_dir, "page_fetches")
-    first_crawl, retries = crawl.results_table(spark, folder, "crawl"), crawl.results_table(spark, folder, "retry")
-    crawl.crawl(fetches, first_crawl)
-    crawl.retry(fetches, first_crawl, retries)
-    return retries.read().selectExpr("product_id", "attempt", *crawl.RESULT_COLUMNS)
+    _, retries = _crawl_and_retry(spark, data_dir)
+    return retries.selectExpr("product_id", "attempt", *crawl.RESULT_COLUMNS)
+
+
+def crawl_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products each stage finally named or gave up on, and how or why."""
+    return crawl.outcome_counts(crawl.final_results(*_crawl_and_retry(spark, data_dir)))
 
 
 def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,17 @@ def map_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     all_rows = Table(spark, f"{folder}/all", "json")
     addresses.write_locations(events, ranges, all_rows, Table(spark, f"{folder}/located", "csv"))
     return all_rows.read()
+
+
+def ip_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored addresses whose place differs in the current edition of the ranges."""
+    stored, ranges = read_input(spark, data_dir, "raw_ip_location"), read_input(spark, data_dir, "ip_ranges")
+    return addresses.location_changes(stored, ranges)
+
+
+def _crawl_and_retry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    folder, fetches = scratch_folder(spark, "enrichment"), read_input(spark, data_dir, "page_fetches")
+    first_crawl, retries = crawl.results_table(spark, folder, "crawl"), crawl.results_table(spark, folder, "retry")
+    crawl.crawl(fetches, first_crawl)
+    crawl.retry(fetches, first_crawl, retries)
+    return first_crawl.read(), retries.read()

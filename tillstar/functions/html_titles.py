@@ -1,9 +1,11 @@
-"""The product title of an HTML page. Spark has no HTML parser, so this is an Arrow-batched UDF."""
+"""The product title of an HTML page. Spark cannot follow nested tags, so this is an Arrow-batched UDF."""
+
+from __future__ import annotations
 
 import re
 import sys
-from collections import Counter, defaultdict
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -15,78 +17,34 @@ from tillstar.functions.text import WHITE_SPACE
 # The places where a title may stand, numbered in order of preference.
 OG_TITLE, META_TITLE, PAGE_TITLE_CLASS, PRODUCT_NAME_CLASS, HEADING, ITEM_NAME, TITLE_ELEMENT = range(1, 8)
 
-# HTML elements that never have content.
+# HTML elements that never have content, and those whose content is not markup.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
+_RAW_TEXT_ENDS = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in ("script", "style")}
+
+# A comment, a tag or a declaration. Each may be cut off by the end of the page, so nothing backtracks.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(/?)([A-Za-z][^\s/>]*) ((?:[^>=]+ | =\s*(?:"[^"]*"?|'[^']*'?)?)*) (>?)
+      | <[!?/][^>]*>?
+      | \Z""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_WORTH_READING = re.compile("title|name|&")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
-_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
-
-
-class _TitleCollector(HTMLParser):
-    """Gathers the text that each rule matches, in one pass over a page."""
-
-    def __init__(self):
-        super().__init__()
-        self.texts = defaultdict(list)
-        self._open = [(None, frozenset())]
-        self._depths = Counter()
-
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        if tag == "meta":
-            if attributes.get("property") == "og:title":
-                self.texts[OG_TITLE] += [attributes.get("content", ""), " "]
-            if attributes.get("name") == "title":
-                self.texts[META_TITLE] += [attributes.get("content", ""), " "]
-        if tag not in VOID_ELEMENTS:
-            self._open.append((tag, self._open[-1][1].union(_element_rules(tag, attributes))))
-            self._depths[tag] += 1
-        self.handle_data(" ")
-
-    def handle_endtag(self, tag):
-        self.handle_data(" ")
-        closed = None
-        while self._depths[tag] and closed != tag:
-            closed, _ = self._open.pop()
-            self._depths[closed] -= 1
-
-    def handle_data(self, data):
-        for rule in self._open[-1][1]:
-            self.texts[rule].append(data)
-
-    def handle_comment(self, data):
-        self.handle_data(" ")
-
-    def parse_marked_section(self, i, report=1):
-        """Browsers take ``<![...>`` for a comment, where the base class would give up on the page."""
-        return self.parse_bogus_comment(i, report)
-
-
-def _element_rules(tag, attributes):
-    classes = attributes.get("class", "")
-    if "page-title" in classes:
-        yield PAGE_TITLE_CLASS
-    if "product-name" in classes:
-        yield PRODUCT_NAME_CLASS
-    if tag == "h1":
-        yield HEADING
-    if attributes.get("itemprop") == "name":
-        yield ITEM_NAME
-    if tag == "title":
-        yield TITLE_ELEMENT
+
+
+def page_title(html: Column | str) -> Column:
+    """A struct of ``title`` and ``rule_no``. The code travels with the job; workers need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return F.pandas_udf(_find_titles, "title string, rule_no int")(html)
 
 
 def find_title(html: str | None) -> tuple[str | None, int | None]:
-    """The first non-empty title and the number of its rule. A broken page gives what came before the break."""
-    collector = _TitleCollector()
-    try:
-        collector.feed(html or "")
-        if not _UNFINISHED_MARKUP.match(collector.rawdata):
-            collector.close()
-    except (AssertionError, ValueError):
-        pass
-    for rule in sorted(collector.texts):
-        if title := _SPACES.sub(" ", "".join(collector.texts[rule])).strip(" "):
+    """The first non-empty title and the number of its rule. No page, however broken, raises an error."""
+    pieces = _pieces_by_rule(html or "")
+    for rule in sorted(pieces):
+        if title := _SPACES.sub(" ", " ".join(pieces[rule])).strip(" "):
             return title, rule
     return None, None
 
@@ -95,7 +53,60 @@ def _find_titles(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(map(find_title, pages), columns=["title", "rule_no"], dtype=object)
 
 
-def page_title(html: Column | str) -> Column:
-    """A struct of ``title`` and ``rule_no``. The code travels with the job; workers need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return F.pandas_udf(_find_titles, "title string, rule_no int")(html)
+def _pieces_by_rule(html: str) -> dict[int, list[str]]:
+    """Walk the page once, keeping the open elements and the rules that apply inside each."""
+    pieces, depths = defaultdict(list), defaultdict(int)
+    open_elements, position = [("", frozenset())], 0
+    while position < len(html):
+        markup, rules = _MARKUP.search(html, position), open_elements[-1][1]
+        for rule in rules:
+            pieces[rule].append(_decode(html[position : markup.start()]))
+        position = markup.end()
+        closes, name, source, complete = markup.groups()
+        if not complete:
+            continue
+        name = name.lower()
+        if closes:
+            closed = None
+            while depths[name] and closed != name:
+                closed, _ = open_elements.pop()
+                depths[closed] -= 1
+        elif name == "meta":
+            attributes = _attributes(source)
+            for rule, key, value in ((OG_TITLE, "property", "og:title"), (META_TITLE, "name", "title")):
+                if attributes.get(key) == value:
+                    pieces[rule].append(attributes.get("content", ""))
+        elif name not in VOID_ELEMENTS and not f" {source}".endswith((" /", '"/', "'/")):
+            open_elements.append((name, rules.union(_element_rules(name, _attributes(source)))))
+            depths[name] += 1
+            if name in _RAW_TEXT_ENDS:
+                start, position = position, _RAW_TEXT_ENDS[name].search(html, position).start()
+                for rule in open_elements[-1][1]:
+                    pieces[rule].append(html[start:position])
+    return pieces
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """A tag's attributes, the first of a name counting; none if no rule could match any of them."""
+    if not _WORTH_READING.search(source):
+        return {}
+    return {name.lower(): _decode("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _element_rules(name: str, attributes: dict[str, str]) -> list[int]:
+    rules = [HEADING] if name == "h1" else [TITLE_ELEMENT] if name == "title" else []
+    if "page-title" in attributes.get("class", ""):
+        rules.append(PAGE_TITLE_CLASS)
+    if "product-name" in attributes.get("class", ""):
+        rules.append(PRODUCT_NAME_CLASS)
+    if attributes.get("itemprop") == "name":
+        rules.append(ITEM_NAME)
+    return rules
+
+
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to convert a character number of thousands of digits.
+        return text

@@ -6,15 +6,17 @@ import uuid
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillstar.operators.lookup import look_up
 from tillstar.session import concurrently
 from tillstar.sources import schemas
 from tillstar.sources.files import Files
 from tillstar.sources.journal import Journal
+from tillstar.sources.scratch import materialize
 
 SUFFIX = ".jsonl.gz"
 
@@ -60,6 +62,37 @@ def landed_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader
     )
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All text files under a folder, compressed or not, as ``(file_name, line_no, line)`` rows.
+
+    Nothing is sorted: a line's number is its position in its file split plus the lines of earlier splits.
+    """
+    root = Files(spark, folder).qualified(folder).rstrip("/")
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(root) + 2}) AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+    )
+    lines = materialize(lines, "numbered_lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
+        .select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
+    )
+    shifted = look_up(lines, (materialize(shifts, "line_shifts"), ["file_name", "split"]), spread_by="position")
+    return shifted.selectExpr("file_name", "position + shift AS line_no", "line")
+
+
+def file_routes(lines: DataFrame) -> DataFrame:
+    """Each file's table, lines and bytes. A file without a table gets the ``problem`` that keeps it out."""
+    files = lines.groupBy("file_name").agg(F.expr("count(*) AS lines"), F.expr("sum(octet_length(line) + 1L) AS bytes"))
+    table, folder_table = routed_table("file_name"), routed_table("file_name", suffix="")
+    problem = F.when(folder_table.isNull(), "unknown_folder").when(table.isNull(), "wrong_suffix")
+    return files.select("file_name", table.alias("table_name"), problem.alias("problem"), "lines", "bytes")
+
+
 def read_landed(spark: SparkSession, landing: str, prefix: str, schema: StructType | str) -> DataFrame:
     """Read back what exports have put under a prefix."""
     folder = f"{landing}/{prefix}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.ingest import export, load
+from tillstar.ingest.landing import file_routes
 from tillstar.sources.inputs import read_input
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.table import stored
@@ -27,6 +28,11 @@ def export_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_lookups(read_input(spark, data_dir, "landing_lines"), scratch_folder(spark, "landing")).files
 
 
+def landed_file_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table that each landed file will feed, or why the loaders will pass it over."""
+    return file_routes(read_input(spark, data_dir, "landing_lines"))
+
+
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that the loader rejects, stored with its origin and reason."""
     return stored(load.quarantine(read_input(spark, data_dir, "landing_lines")), "quarantine")

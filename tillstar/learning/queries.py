@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.behavior.customers import customer_values
 from tillstar.learning import forecast, propensity, recommendations, robots, segments
+from tillstar.reports.revenue import headline
 from tillstar.sources.inputs import read_events
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.table import stored
@@ -41,3 +42,8 @@ def store_order_forecast(spark: SparkSession, data_dir: str, start: date = FOREC
 def robot_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device with its activity, its anomaly score and whether it is taken for a robot."""
     return robots.detect_robots(read_events(spark, data_dir))
+
+
+def kpi_summary_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures without the test orders of detected robots."""
+    return headline(robots.without_robots(read_sales(spark, data_dir), robot_traffic_detection(spark, data_dir)))

@@ -13,7 +13,8 @@ from tillstar.operators.lookup import hot_keys, look_up, salted_join
 from tillstar.operators.sizing import fits_broadcast
 from tillstar.sources.scratch import materialize
 
-_STEPS_PER_WRITE = 5
+_STEPS_PER_WRITE = 7
+_POOL = "-1L"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _contract(links: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """``node``, ``score`` and ``weight_in`` after ``steps`` steps over distinct ``(source, target, weight)`` edges.
 
-    Nodes are non-empty strings. A node without outgoing edges spreads its score over all nodes.
+    A node without outgoing edges spreads its score over all nodes. The steps run on integer ids.
     """
     edges = materialize(edges, "rank_edges")
     tally = Observation()
@@ -62,38 +63,40 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)")
         .groupBy("node")
         .agg(F.expr("sum(weight_out) AS weight_out"), F.expr("sum(weight_in) AS weight_in"))
+        .withColumn("id", F.monotonically_increasing_id())
         .observe(tally, F.expr("count(*) AS nodes")),
         "rank_nodes",
     )
     matrix = materialize(_transition_matrix(edges, nodes, tally.get["nodes"], damping), "rank_matrix")
-    hot = [] if fits_broadcast(matrix) else hot_keys(matrix, ["source"])[0]
+    hot = [] if fits_broadcast(matrix) else hot_keys(matrix, ["id"])[0]
 
-    scores = matrix.where("source = ''").selectExpr("target AS source", "share AS score")
+    scores = matrix.where(f"id = {_POOL}").selectExpr("to_id AS id", "share AS score")
     received = F.expr("sum(score * share)")
     for step in range(1, steps + 1):
-        passed_on = salted_join(matrix, scores, ["source"], hot, "target", "inner")
-        scores = passed_on.groupBy("target").agg(received).toDF("source", "score")
+        passed_on = salted_join(matrix, scores, ["id"], hot, "to_id", "inner")
+        scores = passed_on.groupBy("to_id").agg(received).toDF("id", "score")
         if step % _STEPS_PER_WRITE == 0 and step < steps:
             scores = materialize(scores, "rank_scores")
-    return nodes.join(scores.toDF("node", "score"), "node").select("node", "score", "weight_in")
+    return nodes.join(scores, "id").select("node", "score", "weight_in")
 
 
 def _transition_matrix(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The ``share`` of its score that each source passes to each target in one step.
+    """The ``share`` of its score that node ``id`` passes to node ``to_id`` in one step.
 
-    The extra node '' holds the score that is about to be spread evenly: all of a dead end's, and the
-    undamped part of any other node's. With it, a step is one join and one sum and needs no global
-    total. Its own outgoing shares are the starting scores.
+    An extra node, the pool, holds the score that is about to be spread evenly: all of a dead end's,
+    and the undamped part of any other node's. With it, a step is one join and one sum and needs no
+    global total. The pool's own outgoing shares are the starting scores.
     """
-    totals = nodes.selectExpr("node AS source", "weight_out"), ["source"]
-    dead_ends = nodes.selectExpr("node AS target", "weight_out = 0 AS dead_end")
-    followed = look_up(edges.selectExpr("*", "hash(source, target) AS edge"), totals, (dead_ends, ["target"]), spread_by="edge")
-    shares = followed.selectExpr("source", "target", "dead_end", f"{damping}D * weight / weight_out AS share").union(
-        dead_ends.selectExpr("''", "target", "dead_end", f"1D / {max(node_count, 1)}")
+    sources = nodes.selectExpr("node AS source", "id", "weight_out")
+    targets = nodes.selectExpr("node AS target", "id AS to_id", "weight_out = 0 AS dead_end")
+    salted = edges.selectExpr("*", "hash(source, target) AS edge")
+    followed = look_up(salted, (sources, ["source"]), (targets, ["target"]), spread_by="edge")
+    shares = followed.selectExpr("id", "to_id", "dead_end", f"{damping}D * weight / weight_out AS share").union(
+        targets.selectExpr(_POOL, "to_id", "dead_end", f"1D / {max(node_count, 1)}")
     )
-    to_spread = f"share * if(dead_end, 1, 1 - {damping}D)"
+    pooled = f"share * if(dead_end, 1, 1 - {damping}D)"
     return (
-        shares.selectExpr("source", f"stack(2, target, share, '', {to_spread}) AS (target, share)")
-        .groupBy("source", "target")
+        shares.selectExpr("id", f"stack(2, to_id, share, {_POOL}, {pooled}) AS (to_id, share)")
+        .groupBy("id", "to_id")
         .agg(F.sum("share").alias("share"))
     )

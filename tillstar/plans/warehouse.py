@@ -21,7 +21,7 @@ from tillstar.sources.rate_lists import read_rate_list
 from tillstar.sources.table import Table
 from tillstar.warehouse import dimensions, facts, keys, staging
 from tillstar.warehouse.customer_history import snapshot_buyers
-from tillstar.warehouse.incremental import load_sales
+from tillstar.warehouse.incremental import load_sales, sales_table
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Warehouse:
         self._folder = folder
         self._naming = naming
         self._keys = keys.KeyRegistry(spark, f"{folder}/dimension_keys")
-        self._tables: dict[str, Table] = {}
+        self._tables = {SALES: sales_table(spark, f"{folder}/{SALES}")}
 
     def table(self, name: str) -> Table:
         """A stored model, a rate list or ``test_results``."""
@@ -152,7 +152,7 @@ def create_staging_views(raw: RawLayer, flat_rates: DataFrame) -> dict[str, Data
         "stg_ip_location": staging.stage_ip_locations(raw.ip_locations),
         "stg_product": staging.stage_products(raw.products),
         "stg_exchange_rate": flat_rates,
-        "raw_row_count": raw.events.selectExpr("count(*) AS total_rows"),
+        "raw_row_count": staging.count_rows(raw.events),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)

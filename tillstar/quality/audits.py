@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.events import CHECKOUT, of_type
@@ -16,6 +16,7 @@ from tillstar.functions.currency import currency_code
 from tillstar.functions.money import DECIMAL_COMMA, parse_decimal_comma_price
 from tillstar.functions.text import has_content
 from tillstar.operators.lookup import look_up
+from tillstar.reports.revenue import summarize
 from tillstar.sources.inputs import RawLayer
 from tillstar.warehouse.sales import LINE_KEY, cart_members, sales_lines
 
@@ -130,5 +131,18 @@ def currency_labels(events: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(sales: DataFrame) -> DataFrame:
+    """Dated sales by the days from order to export, to choose the lookback of incremental loads by.
+
+    ``share_within`` is the share of all these checkouts that were at most ``days_late`` days late. Its
+    window runs over one row per day of delay.
+    """
+    delay = "greatest(datediff(export_date, order_date), 0) AS days_late"
+    delays = summarize(sales.where("order_date IS NOT NULL"), [delay], ["checkouts", "lines", "revenue_usd"])
+    up_to_here = Window.orderBy("days_late")
+    overall = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return delays.withColumn("share_within", F.sum("checkouts").over(up_to_here) / F.sum("checkouts").over(overall))
+
+
 def _rows_per_address(rows: DataFrame, name: str) -> DataFrame:
     return rows.where("ip IS NOT NULL").groupBy("ip").agg(F.count("*").alias(name))

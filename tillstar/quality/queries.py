@@ -8,6 +8,7 @@ from tillstar.quality.star_schema import faulty_sales_lines
 from tillstar.sources.inputs import RawLayer, input_path, read_events, read_input, read_monthly_rates
 from tillstar.sources.scratch import scratch_folder
 from tillstar.warehouse.facts import standalone_sales_fact
+from tillstar.warehouse.sales import read_sales
 
 RAW_TABLES = ("raw_event", "raw_ip_location", "raw_product")
 
@@ -57,6 +58,11 @@ def currency_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.currency_labels(read_events(spark, data_dir), read_monthly_rates(spark, data_dir))
 
 
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late orders reach the raw layer, and so how much a given lookback would catch."""
+    return audits.arrival_delays(read_sales(spark, data_dir))
+
+
 def profile_raw_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and exact distinct values of the event table's main columns."""
     counted = ("event_id", "collection", "ip", "user_id_db", "product_id", "order_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.quality.checks import Check, between, in_set, not_null, relationships, unique
+from tillstar.sources.scratch import checkpoint
 from tillstar.warehouse.sales import LINE_KEY
 
 SALES = "fact_sales_order_detail"
@@ -65,16 +66,9 @@ LINE_FAULTS = {
 
 def faulty_sales_lines(fact: DataFrame) -> DataFrame:
     """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well."""
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in LINE_FAULTS.items())
-    findings = [
-        "'duplicate_sales_order_detail_key', occurrences, bigint(occurrences > 1)",
-        *(f"'{name}', 1L, {name}" for name in LINE_FAULTS),
-    ]
-    return (
-        fact.groupBy(*LINE_KEY)
-        .agg(F.expr("count(*) AS occurrences"), *counts)
-        .selectExpr(*LINE_KEY, f"stack({len(findings)}, {', '.join(findings)}) AS (test_name, total_rows, times)")
-        .where("times > 0")
-        .selectExpr("*", "explode(sequence(1, times))")
-        .selectExpr("test_name", *LINE_KEY, "total_rows")
+    faults = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in LINE_FAULTS.items())
+    judged = checkpoint(fact.selectExpr(*LINE_KEY, f"array_compact(array({faults})) AS faults"))
+    repeated = judged.groupBy(*LINE_KEY).count().where("count > 1")
+    return judged.selectExpr("explode(faults) AS test_name", *LINE_KEY, "1L AS total_rows").union(
+        repeated.selectExpr("'duplicate_sales_order_detail_key'", *LINE_KEY, "count")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
@@ -83,13 +83,8 @@ class Table:
         base = self.scan(version["base"], schema)
         if not version["changes"]:
             return base
-        key = version["key"]
         changes = self.scan(version["changes"], record(*schema, ("_upsert", IntegerType()), (REMOVED, BooleanType())))
-        untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in key], "left_anti")
-        if len(version["changes"]) > 1:
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_upsert")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return untouched.unionByName(changes.where(f"NOT {REMOVED}").drop("_age", "_upsert", REMOVED))
+        return _untouched(base, changes, version).unionByName(_newest(changes, version))
 
     def read_partition(self, value: str) -> DataFrame:
         """One partition of an append-only table, opened alone so that Spark knows its own size."""
@@ -110,20 +105,25 @@ class Table:
         """Add rows that are known to be new."""
         return self.commit([self.stage(rows)], rows.schema, append=True, **progress)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **progress) -> Table:
+    def upsert(self, rows: DataFrame, key: Sequence[str], dated_by: str | None = None, **progress) -> Table:
         """Replace the stored rows with the same ``key`` and insert the others.
 
         ``rows`` must be unique in ``key``. Those with a true ``REMOVED`` column take their key out of
-        the table. Only ``rows`` are written; ``read`` lays them over the older ones.
+        the table. Only ``rows`` are written; ``read`` lays them over the older ones. ``dated_by`` names a
+        timestamp that never changes for a key: rows older than every upserted one then need no matching.
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         version = self._journal.latest()
         if not version:
             return self.replace(rows.where(f"NOT {REMOVED}").drop(REMOVED), **progress)
-        changes = [*version["changes"], self.stage(rows.withColumn("_upsert", F.lit(len(version["changes"]))))]
+        seen = Observation()
+        earliest = F.expr(f"min(unix_seconds({dated_by or 'timestamp(NULL)'})) AS since")
+        numbered = rows.withColumn("_upsert", F.lit(len(version["changes"]))).observe(seen, earliest)
+        changes = [*version["changes"], self.stage(numbered)]
+        reach = [*version.get("reach", []), [dated_by, seen.get["since"]]]
         progress = {**version["progress"], **progress}
-        self._journal.record({**version, "changes": changes, "key": list(key), "progress": progress})
+        self._journal.record({**version, "changes": changes, "key": list(key), "reach": reach, "progress": progress})
         if len(changes) % COMPACT_EVERY == 0 and self._size(changes) >= COMPACT_SHARE * self._size(version["base"]):
             self.compact()
         return self
@@ -175,6 +175,24 @@ class Table:
         return sum(self._files.size(self.location(folder)) for folder in folders)
 
 
+def _untouched(base: DataFrame, changes: DataFrame, version: dict) -> DataFrame:
+    """The base rows whose key was not upserted. History out of the upserts' reach is not shuffled."""
+    same_key = [base[name].eqNullSafe(changes[name]) for name in version["key"]]
+    column, *others = {column for column, _ in version["reach"]}
+    since = min((second for _, second in version["reach"] if second is not None), default=None)
+    if others or since is None:
+        return base.join(changes, same_key, "left_anti")
+    recent = base.where(f"{column} >= timestamp_seconds({since}) OR {column} IS NULL")
+    return base.where(f"{column} < timestamp_seconds({since})").union(recent.join(changes, same_key, "left_anti"))
+
+
+def _newest(changes: DataFrame, version: dict) -> DataFrame:
+    if len(version["changes"]) > 1:
+        age = F.row_number().over(Window.partitionBy(*version["key"]).orderBy(F.desc("_upsert")))
+        changes = changes.withColumn("_age", age).where("_age = 1")
+    return changes.where(f"NOT {REMOVED}").drop("_age", "_upsert", REMOVED)
+
+
 def scratch_table(spark: SparkSession, name: str) -> Table:
     """A new, empty Parquet table in the shared scratch folder."""
     return Table(spark, scratch_folder(spark, name))

@@ -38,7 +38,7 @@ def keep_sessions(events: DataFrame, target: Table, every: str | None = None, ma
         spans = activity_spans(new, "device_id", "time_stamp", max_gap, *totals).withColumn("is_stored", F.lit(False))
         if target.exists():
             spans = spans.unionByName(_stored_neighbors(target.read(), new, max_gap))
-        target.upsert(_merge_visits(spans, max_gap), ["device_id", "started_at"], batch=batch_id)
+        target.upsert(_merge_visits(spans, max_gap), ["device_id", "started_at"], dated_by="started_at", batch=batch_id)
 
     traced = events.where(TRACEABLE).selectExpr(
         "event_id", "export_date", "device_id", "time_stamp", f"collection <=> '{CHECKOUT}' AS is_checkout"

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar.events import without_copies
 from tillstar.ingest.landing import ROUTES, Route, landed_files
@@ -45,6 +46,8 @@ def load_arrivals(
     carries file names only, at most ``files_per_batch`` at a time; files without a route are never opened.
     """
     file_log = Table(spark, f"{raw_folder}/file_log")
+    if not file_log.exists():
+        file_log.commit([], StructType.fromDDL(_FILE_LOG), append=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.collect()

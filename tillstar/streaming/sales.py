@@ -34,7 +34,7 @@ def keep_sales_lines(
 
     def apply(checkouts: DataFrame, batch_id: int) -> None:
         lines = with_places(dollar_sales(checkouts, monthly_rates), ip_locations)
-        target.upsert(lines.selectExpr(*LINE_COLUMNS), LINE_KEY, batch=batch_id)
+        target.upsert(lines.selectExpr(*LINE_COLUMNS), LINE_KEY, dated_by="order_datetime_utc", batch=batch_id)
 
     return keep_current(target, sales_events(events), apply, every)
 
@@ -53,6 +53,6 @@ def keep_hourly_revenue(events: DataFrame, monthly_rates: DataFrame, target: Tab
             earlier = target.read().join(touched, F.expr("store_id <=> store AND hour_start = hour"), "left_semi")
             parts = parts.unionByName(earlier)
         sums = (F.sum(name).alias(name) for name in ("checkouts", "units", "revenue_usd"))
-        target.upsert(parts.groupBy(*_HOUR_KEY).agg(*sums), _HOUR_KEY, batch=batch_id)
+        target.upsert(parts.groupBy(*_HOUR_KEY).agg(*sums), _HOUR_KEY, dated_by="hour_start", batch=batch_id)
 
     return keep_current(target, sales_events(events).where("time_stamp IS NOT NULL"), apply, every)

@@ -54,13 +54,13 @@ def stamp(rows: DataFrame, record_source: str) -> DataFrame:
 
 
 def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame, keys: KeyRegistry) -> DataFrame:
-    """Sales lines as fact rows, with ``product_id`` and ``rate_source`` after the published columns.
+    """Sales lines as fact rows, followed by ``product_id``, ``rate_source`` and ``order_month``.
 
     A line whose address is unknown gets the key of the all-null place, if any lookup has failed.
     """
     keyed = keys.keyed_lines(with_places(with_dollars(lines, monthly_rates), ip_locations))
     own_keys = {"sales_order_detail_key": F.expr(_LINE_HASH), "date_key": date_key("order_date")}
-    return keyed.withColumns(own_keys).selectExpr(*SALES_FACT_COLUMNS, "product_id", "rate_source")
+    return keyed.withColumns(own_keys).selectExpr(*SALES_FACT_COLUMNS, "product_id", "rate_source", "rate_month AS order_month")
 
 
 def standalone_sales_fact(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import look_up
@@ -46,6 +46,11 @@ def runs_on(days: Sequence[date]) -> list[Run]:
     ]
 
 
+def sales_table(spark: SparkSession, path: str) -> Table:
+    """The stored sales fact, partitioned by month so that reports on a period skip the rest."""
+    return Table(spark, path, partition_by="order_month")
+
+
 def load_sales(
     target: Table,
     events: DataFrame,
@@ -81,7 +86,7 @@ def load_sales(
             .withColumn("first_run", F.coalesce("_inserted_by", "first_run"))
             .drop("_inserted_by")
         )
-    target.upsert(taken, LINE_KEY, run=run)
+    target.upsert(taken, LINE_KEY, dated_by="order_datetime_utc", run=run)
 
 
 def backfill_rates(sales: Table, monthly_rates: DataFrame, flat_rates: DataFrame) -> None:

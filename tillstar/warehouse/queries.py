@@ -50,6 +50,11 @@ def stg_exchange_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(read_rate_list(spark, csv, schemas.FLAT_RATE), "exchange_rate")
 
 
+def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the raw event table, copies included."""
+    return staging.count_rows(read_events(spark, data_dir))
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with dense keys and their current e-mail address."""
     return _stored_dimension(keys.CUSTOMER, dimensions.customers(read_events(spark, data_dir)))
@@ -106,8 +111,9 @@ def fact_exchange_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cart line of a successful checkout, with dimension keys and dollar amounts."""
-    fact = facts.standalone_sales_fact(*_sales_inputs(spark, data_dir))
-    return _stored_model(fact, "fact_sales_order_detail", facts.SALES_SOURCE).selectExpr(*facts.SALES_FACT_COLUMNS)
+    fact = facts.stamp(facts.standalone_sales_fact(*_sales_inputs(spark, data_dir)), facts.SALES_SOURCE)
+    table = incremental.sales_table(spark, scratch_folder(spark, "fact_sales_order_detail"))
+    return table.replace(fact).read().selectExpr(*facts.SALES_FACT_COLUMNS)
 
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
@@ -170,7 +176,7 @@ def _sales_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _replay_sales_loads(spark: SparkSession, data_dir: str, run_days: Sequence[date], lookback: timedelta) -> DataFrame:
     events, ip_locations, rates = _sales_inputs(spark, data_dir)
     registry = keys.KeyRegistry(spark, scratch_folder(spark, "dimension_keys"))
-    target = scratch_table(spark, "fact_sales_order_detail")
+    target = incremental.sales_table(spark, scratch_folder(spark, "fact_sales_order_detail"))
     for run in incremental.runs_on(run_days):
         registry.register(keys.member_mentions(run.new(events), ip_locations, rates), run.number)
         incremental.load_sales(target, run.visible(events), ip_locations, rates, registry, run.number, lookback)

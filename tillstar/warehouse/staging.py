@@ -98,3 +98,8 @@ def stage_products(products: DataFrame) -> DataFrame:
     return products.where("product_id IS NOT NULL").selectExpr(
         "product_id", "product_name", "url AS product_url", "final_url"
     )
+
+
+def count_rows(events: DataFrame) -> DataFrame:
+    """One row with ``total_rows``, the cheapest sign that a load has arrived."""
+    return events.selectExpr("count(*) AS total_rows")
