@@ -17,14 +17,40 @@ NBSP = "\N{NO-BREAK SPACE}"
 # The last two sort one way by code point and the other way in UTF-16.
 IDS = [None, "", " ", "0", "9", "10", " 10", f"10{NBSP}", "a", "A", "\N{FULLWIDTH TILDE}", "\N{RING}"]
 PRODUCTS = IDS + [f"p{number}" for number in range(12)]
-TYPES = [*PRODUCT_EVENTS, *["checkout_success", "view_product_detail", "add_to_cart_action"] * 4, "CHECKOUT_SUCCESS", None]
+TYPES = [
+    *PRODUCT_EVENTS, *["checkout_success", "view_product_detail", "add_to_cart_action"] * 4, "CHECKOUT_SUCCESS", None
+]
 ADDRESSES = [
     *(None, "", "0.0.0.0", "255.255.255.255", "10.0.0.1", "10.0.0.15", "10.0.0.16", "10.0.1.0", "10.2.3.4", "99.9.9.9"),
-    *("200.1.1.1", "10.0.0.01", "10.0.0.256", " 10.0.0.1", "10.0.0.1\n", "10.0.0", "::1", "1.1.1.1, 2.2.2.2", "١.٢.٣.٤"),
+    *(
+        "200.1.1.1",
+        "10.0.0.01",
+        "10.0.0.256",
+        " 10.0.0.1",
+        "10.0.0.1\n",
+        "10.0.0",
+        "::1",
+        "1.1.1.1, 2.2.2.2",
+        "١.٢.٣.٤",
+    ),
 ]
 EMAILS = [None, None, "", "\t", "ann@x.example", f" Ann@X.example{NBSP}", "bo@y.example", "a@b@c.example", "plain", "@"]
 PRICES = [
-    *(None, "", f" {NBSP}", "10.00", "1,234.50", "1.234,56", "399,00", ",5", "1,5\n", "1.234.567", "$ 20.00", "-5", "."),
+    *(
+        None,
+        "",
+        f" {NBSP}",
+        "10.00",
+        "1,234.50",
+        "1.234,56",
+        "399,00",
+        ",5",
+        "1,5\n",
+        "1.234.567",
+        "$ 20.00",
+        "-5",
+        ".",
+    ),
     *("5.", ".5", "on request", "0.0000000005", "0.000000001", "12.345678912", "9999999999999.999999999"),
     *("9999999999999.9999999995", "10000000000000", "10000000000000,00", "1" * 50),
 ]
@@ -221,7 +247,9 @@ def _documents():
 def _landing_lines():
     places = ['{"ip": "10.0.0.1", "city": 7}', "", '{"ip": "x", "error": "not found"}']
     files = {
-        "raw/event/a.jsonl.gz": [*(f"{{{field}}}" for field in FIELDS), '{"ip": {}}', '{"ip": []}', " \t", *NOT_OBJECTS],
+        "raw/event/a.jsonl.gz": [
+            *(f"{{{field}}}" for field in FIELDS), '{"ip": {}}', '{"ip": []}', " \t", *NOT_OBJECTS
+        ],
         "raw/event/again/b [1]*:%41 é.jsonl.gz": ["{}", "{}"],
         "raw/event/_hidden//.jsonl.gz": ['{"event_id": "hidden"}'],
         "raw/event/blank.jsonl.gz": [NBSP],

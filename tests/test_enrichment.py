@@ -18,7 +18,9 @@ from tillstar.sources.schemas import PRODUCT
 from tillstar.sources.table import Table
 
 PAGES = {
-    "<title>T</title><h1>H</h1><meta name=title content=M><META PROPERTY='og:title' CONTENT=' A &amp; B '>": ("A & B", 1),
+    "<title>T</title><h1>H</h1><meta name=title content=M><META PROPERTY='og:title' CONTENT=' A &amp; B '>": (
+        "A & B", 1
+    ),
     '<meta property="OG:Title" content=X><meta property="og:title" content=" "><meta name=title content=M>': ("M", 2),
     '<div class="page-title-wrapper"><p class=page-title>A<br>B</p><small>C</small></div>D': ("A B C", 3),
     "<h1>H</h1><a class='product-name-small'><img src=x>A<!-- x -->B</a><b class=product-name>C</b>": ("A B C", 4),
@@ -102,12 +104,16 @@ def test_every_stored_page_gets_its_title(spark, data_dir):
 def test_crawl_and_retry_agree_with_a_sequential_crawler(spark, data_dir):
     first, retried = replay_crawler(data_dir)
     assert_same_rows(queries.crawl_product_names(spark, data_dir), [(key, *row.values()) for key, row in first.items()])
-    assert_same_rows(queries.retry_failed_products(spark, data_dir), [(key, *row.values()) for key, row in retried.items()])
+    assert_same_rows(
+        queries.retry_failed_products(spark, data_dir), [(key, *row.values()) for key, row in retried.items()]
+    )
 
 
 def test_outcome_counts_cover_every_crawled_product_once(spark, awkward_dir):
     first, retried = replay_crawler(awkward_dir)
-    expected = Counter(("retry" if key in retried else "crawl", row["status"]) for key, row in (first | retried).items())
+    expected = Counter(
+        ("retry" if key in retried else "crawl", row["status"]) for key, row in (first | retried).items()
+    )
     counts = queries.crawl_outcome_counts(spark, awkward_dir).groupBy("stage", "status").sum("products")
     assert_same_rows(counts, [(*key, count) for key, count in expected.items()])
 
@@ -119,7 +125,9 @@ def test_every_listed_product_gets_the_last_word_on_it(spark, data_dir):
         product = listed["product_id"].strip()
         stage = "retry" if product in retried else "crawl" if product in first else None
         result = retried.get(product) or first.get(product) or {"status": "pending"}
-        expected.append((listed["product_id"], listed["url"], stage, *map(result.get, ("status", "product_name", "reason"))))
+        expected.append(
+            (listed["product_id"], listed["url"], stage, *map(result.get, ("status", "product_name", "reason")))
+        )
     assert_same_rows(enrich_products_end_to_end(spark, data_dir), expected)
 
 

@@ -56,7 +56,9 @@ def test_checkout_value_percentiles(spark, data_dir):
 
     estimates = records(approx_order_value_percentiles(spark, data_dir))
 
-    assert {row["store_id"]: row["checkouts"] for row in estimates} == {store: len(seen) for store, seen in values.items()}
+    assert {row["store_id"]: row["checkouts"] for row in estimates} == {
+        store: len(seen) for store, seen in values.items()
+    }
     for row in estimates:
         seen = values[row["store_id"]]
         for column, share in PERCENTILES.items():

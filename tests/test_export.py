@@ -14,7 +14,9 @@ from tillstar.sources.files import Files
 
 def documents(spark, numbers, broken=()):
     # The broken documents are made up for the test.
-    return frame(spark, "source_docs", [{"doc_no": n, "doc": "[" if n in broken else f'{{"_id": {n}}}'} for n in numbers])
+    return frame(
+        spark, "source_docs", [{"doc_no": n, "doc": "[" if n in broken else f'{{"_id": {n}}}'} for n in numbers]
+    )
 
 
 def lookup_lines(spark, files):
@@ -31,7 +33,9 @@ def exported_numbers(spark, folder):
 
 
 def landed_lines(folder):
-    return sorted(line for file in folder.glob("*.jsonl.gz") for line in gzip.decompress(file.read_bytes()).decode().split())
+    return sorted(
+        line for file in folder.glob("*.jsonl.gz") for line in gzip.decompress(file.read_bytes()).decode().split()
+    )
 
 
 @pytest.mark.parametrize("query", [queries.export_raw_events, queries.export_sample_run])
@@ -85,7 +89,7 @@ def test_a_sample_run_caps_every_export_and_writes_to_the_work_folder(spark, tmp
     assert landed_lines(tmp_path / "raw/product") == ["4", "5"]
 
 
-def test_lookup_files_are_judged_as_row_by_row_rules_would(spark, data_dir):
+def test_lookup_files_are_assessed_as_row_by_row_rules_would(spark, data_dir):
     files = defaultdict(list)
     for row in table_rows(data_dir, "landing_lines"):
         if row["file_name"].startswith(("raw/ip_location/", "raw/product/")):
@@ -93,7 +97,9 @@ def test_lookup_files_are_judged_as_row_by_row_rules_would(spark, data_dir):
     expected = []
     for name, lines in files.items():
         bad = [row["line_no"] for row in lines if brute_force.parse(row["line"]) is brute_force.INVALID]
-        expected.append((name, len(lines) - len(bad), len(bad), min(bad, default=None), "rejected" if bad else "exported"))
+        expected.append(
+            (name, len(lines) - len(bad), len(bad), min(bad, default=None), "rejected" if bad else "exported")
+        )
 
     assert_same_rows(queries.export_lookup_files(spark, data_dir), expected)
 

@@ -47,7 +47,9 @@ def test_dollars_keep_nine_decimals_and_round_away_from_zero(spark):
 
 
 def test_currency_labels(spark):
-    cases = {" € ": "EUR", "usd": "USD", "Kč": "CZK", "kč": "KČ", "Lei": "RON", "A$": "A$", "\t": "UNKNOWN", None: "UNKNOWN"}
+    cases = {
+        " € ": "EUR", "usd": "USD", "Kč": "CZK", "kč": "KČ", "Lei": "RON", "A$": "A$", "\t": "UNKNOWN", None: "UNKNOWN"
+    }
     check(spark, currency.currency_code(VALUE), cases)
 
 
@@ -63,7 +65,9 @@ def test_days_are_utc_days(spark):
 
 
 def test_slug_names(spark):
-    cases = {"/a/gold-ring_x.HTML?q=1": "Gold Ring X", "/a/b/": "B", "d'arvo-3mm": "D'Arvo 3Mm", "https://shop.example": None}
+    cases = {
+        "/a/gold-ring_x.HTML?q=1": "Gold Ring X", "/a/b/": "B", "d'arvo-3mm": "D'Arvo 3Mm", "https://shop.example": None
+    }
     check(spark, urls.slug_name(VALUE), cases | {"/" + "a-" * 5_000: " ".join("A" * 5_000)})
 
 
@@ -73,9 +77,13 @@ def test_ipv4_numbers(spark):
 
 
 def test_a_masked_email_never_shows_a_whole_local_part(spark):
-    cases = {"maribel@x.example": "ma****@x.example", "ab@x": "****@x", "a@b@x": "a@****@x", "plain": "****", "": "****"}
+    cases = {
+        "maribel@x.example": "ma****@x.example", "ab@x": "****@x", "a@b@x": "a@****@x", "plain": "****", "": "****"
+    }
     check(spark, masking.mask_email(F.col(VALUE)), cases | {None: None})
 
 
 def test_a_masked_address_keeps_only_its_network(spark):
-    check(spark, masking.mask_ip(F.col(VALUE)), {"10.2.3.999": "10.2.3.0", "::1": "****", "1.2.3.4\n": "****", None: None})
+    check(
+        spark, masking.mask_ip(F.col(VALUE)), {"10.2.3.999": "10.2.3.0", "::1": "****", "1.2.3.4\n": "****", None: None}
+    )

@@ -21,12 +21,16 @@ def masked_ip(address):
 def masked(fields):
     masks = {"email_address": masked_email, "ip": masked_ip}
     return fields | {
-        name: mask(fields[name]) if isinstance(fields[name], str) else None for name, mask in masks.items() if name in fields
+        name: mask(fields[name]) if isinstance(fields[name], str) else None
+        for name, mask in masks.items()
+        if name in fields
     }
 
 
 def test_only_the_admin_role_sees_plain_values(spark):
-    rows = literal_rows(spark, [("maribel@postbox.example", "10.1.2.3", 5)], "email_address string, ip string, other int")
+    rows = literal_rows(
+        spark, [("maribel@postbox.example", "10.1.2.3", 5)], "email_address string, ip string, other int"
+    )
     assert_same_rows(secure_view(rows, "admin"), rows)
     for role in ("viewer", "Admin", ""):
         assert_same_rows(secure_view(rows, role), [("ma****@postbox.example", "10.1.2.0", 5)])

@@ -54,7 +54,9 @@ def test_later_events_and_copies_change_no_prediction(spark, sample_dir, tmp_pat
 def test_every_known_device_gets_a_chance(spark, data_dir):
     events = defined_rows(data_dir, "traced_events")
     past = Counter(row["device_id"] for row in events if row["time_stamp"] < CUT)
-    buyers = {row["device_id"] for row in events if row["time_stamp"] >= CUT and row["collection"] == "checkout_success"}
+    buyers = {
+        row["device_id"] for row in events if row["time_stamp"] >= CUT and row["collection"] == "checkout_success"
+    }
 
     scored = queries.purchase_propensity(spark, data_dir)
 
@@ -91,7 +93,11 @@ def test_recommendations_beat_the_bestsellers(spark, large_sample_dir):
     audience = Counter(product for products in earlier.values() for product in products)
     charts = sorted(audience, key=lambda product: (-audience[product], product))
     baseline = sum(
-        len(later[customer].intersection([product for product in charts[: 10 + len(known)] if product not in known][:10]))
+        len(
+            later[customer].intersection(
+                [product for product in charts[: 10 + len(known)] if product not in known][:10]
+            )
+        )
         for customer, known in earlier.items()
     )
     recommended = records(queries.product_recommendations(spark, large_sample_dir))
@@ -136,7 +142,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir):
     assert learned < 0.8 * repeated
 
 
-def test_every_device_is_judged(spark, data_dir):
+def test_every_device_is_assessed(spark, data_dir):
     events = Counter(row["device_id"] for row in defined_rows(data_dir, "distinct_events") if row["device_id"])
     verdicts = queries.robot_traffic_detection(spark, data_dir).where("is_robot IS NOT NULL")
     assert_same_rows(verdicts.select("device_id", "events"), list(events.items()))

@@ -60,7 +60,9 @@ def test_loaded_events_equal_those_of_row_by_row_rules(spark, sample_dir, awkwar
     for number, row in enumerate(table_rows(sample_dir, "landing_lines") + table_rows(awkward_dir, "landing_lines")):
         if brute_force.route_of(row["file_name"]) == EVENTS:
             files[f"raw/event/{number % 2}/part{number % 3}.jsonl.gz"].append(row["line"])
-    outcomes = [brute_force.loaded_record(line, EVENTS.schema) for lines in files.values() for line in lines if line.strip()]
+    outcomes = [
+        brute_force.loaded_record(line, EVENTS.schema) for lines in files.values() for line in lines if line.strip()
+    ]
     good = [outcome for outcome in outcomes if isinstance(outcome, dict)]
 
     report = load.load_tables(spark, land(landing, files), raw)
@@ -76,14 +78,20 @@ def test_a_failed_table_and_those_after_it_stay_unchanged(spark, landing, raw, c
         "raw/ip_location/a.jsonl.gz": ['{"ip": "old"}', "bad"],
         "raw/product/a.jsonl.gz": ['{"product_id": "old"}'],
     }
-    assert {outcome.status for outcome in load.load_tables(spark, land(landing, first), raw, max_bad_lines=1)} == {"loaded"}
+    assert {outcome.status for outcome in load.load_tables(spark, land(landing, first), raw, max_bad_lines=1)} == {
+        "loaded"
+    }
 
     more = {"raw/ip_location/b.jsonl.gz": ['{"ip": "new"}', "bad"], "raw/product/b.jsonl.gz": ['{"product_id": "new"}']}
     report = load.load_tables(spark, land(landing, more), raw, max_bad_lines=1)
 
     assert_same_rows(
         load.load_report(spark, report),
-        [("raw_event", 1, 1, 0, "loaded", 1), ("raw_ip_location", 2, 2, 2, "failed", 1), ("raw_product", 2, 2, 0, "not_run", 1)],
+        [
+            ("raw_event", 1, 1, 0, "loaded", 1),
+            ("raw_ip_location", 2, 2, 2, "failed", 1),
+            ("raw_product", 2, 2, 0, "not_run", 1),
+        ],
     )
     assert [first_column(spark, raw, route) for route in (EVENTS, IP_LOCATIONS, PRODUCTS)] == [["e"], ["old"], ["old"]]
     assert "not_json_object" in caplog.text and "b.jsonl.gz" in caplog.text

@@ -99,7 +99,9 @@ def test_change_history_stitches_runs_across_days(spark, draw):
         ends = [time for time, _ in starts[1:]] + [None]
         expected += [(key, value, n, time, end) for n, ((time, value), end) in enumerate(zip(starts, ends), start=1)]
 
-    rows = literal_rows(spark, [(*point, value) for point, value in seen.items()], "key string, time bigint, value string")
+    rows = literal_rows(
+        spark, [(*point, value) for point, value in seen.items()], "key string, time bigint, value string"
+    )
     assert_same_rows(change_history(rows, "key", "time", "value"), expected)
 
 

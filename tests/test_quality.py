@@ -8,11 +8,22 @@ from tillstar.quality import audits, checks, queries
 from tillstar.quality.star_schema import SUITE
 from tillstar.sources.inputs import literal_rows
 
-JSON_TYPES = {str: "string", brute_force.Number: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+JSON_TYPES = {
+    str: "string", brute_force.Number: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"
+}
 
 
 def test_every_kind_of_check_finds_its_planted_faults(spark):
-    rows = [(1, "a", 1), (1, "a", 13), (1, "b", 0), (2, "z", None), (None, "a", 12), (None, "a", 5), (9, None, 5), (9, None, 5)]
+    rows = [
+        (1, "a", 1),
+        (1, "a", 13),
+        (1, "b", 0),
+        (2, "z", None),
+        (None, "a", 12),
+        (None, "a", 5),
+        (9, None, 5),
+        (9, None, 5),
+    ]
     models = {
         "child": literal_rows(spark, rows, "id int, kind string, month int"),
         "parent": literal_rows(spark, [(1,), (1,), (2,), (3,), (None,)], "key int"),
@@ -56,7 +67,9 @@ def test_the_census_counts_fields_as_a_json_parser_would(spark, data_dir):
 
 
 def test_the_schema_listing_spells_out_nested_types(spark, sample_dir):
-    listing = {(row["table_name"], row["column_name"]): row for row in records(queries.raw_schema_listing(spark, sample_dir))}
+    listing = {
+        (row["table_name"], row["column_name"]): row for row in records(queries.raw_schema_listing(spark, sample_dir))
+    }
     options = "array<struct<option_label:string,option_id:string,value_label:string,value_id:string>>"
 
     assert Counter(table for table, _ in listing) == {"raw_event": 25, "raw_ip_location": 5, "raw_product": 8}

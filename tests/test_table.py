@@ -60,13 +60,17 @@ def test_upserts_replace_insert_and_remove_also_under_a_null_key(spark, table):
 
 def test_dated_upserts_match_rows_on_their_border_and_rows_without_a_time(spark, table):
     def dated(*rows):
-        return literal_rows(spark, rows, "key string, second int, value int").selectExpr("*", "timestamp_seconds(second) AS at")
+        return literal_rows(spark, rows, "key string, second int, value int").selectExpr(
+            "*", "timestamp_seconds(second) AS at"
+        )
 
     table.upsert(dated(("old", 1, 1), ("border", 5, 1), ("kept", 6, 1), ("undated", None, 1)), ["key"], dated_by="at")
     table.upsert(dated(("undated", None, 2)), ["key"], dated_by="at")
     table.upsert(dated(("border", 5, 3), ("new", 9, 3)), ["key"], dated_by="at")
 
-    assert_same_rows(table.read().select("key", "value"), [("old", 1), ("border", 3), ("kept", 1), ("undated", 2), ("new", 3)])
+    assert_same_rows(
+        table.read().select("key", "value"), [("old", 1), ("border", 3), ("kept", 1), ("undated", 2), ("new", 3)]
+    )
 
 
 def test_many_upserts_are_compacted(spark, table):

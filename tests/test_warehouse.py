@@ -91,7 +91,9 @@ def test_stored_sales_keep_their_members_and_late_orders_need_a_lookback(spark,
 
 
 def test_documents_flow_through_to_daily_revenue(spark, data_dir, tmp_path):
-    assert_same_rows(queries.documents_to_daily_revenue(spark, data_dir), daily_revenue_of_documents(data_dir, tmp_path))
+    assert_same_rows(
+        queries.documents_to_daily_revenue(spark, data_dir), daily_revenue_of_documents(data_dir, tmp_path)
+    )
 
 
 def test_the_flow_can_be_resumed_and_rerun(spark, awkward_dir, tmp_path, monkeypatch):

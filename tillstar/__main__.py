@@ -105,7 +105,7 @@ def parser() -> argparse.ArgumentParser:
     command(run_watch, "landing", "raw").add_argument("--every", help='keep watching, e.g. every "1 minute"')
     command(run_locate, "events", "ranges", "output")
     enrich = command(run_enrich, "events", "fetches", "output")
-    enrich.add_argument("--batches", type=int, default=1, help="commit each crawl stage in so many steps")
+    enrich.add_argument("--batches", type=int, help="commit each crawl stage in so many steps")
     build = command(run_build, "raw", "flat_rates", "monthly_rates", "warehouse")
     build.add_argument("--lookback-days", type=int, default=0, help="reload so many days of sales for late orders")
     build.add_argument("--rebuild", action="store_true", help="reload all sales")

@@ -13,6 +13,7 @@ FROM (
     GROUP BY ALL
 )
 FULL JOIN (
-    SELECT product_id, sum(order_qty)::BIGINT AS units, sum(sales_amount_usd) AS revenue_usd FROM dollar_sales GROUP BY ALL
+    SELECT product_id, sum(order_qty)::BIGINT AS units, sum(sales_amount_usd) AS revenue_usd
+    FROM dollar_sales GROUP BY ALL
 ) USING (product_id)
 WHERE product_id <> ''

@@ -101,8 +101,6 @@ def daily_device_sketches(events: DataFrame) -> DataFrame:
 def active_devices(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each store and day, the estimated distinct devices in periods of so many days that end with it."""
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date("activity_date"))
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg("devices").over(by_day.rangeBetween(1 - days, 0))).alias(f"devices_{days}d")
-        for days in periods
-    )
+    merged = {days: F.hll_union_agg("devices").over(by_day.rangeBetween(1 - days, 0)) for days in periods}
+    estimates = (F.hll_sketch_estimate(sketch).alias(f"devices_{days}d") for days, sketch in merged.items())
     return sketches.select("store_id", "activity_date", *estimates)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.html_titles import page_title
 from tillstar.functions.text import strip
 from tillstar.functions.urls import slug_name
-from tillstar.operators.sizing import spread
+from tillstar.operators.sizing import estimated_bytes, spread
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,9 @@ RETRYABLE = (403, 429, 500, 502, 503, 504)
 
 MAX_TRIES = 3
 
+BATCH_BYTES = 64 * 1024**3
+_MAX_BATCHES = 100
+
 RESULT_COLUMNS = ("status", "product_name", "url", "final_url", "status_code", "reason")
 
 
@@ -40,18 +43,21 @@ def results_table(spark: SparkSession, folder: str, stage: str) -> Table:
     return Table(spark, f"{folder}/{stage}", "json", partition_by="status")
 
 
-def crawl(fetches: DataFrame, results: Table, work_list: DataFrame | None = None, batches: int = 1) -> Counter:
+def crawl(
+    fetches: DataFrame, results: Table, work_list: DataFrame | None = None, batches: int | None = None
+) -> Counter:
     """Settle each product's first request, or only those of a ``work_list``, and return the counts.
 
-    Products already in ``results`` are not touched again. More ``batches`` lose less work at a stop.
+    Results are committed in ``batches``, by default one per ``BATCH_BYTES`` of stored answers. Products
+    already in ``results`` are not touched again, so a stop loses at most one batch of work.
     """
     chosen = fetches.where("attempt = 0").groupBy("product_id").agg(F.min("fetch_id").alias("fetch_id"))
     if work_list is not None:
         chosen = chosen.join(work_list.select(strip("product_id").alias("product_id")), "product_id", "left_semi")
-    return _settle(fetches, chosen, judge_answers, results, batches)
+    return _settle(fetches, chosen, results, batches, name_all_failures=False)
 
 
-def retry(fetches: DataFrame, first_crawl: Table, results: Table, batches: int = 1) -> Counter:
+def retry(fetches: DataFrame, first_crawl: Table, results: Table, batches: int | None = None) -> Counter:
     """Settle the first crawl's failures by their first final answer or, lacking one, their last try."""
     failures = first_crawl.read().where("status = 'failed'")
     is_final = f"status_code NOT IN {RETRYABLE}"
@@ -64,10 +70,10 @@ def retry(fetches: DataFrame, first_crawl: Table, results: Table, batches: int =
         .groupBy("product_id")
         .agg(F.expr(f"min_by(fetch_id, {precedence}) AS fetch_id"))
     )
-    return _settle(fetches, chosen, lambda answers: judge_answers(answers, name_all_failures=True), results, batches)
+    return _settle(fetches, chosen, results, batches, name_all_failures=True)
 
 
-def judge_answers(answers: DataFrame, name_all_failures: bool = False) -> DataFrame:
+def read_answers(answers: DataFrame, name_all_failures: bool = False) -> DataFrame:
     """Turn fetches into results, where ``method`` tells whether a name is the page's title or its URL's slug.
 
     A served page succeeds if it yields either. A request without an answer fails but is named after
@@ -99,22 +105,31 @@ def judge_answers(answers: DataFrame, name_all_failures: bool = False) -> DataFr
 
 
 def _settle(
-    fetches: DataFrame, chosen: DataFrame, judge: Callable[[DataFrame], DataFrame], results: Table, batches: int
+    fetches: DataFrame, chosen: DataFrame, results: Table, batches: int | None, name_all_failures: bool
 ) -> Counter:
     if results.exists():
         chosen = chosen.join(results.read(), "product_id", "left_anti")
     tallies = "count(*) AS total", "count_if(status = 'success') AS success", "count_if(status = 'failed') AS error"
     totals = Counter()
-    for batch in range(batches):
-        due = chosen.where(f"pmod(xxhash64(product_id), {batches}) = {batch}") if batches > 1 else chosen
+    for due in _in_batches(chosen, batches or 1 + min(estimated_bytes(fetches) // BATCH_BYTES, _MAX_BATCHES)):
         counts = Observation()
         answers = spread(fetches).join(due, "fetch_id", "left_semi")
-        results.append(judge(answers).observe(counts, *map(F.expr, tallies)))
+        results.append(read_answers(answers, name_all_failures).observe(counts, *map(F.expr, tallies)))
         totals.update(counts.get)
     log.info("settled products in %s: %s", results.path, dict(totals))
     return totals
 
 
+def _in_batches(chosen: DataFrame, batches: int) -> list[DataFrame]:
+    """Cut the chosen fetches into even ranges of ``fetch_id``, so that each batch scans only its own pages."""
+    if batches == 1:
+        return [chosen]
+    chosen = materialize(chosen, "chosen_fetches")
+    cuts = chosen.approxQuantile("fetch_id", [batch / batches for batch in range(1, batches)], 0.1 / batches)
+    starts = [-(2**63), *sorted(set(map(int, cuts))), 2**63]
+    return [chosen.where(F.col("fetch_id").between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+
+
 def final_results(first_crawl: DataFrame, retries: DataFrame) -> DataFrame:
     """The last word on each product, and the ``stage`` that spoke it."""
     not_retried = first_crawl.join(retries, "product_id", "left_anti")

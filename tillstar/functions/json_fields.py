@@ -67,7 +67,8 @@ def members(value: str, fields: Sequence[str]) -> str:
     """
     at_once = f"from_json({value}, 'array<struct<{_text_fields(fields)}>>')"
     one_by_one = f"try_cast(try_parse_json({value}) AS array<struct<{_text_fields(fields)}>>)"
-    return f"CASE WHEN {value} = '[]' THEN array() WHEN startswith({value}, '[') THEN coalesce({at_once}, {one_by_one}) END"
+    return f"""CASE WHEN {value} = '[]' THEN array()
+                    WHEN startswith({value}, '[') THEN coalesce({at_once}, {one_by_one}) END"""
 
 
 def is_nested(value: str) -> str:

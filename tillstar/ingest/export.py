@@ -110,23 +110,21 @@ def skipped_documents(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def _leading_documents(documents: DataFrame, limit: int) -> DataFrame:
-    """The documents up to the ``limit``-th exportable one, parsing only a few more than that if most are fine."""
+    """The documents up to the ``limit``-th exportable one.
 
-    def end_of_first(count: int, rows: DataFrame) -> int | None:
-        leading = rows.select("doc_no").orderBy("doc_no").limit(count)
-        return leading.selectExpr(f"if(count(*) = {count}, max(doc_no), NULL)").first()[0]
-
-    def up_to(doc_no: int | None) -> DataFrame:
-        return documents if doc_no is None else documents.where(F.col("doc_no") <= doc_no)
-
-    def end_of_sample(candidates: DataFrame) -> int | None:
-        return end_of_first(limit, normalize_documents(spread(candidates)).where("skip_reason IS NULL"))
-
-    search_end = end_of_first(2 * limit, documents)
-    end = end_of_sample(up_to(search_end))
-    if end is None and search_end is not None:
-        end = end_of_sample(documents)
-    return up_to(end)
+    It is sought in a growing range of positions, which the scan can skip to, so that a dry run does
+    not have to parse the whole source.
+    """
+    first, last, total = documents.selectExpr("min(doc_no)", "max(doc_no)", "count(*)").first()
+    searched_to, width = None, 2 * limit
+    while total > limit and searched_to != last:
+        searched_to, width = min(first + width, last), 16 * width
+        candidates = normalize_documents(spread(documents.where(F.col("doc_no") <= searched_to)))
+        sample = candidates.where("skip_reason IS NULL").select("doc_no").orderBy("doc_no").limit(limit)
+        found, end = sample.selectExpr("count(*)", "max(doc_no)").first()
+        if found == limit:
+            return documents.where(F.col("doc_no") <= end)
+    return documents
 
 
 def export_lookups(lines: DataFrame, destination: str, limit: int | None = None) -> LookupExport:
@@ -146,17 +144,17 @@ def export_lookups(lines: DataFrame, destination: str, limit: int | None = None)
     tally = Observation()
     counts = ["count_if(bad_lines > 0) AS rejected"]
     counts += [f"count_if({_in_route(route)}) AS {route.table}" for route in _LOOKUP_ROUTES]
-    judged = _judge_files(lines, bad_lines).observe(tally, *map(F.expr, counts))
+    assessed = _file_verdicts(lines, bad_lines).observe(tally, *map(F.expr, counts))
     verdicts = Table(spark, f"{outbox.folder}/files")
-    staged = [verdicts.stage(judged)]
-    files = verdicts.scan(staged, judged.schema)
+    staged = [verdicts.stage(assessed)]
+    files = verdicts.scan(staged, assessed.schema)
 
     due = files.where("bad_lines = 0")
     if verdicts.exists():
         due = due.join(verdicts.read(), ["file_name", "fingerprint"], "left_anti")
     outbox.deliver(outbox.write(_lines_to_deliver(filled, due, limit)))
     if limit is None:
-        verdicts.commit(staged, judged.schema, append=False)
+        verdicts.commit(staged, assessed.schema, append=False)
 
     missing = [route.table for route in _LOOKUP_ROUTES if not tally.get[route.table]]
     result = LookupExport(files.drop("fingerprint"), bad_lines, tally.get["rejected"], missing)
@@ -169,7 +167,7 @@ def _in_route(route: landing.Route) -> str:
     return f"startswith(file_name, '{route.prefix}')"
 
 
-def _judge_files(lines: DataFrame, bad_lines: DataFrame) -> DataFrame:
+def _file_verdicts(lines: DataFrame, bad_lines: DataFrame) -> DataFrame:
     hashed = lines.select("file_name", has_content("line").alias("filled"), F.xxhash64("line_no", "line").alias("hash"))
     marked = hashed.unionByName(bad_lines.selectExpr("file_name", "line_no AS bad_line"), allowMissingColumns=True)
     verdict = (

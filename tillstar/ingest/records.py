@@ -68,7 +68,8 @@ def _typed(fields: str, declared: StructType) -> str:
         if isinstance(field.dataType, ArrayType):
             member, inner = f"{field.name}_member", field.dataType.elementType
             fitting = f"get(filter(array({_typed(member, inner)}), typed -> NOT {_misfits(member, 'typed', inner)}), 0)"
-            values.append(f"if({value} IS NULL, array(), transform({members(value, inner.names)}, {member} -> {fitting}))")
+            listed = f"transform({members(value, inner.names)}, {member} -> {fitting})"
+            values.append(f"if({value} IS NULL, array(), {listed})")
         elif isinstance(field.dataType, LongType):
             values.append(f"try_cast({literal(value)} AS bigint)")
         else:

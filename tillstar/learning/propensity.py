@@ -60,7 +60,9 @@ def train(histories: DataFrame, model_path: str) -> None:
 
     One blank example of each outcome acts as a prior, so even a shop without history gets a model.
     """
-    examples = histories.where("known_earlier").selectExpr("earlier_features AS features", "double(bought_since) AS label")
+    examples = histories.where("known_earlier").selectExpr(
+        "earlier_features AS features", "double(bought_since) AS label"
+    )
     blank = f"array_repeat(0D, {len(_feature_list(date.min))})"
     prior = histories.sparkSession.range(0, 2, numPartitions=1).selectExpr(blank, "double(id)")
     training = examples.union(prior).withColumn("features", array_to_vector("features"))
@@ -71,7 +73,8 @@ def score(histories: DataFrame, model_path: str) -> DataFrame:
     """Score every device with a saved model. ``purchased`` is what really happened, for evaluation only."""
     model = LogisticRegressionModel.load(model_path)
     scored = model.transform(histories.withColumn("features", array_to_vector("features")))
-    return scored.select("device_id", "past_events", F.round(vector_to_array("probability")[1], 6).alias("score"), "purchased")
+    chance = F.round(vector_to_array("probability")[1], 6)
+    return scored.select("device_id", "past_events", chance.alias("score"), "purchased")
 
 
 def _features(as_of: date) -> str:

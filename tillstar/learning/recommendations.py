@@ -84,6 +84,7 @@ def recommend(events: DataFrame, cut: date, count: int = 10) -> DataFrame:
 def _popular_products(found: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``count`` of them must be new."""
     charts = number_rows(audiences.selectExpr("*", "-audience AS rarity"), ["rarity", "product_id"], "place")
-    places = found.groupBy("customer_id").count().selectExpr("customer_id", f"explode(sequence(1L, count + {count})) AS place")
+    customers = found.groupBy("customer_id").agg(F.expr("count(*) AS known"))
+    places = customers.selectExpr("customer_id", f"explode(sequence(1L, known + {count})) AS place")
     listed = look_up(places, (charts, ["place"]), spread_by="customer_id")
     return listed.where("product_id IS NOT NULL").select("customer_id", "product_id", "audience")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.events import CHECKOUT
 from tillstar.functions.times import HOUR, period
 from tillstar.operators.lookup import look_up
-from tillstar.sources.scratch import checkpoint
+from tillstar.sources.scratch import checkpoint, materialize
 
 SIGNALS = ("events", "active_hours", "stores", "checkouts")
 
@@ -38,7 +38,11 @@ def device_activity(events: DataFrame) -> DataFrame:
         )
         .distinct()
         .groupBy("device_id", "store_id", "hour")
-        .agg(*map(F.expr, ("count(*) AS events", "count_if(is_checkout) AS checkouts", "count_if(is_declared) AS declared")))
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count_if(is_checkout) AS checkouts"),
+            F.expr("count_if(is_declared) AS declared"),
+        )
         .groupBy("device_id")
         .agg(
             F.expr("sum(events) AS events"),
@@ -51,11 +55,11 @@ def device_activity(events: DataFrame) -> DataFrame:
 
 
 def detect_robots(events: DataFrame) -> DataFrame:
-    """Judge every device. ``anomaly_score`` is how far its most unusual signal, the ``reason``, lies out."""
+    """Assess every device. ``anomaly_score`` is how far its most unusual signal, the ``reason``, lies out."""
     activity = checkpoint(device_activity(events))
-    quartiles = activity.selectExpr(*(f"percentile_approx(log1p({name}), array(0.25, 0.75))" for name in SIGNALS)).first()
+    quartiles = activity.selectExpr(*(f"percentile_approx(log1p({name}), array(0.25, 0.75))" for name in SIGNALS))
     excesses = []
-    for name, bounds in zip(SIGNALS, quartiles):
+    for name, bounds in zip(SIGNALS, quartiles.first()):
         lower, upper = bounds or (0.0, 0.0)
         excess = f"(log1p({name}) - {upper}D) / {max(upper - lower, _MIN_SPREAD)}D"
         excesses.append(f"struct({excess} AS excess, '{name}' AS name)")
@@ -68,6 +72,7 @@ def detect_robots(events: DataFrame) -> DataFrame:
 
 
 def without_robots(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The events or sales lines that did not come from a device judged to be a robot."""
-    robots = verdicts.where("is_robot").select("device_id", "is_robot")
-    return look_up(rows, (robots, ["device_id"]), spread_by="event_id").where("is_robot IS NULL").selectExpr(*rows.columns)
+    """The events or sales lines that did not come from a device taken for a robot."""
+    robots = materialize(verdicts.where("is_robot").select("device_id", "is_robot"), "robots")
+    flagged = look_up(rows, (robots, ["device_id"]), spread_by="event_id")
+    return flagged.where("is_robot IS NULL").selectExpr(*rows.columns)

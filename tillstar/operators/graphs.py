@@ -28,13 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links, "components")
     while True:
         tally = Observation()
-        contracted = _contract(links).observe(tally, F.expr("count_if(moved) AS moved"))
-        links = materialize(contracted.drop("moved"), "components")
+        flattened = _star_step(links).observe(tally, F.expr("count_if(moved) AS moved"))
+        links = materialize(flattened.drop("moved"), "components")
         if not tally.get["moved"]:
             return links.toDF("node", "root")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _star_step(links: DataFrame) -> DataFrame:
     """Point each link past its lower end, then hang all of a node's lower neighbors on the least of them."""
     hot_low, hot_high = ([], []) if fits_broadcast(links) else hot_keys(links, ["low"], ["high"])
 

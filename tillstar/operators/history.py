@@ -80,6 +80,10 @@ def change_history(observations: DataFrame, key: str, time: str, value: str) ->
         runs.join(days, [key, "_day"])
         .where("_run > _carried")
         .selectExpr(
-            key, value, "int(_run + _shift) AS version_no", "valid_from", "coalesce(_next_run, _next_change) AS valid_to"
+            key,
+            value,
+            "int(_run + _shift) AS version_no",
+            "valid_from",
+            "coalesce(_next_run, _next_change) AS valid_to",
         )
     )

@@ -23,7 +23,7 @@ class ProductEnrichment:
         self.retries = crawl.results_table(spark, folder, "retry")
         self.published = Table(spark, f"{folder}/published", "json")
 
-    def run(self, events: DataFrame, fetches: DataFrame, batches: int = 1) -> list[str]:
+    def run(self, events: DataFrame, fetches: DataFrame, batches: int | None = None) -> list[str]:
         """Run the stages, from the first unfinished one after a stop, and return their names."""
         stages = {
             "extract": lambda: work_list.write_extracts(events, self.extracts),

@@ -48,7 +48,9 @@ class Warehouse:
     Each table changes atomically and each step can be repeated, so a stopped build is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, naming: dimensions.StoreNaming = dimensions.DEFAULT_STORE_NAMING):
+    def __init__(
+        self, spark: SparkSession, folder: str, naming: dimensions.StoreNaming = dimensions.DEFAULT_STORE_NAMING
+    ):
         self._spark = spark
         self._folder = folder
         self._naming = naming
@@ -117,7 +119,8 @@ class Warehouse:
             keyed = self._keys.keyed_members(dimension, members[dimension]())
             self.table(dimension.table).replace(facts.stamp(keyed, dimension.record_source))
 
-        concurrently(self._spark, [store_sales, store_rates, store_dates, *(partial(store_dimension, d) for d in members)])
+        store_dimensions = [partial(store_dimension, dimension) for dimension in members]
+        concurrently(self._spark, [store_sales, store_rates, store_dates, *store_dimensions])
 
     def run_tests(self, suite: Sequence[Check] = SUITE) -> SuiteRun:
         """Run the declared tests on the stored models and keep the results as ``test_results``."""

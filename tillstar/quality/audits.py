@@ -132,16 +132,14 @@ def currency_labels(events: DataFrame, monthly_rates: DataFrame) -> DataFrame:
 
 
 def arrival_delays(sales: DataFrame) -> DataFrame:
-    """Dated sales by the days from order to export, to choose the lookback of incremental loads by.
+    """Each month's sales by the days from order to export, to choose the lookback of incremental loads by.
 
-    ``share_within`` is the share of all these checkouts that were at most ``days_late`` days late. Its
-    window runs over one row per day of delay.
+    ``share_within`` is the share of the month's checkouts that were at most ``days_late`` days late.
     """
-    delay = "greatest(datediff(export_date, order_date), 0) AS days_late"
-    delays = summarize(sales.where("order_date IS NOT NULL"), [delay], ["checkouts", "lines", "revenue_usd"])
-    up_to_here = Window.orderBy("days_late")
-    overall = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return delays.withColumn("share_within", F.sum("checkouts").over(up_to_here) / F.sum("checkouts").over(overall))
+    delay = ["trunc(order_date, 'month') AS order_month", "greatest(datediff(export_date, order_date), 0) AS days_late"]
+    delays = summarize(sales.where("order_date IS NOT NULL"), delay, ["checkouts", "lines", "revenue_usd"])
+    month, checkouts = Window.partitionBy("order_month"), F.sum("checkouts")
+    return delays.withColumn("share_within", checkouts.over(month.orderBy("days_late")) / checkouts.over(month))
 
 
 def _rows_per_address(rows: DataFrame, name: str) -> DataFrame:

@@ -75,7 +75,8 @@ def payload_census(events: DataFrame) -> DataFrame:
     Payloads are reduced to their shape before any shuffle, and fields are listed once per shape.
     """
     parsed = with_json_value(spread(events).select("event_id", "collection", "payload_json"), "payload_json", "payload")
-    types = "transform_values(try_cast(payload AS map<string,variant>), (name, value) -> left(schema_of_variant(value), 2))"
+    values = "try_cast(payload AS map<string,variant>)"
+    types = f"transform_values({values}, (name, value) -> left(schema_of_variant(value), 2))"
     shapes = parsed.selectExpr("event_id", "collection", f"to_json({types}) AS shape").distinct()
     fields = "map_entries(from_json(shape, 'map<string,string>'))"
     no_object = "array(struct(string(NULL) AS key, '' AS value))"

@@ -31,7 +31,8 @@ WITH model_rows AS (
     ('fact_exchange_rate', ['not_null', 'between'], ['exchange_rate_to_usd'], 0, NULL),
     ('fact_sales_order_detail', ['unique', 'not_null'], ['sales_order_detail_key'], NULL, NULL),
     ('fact_sales_order_detail', ['not_null', 'relationships'],
-     ['customer_key', 'product_key', 'date_key', 'location_key', 'device_key', 'store_key', 'currency_key'], NULL, NULL),
+     ['customer_key', 'product_key', 'date_key', 'location_key', 'device_key', 'store_key', 'currency_key'], NULL,
+         NULL),
     ('fact_sales_order_detail', ['not_null'], ['order_id', 'event_id'], NULL, NULL),
     ('fact_sales_order_detail', ['not_null', 'between'], ['order_qty', 'sales_amount_usd'], 0, NULL)
 ), declared AS (

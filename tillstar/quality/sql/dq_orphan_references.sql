@@ -5,7 +5,8 @@ FROM (
     UNION ALL
     SELECT 'product', product_id FROM dollar_sales ANTI JOIN raw_product USING (product_id)
     UNION ALL
-    SELECT 'rate', currency_code || '|' || strftime(order_date, '%Y-%m') FROM dollar_sales WHERE exchange_rate_to_usd IS NULL
+    SELECT 'rate', currency_code || '|' || strftime(order_date, '%Y-%m')
+    FROM dollar_sales WHERE exchange_rate_to_usd IS NULL
 )
 WHERE missing_value IS NOT NULL
 GROUP BY ALL

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.quality.checks import Check, between, in_set, not_null, relationships, unique
 from tillstar.sources.scratch import checkpoint
@@ -67,8 +66,8 @@ LINE_FAULTS = {
 def faulty_sales_lines(fact: DataFrame) -> DataFrame:
     """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well."""
     faults = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in LINE_FAULTS.items())
-    judged = checkpoint(fact.selectExpr(*LINE_KEY, f"array_compact(array({faults})) AS faults"))
-    repeated = judged.groupBy(*LINE_KEY).count().where("count > 1")
-    return judged.selectExpr("explode(faults) AS test_name", *LINE_KEY, "1L AS total_rows").union(
+    assessed = checkpoint(fact.selectExpr(*LINE_KEY, f"array_compact(array({faults})) AS faults"))
+    repeated = assessed.groupBy(*LINE_KEY).count().where("count > 1")
+    return assessed.selectExpr("explode(faults) AS test_name", *LINE_KEY, "1L AS total_rows").union(
         repeated.selectExpr("'duplicate_sales_order_detail_key'", *LINE_KEY, "count")
     )

@@ -12,9 +12,12 @@ def top_products(sales: DataFrame, crawled: DataFrame, measure: str, count: int
 
     Each task keeps only its own best products, and only the winners are numbered and named.
     """
-    ranking = F.desc_nulls_last(measure), F.asc("product_id")
-    best = summarize(sales, ["product_id"], ["revenue_usd", "units"]).orderBy(*ranking).limit(count)
-    numbered = best.withColumn("position", F.row_number().over(Window.orderBy(*ranking)))
+    totals = summarize(sales, ["product_id"], ["revenue_usd", "units"])
+    best = totals.orderBy(F.desc_nulls_last(measure), "product_id").limit(count)
+    entry = f"struct({measure} IS NULL, -{measure}, product_id, revenue_usd, units)"
+    numbered = best.selectExpr(f"posexplode(sort_array(collect_list({entry})))").selectExpr(
+        "pos + 1 AS position", "col.product_id", "col.revenue_usd", "col.units"
+    )
     return with_product_details(numbered, crawled).selectExpr(
         "position", "product_id", "product_name", "revenue_usd", "units"
     )
@@ -33,6 +36,10 @@ def top_products_per_country(sales: DataFrame, count: int = 3) -> DataFrame:
         ranked.where(f"position <= {count}")
         .join(totals, F.expr("country_name <=> country"))
         .selectExpr(
-            "country_name", "position", "product_id", "revenue_usd", "try_divide(double(revenue_usd), double(total)) AS share"
+            "country_name",
+            "position",
+            "product_id",
+            "revenue_usd",
+            "try_divide(double(revenue_usd), double(total)) AS share",
         )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a temporary one only for an unconfigured local session."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tillstar-")
-    if not in_use:
+    root = root.rstrip("/")
+    if not in_use or urlsplit(root).path not in in_use:
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

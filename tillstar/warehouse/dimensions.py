@@ -130,7 +130,9 @@ def dates(events: DataFrame, monthly_rates: DataFrame) -> DataFrame:
 
 def address_places(ip_locations: DataFrame) -> DataFrame:
     """Every lookup of an address, with unknown parts of its place as null."""
-    return stage_ip_locations(ip_locations).selectExpr("ip_address", *(f"nullif({part}, '') AS {part}" for part in PLACE))
+    return stage_ip_locations(ip_locations).selectExpr(
+        "ip_address", *(f"nullif({part}, '') AS {part}" for part in PLACE)
+    )
 
 
 def locations(ip_locations: DataFrame) -> DataFrame:

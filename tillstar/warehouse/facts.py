@@ -60,7 +60,9 @@ def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFra
     """
     keyed = keys.keyed_lines(with_places(with_dollars(lines, monthly_rates), ip_locations))
     own_keys = {"sales_order_detail_key": F.expr(_LINE_HASH), "date_key": date_key("order_date")}
-    return keyed.withColumns(own_keys).selectExpr(*SALES_FACT_COLUMNS, "product_id", "rate_source", "rate_month AS order_month")
+    return keyed.withColumns(own_keys).selectExpr(
+        *SALES_FACT_COLUMNS, "product_id", "rate_source", "rate_month AS order_month"
+    )
 
 
 def standalone_sales_fact(
@@ -78,5 +80,7 @@ def rate_fact(monthly_rates: DataFrame, currency_keys: DataFrame) -> DataFrame:
         number_rows(monthly_rates, ["currency_code", "rate_month"], "exchange_rate_key")
         .join(currency_keys, "currency_code", "left")
         .withColumn("date_key", date_key("rate_month"))
-        .selectExpr("exchange_rate_key", "currency_key", "date_key", "currency_code", "rate_month", "exchange_rate_to_usd")
+        .selectExpr(
+            "exchange_rate_key", "currency_key", "date_key", "currency_code", "rate_month", "exchange_rate_to_usd"
+        )
     )

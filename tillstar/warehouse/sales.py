@@ -18,8 +18,18 @@ from tillstar.warehouse.staging import explode_carts, narrow_carts, with_checkou
 
 LINE_KEY = ("event_id", "cart_product_index")
 
-_SALES_INPUTS = frozenset(
-    "event_id collection time_stamp local_time ip user_id_db device_id store_id order_id cart_products export_date".split()
+_SALES_INPUTS = (
+    "event_id",
+    "collection",
+    "time_stamp",
+    "local_time",
+    "ip",
+    "user_id_db",
+    "device_id",
+    "store_id",
+    "order_id",
+    "cart_products",
+    "export_date",
 )
 
 

@@ -1,6 +1,8 @@
 WITH observed AS (
-    SELECT user_id_db AS customer_id, make_timestamp(time_stamp * 1000000) AS valid_from, arg_max(address, event_id) AS address
-    FROM (SELECT *, lower(regexp_replace(email_address, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS address FROM raw_event)
+    SELECT user_id_db AS customer_id, make_timestamp(time_stamp * 1000000) AS valid_from,
+        arg_max(address, event_id) AS address
+    FROM (SELECT *, lower(regexp_replace(email_address, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '',
+        'g')) AS address FROM raw_event)
     WHERE time_stamp IS NOT NULL AND user_id_db <> '' AND address <> ''
     GROUP BY ALL
 ), changes AS (

@@ -2,7 +2,8 @@
 WITH sources AS (
     SELECT
         user_id_db AS customer_id, taken_at,
-        first(email_address ORDER BY time_stamp DESC NULLS LAST, event_id DESC) FILTER (email_address IS NOT NULL) AS address
+        first(email_address ORDER BY time_stamp DESC NULLS LAST, event_id DESC)
+            FILTER (email_address IS NOT NULL) AS address
     FROM events_by_run
     JOIN (VALUES (1, TIMESTAMP '2024-01-01'), (2, TIMESTAMP '2024-02-01'), (3, TIMESTAMP '2024-04-01'))
         AS snapshots(number, taken_at) ON run <= number

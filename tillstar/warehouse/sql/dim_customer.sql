@@ -7,7 +7,8 @@ SELECT
     true AS is_current
 FROM (
     SELECT user_id_db, min(time_stamp) AS first_second,
-        first(email_address ORDER BY time_stamp DESC NULLS LAST, event_id DESC) FILTER (email_address IS NOT NULL) AS address
+        first(email_address ORDER BY time_stamp DESC NULLS LAST, event_id DESC)
+            FILTER (email_address IS NOT NULL) AS address
     FROM raw_event
     WHERE user_id_db IS NOT NULL
     GROUP BY ALL

@@ -6,5 +6,6 @@ SELECT
     sales_amount_usd, event_timestamp AS order_datetime_utc
 FROM lines
 WHERE run = 1 OR event_timestamp > (
-    SELECT coalesce(max(earlier.event_timestamp), TIMESTAMP '1900-01-01') FROM lines AS earlier WHERE earlier.run < lines.run
+    SELECT coalesce(max(earlier.event_timestamp), TIMESTAMP '1900-01-01')
+    FROM lines AS earlier WHERE earlier.run < lines.run
 )

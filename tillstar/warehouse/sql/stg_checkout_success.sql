@@ -3,7 +3,8 @@ SELECT
     make_timestamp(time_stamp * 1000000) AS event_timestamp,
     event_timestamp::DATE AS order_date,
     CASE
-        WHEN regexp_full_match(local_time, '\d{4}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d') AND local_time >= '0001'
+        WHEN regexp_full_match(local_time, '\d{4}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d')
+            AND local_time >= '0001'
         THEN try_strptime(local_time, '%Y-%m-%d %H:%M:%S')
     END AS order_datetime_local,
     strftime(order_datetime_local, '%H:%M:%S') AS order_time_local,

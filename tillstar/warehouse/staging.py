@@ -61,7 +61,9 @@ def explode_carts(checkouts: DataFrame, keep_empty: bool = False) -> DataFrame:
     With ``keep_empty``, a checkout without members leaves one row whose position is null.
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    members = checkouts.selectExpr("* EXCEPT (cart_products)", f"{explode}(cart_products) AS (cart_product_index, member)")
+    members = checkouts.selectExpr(
+        "* EXCEPT (cart_products)", f"{explode}(cart_products) AS (cart_product_index, member)"
+    )
     return members.withColumns(
         {
             "product_id": F.col("member.product_id"),
