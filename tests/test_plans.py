@@ -1,0 +1,54 @@
+"""Properties of physical plans that decide whether a query scales."""
+
+import re
+
+import pytest
+
+from tests.helpers import settings
+from tillstar.catalog import all_queries
+from tillstar.sources.inputs import read_events
+from tillstar.warehouse.sales import sales_lines
+
+QUERIES = all_queries()
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    def explain(rows):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+            rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_reports_read_only_checkouts_and_the_cart_fields_that_they_need(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["revenue_trend"](spark, sample_dir))
+    (event_scan,) = (schema for schema in re.findall("ReadSchema: (.*)", plan) if "event_id" in schema)
+
+    assert "EqualTo(collection,checkout_success)" in plan
+    assert re.findall(r"(\w+):", event_scan) == [
+        *("event_id", "collection", "time_stamp", "order_id"),
+        *("cart_products", "product_id", "amount", "price", "currency"),
+    ]
+
+
+def test_the_high_water_mark_reaches_the_scan(spark, sample_dir, plan_of):
+    assert "GreaterThan(time_stamp,5)" in plan_of(sales_lines(read_events(spark, sample_dir).where("time_stamp > 5")))
+
+
+def test_rankings_are_cut_before_they_are_gathered(spark, sample_dir, plan_of):
+    assert "TakeOrderedAndProject" in plan_of(QUERIES["top_products_by_revenue"](spark, sample_dir))
+    assert "row_number(), 3, Partial" in plan_of(QUERIES["top_products_per_country"](spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["ip_location_changes", "campaign_attribution", "products_bought_together", "revenue_by_country"]
+)
+def test_joins_are_equi_joins_and_force_no_broadcast(spark, sample_dir, as_if_large, plan_of, name):
+    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["url_slug_names", "payload_field_census", "stg_cart_product"])
+def test_text_and_json_are_handled_without_python(spark, sample_dir, plan_of, name):
+    assert "Python" not in plan_of(QUERIES[name](spark, sample_dir))

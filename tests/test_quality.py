@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, event, frame, records, table_rows
+from tests.helpers import assert_same_rows, checkout, event, frame, member, records, table_rows, write_tables
 from tillstar.quality import audits, checks, queries
 from tillstar.quality.star_schema import SUITE
 from tillstar.sources.inputs import literal_rows
@@ -49,6 +49,13 @@ def test_the_suite_declares_every_test_once():
     assert Counter(check.test for check in set(SUITE)) == kinds
 
 
+def test_a_faulty_line_is_listed_once_for_each_of_many_copies(spark, tmp_path):
+    refund = checkout("e", cart=[member("p", amount=-1)], user_id_db="c", device_id="d", store_id="s", ip="x")
+    folder = write_tables(tmp_path, {"raw_event": [refund] * 2_500, "raw_ip_location": [{"ip": "x"}]})
+    expected = [("duplicate_sales_order_detail_key", "e", 0, 2_500)] + [("negative_sales_amount", "e", 0, 1)] * 2_500
+    assert_same_rows(queries.dq_fact_checks(spark, folder), expected)
+
+
 def test_conflicting_rows_under_one_event_id_are_found_on_request(spark):
     events = frame(spark, "raw_event", [event("e", ip=None), event("e", ip=None), event("e", ip="")])
     lookups = frame(spark, "raw_ip_location", []), frame(spark, "raw_product", [])

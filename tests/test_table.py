@@ -82,6 +82,24 @@ def test_many_upserts_are_compacted(spark, table):
     assert_same_rows(table.read(), [("a", COMPACT_EVERY)])
 
 
+def test_small_folders_are_merged_without_changing_the_rows(spark, table, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.table.MAX_FOLDERS", 4)
+    for value in range(6):
+        table.append(pairs(spark, (f"key {value}", value)))
+    assert_same_rows(table.last_append(), [("key 5", 5)])
+    for value in range(6):
+        table.upsert(pairs(spark, ("key 0", -value)), ["key"])
+
+    assert len(table.folders()) == 8
+    assert_same_rows(table.read(), [("key 0", -5), *((f"key {value}", value) for value in range(1, 6))])
+
+
+def test_a_reader_need_not_know_how_a_table_is_laid_out(spark, tmp_path):
+    writer = Table(spark, str(tmp_path), "json", partition_by="key")
+    writer.append(pairs(spark, ("a", 1))).append(pairs(spark)).append(pairs(spark, ("b", 2), (None, 3)))
+    assert_same_rows(Table(spark, str(tmp_path)).read(), [("a", 1), ("b", 2), (None, 3)])
+
+
 def test_a_journal_finds_its_last_entry_and_refuses_a_second_writer(spark, tmp_path):
     writer = Journal(spark, str(tmp_path))
     for number in range(1, 12):

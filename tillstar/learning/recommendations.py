@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.events import CART_ADDITION, PRODUCT_VIEW, of_type
-from tillstar.functions.times import DAY, midnight, period
+from tillstar.functions.times import midnight
 from tillstar.operators.lookup import look_up
 from tillstar.operators.numbering import number_rows
 from tillstar.sources.scratch import materialize
 
-# Two products are close if a customer found them at most this many products apart in one season.
+# Two products are close if a customer found them at most this many products apart.
 NEARBY = 5
-SEASON = 28 * DAY
+
+# A history with more products, which is usually a robot's, is dealt into strands of about this length.
+STRAND = 500
 
 # Confidence is damped as if each product had this many more customers, who went on to nothing.
 SHRINKAGE = 5
@@ -39,12 +41,14 @@ def discoveries(events: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def learn_rules(found: DataFrame, audiences: DataFrame) -> DataFrame:
+def learn_rules(found: DataFrame, customers: DataFrame, audiences: DataFrame) -> DataFrame:
     """Per ``product_id``, the bounded list ``leads_to`` of other products and their confidence."""
-    in_order = Window.partitionBy("customer_id", period("found_at", SEASON)).orderBy("found_at", "product_id")
+    strand = F.expr(f"pmod(hash(product_id), ceil(known / {STRAND}))")
+    in_order = Window.partitionBy("customer_id", strand).orderBy("found_at", "product_id")
     following = F.array(*(F.lead("product_id", distance).over(in_order) for distance in range(1, NEARBY + 1)))
     together = (
-        found.select(F.col("product_id").alias("earlier"), following.alias("following"))
+        look_up(found, (customers, ["customer_id"]), spread_by="product_id")
+        .select(F.col("product_id").alias("earlier"), following.alias("following"))
         .selectExpr("earlier", "explode(following) AS later")
         .where("later IS NOT NULL")
         .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, other)")
@@ -64,11 +68,12 @@ def recommend(events: DataFrame, cut: date, count: int = 10) -> DataFrame:
     """The ``count`` best products that are new to each customer, judging by what happened before ``cut``."""
     found = materialize(discoveries(events, cut), "discoveries")
     audiences = found.groupBy("product_id").agg(F.expr("count(*) AS audience"))
-    rules = materialize(learn_rules(found, audiences), "association_rules")
+    customers = found.groupBy("customer_id").agg(F.expr("count(*) AS known"))
+    rules = materialize(learn_rules(found, customers, audiences), "association_rules")
     by_rule = look_up(found, (rules, ["product_id"]), spread_by="customer_id").selectExpr(
         "customer_id", "inline(leads_to) AS (product_id, confidence)"
     )
-    evidence = by_rule.unionByName(_popular_products(found, audiences, count), allowMissingColumns=True)
+    evidence = by_rule.unionByName(_popular_products(customers, audiences, count), allowMissingColumns=True)
     fallback = f"{MIN_CONFIDENCE}D * max(audience) / (max(audience) + 1)"
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
@@ -81,10 +86,9 @@ def recommend(events: DataFrame, cut: date, count: int = 10) -> DataFrame:
     )
 
 
-def _popular_products(found: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+def _popular_products(customers: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``count`` of them must be new."""
     charts = number_rows(audiences.selectExpr("*", "-audience AS rarity"), ["rarity", "product_id"], "place")
-    customers = found.groupBy("customer_id").agg(F.expr("count(*) AS known"))
     places = customers.selectExpr("customer_id", f"explode(sequence(1L, known + {count})) AS place")
     listed = look_up(places, (charts, ["place"]), spread_by="customer_id")
     return listed.where("product_id IS NOT NULL").select("customer_id", "product_id", "audience")

@@ -21,7 +21,7 @@ def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]], spread_b
     ``spread_by`` column, which should be close to unique.
     """
     large = [tuple(on) for table, on in lookups if not fits_broadcast(table)]
-    hot = dict(zip(large, hot_keys(rows, *large))) if large else {}
+    hot = dict(zip(large, hot_keys(_cross_section(rows, spread_by), *large))) if large else {}
     for table, on in lookups:
         rows = salted_join(rows, table, on, hot.get(tuple(on), []), spread_by, "left")
     return rows
@@ -50,6 +50,14 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _cross_section(rows: DataFrame, spread_by: str) -> DataFrame:
+    """An eighth of the rows, which is enough to tell which keys are hot; the join itself sees them all.
+
+    Unlike ``sample``, a condition on a hash moves below the shuffles that produce ``rows``.
+    """
+    return rows.where(f"xxhash64({spread_by}) >= {3 << 61}")
+
+
 def _salts(rows: DataFrame) -> int:
     """Several pieces per shuffle partition, since hashing does not deal them out evenly."""
     return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)

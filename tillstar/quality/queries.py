@@ -24,8 +24,8 @@ def dq_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines, before copies are removed, that break the grain, lack a key or are negative."""
-    inputs = (read_input(spark, data_dir, name) for name in ("raw_event", "raw_ip_location", "exchange_rate_monthly"))
-    return faulty_sales_lines(standalone_sales_fact(*inputs, keep_copies=True))
+    events, ip_locations = read_events(spark, data_dir), read_input(spark, data_dir, "raw_ip_location")
+    return faulty_sales_lines(standalone_sales_fact(events, ip_locations, read_monthly_rates(spark, data_dir)), events)
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.events import CHECKOUT, of_type
 from tillstar.quality.checks import Check, between, in_set, not_null, relationships, unique
-from tillstar.sources.scratch import checkpoint
 from tillstar.warehouse.sales import LINE_KEY
 
 SALES = "fact_sales_order_detail"
@@ -63,11 +64,30 @@ LINE_FAULTS = {
 }
 
 
-def faulty_sales_lines(fact: DataFrame) -> DataFrame:
-    """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well."""
-    faults = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in LINE_FAULTS.items())
-    assessed = checkpoint(fact.selectExpr(*LINE_KEY, f"array_compact(array({faults})) AS faults"))
-    repeated = assessed.groupBy(*LINE_KEY).count().where("count > 1")
-    return assessed.selectExpr("explode(faults) AS test_name", *LINE_KEY, "1L AS total_rows").union(
-        repeated.selectExpr("'duplicate_sales_order_detail_key'", *LINE_KEY, "count")
+def faulty_sales_lines(fact: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well.
+
+    Given the raw ``events``, each line counts as often as its event was delivered, which shows the
+    faults of a fact that is built without removing copies.
+    """
+    lines = fact.groupBy(*LINE_KEY).agg(
+        F.expr("count(*) AS rows"), *(F.expr(f"count_if({fault}) AS {name}") for name, fault in LINE_FAULTS.items())
+    )
+    if events is None:
+        lines = lines.withColumn("copies", F.lit(1))
+    else:
+        lines = lines.join(of_type(events, CHECKOUT).groupBy("event_id").agg(F.expr("count(*) AS copies")), "event_id")
+    findings = [
+        "'duplicate_sales_order_detail_key', rows * copies, bigint(rows * copies > 1)",
+        *(f"'{name}', 1L, {name} * copies" for name in LINE_FAULTS),
+    ]
+    found = lines.selectExpr(
+        *LINE_KEY, f"stack({len(findings)}, {', '.join(findings)}) AS (test_name, total_rows, times)"
     )
+    return _repeat_rows(found.where("times > 0")).selectExpr("test_name", *LINE_KEY, "total_rows")
+
+
+def _repeat_rows(rows: DataFrame, block: int = 1_000) -> DataFrame:
+    """Repeat each row ``times`` times. Blocks of repeats are dealt out first, so no task makes them all."""
+    blocks = rows.selectExpr("*", f"explode(sequence(0L, times - 1, {block})) AS done").hint("rebalance")
+    return blocks.selectExpr("*", f"explode(sequence(1L, least(times - done, {block})))")

@@ -37,10 +37,15 @@ REMOVED = "_removed"
 COMPACT_EVERY = 8
 COMPACT_SHARE = 0.25
 
+# A stream adds a folder per batch. At this many, the smaller half is rewritten as one.
+MAX_FOLDERS = 64
+
 
 class Table:
     """A Parquet, JSON-lines or CSV table at ``path``, with one writer at a time.
 
+    An existing table keeps the format and partitioning that it was first written with.
+
     Keyword arguments of the writing methods are saved together with the rows as ``progress``. A job
     that records its batch number there can tell after a restart whether the batch took effect.
     """
@@ -48,10 +53,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self._format = file_format
-        self._partition_by = partition_by
         self._journal = Journal(spark, f"{path}/versions")
         self._files = self._journal.files
+        self._format, self._partition_by = self._journal.latest().get("layout", (file_format, partition_by))
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
@@ -83,7 +87,7 @@ class Table:
         base = self.scan(version["base"], schema)
         if not version["changes"]:
             return base
-        changes = self.scan(version["changes"], record(*schema, ("_upsert", IntegerType()), (REMOVED, BooleanType())))
+        changes = self.scan(version["changes"], _with_upsert_columns(schema))
         return _untouched(base, changes, version).unionByName(_newest(changes, version))
 
     def read_partition(self, value: str) -> DataFrame:
@@ -117,14 +121,23 @@ class Table:
         version = self._journal.latest()
         if not version:
             return self.replace(rows.where(f"NOT {REMOVED}").drop(REMOVED), **progress)
-        seen = Observation()
+        number, seen = version.get("upserts", 0) + 1, Observation()
         earliest = F.expr(f"min(unix_seconds({dated_by or 'timestamp(NULL)'})) AS since")
-        numbered = rows.withColumn("_upsert", F.lit(len(version["changes"]))).observe(seen, earliest)
-        changes = [*version["changes"], self.stage(numbered)]
-        reach = [*version.get("reach", []), [dated_by, seen.get["since"]]]
-        progress = {**version["progress"], **progress}
-        self._journal.record({**version, "changes": changes, "key": list(key), "reach": reach, "progress": progress})
-        if len(changes) % COMPACT_EVERY == 0 and self._size(changes) >= COMPACT_SHARE * self._size(version["base"]):
+        folder = self.stage(rows.withColumn("_upsert", F.lit(number)).observe(seen, earliest))
+        schema = _with_upsert_columns(StructType.fromJson(version["schema"]))
+        changes = [*self._merge_small(version["changes"], schema), folder]
+        self._journal.record(
+            {
+                **version,
+                "changes": changes,
+                "upserts": number,
+                "key": list(key),
+                "dated_by": dated_by if version.get("dated_by", dated_by) == dated_by else None,
+                "since": min({version.get("since"), seen.get["since"]} - {None}, default=None),
+                "progress": {**version["progress"], **progress},
+            }
+        )
+        if number % COMPACT_EVERY == 0 and self._size(changes) >= COMPACT_SHARE * self._size(version["base"]):
             self.compact()
         return self
 
@@ -146,7 +159,8 @@ class Table:
         self._journal.record(
             {
                 **kept,
-                "base": [*kept["base"], *folders],
+                "base": [*self._merge_small(kept["base"], schema), *folders],
+                "layout": [self._format, self._partition_by],
                 "schema": schema.jsonValue(),
                 "progress": {**version.get("progress", {}), **progress},
             }
@@ -171,23 +185,32 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
 
+    def _merge_small(self, folders: list[str], schema: StructType) -> list[str]:
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        by_size = sorted(folders, key=lambda folder: self._size([folder]))
+        return [*by_size[MAX_FOLDERS // 2 :], self.stage(self.scan(by_size[: MAX_FOLDERS // 2], schema))]
+
     def _size(self, folders: Sequence[str]) -> int:
         return sum(self._files.size(self.location(folder)) for folder in folders)
 
 
+def _with_upsert_columns(schema: StructType) -> StructType:
+    return record(*schema, ("_upsert", IntegerType()), (REMOVED, BooleanType()))
+
+
 def _untouched(base: DataFrame, changes: DataFrame, version: dict) -> DataFrame:
     """The base rows whose key was not upserted. History out of the upserts' reach is not shuffled."""
     same_key = [base[name].eqNullSafe(changes[name]) for name in version["key"]]
-    column, *others = {column for column, _ in version["reach"]}
-    since = min((second for _, second in version["reach"] if second is not None), default=None)
-    if others or since is None:
+    column, since = version["dated_by"], version["since"]
+    if column is None or since is None:
         return base.join(changes, same_key, "left_anti")
     recent = base.where(f"{column} >= timestamp_seconds({since}) OR {column} IS NULL")
     return base.where(f"{column} < timestamp_seconds({since})").union(recent.join(changes, same_key, "left_anti"))
 
 
 def _newest(changes: DataFrame, version: dict) -> DataFrame:
-    if len(version["changes"]) > 1:
+    if version["upserts"] > 1:
         age = F.row_number().over(Window.partitionBy(*version["key"]).orderBy(F.desc("_upsert")))
         changes = changes.withColumn("_age", age).where("_age = 1")
     return changes.where(f"NOT {REMOVED}").drop("_age", "_upsert", REMOVED)

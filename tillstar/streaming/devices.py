@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.events import CHECKOUT, TRACEABLE, VISIT_GAP
+from tillstar.functions.times import END_OF_TIME
 from tillstar.operators.sessions import activity_spans, merge_spans
 from tillstar.sources.table import REMOVED, Table
 from tillstar.streaming.runner import admit_new_events, keep_current
@@ -51,7 +52,9 @@ def _stored_neighbors(visits: DataFrame, new_events: DataFrame, max_gap: int) ->
     reach = new_events.groupBy(F.col("device_id").alias("device")).agg(
         F.expr(f"min(time_stamp) - {max_gap} AS since"), F.expr(f"max(time_stamp) + {max_gap} AS until")
     )
-    return visits.selectExpr(
+    earliest = new_events.selectExpr(f"coalesce(min(time_stamp), {END_OF_TIME})").first()[0]
+    recent = visits.where(f"ended_at >= timestamp_seconds({earliest - max_gap})")
+    return recent.selectExpr(
         "device_id",
         "unix_seconds(started_at) AS started",
         "unix_seconds(ended_at) AS ended",

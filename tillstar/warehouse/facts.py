@@ -65,13 +65,11 @@ def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFra
     )
 
 
-def standalone_sales_fact(
-    events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame, keep_copies: bool = False
-) -> DataFrame:
+def standalone_sales_fact(events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """The whole fact outside any warehouse, with the keys that a first build would hand out."""
     keys = KeyRegistry(events.sparkSession, scratch_folder(events.sparkSession, "dimension_keys"))
     keys.register(member_mentions(events, ip_locations, monthly_rates))
-    return sales_fact(sales_lines(events, keep_copies=keep_copies), ip_locations, monthly_rates, keys)
+    return sales_fact(sales_lines(events), ip_locations, monthly_rates, keys)
 
 
 def rate_fact(monthly_rates: DataFrame, currency_keys: DataFrame) -> DataFrame:

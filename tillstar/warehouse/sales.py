@@ -39,23 +39,21 @@ def sales_events(events: DataFrame, with_options: bool = False) -> DataFrame:
     return narrow_carts(checkouts, "option") if with_options else narrow_carts(checkouts)
 
 
-def cart_members(
-    events: DataFrame, *, keep_copies: bool = False, keep_empty: bool = False, with_options: bool = False
-) -> DataFrame:
-    """Every cart member of every checkout, beside the checkout's own columns and with its amount.
+def cart_members(events: DataFrame, *, keep_empty: bool = False, with_options: bool = False) -> DataFrame:
+    """Every cart member of every distinct checkout, beside the checkout's own columns and with its amount.
 
     Carts are flattened in place. Joining checkouts to their lines instead would square the copies.
     """
     checkouts = sales_events(events, with_options)
-    staged = with_checkout_columns(checkouts if keep_copies else without_copies(checkouts))
+    staged = with_checkout_columns(without_copies(checkouts))
     return explode_carts(staged, keep_empty).withColumns(
         {"order_datetime_utc": F.col("event_timestamp"), "sales_amount": line_amount("order_qty", "unit_price")}
     )
 
 
-def sales_lines(events: DataFrame, *, keep_copies: bool = False, with_options: bool = False) -> DataFrame:
+def sales_lines(events: DataFrame, *, with_options: bool = False) -> DataFrame:
     """The cart members that name a product, in the currency in which they were sold."""
-    return cart_members(events, keep_copies=keep_copies, with_options=with_options).where("product_id IS NOT NULL")
+    return cart_members(events, with_options=with_options).where("product_id IS NOT NULL")
 
 
 def with_dollars(lines: DataFrame, monthly_rates: DataFrame) -> DataFrame:
