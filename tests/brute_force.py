@@ -60,6 +60,33 @@ def loaded_record(line, schema):
         return "wrong_type"
 
 
+def masked(fields):
+    """A row or payload as a viewer sees it."""
+    masks = {"email_address": _masked_email, "ip": _masked_ip}
+    return fields | {
+        name: mask(fields[name]) if isinstance(fields[name], str) else None
+        for name, mask in masks.items()
+        if name in fields
+    }
+
+
+def _masked_email(address):
+    local, at, domain = address.rpartition("@")
+    return f"{local[:2] if len(local) > 2 else ''}****@{domain}" if at else "****"
+
+
+def _masked_ip(address):
+    return address.rpartition(".")[0] + ".0" if re.fullmatch(r"([0-9]{1,3}\.){3}[0-9]{1,3}", address) else "****"
+
+
+def _json_text(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json_text(name)}:{_json_text(item)}" for name, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return value.text if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def _whole(text, pattern):
     return int(text) if re.fullmatch(pattern, text) and -(2**63) <= int(text) < 2**63 else None
 
@@ -68,7 +95,7 @@ def _coerced(fields, schema):
     row = {}
     for field in schema:
         value = fields.get(field.name)
-        text = value.text if isinstance(value, Number) else None if value is None else str(value)
+        text = None if value is None else str(value) if isinstance(value, (str, bool)) else _json_text(value)
         if isinstance(field.dataType, ArrayType):
             members = value if isinstance(value, list) else []
             row[field.name] = [_coerced(item, field.dataType.elementType) for item in members if isinstance(item, dict)]
@@ -88,7 +115,7 @@ def _quantity(text):
         return 0
     if number.is_nan():
         return 0
-    if not -(2**63) <= int(number) < 2**63:
+    if not -(2**63) - 1 < number < 2**63:
         raise OverflowError(text)
     return int(number)
 
@@ -109,6 +136,6 @@ def _checked(fields, schema):
         elif isinstance(value, (list, dict)):
             raise TypeError(field.name)
         elif isinstance(value, (Number, bool)):
-            value = value.text if isinstance(value, Number) else json.dumps(value)
+            value = _json_text(value)
         row[field.name] = value
     return row

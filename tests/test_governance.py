@@ -1,7 +1,5 @@
 """Masking by role and in exports. Addresses are made up for the tests."""
 
-import re
-
 from tests import brute_force
 from tests.helpers import assert_same_rows, records, table_rows
 from tillstar.governance.queries import masked_event_export
@@ -9,24 +7,6 @@ from tillstar.governance.views import secure_view
 from tillstar.sources.inputs import literal_rows
 
 
-def masked_email(address):
-    local, at, domain = address.rpartition("@")
-    return f"{local[:2] if len(local) > 2 else ''}****@{domain}" if at else "****"
-
-
-def masked_ip(address):
-    return address.rpartition(".")[0] + ".0" if re.fullmatch(r"([0-9]{1,3}\.){3}[0-9]{1,3}", address) else "****"
-
-
-def masked(fields):
-    masks = {"email_address": masked_email, "ip": masked_ip}
-    return fields | {
-        name: mask(fields[name]) if isinstance(fields[name], str) else None
-        for name, mask in masks.items()
-        if name in fields
-    }
-
-
 def test_only_the_admin_role_sees_plain_values(spark):
     rows = literal_rows(
         spark, [("maribel@postbox.example", "10.1.2.3", 5)], "email_address string, ip string, other int"
@@ -44,8 +24,8 @@ def test_the_export_masks_columns_and_payloads_and_keeps_every_other_digit(spark
     for row in exported:
         source = events[row["event_id"]]
         payload, masked_payload = brute_force.parse(source["payload_json"]), row.pop("payload_json")
-        assert row.items() <= masked(source).items()
+        assert row.items() <= brute_force.masked(source).items()
         if isinstance(payload, dict):
-            assert brute_force.parse(masked_payload) == masked(payload)
+            assert brute_force.parse(masked_payload) == brute_force.masked(payload)
         else:
             assert masked_payload is None
