@@ -60,8 +60,8 @@ def crawl(
 def retry(fetches: DataFrame, first_crawl: Table, results: Table, batches: int | None = None) -> Counter:
     """Settle the first crawl's failures by their first final answer or, lacking one, their last try."""
     failures = first_crawl.read().where("status = 'failed'")
-    is_final = f"status_code NOT IN {RETRYABLE}"
-    precedence = f"struct(if({is_final}, attempt, {2 * MAX_TRIES + 1} - attempt), fetch_id)"
+    # Final answers rank by attempt. All retryable ones rank after them, the last try first.
+    precedence = f"if(status_code NOT IN {RETRYABLE}, attempt, {2 * MAX_TRIES + 1} - attempt)"
     chosen = (
         fetches.where(f"attempt BETWEEN 1 AND {MAX_TRIES}")
         .groupBy("product_id", "attempt")

@@ -1,8 +1,7 @@
 """How likely a device is to check out in the coming weeks.
 
 The model learns from the past alone: it is shown each device as it looked ``HORIZON_DAYS`` before
-the cut, and whether it bought between then and the cut. Features cover fixed spans of days, so
-they mean the same at both dates.
+the cut, and whether it bought between then and the cut.
 """
 
 from __future__ import annotations
@@ -14,11 +13,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.events import CART_ADDITION, CHECKOUT, TRACEABLE
+from tillstar.events import CART_ADDITION, CHECKOUT, PRODUCT_VIEW, TRACEABLE
 from tillstar.functions.times import utc_date
 from tillstar.sources.scratch import checkpoint
 
-HORIZON_DAYS = 28
+HORIZON_DAYS = 21
+
+# What is counted per device and day. Each count, summed over a device's history, is a feature.
+_DAILY_COUNTS = {
+    "events": "count(*)",
+    "active": "1",
+    "views": "count_if(is_view)",
+    "additions": "count_if(is_addition)",
+    "checkouts": "count_if(is_checkout)",
+    "signed_in": "count_if(is_signed_in)",
+}
+
+# Beyond this many idle days, a longer absence says nothing more.
+_MAX_IDLE_DAYS = 35
 
 
 def device_histories(events: DataFrame, cut: date) -> DataFrame:
@@ -31,18 +43,14 @@ def device_histories(events: DataFrame, cut: date) -> DataFrame:
             "event_id",
             "device_id",
             "day",
+            f"collection = '{PRODUCT_VIEW}' AS is_view",
             f"collection = '{CART_ADDITION}' AS is_addition",
             f"collection = '{CHECKOUT}' AS is_checkout",
             "user_id_db <> '' AS is_signed_in",
         )
         .distinct()
         .groupBy("device_id", "day")
-        .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count_if(is_addition) AS additions"),
-            F.expr("count_if(is_checkout) AS checkouts"),
-            F.expr("count_if(is_signed_in) AS signed_in"),
-        )
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in _DAILY_COUNTS.items()))
     )
     histories = days.groupBy("device_id").agg(
         F.expr(f"sum(if(day < DATE'{cut}', events, 0)) AS past_events"),
@@ -63,7 +71,7 @@ def train(histories: DataFrame, model_path: str) -> None:
     examples = histories.where("known_earlier").selectExpr(
         "earlier_features AS features", "double(bought_since) AS label"
     )
-    blank = f"array_repeat(0D, {len(_feature_list(date.min))})"
+    blank = f"array_repeat(0D, {len(_DAILY_COUNTS) + 1})"
     prior = histories.sparkSession.range(0, 2, numPartitions=1).selectExpr(blank, "double(id)")
     training = examples.union(prior).withColumn("features", array_to_vector("features"))
     LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training).save(model_path)
@@ -78,11 +86,8 @@ def score(histories: DataFrame, model_path: str) -> DataFrame:
 
 
 def _features(as_of: date) -> str:
-    return "array(" + ", ".join(f"log1p({feature})" for feature in _feature_list(as_of)) + ")"
-
-
-def _feature_list(as_of: date) -> list[str]:
+    """The logarithms of the counts before a day, and of the idle days up to it."""
     age = f"datediff(DATE'{as_of}', day)"
-    totals = [("events", 28), ("1", 28), ("additions", 28), ("checkouts", 28), ("signed_in", 28), ("1", 7)]
-    idle_days = f"least(min(if({age} > 0, {age}, NULL)), 35)"
-    return [*(f"sum(if({age} > 0 AND {age} <= {days}, {amount}, 0))" for amount, days in totals), idle_days]
+    totals = [f"sum(if({age} > 0, {name}, 0))" for name in _DAILY_COUNTS]
+    idle_days = f"least(min(if({age} > 0, {age}, NULL)), {_MAX_IDLE_DAYS})"
+    return "array(" + ", ".join(f"log1p({feature})" for feature in [*totals, idle_days]) + ")"

@@ -43,9 +43,7 @@ SALES_FACT_COLUMNS = (
 
 # 63 bits of an MD5, which any SQL engine can reproduce. Upserts match on the event and position
 # themselves, so even a collision could not lose a line; the uniqueness test would report it.
-_LINE_HASH = (
-    "bigint(conv(substr(md5(event_id || '|' || cart_product_index), 1, 16), 16, -10)) & 9223372036854775807"
-)
+_LINE_HASH = f"bigint(conv(substr(md5(event_id || '|' || cart_product_index), 1, 16), 16, -10)) & {2**63 - 1}"
 
 
 def stamp(rows: DataFrame, record_source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.events import CHECKOUT, of_type
 from tillstar.sources import schemas
 from tillstar.sources.inputs import read_events, read_input, read_monthly_rates
 from tillstar.sources.rate_lists import read_rate_list, write_rate_list
@@ -174,11 +175,12 @@ def _sales_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _replay_sales_loads(spark: SparkSession, data_dir: str, run_days: Sequence[date], lookback: timedelta) -> DataFrame:
+    """Only the fact is kept here, so each run hands out keys just to the members of its new checkouts."""
     events, ip_locations, rates = _sales_inputs(spark, data_dir)
     registry = keys.KeyRegistry(spark, scratch_folder(spark, "dimension_keys"))
     target = incremental.sales_table(spark, scratch_folder(spark, "fact_sales_order_detail"))
     for run in incremental.runs_on(run_days):
-        registry.register(keys.member_mentions(run.new(events), ip_locations, rates), run.number)
+        registry.register(keys.member_mentions(of_type(run.new(events), CHECKOUT), ip_locations, rates), run.number)
         incremental.load_sales(target, run.visible(events), ip_locations, rates, registry, run.number, lookback)
     return target.read()
 
