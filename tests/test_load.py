@@ -1,6 +1,7 @@
 """Batch and on-arrival loads of landed files. All broken lines are made up for the tests."""
 
 import gzip
+import os
 from collections import defaultdict
 
 import pytest
@@ -122,6 +123,15 @@ def test_arriving_files_load_once_and_fail_alone(spark, landing, raw):
     assert (first_column(spark, raw, EVENTS), first_column(spark, raw, PRODUCTS)) == (["a", "a"], ["7"])
 
 
+def test_a_file_with_an_old_modification_time_still_loads(spark, landing, raw):
+    load_arrivals(spark, land(landing, {"raw/event/new.jsonl.gz": ['{"event_id": "new"}']}), raw)
+    land(landing, {"raw/event/restored.jsonl.gz": ['{"event_id": "restored"}']})
+    os.utime(landing / "raw/event/restored.jsonl.gz", (10**9, 10**9))
+
+    load_arrivals(spark, str(landing), raw)
+    assert first_column(spark, raw, EVENTS) == ["new", "restored"]
+
+
 def test_a_stop_between_table_and_log_repeats_no_rows(spark, landing, raw, monkeypatch):
     folder = land(landing, {"raw/event/a.jsonl.gz": ['{"event_id": "a"}']})
     with stopping_at(monkeypatch, Table, "append"), pytest.raises(StreamingQueryException):

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import DEFINITIONS, assert_same_rows, run_sql
@@ -32,9 +34,22 @@ def check(spark, data_dir, name):
     assert_same_rows(result, expected.to_pylist())
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Run all selected comparisons side by side, since each small query leaves most cores idle."""
+    tests = (item for item in request.session.items if item.originalname == "test_query_matches_its_definition")
+    selected = [(test.callspec.params["folder"], test.callspec.params["name"]) for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (folder, name): pool.submit(check, spark, request.getfixturevalue(folder), name)
+            for folder, name in selected
+        }
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, data_dir, name):
-    check(spark, data_dir, name)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_definition(checks, folder, name):
+    checks[folder, name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -32,7 +32,7 @@ def normalize_documents(documents: DataFrame) -> DataFrame:
     becomes empty, members that are not objects vanish and an unreadable amount is 0.
     """
     fields = [field for field in EVENT if field.name not in ("event_id", "payload_json")]
-    identity = f"""if({is_nested("_doc._id")}, get_json_object(_doc._id, "$['$oid']"), _doc._id)"""
+    identity = f"if({is_nested('_doc._id')}, get_json_object(_doc._id, '$.$oid'), _doc._id)"
     skip_reason = (
         f"CASE WHEN _malformed THEN '{NOT_AN_OBJECT}' "
         f"WHEN exists(cart_products, member -> member.amount IS NULL) THEN '{AMOUNT_OUT_OF_RANGE}' END"

@@ -16,7 +16,7 @@ from tillstar.ingest.load import MAX_BAD_LINES, StagedLoad, raw_table
 from tillstar.session import concurrently
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.table import Table
-from tillstar.streaming.runner import FILES_PER_BATCH, admit_new_events, is_applied, keep_current
+from tillstar.streaming.runner import FILES_PER_BATCH, admit_new_events, file_stream, is_applied, keep_current
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def load_arrivals(
         outcomes += [outcome for loaded in concurrently(spark, loads) for outcome in loaded]
         file_log.append(literal_rows(spark, outcomes, _FILE_LOG).coalesce(1), batch=batch_id)
 
-    arrivals = landed_files(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
+    arrivals = landed_files(spark, file_stream(spark, files_per_batch), landing)
     return keep_current(file_log, arrivals, apply, every)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.sources.files import Files
 from tillstar.sources.schemas import DATED_EVENT
@@ -14,12 +15,17 @@ from tillstar.sources.table import Table
 FILES_PER_BATCH = 5_000
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip one with a week-old modification time."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def event_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a folder of Parquet event files, or a single file, with the declared schema."""
     if Files(spark, path).is_file(path):
         # A file stream watches a folder or a pattern, so name the file by a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(DATED_EVENT).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(DATED_EVENT).parquet(path)
 
 
 def is_applied(table: Table, batch_id: int) -> bool:
