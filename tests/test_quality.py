@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests import brute_force
 from tests.helpers import assert_same_rows, checkout, event, frame, member, records, table_rows, write_tables
-from tillstar.quality import audits, checks, queries
+from tillstar.quality import audits, checks, profiles, queries
 from tillstar.quality.star_schema import SUITE
 from tillstar.sources.inputs import literal_rows
 
@@ -82,3 +85,10 @@ def test_the_schema_listing_spells_out_nested_types(spark, sample_dir):
     assert Counter(table for table, _ in listing) == {"raw_event": 25, "raw_ip_location": 5, "raw_product": 8}
     assert tuple(listing["raw_event", "option"].values())[2:] == (22, options, True)
     assert tuple(listing["raw_event", "export_date"].values())[2:4] == (25, "date")
+
+
+def test_the_schema_listing_tells_required_columns(spark, tmp_path):
+    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), ("note", pa.string())])
+    pq.write_table(pa.table({"id": [1], "note": ["x"]}, schema), tmp_path / "a table.parquet")
+    listing = profiles.schema_listing(spark, {"t": spark.read.parquet(str(tmp_path))})
+    assert_same_rows(listing, [("t", "id", 1, "bigint", False), ("t", "note", 2, "string", True)])

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_same_rows, defined_rows, event, stopping_at, table_rows
-from tillstar.sources.inputs import RawLayer
+from tests.helpers import arrow_table, assert_same_rows, defined_rows, event, records, stopping_at, table_rows
+from tillstar.ingest.export import export_events, exported_events
+from tillstar.sources.inputs import RawLayer, read_input
 from tillstar.sources.journal import Journal
 from tillstar.sources.table import Table
 from tillstar.streaming import carts, devices, raw_layer, sales
@@ -78,3 +79,18 @@ def test_a_late_event_merges_two_visits(spark, inbox, tmp_path):
     assert_same_rows(visits_after(1_800, 0), [(0, 3_600, 3)])
     assert_same_rows(visits_after(0), [(0, 3_600, 3)])
     assert_same_rows(visits_after(-1_800), [(-1_800, 3_600, 4)])
+
+
+def test_landed_files_can_feed_a_stream_directly(spark, sample_dir, tmp_path):
+    landing = tmp_path / "landing"
+    export_events(read_input(spark, sample_dir, "source_docs"), str(landing))
+
+    def clean_events():
+        stream = raw_layer.landed_event_stream(spark, str(landing))
+        return raw_layer.keep_clean_events(stream, Table(spark, str(tmp_path / "clean"))).read().drop("export_date")
+
+    expected = records(exported_events(spark, str(landing)).drop("doc_no").distinct())
+    assert_same_rows(clean_events(), expected)
+    chunk = next((landing / "raw/event").glob("*.jsonl.gz"))
+    chunk.with_name("delivered_again.jsonl.gz").write_bytes(chunk.read_bytes())
+    assert_same_rows(clean_events(), expected)

@@ -26,6 +26,7 @@ from tillstar.quality.star_schema import SALES
 from tillstar.reports import revenue
 from tillstar.sources.inputs import RawLayer, read_input
 from tillstar.sources.table import Table
+from tillstar.warehouse.incremental import backfill_rates
 
 STAGING = ("stg_checkout_success", "stg_cart_product", "stg_ip_location", "stg_product", "stg_exchange_rate")
 
@@ -90,6 +91,16 @@ def test_stored_sales_keep_their_members_and_late_orders_need_a_lookback(spark,
     assert_same_rows(sales_after(first + later, rebuild=True), expected)
 
 
+def test_rates_can_be_backfilled_twice_in_a_stored_warehouse(spark, awkward_dir, tmp_path):
+    warehouse, raw = Warehouse(spark, str(tmp_path)), RawLayer.read(spark, awkward_dir)
+    warehouse.build_star_schema(raw)
+    expected = defined_rows(awkward_dir, "fact_rate_backfill")
+
+    for _ in range(2):
+        backfill_rates(warehouse.table(SALES), raw.monthly_rates, read_input(spark, awkward_dir, "exchange_rate"))
+        assert_same_rows(warehouse.sales().select(*expected[0]), expected)
+
+
 def test_documents_flow_through_to_daily_revenue(spark, data_dir, tmp_path):
     assert_same_rows(
         queries.documents_to_daily_revenue(spark, data_dir), daily_revenue_of_documents(data_dir, tmp_path)

@@ -11,6 +11,7 @@ from tillstar.functions.json_values import with_json_value
 from tillstar.functions.literals import translate
 from tillstar.functions.times import utc_date
 from tillstar.operators.sizing import spread
+from tillstar.sources.files import Files
 from tillstar.sources.inputs import literal_rows
 
 # JSON types by the first letters of their VARIANT type. All others are numbers.
@@ -48,12 +49,13 @@ def sketch_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def schema_listing(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per top-level column of each table, with its position, full type and nullability."""
-    rows = [
-        (name, field.name, position, field.dataType.simpleString(), field.nullable)
-        for name, table in tables.items()
-        for position, field in enumerate(table.schema, start=1)
-    ]
+    """One row per top-level column of each Parquet table, with its position, full type and stored nullability."""
+    rows = []
+    for name, table in tables.items():
+        file = min(table.inputFiles(), default=None)
+        required = Files(spark, file).required_columns(file) if file else set()
+        for position, field in enumerate(table.schema, start=1):
+            rows.append((name, field.name, position, field.dataType.simpleString(), field.name not in required))
     ddl = "table_name string, column_name string, ordinal_position int, data_type string, is_nullable boolean"
     return literal_rows(spark, rows, ddl)
 

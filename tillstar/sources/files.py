@@ -11,7 +11,8 @@ class Files:
     """The file system that holds ``root``. Table data never passes through this class."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -47,6 +48,16 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def required_columns(self, parquet_file: str) -> set[str]:
+        """The top-level columns in which a Parquet file allows no nulls. Spark reads them all as nullable."""
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(self._system.getConf(), self._path(self._jvm.java.net.URI(parquet_file)))
+        try:
+            fields = reader.getFileMetaData().getSchema().getFields()
+            return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
+        finally:
+            reader.close()
+
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._system.open(self._path(path))

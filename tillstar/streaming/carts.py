@@ -30,7 +30,7 @@ def keep_cart_outcomes(
         additions, purchases = new.where("NOT is_checkout"), new.where("is_checkout")
         if target.exists():
             additions, purchases = _affected(signals.read(), new, window)
-        target.upsert(_outcomes(additions, purchases, window), ["event_id"], batch=batch_id)
+        target.upsert(_outcomes(additions, purchases, window), ["event_id"], dated_by="added_at", batch=batch_id)
 
     is_checkout = f"collection = '{CHECKOUT}'"
     stream = of_type(events.where(TRACEABLE), CART_ADDITION, CHECKOUT).selectExpr(
@@ -79,4 +79,5 @@ def _outcomes(additions: DataFrame, purchases: DataFrame, window: int) -> DataFr
         f"if({wait} <= {window}, purchase.event_id, NULL) AS checkout_event_id",
         f"if({wait} <= {window}, {wait}, NULL) AS seconds_to_checkout",
         f"({wait} <= {window}) IS NOT TRUE AS abandoned",
+        "timestamp_seconds(time_stamp) AS added_at",
     )

@@ -38,7 +38,8 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition with the purchase that followed within a day, or marked as abandoned."""
-    return carts.keep_cart_outcomes(_events(spark, data_dir), scratch_table(spark, "cart_outcomes")).read()
+    outcomes = carts.keep_cart_outcomes(_events(spark, data_dir), scratch_table(spark, "cart_outcomes"))
+    return outcomes.read().drop("added_at")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.events import without_copies
-from tillstar.ingest.landing import ROUTES, Route, landed_files
+from tillstar.functions.times import utc_date
+from tillstar.ingest.landing import EVENTS, ROUTES, SUFFIX, Route, landed_files
 from tillstar.ingest.load import MAX_BAD_LINES, StagedLoad, raw_table
+from tillstar.ingest.records import check_lines
 from tillstar.session import concurrently
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.table import Table
@@ -23,6 +25,17 @@ log = logging.getLogger(__name__)
 _FILE_LOG = "file_name string, table_name string, status string, rows_loaded bigint, bad_rows bigint"
 
 
+def landed_event_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The good lines of landed event files as an event stream, for live tables that should not wait for a load.
+
+    Landed lines do not say when they were exported. Their own UTC day stands in, since copies share it.
+    """
+    reader = file_stream(spark, files_per_batch)
+    lines = reader.text(f"{landing}/{EVENTS.prefix}", recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    good = check_lines(lines.toDF("line"), EVENTS.schema).where("rejection IS NULL AND event_id IS NOT NULL")
+    return good.drop("line", "rejection").withColumn("export_date", utc_date("time_stamp"))
+
+
 def keep_clean_events(events: DataFrame, target: Table, every: str | None = None) -> Table:
     """Append every event to ``target`` once, with all its columns, and drop its copies."""
 

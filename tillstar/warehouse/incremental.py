@@ -111,4 +111,4 @@ def backfill_rates(sales: Table, monthly_rates: DataFrame, flat_rates: DataFrame
         .where("exchange_rate_to_usd IS NOT NULL")
         .withColumns(dollar_columns())
     )
-    sales.upsert(filled.selectExpr(*unrated.columns), LINE_KEY)
+    sales.upsert(filled.selectExpr(*unrated.columns), LINE_KEY, dated_by="order_datetime_utc")

@@ -143,9 +143,10 @@ def fact_rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sales lines after missing rates were filled in from earlier months or the flat list."""
     rates = read_monthly_rates(spark, data_dir)
     reported = (*LINE_KEY, "currency_code", "rate_source", "exchange_rate_to_usd", "sales_amount_usd")
+    also_stored = ("order_date", "order_datetime_utc", "unit_price", "unit_price_usd", "sales_amount")
     lines = dollar_sales(read_events(spark, data_dir), rates)
     table = scratch_table(spark, "sales_lines")
-    table.replace(lines.selectExpr(*reported, "order_date", "unit_price", "unit_price_usd", "sales_amount"))
+    table.replace(lines.selectExpr(*reported, *also_stored))
     incremental.backfill_rates(table, rates, read_input(spark, data_dir, "exchange_rate"))
     return table.read().selectExpr(*reported)
 
