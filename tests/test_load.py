@@ -123,6 +123,25 @@ def test_arriving_files_load_once_and_fail_alone(spark, landing, raw):
     assert (first_column(spark, raw, EVENTS), first_column(spark, raw, PRODUCTS)) == (["a", "a"], ["7"])
 
 
+def test_a_file_that_comes_in_parts_counts_and_fails_as_one(spark, landing, raw):
+    files = {"raw/event/stray/part-00000.txt.gz": ['{"event_id": "stray"}']}
+    for part in range(3):
+        files[f"raw/event/big.jsonl.gz/part-0000{part}.txt.gz"] = [f'{{"event_id": {part}}}']
+        files[f"raw/product/bad.jsonl.gz/part-0000{part}.txt.gz"] = ["{}", "bad"]
+    folder = land(landing, files)
+    (landing / "raw/event/not_gzip.gz").write_text("never opened")
+
+    report = load.load_tables(spark, folder, f"{raw}/batch", max_bad_lines=2)
+    file_log = load_arrivals(spark, folder, raw, max_bad_lines=2, files_per_batch=3)
+
+    assert (report[0], report[2]) == (("raw_event", 1, 3, 0, "loaded", 3), ("raw_product", 1, 3, 3, "failed", 0))
+    assert_same_rows(
+        file_log.read().where("status <> 'skipped'").drop("table_name"),
+        [("raw/event/big.jsonl.gz", "loaded", 3, 0), ("raw/product/bad.jsonl.gz", "failed", 0, 3)],
+    )
+    assert first_column(spark, raw, EVENTS) == ["0", "1", "2"]
+
+
 def test_a_file_with_an_old_modification_time_still_loads(spark, landing, raw):
     load_arrivals(spark, land(landing, {"raw/event/new.jsonl.gz": ['{"event_id": "new"}']}), raw)
     land(landing, {"raw/event/restored.jsonl.gz": ['{"event_id": "restored"}']})

@@ -1,4 +1,9 @@
-"""The landing folder: which files feed which raw table, and how exports put files there."""
+"""The landing folder: which files feed which raw table, and how exports put files there.
+
+Gzip cannot be split, so a very large file may also be delivered the way Spark writes one: as a folder
+of the file's name, moved into place whole, that holds ``part-*.txt.gz`` or ``part-*.json.gz``. Its
+parts are read in parallel, and it counts, loads and fails as one file.
+"""
 
 from __future__ import annotations
 
@@ -50,14 +55,20 @@ def routed_table(file_name: str, suffix: str = SUFFIX) -> Column:
     return F.expr(f"CASE WHEN NOT endswith({file_name}, '{suffix}') THEN NULL {cases} END")
 
 
+def whole_file(path: str) -> str:
+    """SQL for the file that a path belongs to: its folder if it is a part, or else itself."""
+    return rf"regexp_replace({path}, r'/part-[^/]*\.(?:txt|json)\.gz\z', '')"
+
+
 def landed_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """List the landing folder, once or as a stream, without opening any file."""
+    """List the landing folder, once or as a stream, without opening any file. Each part gives a row."""
     root = Files(spark, landing).qualified(landing).rstrip("/")
     return (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(landing, recursiveFileLookup="true")
-        .selectExpr("path", "_metadata.file_path AS uri", f"substr(path, {len(root) + 2}) AS file_name", "length")
+        .selectExpr(f"{whole_file('path')} AS path", f"{whole_file('_metadata.file_path')} AS uri", "length")
+        .selectExpr("*", f"substr(path, {len(root) + 2}) AS file_name")
         .withColumn("table_name", routed_table("file_name"))
     )
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.ingest.landing import ROUTES, SUFFIX, Route, landed_files
+from tillstar.ingest.landing import ROUTES, SUFFIX, Route, landed_files, whole_file
 from tillstar.ingest.records import check_lines
 from tillstar.operators.sizing import spread, spread_unsplittable
 from tillstar.session import concurrently
@@ -45,8 +45,11 @@ class StagedLoad:
     def __init__(self, table: Table, route: Route, paths: Sequence[str], total_bytes: int, largest_bytes: int):
         self.table = table
         self._schema = route.schema
-        text = table.spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
-        lines = text.selectExpr("_metadata.file_path AS uri", "value AS line")
+        lines = (
+            table.spark.read.text(list(paths), recursiveFileLookup=True)
+            .selectExpr(f"{whole_file('_metadata.file_path')} AS uri", "value AS line")
+            .where(f"endswith(uri, '{SUFFIX}')")
+        )
         counts = Observation()
         checked = (
             check_lines(spread_unsplittable(lines, total_bytes, largest_bytes), route.schema)
@@ -100,7 +103,7 @@ def load_tables(
     A table with more than ``max_bad_lines`` bad lines fails and stays as it was, and so do the tables
     after it. Files of all tables are parsed side by side; only the commits happen in order.
     """
-    sizes = "count(*) AS files", "sum(length) AS total", "max(length) AS largest"
+    sizes = "count(DISTINCT path) AS files", "sum(length) AS total", "max(length) AS largest"
     listing = landed_files(spark, spark.read, landing).groupBy("table_name").agg(*map(F.expr, sizes))
     found = {row.table_name: row for row in listing.collect()}
     landed = [found.get(route.table, Row(files=0, total=0, largest=0)) for route in routes]

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.events import without_copies
 from tillstar.functions.times import utc_date
-from tillstar.ingest.landing import EVENTS, ROUTES, SUFFIX, Route, landed_files
+from tillstar.ingest.landing import EVENTS, ROUTES, SUFFIX, Route, landed_files, whole_file
 from tillstar.ingest.load import MAX_BAD_LINES, StagedLoad, raw_table
 from tillstar.ingest.records import check_lines
 from tillstar.session import concurrently
@@ -31,7 +32,8 @@ def landed_event_stream(spark: SparkSession, landing: str, files_per_batch: int
     Landed lines do not say when they were exported. Their own UTC day stands in, since copies share it.
     """
     reader = file_stream(spark, files_per_batch)
-    lines = reader.text(f"{landing}/{EVENTS.prefix}", recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    lines = reader.text(f"{landing}/{EVENTS.prefix}", recursiveFileLookup=True)
+    lines = lines.where(f"endswith({whole_file('_metadata.file_path')}, '{SUFFIX}')")
     good = check_lines(lines.toDF("line"), EVENTS.schema).where("rejection IS NULL AND event_id IS NOT NULL")
     return good.drop("line", "rejection").withColumn("export_date", utc_date("time_stamp"))
 
@@ -63,7 +65,13 @@ def load_arrivals(
         file_log.commit([], StructType.fromDDL(_FILE_LOG), append=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.collect()
+        # Parts of one file can fall into two batches; the first loads them all.
+        arrived = (
+            batch.groupBy("path", "uri", "file_name", "table_name")
+            .agg(F.expr("sum(length) AS bytes"), F.expr("max(length) AS largest_part"))
+            .join(file_log.read(), "file_name", "left_anti")
+            .collect()
+        )
         outcomes = [(file.file_name, None, "skipped", 0, 0) for file in arrived if file.table_name is None]
         loads = [
             partial(_load_files, raw_table(spark, raw_folder, route), route, files, max_bad_lines, batch_id)
@@ -79,8 +87,8 @@ def load_arrivals(
 
 def _load_files(table: Table, route: Route, files: Sequence[Row], max_bad_lines: int, batch_id: int) -> list[tuple]:
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
-    sizes = [file.length for file in files]
-    load = StagedLoad(table, route, literal_paths, sum(sizes), max(sizes))
+    sizes = sum(file.bytes for file in files), max(file.largest_part for file in files)
+    load = StagedLoad(table, route, literal_paths, *sizes)
     counts = {uri: (good, bad) for uri, good, bad in load.counts_by_file().collect()}
     failed = [uri for uri, (_, bad) in counts.items() if bad > max_bad_lines]
     if failed:
