@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.helpers import settings
+from tests.helpers import assert_same_rows, records, settings
 from tillstar.catalog import all_queries
-from tillstar.sources.inputs import read_events
-from tillstar.warehouse.sales import sales_lines
+from tillstar.sources.inputs import literal_rows, read_events, read_input
+from tillstar.warehouse.sales import sales_lines, with_places
 
 QUERIES = all_queries()
 
@@ -37,6 +37,19 @@ def test_the_high_water_mark_reaches_the_scan(spark, sample_dir, plan_of):
     assert "GreaterThan(time_stamp,5)" in plan_of(sales_lines(read_events(spark, sample_dir).where("time_stamp > 5")))
 
 
+def test_a_small_batch_cuts_a_large_lookup_table_down_before_any_shuffle(spark, sample_dir, plan_of):
+    locations = read_input(spark, sample_dir, "raw_ip_location")
+    known = locations.where("city <> '' AND ip <> ''").first().ip
+    batch = literal_rows(spark, [("a", known), ("b", "unlisted"), ("c", None)], "event_id string, ip_address string")
+    expected = records(with_places(batch, locations))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        placed = with_places(batch, locations)
+        plan = plan_of(placed)
+        assert plan.index("Join type: LeftSemi") < plan.index("partial_max")
+        assert_same_rows(placed, expected)
+
+
 def test_rankings_are_cut_before_they_are_gathered(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_products_by_revenue"](spark, sample_dir))
     assert "row_number(), 3, Partial" in plan_of(QUERIES["top_products_per_country"](spark, sample_dir))

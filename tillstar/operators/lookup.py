@@ -16,13 +16,21 @@ MAX_SALTS = 1_000
 def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]], spread_by: str) -> DataFrame:
     """Left-join each ``(table, key columns)`` to ``rows``.
 
-    A table within the session's broadcast limit is joined plainly, which does not shuffle ``rows``.
-    For the others, one pass over ``rows`` finds the hot keys, and those are salted by the
+    A table within the session's broadcast limit is joined plainly, which does not shuffle ``rows``. If
+    instead ``rows`` are that small, as in a micro-batch, the table is cut down to their keys before it
+    is shuffled. Otherwise one pass over ``rows`` finds the hot keys, and those are salted by the
     ``spread_by`` column, which should be close to unique.
     """
-    large = [tuple(on) for table, on in lookups if not fits_broadcast(table)]
-    hot = dict(zip(large, hot_keys(_cross_section(rows, spread_by), *large))) if large else {}
+    joins, large = [], []
     for table, on in lookups:
+        if not fits_broadcast(table):
+            if fits_broadcast(wanted := rows.select(*on).distinct()):
+                table = table.join(wanted, list(on), "left_semi")
+            else:
+                large.append(tuple(on))
+        joins.append((table, on))
+    hot = dict(zip(large, hot_keys(_cross_section(rows, spread_by), *large))) if large else {}
+    for table, on in joins:
         rows = salted_join(rows, table, on, hot.get(tuple(on), []), spread_by, "left")
     return rows
 

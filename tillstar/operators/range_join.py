@@ -3,26 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Four grids over the number line, with cells of 2^4, 2^12, 2^20 and 2^28 numbers.
-_GRID_BITS = (4, 12, 20, 28)
-_CELLS_PER_RANGE = 16
+_BLOCK_BITS = 12
 
 
 def find_ranges(points: DataFrame, point: str, ranges: DataFrame, start: str, end: str, match: str) -> DataFrame:
     """Give each distinct row of ``points`` the ``match`` column of the range that holds it, or null.
 
-    Bounds are inclusive; of several ranges the one with the least ``match`` counts. Each range is
-    filed in the finest grid where it covers at most 17 cells. If ranges do not overlap, a cell then
-    holds at most 17 of them, so neither very wide nor very dense ranges multiply the work.
+    Bounds are inclusive; of several ranges the one with the least ``match`` counts. The two sides meet
+    in blocks of 4,096 numbers. No block can be hot, as it has room for only that many points. If ranges
+    do not overlap, listing each under all its blocks adds at most 2^20 rows, however wide they are.
     """
-    finest = " ".join(f"WHEN {end} - {start} < {_CELLS_PER_RANGE << bits} THEN {bits}" for bits in _GRID_BITS[:-1])
-    filed = ranges.selectExpr(start, end, match, f"CASE {finest} ELSE {_GRID_BITS[-1]} END AS _grid").selectExpr(
-        "*", f"explode(sequence(shiftright({start}, _grid), shiftright({end}, _grid))) AS _cell"
-    )
-    # A row without a number probes a negative cell of its own, so such rows do not pile up in one task.
-    no_cell = f"-1 - abs(bigint(hash({', '.join(points.columns)})))"
-    probes = points.selectExpr("*", f"explode(array{_GRID_BITS}) AS _probed_grid").selectExpr(
-        "*", f"coalesce(shiftright({point}, _probed_grid), {no_cell}) AS _probed_cell"
-    )
-    holds = F.expr(f"_probed_grid = _grid AND _probed_cell = _cell AND {point} >= {start} AND {point} <= {end}")
-    return probes.join(filed, holds, "left").groupBy(*points.columns).agg(F.min(match).alias(match))
+    blocks = f"sequence(shiftright({start}, {_BLOCK_BITS}), shiftright({end}, {_BLOCK_BITS}))"
+    listed = ranges.selectExpr(start, end, match, f"explode({blocks}) AS _block")
+    # A row without a number gets a negative block of its own, so such rows do not pile up in one task.
+    block = f"coalesce(shiftright({point}, {_BLOCK_BITS}), -1 - abs(bigint(hash({', '.join(points.columns)}))))"
+    holds = F.expr(f"_block = {block} AND {point} >= {start} AND {point} <= {end}")
+    return points.join(listed, holds, "left").groupBy(*points.columns).agg(F.min(match).alias(match))

@@ -32,8 +32,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_unsplittable(rows: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:
-    """Deal out the rows of gzip files, which one task each must read, if a file exceeds two cores' share."""
+    """Deal out the rows of gzip files, which one task each must read, if one exceeds half a core's share."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if largest_bytes <= max(2 * total_bytes / cores, 2 * _SMALLEST_TASK_BYTES):
+    if largest_bytes <= max(total_bytes / cores / 2, 2 * _SMALLEST_TASK_BYTES):
         return rows
     return rows.repartition(max(cores, total_bytes // _SPLIT_BYTES))

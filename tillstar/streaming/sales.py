@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.times import HOUR, period
 from tillstar.sources.table import Table
 from tillstar.streaming.runner import admit_new_events, keep_current
-from tillstar.warehouse.sales import LINE_KEY, checkout_totals, dollar_sales, sales_events, with_places
+from tillstar.warehouse.sales import LINE_KEY, checkout_totals, sales_events, sales_lines, with_dollars, with_places
 
 LINE_COLUMNS = (
     *LINE_KEY,
@@ -33,7 +33,7 @@ def keep_sales_lines(
     """Upsert each batch's sales lines by their key. A copy in a later batch only replaces its original."""
 
     def apply(checkouts: DataFrame, batch_id: int) -> None:
-        lines = with_places(dollar_sales(checkouts, monthly_rates), ip_locations)
+        lines = with_dollars(with_places(sales_lines(checkouts), ip_locations), monthly_rates)
         target.upsert(lines.selectExpr(*LINE_COLUMNS), LINE_KEY, dated_by="order_datetime_utc", batch=batch_id)
 
     return keep_current(target, sales_events(events), apply, every)

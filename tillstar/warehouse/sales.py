@@ -87,8 +87,8 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_per_address(ip_locations: DataFrame) -> DataFrame:
     """One place for each address: the last in sort order, so that repeated lookups never multiply sales."""
-    greatest = F.max(F.struct(*PLACE)).alias("place")
-    return address_places(ip_locations).groupBy("ip_address").agg(greatest).selectExpr("ip_address", "place.*")
+    greatest = (F.expr(f"max(struct({', '.join(PLACE)})).{part} AS {part}") for part in PLACE)
+    return address_places(ip_locations).groupBy("ip_address").agg(*greatest)
 
 
 def with_places(lines: DataFrame, ip_locations: DataFrame) -> DataFrame:
