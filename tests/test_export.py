@@ -74,8 +74,9 @@ def test_a_delivery_that_was_stopped_halfway_is_finished(spark, tmp_path, monkey
     ("broken", "expected"), [((), [0, 1, 2]), ({1}, [0, 2, 3]), (range(1, 15), [0, 15, 16]), (range(1, 20), [0])]
 )
 def test_a_limit_counts_exported_rows_in_source_order(spark, tmp_path, broken, expected):
-    export.export_events(documents(spark, reversed(range(20)), broken), str(tmp_path), limit=3)
-    assert exported_numbers(spark, tmp_path) == expected
+    for _ in range(2):
+        export.export_events(documents(spark, reversed(range(20)), broken), str(tmp_path), limit=3)
+        assert exported_numbers(spark, tmp_path) == expected
 
 
 def test_a_sample_run_caps_every_export_and_writes_to_the_work_folder(spark, tmp_path, monkeypatch):

@@ -142,6 +142,21 @@ def test_a_file_that_comes_in_parts_counts_and_fails_as_one(spark, landing, raw)
     assert first_column(spark, raw, EVENTS) == ["0", "1", "2"]
 
 
+def test_damaged_files_do_not_hold_up_the_stream(spark, landing, raw):
+    lines = [f'{{"event_id": {number}}}' for number in range(5_000)]
+    folder = land(landing, {"raw/event/good.jsonl.gz": ['{"event_id": "good"}'], "raw/event/cut.jsonl.gz": lines})
+    cut = landing / "raw/event/cut.jsonl.gz"
+    cut.write_bytes(cut.read_bytes()[:-200])
+    (landing / "raw/event/plain text.jsonl.gz").write_text(lines[0])
+
+    file_log = load_arrivals(spark, folder, raw).read()
+
+    statuses = {"good": "loaded", "cut": "failed", "plain text": "failed"}
+    expected = [(f"raw/event/{name}.jsonl.gz", status) for name, status in statuses.items()]
+    assert_same_rows(file_log.select("file_name", "status"), expected)
+    assert first_column(spark, raw, EVENTS) == ["good"]
+
+
 def test_a_file_with_an_old_modification_time_still_loads(spark, landing, raw):
     load_arrivals(spark, land(landing, {"raw/event/new.jsonl.gz": ['{"event_id": "new"}']}), raw)
     land(landing, {"raw/event/restored.jsonl.gz": ['{"event_id": "restored"}']})

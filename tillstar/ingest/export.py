@@ -72,14 +72,14 @@ def export_events(
     """Normalize the documents after the last one exported and deliver them under ``raw/event/``.
 
     Each document is parsed once and nothing large is shuffled. One that cannot be exported is set
-    aside with its reason. With a ``limit``, the export ends with that many rows, in source order.
+    aside with its reason. With a ``limit``, only so many of the source's first rows are ever exported.
     """
     outbox = landing.Outbox(documents.sparkSession, destination, "events")
     exported_through = outbox.resume().get("last_doc_no")
-    if exported_through is not None:
-        documents = documents.where(F.col("doc_no") > exported_through)
     if limit is not None:
         documents = _leading_documents(documents, limit)
+    if exported_through is not None:
+        documents = documents.where(F.col("doc_no") > exported_through)
 
     counts = Observation()
     totals = ("count_if(skip_reason IS NULL) AS rows", "count(skip_reason) AS skipped", "max(doc_no) AS last_doc_no")

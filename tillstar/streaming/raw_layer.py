@@ -6,7 +6,10 @@ import logging
 import re
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +28,12 @@ log = logging.getLogger(__name__)
 
 _FILE_LOG = "file_name string, table_name string, status string, rows_loaded bigint, bad_rows bigint"
 
+# How the decompressors word a file that is cut short, garbled or no gzip at all.
+_GZIP_DAMAGE = re.compile(
+    "not a gzip file|incorrect (?:header|data) check|Unexpected end of input stream|gzip stream CRC failure"
+    "|invalid (?:block|code|distance|literal|stored)"
+)
+
 
 def landed_event_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The good lines of landed event files as an event stream, for live tables that should not wait for a load.
@@ -57,8 +66,9 @@ def load_arrivals(
 ) -> Table:
     """Append each new file of the landing folder to its raw table once, and return the log of files.
 
-    A file with more than ``max_bad_lines`` bad lines fails as a whole and holds up no other. The stream
-    carries file names only, at most ``files_per_batch`` at a time; files without a route are never opened.
+    A file that is damaged or has more than ``max_bad_lines`` bad lines fails as a whole and holds up no
+    other. The stream carries file names only, at most ``files_per_batch`` at a time; files without a
+    route are never opened.
     """
     file_log = Table(spark, f"{raw_folder}/file_log")
     if not file_log.exists():
@@ -86,18 +96,36 @@ def load_arrivals(
 
 
 def _load_files(table: Table, route: Route, files: Sequence[Row], max_bad_lines: int, batch_id: int) -> list[tuple]:
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
-    sizes = sum(file.bytes for file in files), max(file.largest_part for file in files)
-    load = StagedLoad(table, route, literal_paths, *sizes)
+    load, damaged = _stage_readable(table, route, files)
     counts = {uri: (good, bad) for uri, good, bad in load.counts_by_file().collect()}
-    failed = [uri for uri, (_, bad) in counts.items() if bad > max_bad_lines]
+    too_bad = [uri for uri, (_, bad) in counts.items() if bad > max_bad_lines]
+    failed = {*too_bad, *damaged}
     if failed:
-        log.error("not loaded into %s because of too many bad lines: %s", route.table, ", ".join(failed))
+        log.error("not loaded into %s: too many bad lines in %s, damaged gzip in %s", route.table, too_bad, damaged)
     if not is_applied(table, batch_id):
-        load.commit(append=True, without_files=failed, batch=batch_id)
+        load.commit(append=True, without_files=too_bad, batch=batch_id)
 
     def outcome(file: Row) -> tuple:
         good, bad = counts.get(file.uri, (0, 0))
-        return (file.file_name, route.table, *(("failed", 0) if bad > max_bad_lines else ("loaded", good)), bad)
+        status, loaded = ("failed", 0) if file.uri in failed else ("loaded", good)
+        return file.file_name, route.table, status, loaded, bad
 
     return list(map(outcome, files))
+
+
+def _stage_readable(table: Table, route: Route, files: Sequence[Row]) -> tuple[StagedLoad, list[str]]:
+    """Stage the files, trying again without any that cannot be decompressed. Other errors stop the stream."""
+    damaged = []
+    while True:
+        readable = [file for file in files if file.uri not in damaged]
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in readable]
+        sizes = sum(file.bytes for file in readable), max((file.largest_part for file in readable), default=0)
+        try:
+            return StagedLoad(table, route, literal_paths, *sizes), damaged
+        except (Py4JJavaError, PySparkException) as error:
+            report = str(error)
+            unread = "".join(re.findall(r"while reading file (\S+)", report)[:1])
+            named = [file.uri for file in readable if urlsplit(file.uri).path in unread]
+            if not (named and _GZIP_DAMAGE.search(report)):
+                raise
+            damaged.append(max(named, key=len))
