@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.helpers import Stopped, assert_same_rows, defined_rows, event, frame, stopping_at, table_rows
 from tests.html_tree import title_of
@@ -190,6 +191,11 @@ def test_addresses_are_written_in_ascending_order_across_files(spark, sample_dir
     assert counts == {"rows_scanned": len(events), "addresses": len(written)}
 
 
+def test_the_address_lookup_fails_at_once_without_its_input(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.map_ip_locations(spark, str(tmp_path))
+
+
 def test_located_addresses_are_also_written_as_csv(spark, tmp_path):
     events = frame(spark, "raw_event", [event(ip, ip=ip) for ip in ("0.0.0.5", "0.0.1.0", "::1")])
     overlapping = [{"range_id": number, "start_num": 0, "end_num": 9, "city": f'Vel, "{number}"'} for number in (2, 1)]

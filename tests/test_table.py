@@ -1,6 +1,7 @@
 """Stored tables, the journal behind them and the shared scratch folder."""
 
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
@@ -120,6 +121,12 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3), "x").inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_a_rate_that_is_no_number_is_null(spark, tmp_path):
     (tmp_path / "rates.csv").write_text("currency_code,exchange_rate_to_usd\nVND,0.000039001\nXXX,n/a\n")
     rates = read_rate_list(spark, str(tmp_path / "rates.csv"), schemas.FLAT_RATE)
