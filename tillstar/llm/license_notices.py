@@ -95,6 +95,8 @@ MENTIONS = (
     "We compared the {} with several alternatives.",
     "A talk about the history of the {} was given last year.",
     "Should I choose the {} for my project?",
+    "the {}",
+    "and the {}",
 )
 
 # Licences outside every family, and legal-sounding sentences that grant nothing.

@@ -76,8 +76,9 @@ class LicenseClassifier:
                 if similarity >= min_similarity:
                     finding = (similarity, float(chances[passage, label]))
                     best[paragraph, label] = max(finding, best.get((paragraph, label), finding))
-                    confirmed.append(passage)
-                    explained.extend(start + matched)
+                    if len(matched):
+                        confirmed.append(passage)
+                        explained.extend(start + matched)
             # A paragraph may hold several notices, so it is classified again without the confirmed one.
             words.hashes[explained] = 1
             passages = Passages(*(column[confirmed] for column in passages))
