@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# Zones, from the least to the most likely to hold the main text.
-CHROME, UNMARKED, MAIN, ARTICLE = range(4)
+# Zones, from the least to the most likely to hold the main text. Content inside furniture is doubtful.
+CHROME, DOUBTFUL, UNMARKED, MAIN, ARTICLE = range(5)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("p li dt dd pre blockquote td th caption figcaption".split())
@@ -37,7 +38,7 @@ _CHROME_WORDS = frozenset(
     "share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?|main([-_]*content)?|content")
-_DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_DESCRIPTIVE_NAME = re.compile(r"^(tag|category)-|\b(has|no|with|without)-|-(free|open|closed|enabled)$")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -50,12 +51,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
 class Block(NamedTuple):
-    """Text between block boundaries. Blocks with equal tags and attributes under one parent share a ``family``."""
+    """Text between block boundaries. Blocks with equal tags and attributes under one parent share a ``family``.
+
+    ``container`` holds the first block and the block after the last of the enclosing article, or else of the
+    parent element. Sibling sections, and siblings with equal attributes, count as one parent.
+    """
 
     text: str
     tag: str
     zone: int
     family: int
+    container: list[int]
     link_share: float
 
 
@@ -67,6 +73,8 @@ class _Element(NamedTuple):
     block_tag: str
     family: int
     serial: int
+    container: list[int]
+    extent: list[int]
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -91,7 +99,8 @@ def page_blocks(html: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", UNMARKED, UNMARKED, "body", 0, 0)]
+        self._stack = [_Element("", UNMARKED, UNMARKED, "body", 0, 0, [0, sys.maxsize], [0, sys.maxsize])]
+        self._extents: dict[int, list[int]] = {}
         self._open: Counter[str] = Counter()
         self._families: dict[tuple, int] = {}
         self._opened = 0
@@ -114,9 +123,7 @@ class _Reader:
             muted = tag in _CHROME_TAGS or tag != "a" and attributes and _declared_zone(tag, attributes) == CHROME
             element = _Element(tag, CHROME if muted else parent.zone, *parent[2:])
         else:
-            self._opened += 1
-            family = self._families.setdefault((parent.serial, tag, attributes), self._opened)
-            element = _Element(tag, *_zones(tag, attributes, parent), tag, family, self._opened)
+            element = self._block_element(tag, attributes, parent)
         self._stack.append(element)
         self._open[tag] += 1
 
@@ -126,9 +133,11 @@ class _Reader:
         while self._open[tag]:
             if tag in _INLINE_TAGS and self._stack[-1].tag not in _INLINE_TAGS:
                 return
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            self._open[closed.tag] -= 1
+            if closed.extent is not self._stack[-1].extent:
+                closed.extent[1] = len(self.blocks)
+            if closed.tag == tag:
                 return
 
     def add_text(self, text: str) -> None:
@@ -143,10 +152,23 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                holder = self._holder
-                self.blocks.append(Block(text, holder.block_tag, holder.zone, holder.family, self._linked / len(text)))
+                place = self._holder.block_tag, self._holder.zone, self._holder.family, self._holder.container
+                self.blocks.append(Block(text, *place, self._linked / len(text)))
             self._pieces, self._linked = [], 0
 
+    def _block_element(self, tag: str, attributes: str, parent: _Element) -> _Element:
+        self._opened += 1
+        zone, outer_zone = _zones(tag, attributes, parent)
+        family = self._families.setdefault((parent.serial, tag, attributes), self._opened)
+        if parent.outer_zone == ARTICLE:
+            extent = parent.extent
+        else:
+            continues = zone != ARTICLE and (attributes or tag == "section")
+            extent = self._extents.setdefault(family if continues else self._opened, [len(self.blocks), 0])
+            extent[1] = sys.maxsize
+        container = extent if zone == ARTICLE else parent.extent
+        return _Element(tag, zone, outer_zone, tag, family, self._opened, container, extent)
+
 
 def _zones(tag: str, attributes: str, parent: _Element) -> tuple[int, int]:
     """The ``zone`` and ``outer_zone`` of a block element."""
@@ -154,8 +176,10 @@ def _zones(tag: str, attributes: str, parent: _Element) -> tuple[int, int]:
     if declared == CHROME:
         may_hold_content = tag == "form" or parent.zone > UNMARKED and "header" in f"{tag} {attributes}".lower()
         return CHROME, parent.outer_zone if may_hold_content and (tag != "form" or parent.zone < MAIN) else CHROME
-    if tag == "main" or declared > UNMARKED and parent.outer_zone != CHROME:
-        return (max(declared, parent.outer_zone),) * 2
+    if declared > UNMARKED:
+        # An article inside an article is by convention a comment on it.
+        doubtful = tag != "main" and parent.outer_zone < UNMARKED or tag == "article" and parent.zone == ARTICLE
+        return (DOUBTFUL if doubtful else max(declared, parent.outer_zone),) * 2
     if tag in HEADINGS and parent.outer_zone > UNMARKED:
         return (parent.outer_zone,) * 2
     return parent.zone, parent.outer_zone
@@ -169,7 +193,7 @@ def _declared_zone(tag: str, attributes: str) -> int:
         return zone
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES)))
+    words = re.findall("[a-z]+", " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden or values.get("role") in _CHROME_ROLES or tag != "main" and not _CHROME_WORDS.isdisjoint(words):
         return CHROME

@@ -5,7 +5,7 @@ how. A substring on a given share of the host's pages is on that share of at lea
 
 1. each shard builds a suffix array over its pages' concatenated token streams and nominates its repeats;
 2. every shard counts the pages with each of its host's nominees, which gives exact counts for the host;
-3. each page drops the blocks that widespread repeats cover, and keeps its unique runs.
+3. each page drops the blocks that widespread repeats cover, and keeps the unique runs around its article.
 
 Pages are parsed and shuffled once, compressed; the three steps read the same shuffle. Repetition alone
 cannot clean a host with one page or tell a reader's comment from the article, so markup that declares a
@@ -37,6 +37,10 @@ _SHARD = ["host", "shard"]
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FAN_OUT = 1024
 
+# In finding the article, repeated text counts for next to nothing, and text beside the title for more.
+_REPEAT_DISCOUNT = 1000
+_TITLE_BONUS = 3
+
 
 @dataclass(frozen=True)
 class BoilerplateRule:
@@ -163,23 +167,41 @@ class _Shard:
 
 
 def _main_blocks(blocks: list[Block], common: list[bool], universal: list[bool]) -> list[str]:
-    """The texts of the blocks that are neither declared furniture, lists of links nor covered by the host's repeats."""
-    content = [each for each in zip(blocks, common, universal) if not _is_furniture(each[0])]
-    zone = max((block.zone for block, _, _ in content), default=UNMARKED)
-    content = [each for each in content if each[0].zone == zone or each[0].tag == "h1" and zone != ARTICLE]
-
-    # The article's paragraphs are those that the markup says, or else the family with the most text of its own.
+    """The texts in the page's main run that are neither furniture nor covered by the host's repeats."""
+    content = {number: block for number, block in enumerate(blocks) if not _is_furniture(block)}
+    zone = max((block.zone for block in content.values()), default=None)
+    titles = [n for n, block in content.items() if block.tag == "h1" and block.zone >= UNMARKED and not common[n]]
+    own_text = {
+        number: len(block.text) / _REPEAT_DISCOUNT ** (common[number] + universal[number])
+        for number, block in content.items()
+        if block.zone == zone
+    }
+    if not own_text:
+        return []
+    body, run = _main_run(blocks, own_text, titles)
+
+    paragraphs = {n for n in run if blocks[n].family == body or zone == ARTICLE and blocks[n].tag in PROSE_TAGS}
+    has_own_text = not all(universal[number] for number in paragraphs)
+    kept = [n for n in run if not (universal[n] and has_own_text if n in paragraphs else common[n])]
+    title = [number for number in titles if number < run[0]][-1:] if set(titles).isdisjoint(run) else []
+    return [blocks[number].text for number in title + kept]
+
+
+def _main_run(blocks: list[Block], own_text: dict[int, float], titles: list[int]) -> tuple[int, list[int]]:
+    """The family with the most text that the host does not repeat, and the blocks in its container.
+
+    That leaves out unmarked comments and teasers. But a container with neither the title nor half of such
+    text may be only a part of the article, and then all blocks stay.
+    """
+    titled = {tuple(blocks[number].container) for number in titles}
     weights: Counter[int] = Counter()
-    for block, is_common, is_universal in content:
-        weights[block.family] += len(block.text) / 1000 ** (is_common + is_universal)
-    body = max(weights, key=weights.get, default=None)
-    in_body = [block.family == body or block.zone == ARTICLE and block.tag in PROSE_TAGS for block, _, _ in content]
-    has_own_text = any(paragraph and not is_universal for paragraph, (_, _, is_universal) in zip(in_body, content))
-    return [
-        block.text
-        for paragraph, (block, is_common, is_universal) in zip(in_body, content)
-        if not (is_universal and has_own_text if paragraph else is_common)
-    ]
+    for number, size in own_text.items():
+        weights[blocks[number].family] += size * (_TITLE_BONUS if tuple(blocks[number].container) in titled else 1)
+    body = max(weights, key=weights.get)
+    container = range(*next(block.container for block in blocks if block.family == body))
+    run = [number for number in own_text if number in container]
+    is_article = any(n in container for n in titles) or 2 * sum(map(own_text.get, run)) >= sum(own_text.values())
+    return body, run if is_article else list(own_text)
 
 
 def _is_furniture(block: Block) -> bool:
