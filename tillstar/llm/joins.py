@@ -12,7 +12,8 @@ from tillstar.sources.scratch import materialize
 # Rows of at most 40 bytes each, so about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_PIECES_PER_PARTITION = 4
+# Hashing does not deal pieces out evenly, so each partition should get many.
+_PIECES_PER_PARTITION = 16
 
 
 def text_hash() -> Column:
@@ -47,7 +48,7 @@ def join_groups(members: DataFrame, groups: DataFrame, key: Sequence[str], sizes
     """Left-join to each member the one row of its group, however large the group is.
 
     ``sizes`` gives the ``group_size`` per key. A group that would fill a good part of a shuffle partition
-    is salted in proportion to its size. There are at most four such groups per partition, so their keys
+    is salted in proportion to its size. There are at most 16 such groups per partition, so their keys
     can be broadcast.
     """
     key = list(key)
