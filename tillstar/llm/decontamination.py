@@ -9,35 +9,32 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tillstar.llm.arrays import ranges
+from tillstar.llm.arrays import portions, ranges
 from tillstar.llm.bm25 import InvertedIndex
-from tillstar.llm.joins import key_table, select_documents, text_hash
-from tillstar.llm.tasks import bounded_batches, readable, share, texts_of
+from tillstar.llm.tasks import bytes_of, readable, share, texts_of
 from tillstar.llm.words import Passages, hash_words
+from tillstar.sources.scratch import materialize
 
 _BATCH_BYTES = 2 << 20
-_LEAKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "item_id": pa.int64(),
-        "bm25_score": pa.float64(),
-        "matched_words": pa.int64(),
-        "question_overlap": pa.float64(),
-        "answer_overlap": pa.float64(),
-        "leaked": pa.string(),
-    }
-)
+_LEAK = {
+    "item_id": pa.int64(),
+    "bm25_score": pa.float64(),
+    "matched_words": pa.int64(),
+    "question_overlap": pa.float64(),
+    "answer_overlap": pa.float64(),
+    "leaked": pa.string(),
+}
+_LEAKS = pa.list_(pa.struct(_LEAK))
 
 
 @dataclass(frozen=True)
@@ -84,33 +81,42 @@ def find_leaks(
     ``rule.run_words`` match nothing. Texts of any length are searched whole. Repeated documents and items
     are each reported, null ids are carried along, and an empty table on either side gives no rows.
     """
-    return _search(documents, items, rule, index_bytes).drop("text_hash")
+    texts = texts_of(documents)
+    passes = (texts.select("doc_id", F.inline(leaks("text"))) for leaks in _searches(items, rule, index_bytes))
+    return reduce(DataFrame.union, passes)
 
 
 def drop_contaminated(
     documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 16 << 20
 ) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing, null and empty texts included."""
-    leaks = _search(documents, items, rule, index_bytes).select("doc_id", "text_hash").distinct()
-    return select_documents(documents, key_table(leaks, "contaminated_documents"), "anti")
+    """The documents in which ``find_leaks`` finds nothing, null and empty texts included.
+
+    Between passes the rest is stored, so that a task never holds more than one index.
+    """
+    for number, leaks in enumerate(_searches(items, rule, index_bytes)):
+        rest = materialize(documents, "partly_clean") if number else documents
+        documents = rest.where(F.size(leaks(readable("text"))) == 0)
+    return documents
 
 
-def _search(documents: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
+def _searches(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[Callable[[Column | str], Column]]:
+    """For each index, a function from a text column to the list of its leaks."""
     whole = F.concat_ws(" ", readable("question"), readable("answer")).alias("text")
     items = items.select(F.col("item_id").cast("long"), readable("question"), whole)
     passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    texts = texts_of(documents, text_hash())
 
-    def one_pass(number: int) -> DataFrame:
+    def search(number: int) -> Callable[[Column | str], Column]:
         indexed = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        finder = share(documents.sparkSession, _LeakFinder(indexed, rule))
+        finder = share(items.sparkSession, _LeakFinder(indexed, rule))
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(finder.value.leaks, bounded_batches(batches, "text", _BATCH_BYTES))
+        @F.arrow_udf(from_arrow_type(_LEAKS))
+        def leaks(texts: pa.Array) -> pa.Array:
+            parts = portions(bytes_of(texts)[1], _BATCH_BYTES)
+            return pa.array([found for part in parts for found in finder.value.leaks(texts[part])], _LEAKS)
 
-        return texts.mapInArrow(scan, from_arrow_schema(_LEAKS))
+        return leaks
 
-    return reduce(DataFrame.union, map(one_pass, range(passes)))
+    return map(search, range(passes))
 
 
 class _LeakFinder:
@@ -132,22 +138,21 @@ class _LeakFinder:
         pairs = np.where(lengths >= rule.run_words, lengths - 1, 0)
         self._index = InvertedIndex(words.ngrams(2)[ranges(words.offsets[:-1], pairs)], pairs, least_pairs)
 
-    def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Query every passage of the batch, and verify each item against all passages that retrieved it."""
-        words = hash_words(batch["text"])
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
+        """Query every passage of the texts, and verify each item against all passages that retrieved it."""
+        words = hash_words(texts)
         passages = Passages.covering(words, self._rule.passage_words)
         queries = passages.terms(*self._index.vocabulary.find(words.ngrams(2)), size=2)
         retrieved = defaultdict(dict)
         for passage, item, score in zip(*self._index.search(*queries)):
             retrieved[passages.text[passage], item][passage] = score
 
-        runs, found = words.ngrams(self._rule.run_words), []
+        runs, found = words.ngrams(self._rule.run_words), [[] for _ in range(len(texts))]
         for (row, item), scores in retrieved.items():
             nearby = np.concatenate([runs[passages.start[passage] : passages.stop[passage]] for passage in scores])
             if overlap := self._verify(item, nearby):
-                document = {name: batch[name][row].as_py() for name in ("doc_id", "text_hash")}
-                found.append({**document, "item_id": self._ids[item], "bm25_score": max(scores.values()), **overlap})
-        return pa.RecordBatch.from_pylist(found, _LEAKS)
+                found[row].append({"item_id": self._ids[item], "bm25_score": max(scores.values()), **overlap})
+        return found
 
     def _verify(self, item: int, document_runs: np.ndarray) -> dict | None:
         rule, runs = self._rule, self._runs[self._offsets[item] : self._offsets[item + 1]]
