@@ -95,9 +95,11 @@ class TokenLedger:
         deltas = self._read("deltas", _DELTAS, [])
         if upserts is not None:
             counted = materialize(count_tokens(upserts, encoders), "token_counts")
-            revised = self.deltas().where(F.col("tokenizer_version").isin([each.version for each in encoders]))
-            revised = revised.join(key_table(counted.select("doc_id"), "upserted_ids"), "doc_id", "semi")
-            deltas = _one_per_document(counted).unionByName(_taken_back(revised))
+            deltas = _one_per_document(counted)
+            if folders:
+                earlier = self.deltas().where(F.col("tokenizer_version").isin([each.version for each in encoders]))
+                revised = earlier.join(key_table(counted.select("doc_id"), "upserted_ids"), "doc_id", "semi")
+                deltas = deltas.unionByName(_taken_back(revised))
         if deletes is not None:
             gone = key_table(deletes.select(F.col("doc_id").cast("long")), "deleted_ids")
             removed = _taken_back(self.deltas().join(gone, "doc_id", "semi"))
