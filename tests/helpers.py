@@ -117,3 +117,16 @@ def stopping_at(monkeypatch, owner, method, when=lambda *args, **kwargs: True):
     with monkeypatch.context() as patch:
         patch.setattr(owner, method, interrupted)
         yield
+
+
+@contextmanager
+def counting_rows(spark):
+    """Give a counter that afterwards holds the rows which tasks ``read`` from files and ``shuffled`` meanwhile."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    for stage in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
+        attempt = context.statusStore().lastStageAttempt(stage)
+        totals.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import hot_keys, look_up, salted_join
 from tillstar.operators.sizing import fits_broadcast
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import LoopState, materialize
 
 _STEPS_PER_WRITE = 7
 _POOL = "-1L"
@@ -25,11 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chains shrink geometrically.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    links = materialize(links, "components")
+    state = LoopState("components")
+    links = state.advance(links)
     while True:
         tally = Observation()
         flattened = _star_step(links).observe(tally, F.expr("count_if(moved) AS moved"))
-        links = materialize(flattened.drop("moved"), "components")
+        links = state.advance(flattened.drop("moved"))
         if not tally.get["moved"]:
             return links.toDF("node", "root")
 
@@ -71,12 +72,12 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     hot = [] if fits_broadcast(matrix) else hot_keys(matrix, ["id"])[0]
 
     scores = matrix.where(f"id = {_POOL}").selectExpr("to_id AS id", "share AS score")
-    received = F.expr("sum(score * share)")
+    received, state = F.expr("sum(score * share)"), LoopState("rank_scores")
     for step in range(1, steps + 1):
         passed_on = salted_join(matrix, scores, ["id"], hot, "to_id", "inner")
         scores = passed_on.groupBy("to_id").agg(received).toDF("id", "score")
         if step % _STEPS_PER_WRITE == 0 and step < steps:
-            scores = materialize(scores, "rank_scores")
+            scores = state.advance(scores)
     return nodes.join(scores, "id").select("node", "score", "weight_in")
 
 

@@ -38,11 +38,12 @@ def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]], spread_b
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     """Per key, the hashes of all values that are large next to a shuffle partition.
 
-    The frequent-items summary has a fixed size and needs no shuffle. It may name some rare values
-    too, which is harmless.
+    The frequent-items sketch has a fixed size per task. Its counts keep rare values from being salted.
     """
-    hashes = rows.select(*(F.xxhash64(*key).alias(f"key_{number}") for number, key in enumerate(keys)))
-    return [sorted(values) for values in hashes.freqItems(hashes.columns, 1 / _salts(rows)).first()]
+    salts = _salts(rows)
+    sketches = (f"approx_top_k(xxhash64({', '.join(key)}), {salts}, {8 * salts})" for key in keys)
+    hot = rows.selectExpr(*(f"filter({top}, value -> value.count * {salts} > count(*)).item" for top in sketches))
+    return [sorted(values) for values in hot.first()]
 
 
 def salted_join(

@@ -53,3 +53,13 @@ def number_series(
         + F.try_element_at(constant(series_shift, "map<string,bigint>"), series)
     )
     return Numbered(ordered.select(number.alias(name), *rows.columns), dict(last))
+
+
+def count_up(rows: DataFrame, last: str, name: str, block: int = 1_000) -> DataFrame:
+    """Repeat each row with ``name`` counting from 1 to the positive SQL expression ``last``.
+
+    Blocks of repeats are dealt out first, so no task makes all those of a row.
+    """
+    blocks = rows.selectExpr("*", f"explode(sequence(1L, {last}, {block})) AS _first").hint("rebalance")
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {block - 1}, {last})))")
+    return blocks.withColumn(name, numbers).drop("_first")

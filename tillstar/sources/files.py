@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Files:
-    """The file system that holds ``root``. Table data never passes through this class."""
+    """The file system that holds ``root``. Table data never passes through Python here."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -33,10 +39,25 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without markers such as ``_SUCCESS``; none if it is missing."""
+        return [name for name in self.all_names(folder) if not is_hidden(name)]
+
+    def all_names(self, folder: str) -> list[str]:
+        """Sorted names in a folder, hidden ones too. They come from the JVM in one piece, not a call each."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = self._utilities.stat2Paths(self._system.listStatus(self._path(folder)))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{self.qualified(folder).rstrip('/')}/")[1:])
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless it exists."""
+        self._system.mkdirs(self._path(folder))
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may be on another file system."""
+        settings, destination = self._system.getConf(), self._path(target)
+        system = destination.getFileSystem(settings)
+        self._utilities.copy(self._system, self._path(source), system, destination, False, False, settings)
 
     def move(self, source: str, target: str) -> None:
         """Give a file its final name. An existing target is never replaced."""

@@ -1,4 +1,8 @@
-"""Reading the input tables of a data folder, which holds one ``<table>.parquet`` per table."""
+"""Reading the input tables of a data folder by name.
+
+A table there is one that a load has stored as ``<table>``, a rate list ``<table>.csv``, or ``<table>.parquet``.
+So every query also runs on the raw layer that the loaders keep.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.sources import schemas
+from tillstar.sources.files import Files
+from tillstar.sources.rate_lists import RATE_LISTS, read_rate_list
+from tillstar.sources.table import Table
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -20,9 +27,19 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
+    if stored := stored_input(spark, data_dir, table):
+        return stored.read()
+    if table in RATE_LISTS and Files(spark, data_dir).exists(f"{data_dir}/{table}.csv"):
+        return read_rate_list(spark, f"{data_dir}/{table}.csv", schemas.BY_TABLE[table])
     return spark.read.schema(schemas.BY_TABLE[table]).parquet(input_path(data_dir, table))
 
 
+def stored_input(spark: SparkSession, data_dir: str, table: str) -> Table | None:
+    """The table of that name that a load has stored in the folder, if there is one."""
+    stored = Table(spark, f"{data_dir}/{table}")
+    return stored if stored.exists() else None
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw event table, copies included."""
     return read_input(spark, data_dir, "raw_event")

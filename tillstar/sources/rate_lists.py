@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 from tillstar.sources.schemas import record
 from tillstar.sources.table import FORMAT_OPTIONS
 
+RATE_LISTS = ("exchange_rate", "exchange_rate_monthly")
+
 # A marker for null keeps an empty code apart from a missing one.
 _OPTIONS = {**FORMAT_OPTIONS["csv"], "nullValue": r"\N"}
 

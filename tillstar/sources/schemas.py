@@ -96,6 +96,8 @@ PAGE_FETCH = record(
 
 BY_TABLE = {
     "raw_event": DATED_EVENT,
+    "watched_event": DATED_EVENT,
+    "device_labels": record(("review_id", LongType()), "device_id", "label", ("reviewed_on", DateType())),
     "raw_ip_location": IP_LOCATION,
     "raw_product": PRODUCT,
     "exchange_rate": FLAT_RATE,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from urllib.parse import urlsplit
@@ -17,7 +18,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tillstar-")
+        temporary = tempfile.TemporaryDirectory(prefix="tillstar-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        root = temporary.name
     root = root.rstrip("/")
     if not in_use or urlsplit(root).path not in in_use:
         context.setCheckpointDir(root)
@@ -37,7 +40,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into Parquet, so that later steps can prune columns and know the true size."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class LoopState:
+    """The state of an iteration. Storing a step removes the folder that was made for the step before."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. The previous one can no longer be read."""
+        spark, outdated = rows.sparkSession, self._folder
+        folder = scratch_folder(spark, self._purpose)
+        state, self._folder = _written(rows, folder), folder
+        if outdated:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(outdated)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return state
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

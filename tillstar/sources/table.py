@@ -8,7 +8,7 @@ version readable, a job may read the table that it is replacing, and nothing is
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,14 +80,17 @@ class Table:
         """The full path of a staged folder."""
         return f"{self.path}/data/{folder}"
 
-    def read(self) -> DataFrame:
-        """The current rows. Raises ``FileNotFoundError`` if the table was never written."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Raises ``FileNotFoundError`` if the table was never written.
+
+        ``narrow`` picks rows before upserts are laid over them, by columns that never change for a key.
+        """
         version = self._current()
         schema = StructType.fromJson(version["schema"])
-        base = self.scan(version["base"], schema)
+        base = narrow(self.scan(version["base"], schema))
         if not version["changes"]:
             return base
-        changes = self.scan(version["changes"], _with_upsert_columns(schema))
+        changes = narrow(self.scan(version["changes"], _with_upsert_columns(schema)))
         return _untouched(base, changes, version).unionByName(_newest(changes, version))
 
     def read_partition(self, value: str) -> DataFrame:
@@ -143,7 +146,11 @@ class Table:
 
     def compact(self) -> Table:
         """Rewrite all appends and upserts as one folder of evenly sized files."""
-        return self.replace(self.read().hint("rebalance"))
+        return self.replace(self.balanced(self.read()))
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Deal out rows so that writing them gives evenly sized files, not one per task and partition."""
+        return rows.hint("rebalance", *filter(None, [self._partition_by]))
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder that is not part of the table until it is committed."""
