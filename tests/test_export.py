@@ -9,6 +9,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import Stopped, assert_same_rows, frame, stopping_at, table_rows
 from tillstar.ingest import export, queries
+from tillstar.ingest.records import normalize_documents
 from tillstar.sources.files import Files
 
 
@@ -44,6 +45,27 @@ def test_documents_are_normalized_as_row_by_row_rules_would(spark, data_dir, que
     assert_same_rows(query(spark, data_dir), [{"doc_no": number, **event} for number, event in events.items() if event])
 
 
+def test_amounts_with_an_exponent_are_cut_exactly(spark):
+    amounts = {
+        "9.223372036854775808e18": None,
+        "-9.223372036854775808e18": -(2**63),
+        "9007199254740993e0": 9_007_199_254_740_993,
+        '"0.99999999999999999999e0"': 0,
+        '" +.00125E+5 "': 125,
+        "-129e-1": -12,
+        '"-.5"': 0,
+        '"0e99999999999999999999"': 0,
+        '"1e99999999999999999999"': None,
+        "1e-400": 0,
+    }
+    rows = [{"doc_no": n, "doc": f'{{"cart_products": [{{"amount": {text}}}]}}'} for n, text in enumerate(amounts)]
+    events = normalize_documents(frame(spark, "source_docs", rows))
+    assert_same_rows(
+        events.selectExpr("doc_no", "cart_products[0].amount", "skip_reason IS NOT NULL"),
+        [(number, amount, amount is None) for number, amount in enumerate(amounts.values())],
+    )
+
+
 def test_chunks_are_bounded_and_skipped_documents_are_recorded(spark, tmp_path):
     report = export.export_events(documents(spark, range(11), broken={4}).coalesce(1), str(tmp_path), chunk_rows=3)
 
@@ -121,3 +143,14 @@ def test_nothing_of_a_bad_file_is_published_until_it_is_repaired(spark, tmp_path
 def test_a_missing_lookup_input_fails_the_run(spark, tmp_path):
     result = export.export_lookups(lookup_lines(spark, {"raw/product/b": ["2"]}), str(tmp_path))
     assert (result.failed, result.missing_tables) == (True, ["raw_ip_location"])
+
+
+def test_a_stop_right_after_delivery_delivers_no_lookup_twice(spark, tmp_path, monkeypatch):
+    def after_delivery(outbox, batch, deliver=export.landing.Outbox.deliver, **progress):
+        return deliver(outbox, batch, **progress)
+
+    lines = lookup_lines(spark, {"raw/ip_location/a": ["1"]})
+    with stopping_at(monkeypatch, export.landing.Outbox, "deliver", after_delivery), pytest.raises(Stopped):
+        export.export_lookups(lines, str(tmp_path))
+    export.export_lookups(lines, str(tmp_path))
+    assert landed_lines(tmp_path / "raw/ip_location") == ["1"]

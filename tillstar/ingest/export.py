@@ -127,15 +127,22 @@ def _leading_documents(documents: DataFrame, limit: int) -> DataFrame:
     return documents
 
 
+def stored_lookup_lines(lookups: Table, route: landing.Route) -> DataFrame:
+    """The files of a JSON-lines table of places or products, as ``export_lookups`` takes them."""
+    lines = reduce(DataFrame.union, (landing.numbered_lines(lookups.spark, folder) for folder in lookups.folders()))
+    return lines.withColumn("file_name", F.concat(F.lit(route.prefix), "file_name"))
+
+
 def export_lookups(lines: DataFrame, destination: str, limit: int | None = None) -> LookupExport:
     """Validate the ``(file_name, line_no, line)`` rows of place and product files and deliver the clean files.
 
     A line is valid if it is one strict JSON value. Nothing of a file with a bad line is delivered, and
-    a file that the run before delivered with the same content is not delivered again.
+    a file that the run before delivered with the same content is not delivered again. The verdicts are
+    recorded in one step with the delivery, so that holds across a stop too.
     """
     spark = lines.sparkSession
     outbox = landing.Outbox(spark, destination, "lookups")
-    outbox.resume()
+    delivered = outbox.resume().get("verdicts", [])
     lines = lines.where(" OR ".join(map(_in_route, _LOOKUP_ROUTES)))
     filled = lines.where(has_content("line"))
 
@@ -150,11 +157,9 @@ def export_lookups(lines: DataFrame, destination: str, limit: int | None = None)
     files = verdicts.scan(staged, assessed.schema)
 
     due = files.where("bad_lines = 0")
-    if verdicts.exists():
-        due = due.join(verdicts.read(), ["file_name", "fingerprint"], "left_anti")
-    outbox.deliver(outbox.write(_lines_to_deliver(filled, due, limit)))
-    if limit is None:
-        verdicts.commit(staged, assessed.schema, append=False)
+    if delivered:
+        due = due.join(verdicts.scan(delivered, assessed.schema), ["file_name", "fingerprint"], "left_anti")
+    outbox.deliver(outbox.write(_lines_to_deliver(filled, due, limit)), verdicts=staged if limit is None else delivered)
 
     missing = [route.table for route in _LOOKUP_ROUTES if not tally.get[route.table]]
     result = LookupExport(files.drop("fingerprint"), bad_lines, tally.get["rejected"], missing)

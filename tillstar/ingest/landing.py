@@ -3,13 +3,19 @@
 Gzip cannot be split, so a very large file may also be delivered the way Spark writes one: as a folder
 of the file's name, moved into place whole, that holds ``part-*.txt.gz`` or ``part-*.json.gz``. Its
 parts are read in parallel, and it counts, loads and fails as one file.
+
+Spark's readers pass over names that start with ``_`` or ``.``. Routing knows no such rule, so those files
+are looked for separately and loaded like any other.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +25,10 @@ from pyspark.sql.types import StructType
 from tillstar.operators.lookup import look_up
 from tillstar.session import concurrently
 from tillstar.sources import schemas
-from tillstar.sources.files import Files
+from tillstar.sources.files import Files, is_hidden
+from tillstar.sources.inputs import literal_rows
 from tillstar.sources.journal import Journal
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_folder
 
 SUFFIX = ".jsonl.gz"
 
@@ -44,9 +51,14 @@ PRODUCTS = Route("raw_product", "raw/product/", schemas.PRODUCT)
 
 ROUTES = (EVENTS, IP_LOCATIONS, PRODUCTS)
 
-# Documents that an export left out. Spark's readers pass over folders that start with "_".
+# The exports' own folder, which the loaders pass over. It also keeps the documents that were left out.
+EXPORTS = "_exports"
 SKIPPED = "skipped"
-SKIPPED_PREFIX = "_exports/skipped/"
+SKIPPED_PREFIX = f"{EXPORTS}/{SKIPPED}/"
+
+LISTING = "name string, length bigint"
+
+_VISIBLE = "NOT name RLIKE '(^|/)[_.]'"
 
 
 def routed_table(file_name: str, suffix: str = SUFFIX) -> Column:
@@ -56,35 +68,106 @@ def routed_table(file_name: str, suffix: str = SUFFIX) -> Column:
 
 
 def whole_file(path: str) -> str:
-    """SQL for the file that a path belongs to: its folder if it is a part, or else itself."""
-    return rf"regexp_replace({path}, r'/part-[^/]*\.(?:txt|json)\.gz\z', '')"
+    """SQL for the file that a path belongs to: its folder if that is named as a file and this is a part of it."""
+    return rf"regexp_replace({path}, r'(?<=\Q{SUFFIX}\E)/part-[^/]*\.(?:txt|json)\.gz\z', '')"
 
 
-def landed_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """List the landing folder, once or as a stream, without opening any file. Each part gives a row."""
-    root = Files(spark, landing).qualified(landing).rstrip("/")
+def visible_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Spark's ``LISTING`` of a folder, once or as a stream, without opening any file. Names are relative."""
     return (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(landing, recursiveFileLookup="true")
-        .selectExpr(f"{whole_file('path')} AS path", f"{whole_file('_metadata.file_path')} AS uri", "length")
-        .selectExpr("*", f"substr(path, {len(root) + 2}) AS file_name")
+        .load(folder, recursiveFileLookup="true")
+        .selectExpr(f"{_relative(spark, 'path', folder)} AS name", "length")
+        .where(_VISIBLE)
+    )
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The ``LISTING`` of what ``visible_files`` misses. Only folders and unusual names are looked at one by one."""
+    files, found, prefixes = Files(spark, folder), [], [""]
+    while prefixes:
+        listings = concurrently(spark, [partial(files.all_names, f"{folder}/{prefix}") for prefix in prefixes])
+        names, prefixes = [prefix + name for prefix, listing in zip(prefixes, listings) for name in listing], []
+        for name in names:
+            hidden = any(map(is_hidden, name.split("/")))
+            if name == EXPORTS or name.endswith(SUFFIX) and not hidden:
+                continue
+            if not name.endswith(SUFFIX) and not files.is_file(f"{folder}/{name}"):
+                prefixes.append(f"{name}/")
+            elif hidden:
+                found.append((name, files.size(f"{folder}/{name}")))
+    return found
+
+
+def all_files(spark: SparkSession, folder: str, hidden: Sequence[tuple[str, int]]) -> DataFrame:
+    """The ``routed_files`` of a folder, given its ``hidden_files``."""
+    return routed_files(visible_files(spark, spark.read, folder).union(literal_rows(spark, hidden, LISTING)))
+
+
+def routed_files(listing: DataFrame) -> DataFrame:
+    """From a ``LISTING``, each whole file's ``file_name``, ``bytes``, ``largest_part`` and ``table_name``."""
+    return (
+        listing.groupBy(F.expr(f"{whole_file('name')} AS file_name"))
+        .agg(F.expr("sum(length) AS bytes"), F.expr("max(length) AS largest_part"))
         .withColumn("table_name", routed_table("file_name"))
     )
 
 
+class LandedFiles:
+    """The named files of a folder, and the visible files in its named subfolders.
+
+    Spark reads a file in a hidden folder when asked for it, but never one whose own name is hidden.
+    Such a file is read from a copy in the scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
+        self._spark, self._folder, self._copy_folder = spark, folder, scratch_folder(spark, "renamed")
+        files, hidden = Files(spark, folder), {name for name in names if any(map(is_hidden, name.split("/")))}
+        copies = {
+            name: f"{name}/copy{basename(name)}"
+            for name in hidden
+            if is_hidden(basename(name)) and files.is_file(f"{folder}/{name}")
+        }
+        jobs = [partial(files.copy, f"{folder}/{name}", f"{self._copy_folder}/{copy}") for name, copy in copies.items()]
+        concurrently(spark, jobs)
+        self._visible, self._hidden, self._copies = set(names) - hidden, hidden - set(copies), set(copies.values())
+
+    def lines(self) -> DataFrame:
+        """Every ``line``, with the ``name`` of its file and the start of its ``split``."""
+        return self._read("text", "_metadata.file_block_start AS split", "value AS line")
+
+    def contents(self) -> DataFrame:
+        """Every file's ``name`` and stored ``content``."""
+        return self._read("binaryFile", "content")
+
+    def _read(self, file_format: str, *columns: str) -> DataFrame:
+        def scan(root: str, names: set[str]) -> DataFrame:
+            literal_paths = [f"{root}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in sorted(names)]
+            name = _relative(self._spark, "url_decode(replace(_metadata.file_path, '+', '%2B'))", root)
+            rows = self._spark.read.load(literal_paths, file_format, recursiveFileLookup="true")
+            return rows.selectExpr(f"{name} AS name", *columns)
+
+        rows = scan(self._folder, self._visible).where(_VISIBLE)
+        if self._hidden:
+            rows = rows.union(scan(self._folder, self._hidden))
+        if self._copies:
+            copied = scan(self._copy_folder, self._copies)
+            rows = rows.union(copied.withColumn("name", F.regexp_replace("name", r"/[^/]*\z", "")))
+        return rows
+
+
+def _relative(spark: SparkSession, path: str, folder: str) -> str:
+    return f"substr({path}, {len(Files(spark, folder).qualified(folder).rstrip('/')) + 2})"
+
+
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All text files under a folder, compressed or not, as ``(file_name, line_no, line)`` rows.
 
     Nothing is sorted: a line's number is its position in its file split plus the lines of earlier splits.
     """
-    root = Files(spark, folder).qualified(folder).rstrip("/")
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(root) + 2}) AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
+    lines = LandedFiles(spark, folder, ["", *(name for name, length in hidden_files(spark, folder) if length)]).lines()
+    lines = lines.selectExpr("name AS file_name", "split", "monotonically_increasing_id() AS position", "line")
     lines = materialize(lines, "numbered_lines")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = (
@@ -118,7 +201,7 @@ class Outbox:
     """
 
     def __init__(self, spark: SparkSession, landing: str, export: str):
-        self.folder = f"{landing}/_exports/{export}"
+        self.folder = f"{landing}/{EXPORTS}/{export}"
         self._spark = spark
         self._landing = landing
         self._journal = Journal(spark, f"{self.folder}/journal")

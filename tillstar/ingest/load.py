@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import logging
+import zlib
 from collections.abc import Sequence
+from datetime import date, datetime, timezone
 from functools import partial, reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstar.ingest.landing import ROUTES, SUFFIX, Route, landed_files, whole_file
+from tillstar.ingest.landing import EVENTS, ROUTES, SUFFIX, LandedFiles, Route, all_files, hidden_files, whole_file
 from tillstar.ingest.records import check_lines
 from tillstar.operators.sizing import spread, spread_unsplittable
 from tillstar.session import concurrently
 from tillstar.sources.inputs import literal_rows
-from tillstar.sources.schemas import record
+from tillstar.sources.schemas import DATED_EVENT, record
 from tillstar.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -23,6 +30,7 @@ log = logging.getLogger(__name__)
 MAX_BAD_LINES = 1_000
 
 _LOGGED_ERRORS = 10
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableLoad(NamedTuple):
@@ -40,55 +48,88 @@ class StagedLoad:
     """Landed files, parsed once and written beside their table, good and bad lines apart.
 
     Whether they become part of the table is decided afterwards, when the bad lines have been counted.
+    If reading fails, one more pass finds all ``damaged`` files, and the others are staged without them.
+    Events get the load ``day``, by default today in UTC, as their ``export_date``.
     """
 
-    def __init__(self, table: Table, route: Route, paths: Sequence[str], total_bytes: int, largest_bytes: int):
+    def __init__(self, table: Table, route: Route, files: LandedFiles, sizes: tuple[int, int], day: date | None):
         self.table = table
-        self._schema = route.schema
-        lines = (
-            table.spark.read.text(list(paths), recursiveFileLookup=True)
-            .selectExpr(f"{whole_file('_metadata.file_path')} AS uri", "value AS line")
-            .where(f"endswith(uri, '{SUFFIX}')")
-        )
-        counts = Observation()
-        checked = (
-            check_lines(spread_unsplittable(lines, total_bytes, largest_bytes), route.schema)
-            .selectExpr("* EXCEPT (line)", "if(rejection IS NULL, NULL, line) AS line", "rejection IS NULL AS good")
-            .observe(counts, F.expr("count_if(good) AS good"), F.expr("count(rejection) AS bad"))
-        )
-        folder = table.stage(checked, partition_by="good")
-        self._good, self._bad = (table.present([f"{folder}/good={flag}"]) for flag in ("true", "false"))
-        self.good_rows, self.bad_rows = counts.get["good"], counts.get["bad"]
+        self.damaged: list[str] = []
+        self._route = route
+        self._day = day or datetime.now(timezone.utc).date()
+        lines = _of_whole_files(files.lines())
+        try:
+            self._stage(spread_unsplittable(lines, *sizes))
+        except (Py4JJavaError, PySparkException):
+            self.damaged = _damaged_files(_of_whole_files(files.contents()))
+            if not self.damaged:
+                raise
+            self._stage(spread_unsplittable(lines.where(~F.col("file_name").isin(self.damaged)), *sizes))
 
     def rejected_lines(self) -> DataFrame:
-        """The bad lines, with the ``uri`` of their file and the ``rejection``."""
-        return self.table.scan(self._bad, record("uri", "rejection", "line"))
+        """The bad lines, with their ``file_name`` and the ``rejection``."""
+        return self.table.scan(self._bad, record("file_name", "rejection", "line"))
 
     def counts_by_file(self) -> DataFrame:
-        """``good_rows`` and ``bad_rows`` per file ``uri``."""
-        lines = self.table.scan(self._good + self._bad, record("uri", "rejection"))
-        return lines.groupBy("uri").agg(
+        """``good_rows`` and ``bad_rows`` per ``file_name``."""
+        lines = self.table.scan(self._good + self._bad, record("file_name", "rejection"))
+        return lines.groupBy("file_name").agg(
             F.expr("count_if(rejection IS NULL) AS good_rows"), F.expr("count(rejection) AS bad_rows")
         )
 
     def commit(self, *, append: bool, without_files: Sequence[str] = (), **progress) -> None:
         """Make the good rows part of the table. They are written again only to leave files out."""
-        folders = self._good
+        folders, schema = self._good, _stored_schema(self._route)
         if without_files:
-            good = self.table.scan(folders, record("uri", *self._schema))
-            folders = [self.table.stage(good.where(~good.uri.isin(*without_files)))]
-        self.table.commit(folders, self._schema, append=append, **progress)
+            good = self.table.scan(folders, record("file_name", *schema))
+            folders = [self.table.stage(good.where(~good.file_name.isin(*without_files)))]
+        self.table.commit(folders, schema, append=append, **progress)
 
+    def _stage(self, lines: DataFrame) -> None:
+        """Good lines go to one partition, for events that of their day, and bad lines to the null partition.
 
-def raw_table(spark: SparkSession, raw_folder: str, route: Route) -> Table:
-    """The stored raw table that a route feeds."""
-    return Table(spark, f"{raw_folder}/{route.table}")
+        The sort that this takes anyway also clusters events by type, so a scan for checkouts can skip the rest.
+        """
+        column, value, *cluster = ("export_date", self._day, "collection") if self._route == EVENTS else ("good", 1)
+        counts = Observation()
+        checked = (
+            check_lines(lines.select("file_name", "line"), self._route.schema)
+            .withColumn("line", F.expr("if(rejection IS NULL, NULL, line)"))
+            .withColumn(column, F.when(F.isnull("rejection"), F.lit(value)))
+            .observe(counts, F.expr(f"count({column}) AS good"), F.expr("count(rejection) AS bad"))
+        )
+        folder = self.table.stage(checked.sortWithinPartitions(column, *cluster), partition_by=column)
+        self._good, self._bad = (self.table.present([f"{folder}/{column}={part}"]) for part in (value, _NULL_PARTITION))
+        self.good_rows, self.bad_rows = counts.get["good"], counts.get["bad"]
+
+
+def _of_whole_files(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_name", F.expr(whole_file("name"))).where(F.col("file_name").endswith(SUFFIX))
 
 
-def read_raw(spark: SparkSession, raw_folder: str, route: Route) -> DataFrame:
-    """The rows of a raw table; none if no load has succeeded yet."""
-    table = raw_table(spark, raw_folder, route)
-    return table.read() if table.exists() else table.scan([], route.schema)
+def _damaged_files(contents: DataFrame) -> list[str]:
+    """The names of the files that are cut short, garbled or no gzip at all."""
+
+    @F.udf("boolean")
+    def is_damaged(content):
+        try:
+            with gzip.open(io.BytesIO(content)) as file:
+                file.seek(0, io.SEEK_END)
+        except (OSError, EOFError, zlib.error):
+            return True
+        return False
+
+    return sorted({row.file_name for row in contents.where(is_damaged("content")).select("file_name").collect()})
+
+
+def _stored_schema(route: Route) -> StructType:
+    return DATED_EVENT if route == EVENTS else route.schema
+
+
+def raw_table(spark: SparkSession, raw_folder: str, route: Route) -> Table:
+    """The stored raw table that a route feeds, created empty if it is absent. Events are partitioned by load day."""
+    table = Table(spark, f"{raw_folder}/{route.table}", partition_by="export_date" if route == EVENTS else None)
+    return table if table.exists() else table.commit([], _stored_schema(route), append=False)
 
 
 def load_tables(
@@ -97,27 +138,29 @@ def load_tables(
     raw_folder: str,
     routes: Sequence[Route] = ROUTES,
     max_bad_lines: int = MAX_BAD_LINES,
+    day: date | None = None,
 ) -> list[TableLoad]:
     """Replace each raw table with the records of all its landed files.
 
-    A table with more than ``max_bad_lines`` bad lines fails and stays as it was, and so do the tables
-    after it. Files of all tables are parsed side by side; only the commits happen in order.
+    A table with a damaged file or more than ``max_bad_lines`` bad lines fails and stays as it was, and so do
+    the tables after it. Files of all tables are parsed side by side; only the commits happen in order.
     """
-    sizes = "count(DISTINCT path) AS files", "sum(length) AS total", "max(length) AS largest"
-    listing = landed_files(spark, spark.read, landing).groupBy("table_name").agg(*map(F.expr, sizes))
+    hidden = hidden_files(spark, landing)
+    sizes = "count(*) AS files", "sum(bytes) AS total", "max(largest_part) AS largest"
+    listing = all_files(spark, landing, hidden).groupBy("table_name").agg(*map(F.expr, sizes))
     found = {row.table_name: row for row in listing.collect()}
     landed = [found.get(route.table, Row(files=0, total=0, largest=0)) for route in routes]
 
     def stage(route: Route, files: Row) -> StagedLoad:
-        paths = [f"{landing}/{route.prefix}"] if files.files else []
-        return StagedLoad(raw_table(spark, raw_folder, route), route, paths, files.total, files.largest)
+        names = [route.prefix, *(name for name, _ in hidden if name.startswith(route.prefix) and name.endswith(SUFFIX))]
+        source = LandedFiles(spark, landing, names if files.files else [])
+        return StagedLoad(raw_table(spark, raw_folder, route), route, source, (files.total, files.largest), day)
 
     staged = concurrently(spark, [partial(stage, *pair) for pair in zip(routes, landed)])
     outcomes, stopped = [], False
     for route, files, load in zip(routes, landed, staged):
-        if stopped or load.bad_rows > max_bad_lines:
-            status, stopped = "not_run" if stopped else "failed", True
-            size = load.table.read().count() if load.table.exists() else 0
+        if stopped or load.damaged or load.bad_rows > max_bad_lines:
+            status, stopped, size = "not_run" if stopped else "failed", True, load.table.read().count()
         else:
             load.commit(append=False)
             status, size = "loaded", load.good_rows
@@ -127,6 +170,13 @@ def load_tables(
     return outcomes
 
 
+def require_loaded(outcomes: Sequence[TableLoad]) -> None:
+    """Raise unless every table was loaded, so that a job does not go on with outdated ones."""
+    for outcome in outcomes:
+        if outcome.status != "loaded":
+            raise RuntimeError(f"the load of {outcome.table_name} failed, with {outcome.bad_rows} bad lines")
+
+
 def load_report(spark: SparkSession, outcomes: Sequence[TableLoad]) -> DataFrame:
     """The outcomes of a batch load as a DataFrame."""
     ddl = "table_name string, files bigint, good_rows bigint, bad_rows bigint, status string, table_rows bigint"
@@ -134,20 +184,23 @@ def load_report(spark: SparkSession, outcomes: Sequence[TableLoad]) -> DataFrame
 
 
 def _log_failure(route: Route, load: StagedLoad) -> None:
-    worst = load.rejected_lines().groupBy("uri", "rejection").count().orderBy(F.desc("count")).take(_LOGGED_ERRORS)
-    causes = "; ".join(f"{count} x {rejection} in {uri}" for uri, rejection, count in worst)
-    log.error("%s was not loaded because of %d bad lines: %s", route.table, load.bad_rows, causes)
+    causes = load.rejected_lines().groupBy("file_name", "rejection").count().orderBy(F.desc("count"))
+    worst = [f"{count} x {rejection} in {name}" for name, rejection, count in causes.take(_LOGGED_ERRORS)]
+    log.error("%s was not loaded: damaged files %s, %d bad lines %s", route.table, load.damaged, load.bad_rows, worst)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    """Those ``(file_name, line_no, line)`` rows that a load would reject, with their table and reason."""
+    """Those ``(file_name, line_no, line)`` rows that a load would reject, with their table and reason.
+
+    As in a load, a byte-order mark that opens a file marks its encoding and is no part of the first line.
+    """
+    unmarked = r"if(line_no = 1, regexp_replace(line, '^\uFEFF', ''), line) AS line"
+    lines = lines.selectExpr("file_name", "line_no", "line AS original", unmarked)
 
     def rejected(route: Route) -> DataFrame:
         routed = lines.where(f"startswith(file_name, '{route.prefix}') AND endswith(file_name, '{SUFFIX}')")
-        return (
-            check_lines(spread(routed), route.schema)
-            .where("rejection IS NOT NULL")
-            .selectExpr("file_name", "line_no", f"'{route.table}' AS table_name", "rejection AS reason", "line")
-        )
+        bad = check_lines(spread(routed), route.schema).where("rejection IS NOT NULL")
+        verdict = f"'{route.table}' AS table_name", "rejection AS reason"
+        return bad.selectExpr("file_name", "line_no", *verdict, "original AS line")
 
     return reduce(DataFrame.union, map(rejected, ROUTES))

@@ -123,7 +123,16 @@ def _as_quantity(value: str) -> str:
     mantissa = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)"
     return rf"""CASE
         WHEN {text} RLIKE r'\A[+-]?[0-9]++\.?[0-9]*\z' THEN try_cast(substring_index({text}, '.', 1) AS bigint)
-        WHEN {text} RLIKE r'{mantissa}(?:[eE][+-]?[0-9]+)?\z' THEN try_cast(try_cast({text} AS double) AS bigint)
+        WHEN {text} RLIKE r'{mantissa}(?:[eE][+-]?[0-9]+)?\z' THEN {_whole_part(text)}
         WHEN {text} RLIKE r'(?i)\A[+-]?inf(?:inity)?\z' THEN NULL
         WHEN {is_literal(value, "true")} THEN 1L
         ELSE 0L END"""
+
+
+def _whole_part(number: str) -> str:
+    """Cut a number with an exponent toward zero by moving the point in its digits, which a double would round."""
+    digits = r"ltrim('0', regexp_replace(number, r'[eE].*|\D', ''))"
+    exponent = "coalesce(try_cast(regexp_extract(number, '[eE](.*)') AS double), 0)"
+    point = rf"length({digits}) - length(regexp_extract(number, r'\.(\d*)')) + {exponent}"
+    whole = f"if(startswith(number, '-'), '-', '') || rpad({digits}, int(least({point}, 20)), '0')"
+    return f"transform(array({number}), number -> if({digits} = '' OR {point} < 1, 0, try_cast({whole} AS bigint)))[0]"

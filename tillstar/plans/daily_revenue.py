@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from tillstar.ingest.export import export_events
 from tillstar.ingest.landing import EVENTS
-from tillstar.ingest.load import load_tables, raw_table
+from tillstar.ingest.load import load_tables, require_loaded
 from tillstar.plans.stages import run_stages
 from tillstar.plans.warehouse import Warehouse
 from tillstar.quality.star_schema import SALES
 from tillstar.reports.revenue import by_day
-from tillstar.sources.inputs import RawLayer
+from tillstar.sources.inputs import RawLayer, read_events
 
 
 def revenue_from_documents(
@@ -24,12 +24,10 @@ def revenue_from_documents(
     warehouse = Warehouse(spark, f"{folder}/warehouse")
 
     def load() -> None:
-        (outcome,) = load_tables(spark, landing, raw_folder, [EVENTS])
-        if outcome.status != "loaded":
-            raise RuntimeError(f"the event load failed with {outcome.bad_rows} bad lines")
+        require_loaded(load_tables(spark, landing, raw_folder, [EVENTS]))
 
     def model() -> None:
-        events = raw_table(spark, raw_folder, EVENTS).read().where("event_id IS NOT NULL")
+        events = read_events(spark, raw_folder).where("event_id IS NOT NULL")
         warehouse.build_star_schema(RawLayer(events, ip_locations, products, monthly_rates), rebuild=True)
 
     run_stages(spark, folder, {"export": lambda: export_events(documents, landing), "load": load, "model": model})

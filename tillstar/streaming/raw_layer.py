@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import re
+import uuid
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
-from urllib.parse import urlsplit
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.events import without_copies
 from tillstar.functions.times import utc_date
-from tillstar.ingest.landing import EVENTS, ROUTES, SUFFIX, Route, landed_files, whole_file
+from tillstar.ingest import landing as landed
+from tillstar.ingest.landing import EVENTS, ROUTES, SUFFIX, Route, whole_file
 from tillstar.ingest.load import MAX_BAD_LINES, StagedLoad, raw_table
 from tillstar.ingest.records import check_lines
 from tillstar.session import concurrently
+from tillstar.sources.files import Files
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.table import Table
 from tillstar.streaming.runner import FILES_PER_BATCH, admit_new_events, file_stream, is_applied, keep_current
@@ -28,17 +28,12 @@ log = logging.getLogger(__name__)
 
 _FILE_LOG = "file_name string, table_name string, status string, rows_loaded bigint, bad_rows bigint"
 
-# How the decompressors word a file that is cut short, garbled or no gzip at all.
-_GZIP_DAMAGE = re.compile(
-    "not a gzip file|incorrect (?:header|data) check|Unexpected end of input stream|gzip stream CRC failure"
-    "|invalid (?:block|code|distance|literal|stored)"
-)
-
 
 def landed_event_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The good lines of landed event files as an event stream, for live tables that should not wait for a load.
 
     Landed lines do not say when they were exported. Their own UTC day stands in, since copies share it.
+    This shortcut sees only the names that Spark lists; ``load_arrivals`` also takes hidden ones.
     """
     reader = file_stream(spark, files_per_batch)
     lines = reader.text(f"{landing}/{EVENTS.prefix}", recursiveFileLookup=True)
@@ -63,69 +58,76 @@ def load_arrivals(
     every: str | None = None,
     max_bad_lines: int = MAX_BAD_LINES,
     files_per_batch: int = FILES_PER_BATCH,
+    day: date | None = None,
 ) -> Table:
     """Append each new file of the landing folder to its raw table once, and return the log of files.
 
     A file that is damaged or has more than ``max_bad_lines`` bad lines fails as a whole and holds up no
-    other. The stream carries file names only, at most ``files_per_batch`` at a time; files without a
-    route are never opened.
+    other. The stream carries file names only, ``files_per_batch`` at a time; files without a route are
+    never opened. Events get ``day``, or else the UTC day on which they load, as their ``export_date``.
     """
+    tables = {route.table: raw_table(spark, raw_folder, route) for route in ROUTES}
     file_log = Table(spark, f"{raw_folder}/file_log")
     if not file_log.exists():
         file_log.commit([], StructType.fromDDL(_FILE_LOG), append=False)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def load(route: Route, files: Sequence[Row], batch_id: int) -> list[tuple]:
+        names = [file.file_name for file in files]
+        sizes = sum(file.bytes for file in files), max(file.largest_part for file in files)
+        staged = StagedLoad(tables[route.table], route, landed.LandedFiles(spark, landing, names), sizes, day)
+        return _commit_good_files(staged, route, names, max_bad_lines, batch_id)
+
+    def apply(listing: DataFrame, batch_id: int) -> None:
         # Parts of one file can fall into two batches; the first loads them all.
-        arrived = (
-            batch.groupBy("path", "uri", "file_name", "table_name")
-            .agg(F.expr("sum(length) AS bytes"), F.expr("max(length) AS largest_part"))
-            .join(file_log.read(), "file_name", "left_anti")
-            .collect()
-        )
+        arrived = landed.routed_files(listing).join(file_log.read(), "file_name", "left_anti").collect()
         outcomes = [(file.file_name, None, "skipped", 0, 0) for file in arrived if file.table_name is None]
         loads = [
-            partial(_load_files, raw_table(spark, raw_folder, route), route, files, max_bad_lines, batch_id)
+            partial(load, route, files, batch_id)
             for route in ROUTES
             if (files := [file for file in arrived if file.table_name == route.table])
         ]
         outcomes += [outcome for loaded in concurrently(spark, loads) for outcome in loaded]
         file_log.append(literal_rows(spark, outcomes, _FILE_LOG).coalesce(1), batch=batch_id)
 
-    arrivals = landed_files(spark, file_stream(spark, files_per_batch), landing)
-    return keep_current(file_log, arrivals, apply, every)
+    hidden = _HiddenArrivals(spark, landing, f"{file_log.path}/announced")
+    hidden.announce()
+    arrivals = landed.visible_files(spark, file_stream(spark, files_per_batch), landing).union(hidden.stream())
+    return keep_current(file_log, arrivals, apply, every, meanwhile=hidden.announce)
+
+
+class _HiddenArrivals:
+    """Files that a file stream cannot see, announced to it in lists that it can. Announcing one twice is harmless."""
 
+    def __init__(self, spark: SparkSession, landing: str, folder: str):
+        self._spark, self._landing, self._folder = spark, landing, folder
+        self._files = Files(spark, folder)
+        self._files.make_folder(folder)
+        self._announced: set[str] = set()
 
-def _load_files(table: Table, route: Route, files: Sequence[Row], max_bad_lines: int, batch_id: int) -> list[tuple]:
-    load, damaged = _stage_readable(table, route, files)
-    counts = {uri: (good, bad) for uri, good, bad in load.counts_by_file().collect()}
-    too_bad = [uri for uri, (_, bad) in counts.items() if bad > max_bad_lines]
-    failed = {*too_bad, *damaged}
+    def announce(self) -> None:
+        new = [file for file in landed.hidden_files(self._spark, self._landing) if file[0] not in self._announced]
+        for first in range(0, len(new), FILES_PER_BATCH):
+            lines = (json.dumps({"name": name, "length": size}) for name, size in new[first : first + FILES_PER_BATCH])
+            self._files.write_text(f"{self._folder}/{uuid.uuid4().hex}.json", "\n".join(lines))
+        self._announced.update(name for name, _ in new)
+
+    def stream(self) -> DataFrame:
+        return file_stream(self._spark, 1).schema(landed.LISTING).json(self._folder, pathGlobFilter="*.json")
+
+
+def _commit_good_files(
+    load: StagedLoad, route: Route, names: Sequence[str], max_bad_lines: int, batch_id: int
+) -> list[tuple]:
+    counts = {name: (good, bad) for name, good, bad in load.counts_by_file().collect()}
+    too_bad = [name for name, (_, bad) in counts.items() if bad > max_bad_lines]
+    failed = {*too_bad, *load.damaged}
     if failed:
-        log.error("not loaded into %s: too many bad lines in %s, damaged gzip in %s", route.table, too_bad, damaged)
-    if not is_applied(table, batch_id):
+        log.error("not loaded into %s: too many bad lines in %s, damage in %s", route.table, too_bad, load.damaged)
+    if not is_applied(load.table, batch_id):
         load.commit(append=True, without_files=too_bad, batch=batch_id)
 
-    def outcome(file: Row) -> tuple:
-        good, bad = counts.get(file.uri, (0, 0))
-        status, loaded = ("failed", 0) if file.uri in failed else ("loaded", good)
-        return file.file_name, route.table, status, loaded, bad
-
-    return list(map(outcome, files))
-
-
-def _stage_readable(table: Table, route: Route, files: Sequence[Row]) -> tuple[StagedLoad, list[str]]:
-    """Stage the files, trying again without any that cannot be decompressed. Other errors stop the stream."""
-    damaged = []
-    while True:
-        readable = [file for file in files if file.uri not in damaged]
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in readable]
-        sizes = sum(file.bytes for file in readable), max((file.largest_part for file in readable), default=0)
-        try:
-            return StagedLoad(table, route, literal_paths, *sizes), damaged
-        except (Py4JJavaError, PySparkException) as error:
-            report = str(error)
-            unread = "".join(re.findall(r"while reading file (\S+)", report)[:1])
-            named = [file.uri for file in readable if urlsplit(file.uri).path in unread]
-            if not (named and _GZIP_DAMAGE.search(report)):
-                raise
-            damaged.append(max(named, key=len))
+    def outcome(name: str) -> tuple:
+        good, bad = counts.get(name, (0, 0))
+        return name, route.table, *(("failed", 0) if name in failed else ("loaded", good)), bad
+
+    return list(map(outcome, names))

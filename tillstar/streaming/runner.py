@@ -10,10 +10,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.sources.files import Files
 from tillstar.sources.schemas import DATED_EVENT
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
 
 FILES_PER_BATCH = 5_000
 
+_POLL_SECONDS = 60
+_MAX_LISTED_DEVICES = 1_000
+
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark would skip one with a week-old modification time."""
@@ -39,11 +43,13 @@ def keep_current(
     apply: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
+    meanwhile: Callable[[], object] = lambda: None,
 ) -> Table:
     """Feed a stream's batches to ``apply``, which must commit to ``target`` last, with ``batch=<id>``.
 
     Returns once the available input is processed; with ``every``, such as ``"1 minute"``, keeps running.
     The stream's checkpoint lives inside the target's folder, so the two cannot part ways.
+    ``meanwhile`` is called once a minute while the stream runs.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -55,23 +61,48 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
-    writer.start(checkpointLocation=f"{target.path}/stream").awaitTermination()
+    running = writer.start(checkpointLocation=f"{target.path}/stream")
+    try:
+        while not running.awaitTermination(_POLL_SECONDS):
+            meanwhile()
+    finally:
+        running.stop()
     return target
 
 
-def admit_new_events(seen: Table, events: DataFrame, batch_id: int) -> DataFrame:
+def admit_new_events(seen: Table, events: DataFrame, batch_id: int, cluster_by: str | None = None) -> DataFrame:
     """Append to ``seen`` the batch's distinct events that it lacks, and return them, also on a replay.
 
     This takes the place of a state store that would hold every id forever. A copy has its original's
-    ``export_date``, so only ids of the batch's own export days are read from the table.
+    ``export_date``, so only ids of the batch's own export days are read from the table. With ``cluster_by``,
+    files are sorted by day and that column, so that later reads of a few of its values skip most pages.
     """
+
+    def append(new: DataFrame) -> None:
+        seen.append(new.sortWithinPartitions("export_date", cluster_by) if cluster_by else new, batch=batch_id)
+
     if not is_applied(seen, batch_id):
         if seen.exists():
             events.persist()
             days = events.selectExpr("collect_set(export_date)").first()[0]
             known = seen.read().where(F.col("export_date").isin(days) | F.col("export_date").isNull())
-            seen.append(events.join(known, "event_id", "left_anti"), batch=batch_id)
+            known = known.join(events.select("event_id"), "event_id", "left_semi")
+            append(events.join(known, "event_id", "left_anti"))
             events.unpersist()
         else:
-            seen.append(events, batch=batch_id)
+            append(events)
     return seen.last_append()
+
+
+def same_devices(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts stored rows down to the devices of a batch, before anything else is done with them.
+
+    A few devices become a filter that reaches the scan. More are stored, so that Spark knows their true
+    size and broadcasts them if it allows.
+    """
+    devices = batch.select("device_id").distinct()
+    listed = [row.device_id for row in devices.take(_MAX_LISTED_DEVICES + 1)]
+    if len(listed) <= _MAX_LISTED_DEVICES:
+        return lambda rows: rows.where(F.col("device_id").isin(listed))
+    devices = materialize(devices, "batch_devices")
+    return lambda rows: rows.join(devices, rows.device_id == devices.device_id, "left_semi")
