@@ -1,12 +1,24 @@
 """Streams reach the batch result whatever the batching, arrival order and restarts."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_same_rows, defined_rows, event, records, stopping_at, table_rows
+from tests.helpers import (
+    NEW_YEAR,
+    arrow_table,
+    assert_same_rows,
+    checkout,
+    counting_rows,
+    defined_rows,
+    event,
+    records,
+    stopping_at,
+    table_rows,
+)
 from tillstar.ingest.export import export_events, exported_events
 from tillstar.sources.inputs import RawLayer, read_input
 from tillstar.sources.journal import Journal
@@ -81,6 +93,26 @@ def test_a_late_event_merges_two_visits(spark, inbox, tmp_path):
     assert_same_rows(visits_after(-1_800), [(-1_800, 3_600, 4)])
 
 
+@pytest.mark.parametrize("job", [devices.keep_sessions, carts.keep_cart_outcomes])
+def test_one_late_event_shuffles_no_other_devices_rows(spark, inbox, tmp_path, as_if_large, job):
+    def catch_up():
+        return job(event_stream(spark, str(inbox)), Table(spark, str(tmp_path / "target")))
+
+    history = [
+        event(str(n), "add_to_cart_action", NEW_YEAR + n, device_id=f"d{n}", product_id="p") for n in range(6_000)
+    ]
+    for half in (history[::2], history[1::2]):
+        deliver(inbox, half)
+        catch_up()
+    deliver(inbox, [checkout("late", NEW_YEAR + 9, device_id="d7", export_date=date(2024, 1, 26))])
+
+    with counting_rows(spark) as rows:
+        target = catch_up()
+
+    assert 0 < rows["shuffled"] < 100
+    assert target.read().count() == len(history)
+
+
 def test_landed_files_can_feed_a_stream_directly(spark, sample_dir, tmp_path):
     landing = tmp_path / "landing"
     export_events(read_input(spark, sample_dir, "source_docs"), str(landing))

@@ -8,7 +8,7 @@ from tillstar.events import CART_ADDITION, CHECKOUT, TRACEABLE, of_type
 from tillstar.functions.times import DAY, period
 from tillstar.operators.as_of import join_as_of
 from tillstar.sources.table import Table
-from tillstar.streaming.runner import admit_new_events, keep_current
+from tillstar.streaming.runner import admit_new_events, keep_current, same_devices
 
 CONVERSION_WINDOW = DAY
 
@@ -21,15 +21,15 @@ def keep_cart_outcomes(
     """Match each cart addition to its device's first checkout of that product within ``window`` seconds.
 
     An addition counts as abandoned until such a checkout arrives, whichever of the two comes first.
-    A batch decides anew only the additions that its events can affect.
+    A batch decides anew only the additions that its events can affect, and touches no other device's rows.
     """
     signals = Table(target.spark, f"{target.path}/signals")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _per_product(admit_new_events(signals, batch.distinct(), batch_id), window)
+        new = _per_product(admit_new_events(signals, batch.distinct(), batch_id, "device_id"), window)
         additions, purchases = new.where("NOT is_checkout"), new.where("is_checkout")
         if target.exists():
-            additions, purchases = _affected(signals.read(), new, window)
+            additions, purchases = _affected(signals.read(same_devices(new)), new, window)
         target.upsert(_outcomes(additions, purchases, window), ["event_id"], dated_by="added_at", batch=batch_id)
 
     is_checkout = f"collection = '{CHECKOUT}'"

@@ -9,7 +9,7 @@ from tillstar.events import CHECKOUT, TRACEABLE, VISIT_GAP
 from tillstar.functions.times import END_OF_TIME
 from tillstar.operators.sessions import activity_spans, merge_spans
 from tillstar.sources.table import REMOVED, Table
-from tillstar.streaming.runner import admit_new_events, keep_current
+from tillstar.streaming.runner import admit_new_events, keep_current, same_devices
 from tillstar.warehouse.dimensions import devices
 
 
@@ -38,7 +38,7 @@ def keep_sessions(events: DataFrame, target: Table, every: str | None = None, ma
         totals = F.expr("count(*) AS events"), F.expr("max(is_checkout) AS has_checkout")
         spans = activity_spans(new, "device_id", "time_stamp", max_gap, *totals).withColumn("is_stored", F.lit(False))
         if target.exists():
-            spans = spans.unionByName(_stored_neighbors(target.read(), new, max_gap))
+            spans = spans.unionByName(_stored_neighbors(target.read(same_devices(new)), new, max_gap))
         target.upsert(_merge_visits(spans, max_gap), ["device_id", "started_at"], dated_by="started_at", batch=batch_id)
 
     traced = events.where(TRACEABLE).selectExpr(

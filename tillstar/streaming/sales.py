@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import HOUR, period
+from tillstar.operators.lookup import look_up
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
 from tillstar.streaming.runner import admit_new_events, keep_current
-from tillstar.warehouse.sales import LINE_KEY, checkout_totals, sales_events, sales_lines, with_dollars, with_places
+from tillstar.warehouse.sales import LINE_KEY, checkout_totals, dollar_sales, place_per_address, sales_events
 
 LINE_COLUMNS = (
     *LINE_KEY,
@@ -30,10 +32,14 @@ _HOUR_KEY = ("store_id", "hour_start")
 def keep_sales_lines(
     events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame, target: Table, every: str | None = None
 ) -> Table:
-    """Upsert each batch's sales lines by their key. A copy in a later batch only replaces its original."""
+    """Upsert each batch's sales lines by their key. A copy in a later batch only replaces its original.
+
+    The one place per address is worked out once, when the stream starts.
+    """
+    countries = materialize(place_per_address(ip_locations).select("ip_address", "country_name"), "countries")
 
     def apply(checkouts: DataFrame, batch_id: int) -> None:
-        lines = with_dollars(with_places(sales_lines(checkouts), ip_locations), monthly_rates)
+        lines = look_up(dollar_sales(checkouts, monthly_rates), (countries, ["ip_address"]), spread_by="event_id")
         target.upsert(lines.selectExpr(*LINE_COLUMNS), LINE_KEY, dated_by="order_datetime_utc", batch=batch_id)
 
     return keep_current(target, sales_events(events), apply, every)
