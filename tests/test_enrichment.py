@@ -160,7 +160,7 @@ def test_enrichment_restarts_at_the_failed_stage(spark, sample_dir, tmp_path, mo
     enrichment = ProductEnrichment(spark, str(tmp_path))
     assert enrichment.run(*inputs) == ["retry", "publish"]
     assert enrichment.published.read().schema == PRODUCT
-    named = {row.product_id.strip() for row in enrichment.status().where("status = 'success'").collect()}
+    named = {row.product_id for row in enrichment.status().where("status = 'success'").collect()}
     assert sorted(row.product_id for row in enrichment.published.read().collect()) == sorted(named)
 
 

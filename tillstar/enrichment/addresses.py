@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.network import ipv4_number
@@ -40,6 +40,11 @@ def locate(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def location_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
+    """The outputs of a lookup run: all rows as JSON lines, and the located addresses as CSV."""
+    return Table(spark, f"{folder}/all", "json"), Table(spark, f"{folder}/located", "csv")
+
+
 def write_locations(addresses: DataFrame, ranges: DataFrame, all_rows: Table, located: Table) -> dict[str, int]:
     """Store every lookup in ``all_rows`` and the successful ones in ``located``; return both counts."""
     counts = Observation()
@@ -53,16 +58,17 @@ def write_locations(addresses: DataFrame, ranges: DataFrame, all_rows: Table, lo
 def location_changes(ip_locations: DataFrame, ranges: DataFrame) -> DataFrame:
     """Stored addresses that the current ranges place elsewhere, with the widest part that would ``change``.
 
-    This shows what a new edition of the ranges would do to reports before it is loaded.
+    This shows what a new edition of the ranges would do to reports before it is loaded. An address that
+    has a place now but would get none is ``lost``.
     """
-    current = locate(ip_locations, ranges).where("error IS NULL")
-    new_parts = (f"nullif({part}, '') AS new_{part}" for part in ("country_name", "region", "city"))
-    change = """CASE WHEN NOT country_name <=> new_country_name THEN 'country'
+    new_parts = (f"nullif({part}, '') AS new_{part}" for part in _PLACE)
+    current = locate(ip_locations, ranges).where("error IS NULL").selectExpr("ip AS ip_address", "ip", *new_parts)
+    widest = """CASE WHEN NOT (country_code <=> new_country_code AND country_name <=> new_country_name) THEN 'country'
                      WHEN NOT region_name <=> new_region THEN 'region'
                      WHEN NOT city_name <=> new_city THEN 'city' END"""
     return (
         place_per_address(ip_locations)
-        .join(current.selectExpr("ip AS ip_address", *new_parts), "ip_address")
-        .selectExpr("ip_address", f"{change} AS change", "* EXCEPT (ip_address, country_code)")
-        .where("change IS NOT NULL")
+        .join(current, "ip_address", "left")
+        .where(f"{widest} IS NOT NULL")
+        .selectExpr("ip_address", f"if(ip IS NULL, 'lost', {widest}) AS change", "* EXCEPT (ip_address, ip)")
     )

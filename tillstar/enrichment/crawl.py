@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.html_titles import page_title
 from tillstar.functions.text import strip
 from tillstar.functions.urls import slug_name
-from tillstar.operators.sizing import estimated_bytes, spread
+from tillstar.session import concurrently
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
 
@@ -27,8 +29,8 @@ RETRYABLE = (403, 429, 500, 502, 503, 504)
 
 MAX_TRIES = 3
 
-BATCH_BYTES = 64 * 1024**3
-_MAX_BATCHES = 100
+# A stage commits its results in this many steps, whatever their size.
+BATCHES = 4
 
 RESULT_COLUMNS = ("status", "product_name", "url", "final_url", "status_code", "reason")
 
@@ -43,13 +45,11 @@ def results_table(spark: SparkSession, folder: str, stage: str) -> Table:
     return Table(spark, f"{folder}/{stage}", "json", partition_by="status")
 
 
-def crawl(
-    fetches: DataFrame, results: Table, work_list: DataFrame | None = None, batches: int | None = None
-) -> Counter:
+def crawl(fetches: DataFrame, results: Table, work_list: DataFrame | None = None, batches: int = BATCHES) -> Counter:
     """Settle each product's first request, or only those of a ``work_list``, and return the counts.
 
-    Results are committed in ``batches``, by default one per ``BATCH_BYTES`` of stored answers. Products
-    already in ``results`` are not touched again, so a stop loses at most one batch of work.
+    Results are committed in ``batches``, each as soon as it is done. Products already in ``results`` are
+    not touched again, so a stop loses only the batches that were under way.
     """
     chosen = fetches.where("attempt = 0").groupBy("product_id").agg(F.min("fetch_id").alias("fetch_id"))
     if work_list is not None:
@@ -57,7 +57,7 @@ def crawl(
     return _settle(fetches, chosen, results, batches, name_all_failures=False)
 
 
-def retry(fetches: DataFrame, first_crawl: Table, results: Table, batches: int | None = None) -> Counter:
+def retry(fetches: DataFrame, first_crawl: Table, results: Table, batches: int = BATCHES) -> Counter:
     """Settle the first crawl's failures by their first final answer or, lacking one, their last try."""
     failures = first_crawl.read().where("status = 'failed'")
     # Final answers rank by attempt. All retryable ones rank after them, the last try first.
@@ -104,30 +104,33 @@ def read_answers(answers: DataFrame, name_all_failures: bool = False) -> DataFra
     )
 
 
-def _settle(
-    fetches: DataFrame, chosen: DataFrame, results: Table, batches: int | None, name_all_failures: bool
-) -> Counter:
+def _settle(fetches: DataFrame, chosen: DataFrame, results: Table, batches: int, name_all_failures: bool) -> Counter:
+    """All batches are submitted at once. Spark serves them in turn, and no core waits for a batch's last task."""
     if results.exists():
         chosen = chosen.join(results.read(), "product_id", "left_anti")
     tallies = "count(*) AS total", "count_if(status = 'success') AS success", "count_if(status = 'failed') AS error"
-    totals = Counter()
-    for due in _in_batches(chosen, batches or 1 + min(estimated_bytes(fetches) // BATCH_BYTES, _MAX_BATCHES)):
+    chosen, totals, committing = materialize(chosen, "chosen_fetches"), Counter(), Lock()
+
+    def settle(in_batch: Column) -> None:
         counts = Observation()
-        answers = spread(fetches).join(due, "fetch_id", "left_semi")
-        results.append(read_answers(answers, name_all_failures).observe(counts, *map(F.expr, tallies)))
-        totals.update(counts.get)
+        answers = fetches.where(in_batch).join(chosen.where(in_batch), "fetch_id", "left_semi")
+        settled = read_answers(answers, name_all_failures).observe(counts, *map(F.expr, tallies))
+        folder = results.stage(settled)
+        with committing:
+            results.commit([folder], settled.schema, append=True)
+            totals.update(counts.get)
+
+    concurrently(results.spark, [partial(settle, in_batch) for in_batch in _fetch_ranges(chosen, batches)])
     log.info("settled products in %s: %s", results.path, dict(totals))
     return totals
 
 
-def _in_batches(chosen: DataFrame, batches: int) -> list[DataFrame]:
+def _fetch_ranges(chosen: DataFrame, batches: int) -> list[Column]:
     """Cut the chosen fetches into even ranges of ``fetch_id``, so that each batch scans only its own pages."""
-    if batches == 1:
-        return [chosen]
-    chosen = materialize(chosen, "chosen_fetches")
-    cuts = chosen.approxQuantile("fetch_id", [batch / batches for batch in range(1, batches)], 0.1 / batches)
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = chosen.approxQuantile("fetch_id", shares, 0.1 / batches) if shares else []
     starts = [-(2**63), *sorted(set(map(int, cuts))), 2**63]
-    return [chosen.where(F.col("fetch_id").between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+    return [F.col("fetch_id").between(start, end - 1) for start, end in zip(starts, starts[1:])]
 
 
 def final_results(first_crawl: DataFrame, retries: DataFrame) -> DataFrame:

@@ -74,9 +74,8 @@ def export_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country, region and city for every distinct visitor address, written as JSON lines and as CSV."""
     events, ranges = read_events(spark, data_dir), read_input(spark, data_dir, "ip_ranges")
-    folder = scratch_folder(spark, "locations")
-    all_rows = Table(spark, f"{folder}/all", "json")
-    addresses.write_locations(events, ranges, all_rows, Table(spark, f"{folder}/located", "csv"))
+    all_rows, located = addresses.location_tables(spark, scratch_folder(spark, "locations"))
+    addresses.write_locations(events, ranges, all_rows, located)
     return all_rows.read()
 
 

@@ -2,21 +2,23 @@
 WITH stored AS (
     SELECT ip, arg_max(place, location_key) AS place, [try_cast(part AS SMALLINT) FOR part IN split(ip, '.')] AS o
     FROM keyed_lookups
-    WHERE regexp_full_match(ip, '((0|[1-9]\d{0,2})\.){3}(0|[1-9]\d{0,2})')
     GROUP BY ip
-), compared AS (
+), located AS (
     SELECT
-        ip, place[2] AS country_name, place[3] AS region_name, place[4] AS city_name,
-        nullif(r.country_name, '') AS new_country_name, nullif(region, '') AS new_region, nullif(city, '') AS new_city
+        ip, range_id, nullif(country_code, '') AS new_country_code, nullif(country_name, '') AS new_country_name,
+        nullif(region, '') AS new_region, nullif(city, '') AS new_city
     FROM stored
-    JOIN ip_ranges AS r ON ((o[1]::BIGINT * 256 + o[2]) * 256 + o[3]) * 256 + o[4] BETWEEN start_num AND end_num
-    WHERE list_max(o) <= 255
+    JOIN ip_ranges ON ((o[1]::BIGINT * 256 + o[2]) * 256 + o[3]) * 256 + o[4] BETWEEN start_num AND end_num
+    WHERE regexp_full_match(ip, '((0|[1-9]\d{0,2})\.){3}(0|[1-9]\d{0,2})') AND list_max(o) <= 255
 )
 SELECT
     ip AS ip_address,
-    CASE WHEN country_name IS DISTINCT FROM new_country_name THEN 'country'
-         WHEN region_name IS DISTINCT FROM new_region THEN 'region'
-         WHEN city_name IS DISTINCT FROM new_city THEN 'city' END AS change,
-    * EXCLUDE (ip)
-FROM compared
-WHERE change IS NOT NULL
+    CASE WHEN range_id IS NULL THEN 'lost'
+         WHEN place[1:2] IS DISTINCT FROM [new_country_code, new_country_name] THEN 'country'
+         WHEN place[3] IS DISTINCT FROM new_region THEN 'region'
+         ELSE 'city' END AS change,
+    place[1] AS country_code, place[2] AS country_name, place[3] AS region_name, place[4] AS city_name,
+    new_country_code, new_country_name, new_region, new_city
+FROM stored
+LEFT JOIN located USING (ip)
+WHERE place IS DISTINCT FROM [new_country_code, new_country_name, new_region, new_city]

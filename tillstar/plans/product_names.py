@@ -23,24 +23,26 @@ class ProductEnrichment:
         self.retries = crawl.results_table(spark, folder, "retry")
         self.published = Table(spark, f"{folder}/published", "json")
 
-    def run(self, events: DataFrame, fetches: DataFrame, batches: int | None = None) -> list[str]:
+    def run(self, events: DataFrame, fetches: DataFrame, batches: int = crawl.BATCHES) -> list[str]:
         """Run the stages, from the first unfinished one after a stop, and return their names."""
         stages = {
             "extract": lambda: work_list.write_extracts(events, self.extracts),
             "merge": lambda: work_list.write_work_list(self.extracts, self.work_list),
             "crawl": lambda: crawl.crawl(fetches, self.first_crawl, self.work_list.read(), batches),
             "retry": lambda: crawl.retry(fetches, self.first_crawl, self.retries, batches),
-            "publish": lambda: self.published.replace(self._results().where("status = 'success'").to(PRODUCT)),
+            "publish": lambda: self.published.replace(self._outcomes().where("status = 'success'").to(PRODUCT)),
         }
         return run_stages(self._spark, self._folder, stages)
 
     def status(self) -> DataFrame:
         """Every listed product with its outcome and the stage that decided it; ``pending`` if never fetched."""
-        listed = self.work_list.read().withColumn("crawled_id", strip("product_id"))
-        results = self._results().selectExpr("product_id AS crawled_id", "stage", "status", "product_name", "reason")
-        return listed.join(results, "crawled_id", "left").selectExpr(
-            "product_id", "url", "stage", "coalesce(status, 'pending') AS status", "product_name", "reason"
+        return self._outcomes().selectExpr(
+            "product_id", "listed_url AS url", "stage", "nvl(status, 'pending') AS status", "product_name", "reason"
         )
 
-    def _results(self) -> DataFrame:
-        return crawl.final_results(self.first_crawl.read(), self.retries.read())
+    def _outcomes(self) -> DataFrame:
+        """The final results under the ids that events use, which the crawler knew without their padding."""
+        listed = self.work_list.read().withColumnRenamed("url", "listed_url")
+        results = crawl.final_results(self.first_crawl.read(), self.retries.read())
+        results = results.withColumnRenamed("product_id", "crawled_id")
+        return listed.withColumn("crawled_id", strip("product_id")).join(results, "crawled_id", "left")
