@@ -8,7 +8,7 @@ from tillstar.__main__ import main
 from tillstar.catalog import all_queries
 from tillstar.plans.queries import documents_to_daily_revenue
 from tillstar.plans.warehouse import Warehouse
-from tillstar.reports.revenue import by_day
+from tillstar.reports.revenue import by_country, by_day
 from tillstar.sources.inputs import input_path
 from tillstar.sources.table import Table
 
@@ -29,25 +29,34 @@ def test_from_documents_to_a_tested_warehouse(spark, sample_dir, tmp_path):
     def run(*arguments):
         return main(list(map(str, arguments)), spark)
 
-    landing, raw, lookups = tmp_path / "landing", tmp_path / "raw", tmp_path / "lookups"
-    for folder, line in (("ip_location", '{"ip": "10.0.0.1", "city": "Vel"}'), ("product", '{"product_id": "900"}')):
-        (lookups / "raw" / folder).mkdir(parents=True)
-        (lookups / "raw" / folder / "all.jsonl").write_text(line)
-    rate_lists = [tmp_path / f"{name}.csv" for name in ("exchange_rate", "exchange_rate_monthly")]
+    landing, raw, places, names = (tmp_path / name for name in ("landing", "raw", "places", "names"))
+    (tmp_path / "lookups/raw/product").mkdir(parents=True)
+    (tmp_path / "lookups/raw/product/by_hand.jsonl").write_text('{"product_id": "by hand"}')
+    raw.mkdir()
+    rate_lists = [raw / f"{name}.csv" for name in ("exchange_rate", "exchange_rate_monthly")]
     for file in rate_lists:
         pyarrow.csv.write_csv(pq.read_table(input_path(sample_dir, file.stem)), file)
 
-    documents = input_path(sample_dir, "source_docs")
-    assert run("export", documents, tmp_path / "work", "--lookups", lookups, "--publish-to", landing) == 0
+    export = ("export", input_path(sample_dir, "source_docs"), tmp_path / "work", "--publish-to", landing)
+    assert run(*export) == 0
     assert run("load", landing, raw) == 0
-    assert run("watch", landing, tmp_path / "watched") == 0
-    assert run("locate", raw / "raw_event", input_path(sample_dir, "ip_ranges"), tmp_path / "places") == 0
-    assert run("enrich", raw / "raw_event", input_path(sample_dir, "page_fetches"), tmp_path / "names") == 0
+    assert run("locate", raw / "raw_event", input_path(sample_dir, "ip_ranges"), places) == 0
+    assert run("enrich", raw / "raw_event", input_path(sample_dir, "page_fetches"), names) == 0
+    assert run(*export, "--places", places, "--names", names, "--lookups", tmp_path / "lookups") == 0
+    assert run("load", landing, raw) == 0
+    assert run("watch", landing, tmp_path / "watched", "--check") == 0
+    for query in ("profile_raw_event", "raw_schema_listing", "order_arrival_delays", "revenue_by_country"):
+        assert run("query", query, raw, "--output", tmp_path / query) == 0
     # Guests have no customer key, so a data test fails; the warehouse is built all the same.
-    assert run("build", raw, *rate_lists, tmp_path / "warehouse") == 1
+    assert run("build", raw, *rate_lists, tmp_path / "warehouse", "--publish") == 1
+    named = "SELECT * FROM dim_product WHERE product_name NOT LIKE 'Unknown%'"
+    assert run("sql", tmp_path / "warehouse", named, "--output", tmp_path / "named") == 0
 
     assert not (tmp_path / "work").exists()
     for name in ("raw_event", "raw_ip_location", "raw_product"):
-        assert_same_rows(Table(spark, f"{tmp_path}/watched/{name}").read(), Table(spark, f"{raw}/{name}").read())
+        loaded = (Table(spark, f"{folder}/{name}").read().drop("export_date") for folder in (tmp_path / "watched", raw))
+        assert_same_rows(*loaded)
     sales = Warehouse(spark, str(tmp_path / "warehouse")).sales()
     assert_same_rows(by_day(sales), documents_to_daily_revenue(spark, sample_dir))
+    assert_same_rows(by_country(sales), spark.read.parquet(f"{tmp_path}/revenue_by_country"))
+    assert by_country(sales).count() > 1 and len(pq.read_table(tmp_path / "named"))

@@ -3,14 +3,17 @@
 import gzip
 import os
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, settings, stopping_at, table_rows
+from tests.helpers import assert_same_rows, frame, settings, stopping_at, table_rows
 from tillstar.ingest import load, queries
 from tillstar.ingest.landing import EVENTS, IP_LOCATIONS, PRODUCTS, numbered_lines
+from tillstar.plans.checked_load import load_and_check
+from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Table
 from tillstar.streaming.raw_layer import load_arrivals
 
@@ -33,11 +36,11 @@ def land(landing, files):
 
 
 def first_column(spark, raw, route):
-    return sorted(row[0] for row in load.read_raw(spark, raw, route).collect())
+    return sorted(row[0] for row in read_input(spark, raw, route.table).collect())
 
 
 def test_lines_are_numbered_across_file_splits(spark, landing):
-    files = {"a/b+c %20.gz": ["x", "", "y"], "plain.txt": [f"line {number}" for number in range(2_000)]}
+    files = {"a/b+c %20.gz": ["x", "", "y"], "_a/.b.gz": ["z"], "plain.txt": [f"line {n}" for n in range(2_000)]}
     land(landing, files)
     (landing / "plain.txt").write_text("\n".join(files["plain.txt"]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -66,11 +69,11 @@ def test_loaded_events_equal_those_of_row_by_row_rules(spark, sample_dir, awkwar
     ]
     good = [outcome for outcome in outcomes if isinstance(outcome, dict)]
 
-    report = load.load_tables(spark, land(landing, files), raw)
+    report = load.load_tables(spark, land(landing, files), raw, day=date(2024, 3, 4))
 
     assert report[0] == ("raw_event", 6, len(good), len(outcomes) - len(good), "loaded", len(good))
     assert report[1:] == [("raw_ip_location", 0, 0, 0, "loaded", 0), ("raw_product", 0, 0, 0, "loaded", 0)]
-    assert_same_rows(load.read_raw(spark, raw, EVENTS), good)
+    assert_same_rows(read_input(spark, raw, "raw_event"), [{**row, "export_date": date(2024, 3, 4)} for row in good])
 
 
 def test_a_failed_table_and_those_after_it_stay_unchanged(spark, landing, raw, caplog):
@@ -142,19 +145,75 @@ def test_a_file_that_comes_in_parts_counts_and_fails_as_one(spark, landing, raw)
     assert first_column(spark, raw, EVENTS) == ["0", "1", "2"]
 
 
-def test_damaged_files_do_not_hold_up_the_stream(spark, landing, raw):
+def test_damaged_files_are_all_found_at_once_and_hold_up_no_other(spark, landing, raw, monkeypatch):
     lines = [f'{{"event_id": {number}}}' for number in range(5_000)]
-    folder = land(landing, {"raw/event/good.jsonl.gz": ['{"event_id": "good"}'], "raw/event/cut.jsonl.gz": lines})
-    cut = landing / "raw/event/cut.jsonl.gz"
-    cut.write_bytes(cut.read_bytes()[:-200])
-    (landing / "raw/event/plain text.jsonl.gz").write_text(lines[0])
+    damaged = ["cut", "_cut", "garbled", "plain text"]
+    files = {f"raw/event/{name}.jsonl.gz": lines for name in damaged}
+    folder = land(landing, {**files, "raw/event/good.jsonl.gz": ['{"event_id": "good"}']})
+    whole = (landing / "raw/event/cut.jsonl.gz").read_bytes()
+    for name, content in zip(files, [whole[:-200], whole[:50], whole[:-8] + bytes(8), lines[0].encode()]):
+        (landing / name).write_bytes(content)
+
+    stagings = []
+    with stopping_at(monkeypatch, load.StagedLoad, "_stage", lambda *_: stagings.append(1)):
+        file_log = load_arrivals(spark, folder, raw).read()
+
+    expected = [("raw/event/good.jsonl.gz", "loaded"), *((name, "failed") for name in files)]
+    assert_same_rows(file_log.select("file_name", "status"), expected)
+    assert (first_column(spark, raw, EVENTS), len(stagings)) == (["good"], 2)
+    assert load.load_tables(spark, folder, raw, [EVENTS]) == [("raw_event", 5, 1, 0, "failed", 1)]
 
-    file_log = load_arrivals(spark, folder, raw).read()
 
-    statuses = {"good": "loaded", "cut": "failed", "plain text": "failed"}
-    expected = [(f"raw/event/{name}.jsonl.gz", status) for name, status in statuses.items()]
-    assert_same_rows(file_log.select("file_name", "status"), expected)
-    assert first_column(spark, raw, EVENTS) == ["good"]
+def test_names_that_spark_hides_load_like_any_other(spark, landing, raw):
+    names = ["a", "_resent/b", "_c", ".d", "", "x/.y/_z [1]", "_day=1/e"]
+    files = {f"raw/event/{name}.jsonl.gz": [f'{{"event_id": "{name}"}}'] for name in names}
+    strays = ["raw/event/_SUCCESS", "raw/event/part-00001.json.gz", "raw/event/part-00002.json.gz"]
+    load_arrivals(spark, land(landing, dict(list(files.items())[:2])), raw)
+    load_arrivals(spark, land(landing, files), raw)
+    file_log = load_arrivals(spark, land(landing, dict.fromkeys(strays, ["{}"])), raw).read()
+
+    expected = [(name, "loaded", 1) for name in files] + [(name, "skipped", 0) for name in strays]
+    assert_same_rows(file_log.select("file_name", "status", "rows_loaded"), expected)
+    assert first_column(spark, raw, EVENTS) == sorted(names)
+    assert load.load_tables(spark, str(landing), raw)[0] == ("raw_event", 7, 7, 0, "loaded", 7)
+    assert first_column(spark, raw, EVENTS) == sorted(names)
+
+
+def test_loader_and_quarantine_agree_on_byte_order_marks(spark, landing, raw):
+    files = {
+        "raw/event/a.jsonl.gz": ['\ufeff{"event_id": "opening"}', '\ufeff{"event_id": "inside"}'],
+        "raw/event/b.jsonl.gz": ['\ufeff\ufeff{"event_id": "twice"}'],
+    }
+    rows = [{"file_name": name, "line_no": n, "line": line} for name in files for n, line in enumerate(files[name], 1)]
+
+    assert load.load_tables(spark, land(landing, files), raw)[0] == ("raw_event", 2, 1, 2, "loaded", 1)
+    assert first_column(spark, raw, EVENTS) == ["opening"]
+    assert_same_rows(load.quarantine(frame(spark, "landing_lines", rows)).drop("table_name", "reason"), rows[1:])
+
+
+def test_the_checks_run_on_what_the_load_has_stored(spark, landing, raw):
+    late = '{"event_id": "e", "collection": "view", "time_stamp": 5, "ip": "x", "option": [{}, {}]}'
+    anonymous = '{"time_stamp": 5, "ip": "y", "cart_products": [{"option": [{}]}]}'
+    files = {"raw/event/a.jsonl.gz": [late, late, anonymous, "bad"], "raw/ip_location/a.jsonl.gz": ['{"ip": "x"}'] * 3}
+
+    results = load_and_check(spark, land(landing, files), raw, date(1970, 1, 2))
+
+    assert {(check, metric): value for check, metric, value in results.collect()}.items() >= {
+        ("profile_raw_event", "total_rows"): 3,
+        ("profile_raw_event", "null_event_id"): 1,
+        ("profile_raw_ip_location", "distinct_ip"): 1,
+        ("profile_raw_product", "total_rows"): 0,
+        ("ip_match_rate", "matched_ip_rows"): 6,
+        ("ip_match_rate", "unmatched_ip_rows"): 1,
+        ("dq_duplicate_keys", "event_id"): 1,
+        ("dq_duplicate_keys", "ip"): 1,
+        ("dq_duplicate_keys", "order_id"): 0,
+        ("event_type_counts", "view"): 1,
+        ("event_type_counts", None): 0,
+        ("nested_fields", "option"): 4,
+        ("nested_fields", "cart_products"): 1,
+    }.items()
+    assert_same_rows(Table(spark, f"{raw}/check_results").read(), results)
 
 
 def test_a_file_with_an_old_modification_time_still_loads(spark, landing, raw):

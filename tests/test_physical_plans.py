@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import assert_same_rows, records, settings
+from tests.helpers import assert_same_rows, checkout, counting_rows, event, records, settings, write_tables
 from tillstar.catalog import all_queries
 from tillstar.sources.inputs import literal_rows, read_events, read_input
 from tillstar.warehouse.sales import sales_lines, with_places
@@ -65,3 +65,16 @@ def test_joins_are_equi_joins_and_force_no_broadcast(spark, sample_dir, as_if_la
 @pytest.mark.parametrize("name", ["url_slug_names", "payload_field_census", "stg_cart_product"])
 def test_text_and_json_are_handled_without_python(spark, sample_dir, plan_of, name):
     assert "Python" not in plan_of(QUERIES[name](spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("fact_sales_order_detail", 2), ("dq_fact_checks", 1), ("revenue_by_country", 1), ("build_warehouse", 6)],
+)
+def test_the_event_table_is_read_only_a_few_times(spark, tmp_path, as_if_large, name, scans):
+    ids = {"user_id_db": "c", "device_id": "d", "store_id": "s", "ip": "x"}
+    events = [event("view", **ids) if number % 500 else checkout("order", **ids) for number in range(20_000)]
+    folder = write_tables(tmp_path, {"raw_event": events, "raw_ip_location": [{"ip": "x", "city": "Vel"}]})
+    with counting_rows(spark) as rows:
+        QUERIES[name](spark, folder).collect()
+    assert round(rows["read"] / len(events)) == scans

@@ -1,15 +1,16 @@
 """Declared tests find planted faults; profiles and the payload census agree with plain counting."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, checkout, event, frame, member, records, table_rows, write_tables
-from tillstar.quality import audits, checks, profiles, queries
+from tillstar.quality import audits, checks, queries
 from tillstar.quality.star_schema import SUITE
-from tillstar.sources.inputs import literal_rows
+from tillstar.sources.inputs import input_path, literal_rows
 
 JSON_TYPES = {
     str: "string", brute_force.Number: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"
@@ -59,10 +60,10 @@ def test_a_faulty_line_is_listed_once_for_each_of_many_copies(spark, tmp_path):
     assert_same_rows(queries.dq_fact_checks(spark, folder), expected)
 
 
-def test_conflicting_rows_under_one_event_id_are_found_on_request(spark):
+def test_conflicting_rows_under_one_event_id_are_found(spark):
     events = frame(spark, "raw_event", [event("e", ip=None), event("e", ip=None), event("e", ip="")])
     lookups = frame(spark, "raw_ip_location", []), frame(spark, "raw_product", [])
-    assert_same_rows(audits.duplicate_keys(events, *lookups, verify_copies=True), [("event_id", "e", 3, 2)])
+    assert_same_rows(audits.duplicate_keys(events, *lookups), [("event_id", "e", 3, 2)])
 
 
 def test_the_census_counts_fields_as_a_json_parser_would(spark, data_dir):
@@ -87,8 +88,14 @@ def test_the_schema_listing_spells_out_nested_types(spark, sample_dir):
     assert tuple(listing["raw_event", "export_date"].values())[2:4] == (25, "date")
 
 
-def test_the_schema_listing_tells_required_columns(spark, tmp_path):
-    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), ("note", pa.string())])
-    pq.write_table(pa.table({"id": [1], "note": ["x"]}, schema), tmp_path / "a table.parquet")
-    listing = profiles.schema_listing(spark, {"t": spark.read.parquet(str(tmp_path))})
-    assert_same_rows(listing, [("t", "id", 1, "bigint", False), ("t", "note", 2, "string", True)])
+def test_the_schema_listing_shows_drift_and_requires_only_what_every_file_does(spark, tmp_path):
+    key, note = pa.field("id", pa.int64(), nullable=False), pa.field("note", pa.string(), nullable=False)
+    files = {"a table": [key, note], "b": [key, note.with_nullable(True), pa.field("new", pa.date32(), nullable=False)]}
+    for table in queries.RAW_TABLES:
+        folder = Path(input_path(str(tmp_path), table))
+        folder.mkdir()
+        for name, fields in files.items():
+            pq.write_table(pa.schema(fields).empty_table(), folder / f"{name}.parquet")
+    columns = [("id", 1, "bigint", False), ("note", 2, "string", True), ("new", 3, "date", True)]
+    expected = [(table, *column) for table in queries.RAW_TABLES for column in columns]
+    assert_same_rows(queries.raw_schema_listing(spark, str(tmp_path)), expected)

@@ -1,5 +1,6 @@
 """Whole builds: row counts, restarts, stable keys and reports from the stored star schema."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -14,19 +15,24 @@ from tests.helpers import (
     checkout,
     defined_rows,
     frame,
+    member,
+    records,
     run_sql,
     stopping_at,
     table_rows,
     write_tables,
 )
-from tillstar.plans import queries
+from tillstar.enrichment.queries import map_ip_locations
+from tillstar.plans import lookup_refresh, queries
 from tillstar.plans.daily_revenue import revenue_from_documents
 from tillstar.plans.warehouse import MART, Warehouse
 from tillstar.quality.star_schema import SALES
 from tillstar.reports import revenue
 from tillstar.sources.inputs import RawLayer, read_input
+from tillstar.sources.rate_lists import RATE_LISTS, write_rate_list
 from tillstar.sources.table import Table
-from tillstar.warehouse.incremental import backfill_rates
+from tillstar.warehouse.incremental import backfill_rates, replay_sales_loads, runs_on
+from tillstar.warehouse.queries import RUN_DAYS
 
 STAGING = ("stg_checkout_success", "stg_cart_product", "stg_ip_location", "stg_product", "stg_exchange_rate")
 
@@ -115,3 +121,89 @@ def test_the_flow_can_be_resumed_and_rerun(spark, awkward_dir, tmp_path, monkeyp
 
     for _ in range(2):
         assert_same_rows(revenue_from_documents(*arguments), daily_revenue_of_documents(awkward_dir, tmp_path))
+
+
+def test_a_first_incremental_load_stores_the_keys_of_the_full_fact(spark, sample_dir, tmp_path):
+    raw, first_run = RawLayer.read(spark, sample_dir), runs_on(RUN_DAYS)[:1]
+    stored = replay_sales_loads(raw.events, raw.ip_locations, raw.monthly_rates, str(tmp_path / "fact"), first_run)
+
+    seen = {name: table_rows(sample_dir, name) for name in ("raw_event", "raw_ip_location", "exchange_rate_monthly")}
+    seen["raw_event"] = [row for row in seen["raw_event"] if row["export_date"] < RUN_DAYS[0]]
+    expected = defined_rows(write_tables(tmp_path, seen), SALES)
+    assert_same_rows(stored.read().select(*expected[0]), expected)
+
+
+def test_every_build_keeps_its_test_results_once_and_serves_masked_views(spark, empty_dir, tmp_path, monkeypatch):
+    folder, raw = str(tmp_path / "warehouse"), RawLayer.read(spark, empty_dir)
+    lists = [write_rate_list(read_input(spark, empty_dir, name), str(tmp_path / name)) for name in RATE_LISTS]
+    # The addresses are made up for the test.
+    buyer = checkout("first", user_id_db="c", email_address="maribel@postbox.example", ip="10.1.2.3")
+    refund = checkout("second", NEW_YEAR + 1, [member("p", amount=-1)] * 2)
+
+    def build(events, **options):
+        events = frame(spark, "raw_event", events)
+        return Warehouse(spark, folder).build(events, raw.ip_locations, raw.products, *lists, **options)
+
+    first = build([buyer, buyer])
+    with stopping_at(monkeypatch, Table, "append", lambda table, *_, **__: table.path.endswith("test_history")):
+        with pytest.raises(Stopped):
+            build([buyer, refund])
+    build([buyer, refund])
+    assert_same_rows(build([buyer, refund], run=1).results, first.results)
+
+    session = spark.newSession()
+    warehouse = Warehouse(session, folder)
+    history = warehouse.table("test_history").read()
+    assert_same_rows(history.groupBy("run").count(), [(1, 71), (2, 71)])
+    failures = {(row.run, row.test): row.failures for row in history.where("column_name = ''").collect()}
+    for test, *counts in (("negative_sales_amount", 0, 2), ("null_customer_key", 0, 2), ("null_store_key", 1, 3)):
+        assert [failures[1, test], failures[2, test]] == counts
+    negative = warehouse.faulty_lines(2).read().where("test_name = 'negative_sales_amount'")
+    assert_same_rows(negative.select("event_id", "cart_product_index"), [("second", 0), ("second", 1)])
+
+    statement = f"""SELECT f.ip_address, c.email_address, s.email_address, s.ip_address FROM {SALES} AS f
+                    JOIN dim_customer AS c USING (customer_key) JOIN stg_checkout_success AS s USING (event_id)"""
+    seen = {"Admin": ("10.1.2.0", "ma****@postbox.example"), "admin": (buyer["ip"], buyer["email_address"])}
+    for role, (ip, email) in seen.items():
+        assert len(warehouse.register_views(role)) == 16
+        assert session.sql(statement).collect() == [(ip, email, email, ip)]
+
+
+def test_each_role_sees_every_model_with_its_own_values(spark, awkward_dir):
+    snapshot = [row for row in defined_rows(awkward_dir, "customer_snapshot") if row["valid_to"] is None]
+    models = {name: defined_rows(awkward_dir, name) for name in (*STAGING, *MART)}
+    expected = Counter()
+    for name, rows in {**models, "customer_snapshot": snapshot, "raw_row_count": [{}]}.items():
+        for row in rows:
+            for column in row.keys() & {"email_address", "ip_address"} or [None]:
+                (masked,) = brute_force.masked({"ip" if column == "ip_address" else column: row.get(column)}).values()
+                expected.update([("admin", name, column, row.get(column)), ("viewer", name, column, masked)])
+    served = queries.serve_warehouse_by_role(spark, awkward_dir)
+    assert_same_rows(served, [(*key, count) for key, count in expected.items()])
+
+
+def test_fresh_lookups_reach_the_report_also_after_a_stop_and_a_rerun(spark, awkward_dir, tmp_path, monkeypatch):
+    tables = {name: table_rows(awkward_dir, name) for name in ("raw_event", "exchange_rate_monthly")}
+    tables["raw_ip_location"] = records(map_ip_locations(spark, awkward_dir).drop("error"))
+    named = queries.enrich_products_end_to_end(spark, awkward_dir).where("status = 'success'")
+    tables["raw_product"] = records(named.select("product_id", "product_name"))
+    fact, places, products = (DEFINITIONS.statement(name) for name in (SALES, "dim_location", "dim_product"))
+    statement = f"""SELECT location_key, product_id, country_code, country_name, region_name, city_name, product_name,
+                           count(*), sum(order_qty), sum(sales_amount_usd)
+                    FROM ({fact}) JOIN ({products}) USING (product_key) LEFT JOIN ({places}) USING (location_key)
+                    GROUP BY ALL"""
+    expected = run_sql(write_tables(tmp_path, tables), statement).to_pylist()
+
+    names = ("raw_event", "ip_ranges", "page_fetches", "exchange_rate_monthly")
+    arguments = [*(read_input(spark, awkward_dir, name) for name in names), str(tmp_path / "flow")]
+    with stopping_at(monkeypatch, lookup_refresh, "require_loaded"), pytest.raises(Stopped):
+        lookup_refresh.refresh_lookups(*arguments)
+    for _ in range(2):
+        assert_same_rows(lookup_refresh.refresh_lookups(*arguments), expected)
+        assert_same_rows(read_input(spark, f"{tmp_path}/flow/raw", "raw_ip_location"), tables["raw_ip_location"])
+        loaded_names = read_input(spark, f"{tmp_path}/flow/raw", "raw_product").select("product_id", "product_name")
+        assert_same_rows(loaded_names, tables["raw_product"])
+
+
+def test_empty_lookups_can_be_refreshed(spark, empty_dir):
+    assert queries.refresh_lookups_end_to_end(spark, empty_dir).isEmpty()

@@ -7,34 +7,45 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.catalog import all_queries
-from tillstar.enrichment.addresses import write_locations
+from tillstar.enrichment.addresses import location_tables, write_locations
+from tillstar.enrichment.crawl import BATCHES
+from tillstar.governance.views import VIEWER
 from tillstar.ingest import export, landing, load
+from tillstar.plans.checked_load import load_and_check
 from tillstar.plans.product_names import ProductEnrichment
 from tillstar.plans.warehouse import Warehouse
 from tillstar.session import build_session
 from tillstar.sources import schemas
+from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Table
 from tillstar.streaming.raw_layer import load_arrivals
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one query on a data folder, and show its first rows or write it as Parquet."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
-    return True
+    return _deliver(all_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def run_sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a SQL statement on the models of a built warehouse, as a role may see them."""
+    Warehouse(spark, args.warehouse).register_views(args.role)
+    return _deliver(spark.sql(args.statement), args.output)
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Export source documents, and place and product files, as gzip JSON lines."""
     documents = _read(spark, args.documents, "source_docs")
-    lookup_lines = landing.numbered_lines(spark, args.lookups) if args.lookups else None
+    sources = [landing.numbered_lines(spark, args.lookups)] if args.lookups else []
+    if args.places:
+        sources.append(export.stored_lookup_lines(location_tables(spark, args.places)[0], landing.IP_LOCATIONS))
+    if args.names:
+        sources.append(export.stored_lookup_lines(ProductEnrichment(spark, args.names).published, landing.PRODUCTS))
+    lookup_lines = reduce(DataFrame.union, sources) if sources else None
     _, lookups = export.run_exports(documents, lookup_lines, args.work, args.publish_to, args.sample)
     return lookups is None or not lookups.failed
 
@@ -48,14 +59,17 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def run_watch(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append each new file of a landing folder to its raw table."""
-    load_arrivals(spark, args.landing, args.raw, args.every)
+    if args.check:
+        load_and_check(spark, args.landing, args.raw).orderBy("check_name", "metric").show(200, truncate=False)
+    else:
+        load_arrivals(spark, args.landing, args.raw, args.every)
     return True
 
 
 def run_locate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Look up the places of all visitor addresses."""
     events, ranges = _read(spark, args.events, "raw_event"), _read(spark, args.ranges, "ip_ranges")
-    tables = Table(spark, f"{args.output}/all", "json"), Table(spark, f"{args.output}/located", "csv")
+    tables = location_tables(spark, args.output)
     write_locations(events, ranges, *tables)
     print(*(folder for table in tables for folder in table.folders()), sep="\n")
     return True
@@ -71,11 +85,12 @@ def run_enrich(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def run_build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build or refresh the warehouse from the raw tables, and run its data tests."""
-    raw_tables = [load.raw_table(spark, args.raw, route).read() for route in landing.ROUTES]
-    row_counts, tests = Warehouse(spark, args.warehouse).build(
-        *raw_tables, args.flat_rates, args.monthly_rates, timedelta(days=args.lookback_days), args.rebuild
-    )
-    row_counts.orderBy("layer", "model").show(truncate=False)
+    warehouse, lookback = Warehouse(spark, args.warehouse), timedelta(days=args.lookback_days)
+    raw_tables = [read_input(spark, args.raw, route.table) for route in landing.ROUTES]
+    tests = warehouse.build(*raw_tables, args.flat_rates, args.monthly_rates, lookback, args.rebuild, args.run)
+    if args.publish:
+        warehouse.publish_dashboard_sales()
+    warehouse.row_counts().orderBy("layer", "model").show(truncate=False)
     tests.results.where("NOT passed").show(tests.failed_tests, truncate=False)
     return tests.passed
 
@@ -97,18 +112,27 @@ def parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result")
+    sql = command(run_sql, "warehouse", "statement")
+    sql.add_argument("--role", default=VIEWER, help="only admin sees e-mail and network addresses unmasked")
+    sql.add_argument("--output", help="a new folder for the result")
     exports = command(run_export, "documents", "work")
     exports.add_argument("--lookups", help="a folder with files under raw/ip_location/ and raw/product/")
+    exports.add_argument("--places", help="the output folder of locate")
+    exports.add_argument("--names", help="the output folder of enrich")
     exports.add_argument("--publish-to", help="the landing folder; without it, files stay in the work folder")
     exports.add_argument("--sample", action="store_true", help=f"stop each export after {export.SAMPLE_ROWS} rows")
     command(run_load, "landing", "raw")
-    command(run_watch, "landing", "raw").add_argument("--every", help='keep watching, e.g. every "1 minute"')
+    watch = command(run_watch, "landing", "raw").add_mutually_exclusive_group()
+    watch.add_argument("--every", help='keep watching, e.g. every "1 minute"')
+    watch.add_argument("--check", action="store_true", help="afterwards, run and keep the post-load checks")
     command(run_locate, "events", "ranges", "output")
     enrich = command(run_enrich, "events", "fetches", "output")
-    enrich.add_argument("--batches", type=int, help="commit each crawl stage in so many steps")
+    enrich.add_argument("--batches", type=int, default=BATCHES, help="commit each crawl stage in so many steps")
     build = command(run_build, "raw", "flat_rates", "monthly_rates", "warehouse")
     build.add_argument("--lookback-days", type=int, default=0, help="reload so many days of sales for late orders")
     build.add_argument("--rebuild", action="store_true", help="reload all sales")
+    build.add_argument("--run", type=int, help="the number of this build; a finished one is not repeated")
+    build.add_argument("--publish", action="store_true", help="also replace the dashboard's wide sales table")
     return root
 
 
@@ -124,6 +148,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0 if args.job(spark or build_session(), args) else 1
 
 
+def _deliver(result: DataFrame, output: str | None) -> bool:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+    return True
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Open a stored table, or else plain Parquet with the declared schema of ``table``."""
     stored = Table(spark, path)

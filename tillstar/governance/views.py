@@ -1,10 +1,14 @@
 """Views that show personal data to admins only. Stored values are never changed."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.masking import mask_email, mask_ip
 from tillstar.governance.payloads import mask_fields
+from tillstar.sources.inputs import literal_rows
 
 ADMIN = "admin"
 VIEWER = "viewer"
@@ -33,3 +37,20 @@ def by_role(rows: DataFrame) -> DataFrame:
     """The admin's and the viewer's view side by side, told apart by ``role``."""
     admin, viewer = (secure_view(rows, role).selectExpr(f"'{role}' AS role", "*") for role in (ADMIN, VIEWER))
     return admin.union(viewer)
+
+
+def visible_values(views: Mapping[str, DataFrame], role: str) -> DataFrame:
+    """For an access review: how many rows of a role's views show each value of each protected column.
+
+    A view without such a column gives one row with its size, under a null ``column_name`` and ``value``.
+    """
+    cells, unprotected = [], []
+    for name, view in views.items():
+        pairs = [f"'{column}', {column}" for column in view.columns if column in MASKS]
+        if not pairs:
+            pairs, unprotected = ["NULL, NULL"], [*unprotected, (name, None, None, 0)]
+        cells.append(view.selectExpr(f"'{name}'", f"stack({len(pairs)}, {', '.join(pairs)})", "1"))
+    ddl = "model string, column_name string, value string, weight int"
+    weighted = reduce(DataFrame.union, cells, literal_rows(cells[0].sparkSession, unprotected, ddl))
+    groups = weighted.groupBy(F.lit(role).alias("role"), "model", "column_name", "value")
+    return groups.agg(F.sum("weight").alias("row_count"))

@@ -1,25 +1,48 @@
 """The multi-stage jobs, each run once from a data folder into a new scratch folder."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.governance.views import ADMIN, VIEWER, visible_values
 from tillstar.plans.daily_revenue import revenue_from_documents
+from tillstar.plans.lookup_refresh import refresh_lookups
 from tillstar.plans.product_names import ProductEnrichment
 from tillstar.plans.warehouse import Warehouse
 from tillstar.sources.inputs import read_events, read_input
-from tillstar.sources.rate_lists import write_rate_list
+from tillstar.sources.rate_lists import RATE_LISTS, write_rate_list
 from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.table import scratch_table
+from tillstar.warehouse.incremental import runs_on
+from tillstar.warehouse.queries import RUN_DAYS
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging views, dimensions, facts and snapshot, run the tests, and list each model's rows."""
-    folder = scratch_folder(spark, "warehouse")
-    raw_tables = [read_input(spark, data_dir, name) for name in ("raw_event", "raw_ip_location", "raw_product")]
-    rate_lists = [
-        write_rate_list(read_input(spark, data_dir, name), f"{folder}/rate_lists/{name}")
-        for name in ("exchange_rate", "exchange_rate_monthly")
+    return _built_warehouse(spark, data_dir, RUN_DAYS[-1:]).row_counts()
+
+
+def serve_warehouse_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a built warehouse in a new session, and list what an admin and a viewer see of each model through SQL."""
+    session = spark.newSession()
+    reopened = Warehouse(session, _built_warehouse(spark, data_dir, RUN_DAYS[-1:]).folder)
+    seen = [
+        visible_values({name: session.table(name) for name in reopened.register_views(role)}, role)
+        for role in (ADMIN, VIEWER)
     ]
-    row_counts, _ = Warehouse(spark, folder).build(*raw_tables, *rate_lists)
-    return row_counts
+    return scratch_table(spark, "visible_values").replace(reduce(DataFrame.union, seen)).read()
+
+
+def warehouse_test_history(spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
+    """Refresh one warehouse run by run, and list every build's declared tests and fact test."""
+    return _built_warehouse(spark, data_dir, run_days).table("test_history").read()
+
+
+def publish_dashboard_sales(spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
+    """Refresh one warehouse run by run, and publish its sales lines with the attributes of all seven dimensions."""
+    return _built_warehouse(spark, data_dir, run_days).publish_dashboard_sales()
 
 
 def enrich_products_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +57,23 @@ def documents_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("source_docs", "raw_ip_location", "raw_product", "exchange_rate_monthly")
     inputs = [read_input(spark, data_dir, name) for name in names]
     return revenue_from_documents(*inputs, scratch_folder(spark, "documents_to_revenue"))
+
+
+def refresh_lookups_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by place and product, after both lookups were made afresh, exported, loaded and modelled."""
+    names = ("raw_event", "ip_ranges", "page_fetches", "exchange_rate_monthly")
+    inputs = [read_input(spark, data_dir, name) for name in names]
+    return refresh_lookups(*inputs, scratch_folder(spark, "lookup_refresh"))
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str, run_days: Sequence[date]) -> Warehouse:
+    """A new warehouse after a build on each of the days, each from the events exported by then."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    events, *lookups = (read_input(spark, data_dir, name) for name in ("raw_event", "raw_ip_location", "raw_product"))
+    rate_lists = [
+        write_rate_list(read_input(spark, data_dir, name), f"{warehouse.folder}/rate_lists/{name}")
+        for name in RATE_LISTS
+    ]
+    for run in runs_on(run_days):
+        warehouse.build(run.visible(events), *lookups, *rate_lists, run=run.number)
+    return warehouse

@@ -1,9 +1,9 @@
-"""Building and refreshing a stored warehouse from the raw layer."""
+"""Building, refreshing, testing and serving a stored warehouse."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial, reduce
@@ -11,27 +11,45 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.governance.views import ADMIN, secure_view
 from tillstar.operators.lookup import look_up
 from tillstar.quality.checks import Check, run_checks
-from tillstar.quality.star_schema import RATES, SALES, SUITE
+from tillstar.quality.star_schema import RATES, SALES, SUITE, fact_test_results, faulty_sales_lines
 from tillstar.session import concurrently
 from tillstar.sources import schemas
 from tillstar.sources.inputs import RawLayer, literal_rows
-from tillstar.sources.rate_lists import read_rate_list
+from tillstar.sources.rate_lists import RATE_LISTS, read_rate_list
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Table
 from tillstar.warehouse import dimensions, facts, keys, staging
 from tillstar.warehouse.customer_history import snapshot_buyers
 from tillstar.warehouse.incremental import load_sales, sales_table
+from tillstar.warehouse.sales import LINE_KEY
 
 log = logging.getLogger(__name__)
 
 MART = (*(dimension.table for dimension in keys.KEYED_DIMENSIONS), "dim_date", RATES, SALES)
 SNAPSHOT = "customer_snapshot"
 
+# What the dashboard shows of each dimension.
+DASHBOARD_ATTRIBUTES = {
+    "customer": ("customer_id",),
+    "product": ("product_id", "product_name"),
+    "date": ("full_date",),
+    "location": ("country_name", "region_name", "city_name"),
+    "device": ("device_id", "screen_resolution"),
+    "store": ("store_id", "store_name"),
+    "currency": ("currency_code", "currency_name"),
+}
+
+# The parts of the raw layer that a build keeps. The staging views stand on these, so they always agree with
+# the stored models and need no access to the raw layer.
+_CHECKOUTS, _DAYS, _LOOKUPS, _CRAWLED = (f"staged/{name}" for name in ("checkouts", "days", "lookups", "crawled"))
+
 
 @dataclass(frozen=True)
 class SuiteRun:
-    """The stored results of the data tests."""
+    """The stored results of data tests."""
 
     results: DataFrame
     failed_tests: int
@@ -51,16 +69,16 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, folder: str, naming: dimensions.StoreNaming = dimensions.DEFAULT_STORE_NAMING
     ):
+        self.folder = folder
         self._spark = spark
-        self._folder = folder
         self._naming = naming
         self._keys = keys.KeyRegistry(spark, f"{folder}/dimension_keys")
         self._tables = {SALES: sales_table(spark, f"{folder}/{SALES}")}
 
     def table(self, name: str) -> Table:
-        """A stored model, a rate list or ``test_results``."""
+        """A stored model, a rate list, ``test_results``, ``test_history`` or ``dashboard_sales``."""
         if name not in self._tables:
-            self._tables[name] = Table(self._spark, f"{self._folder}/{name}")
+            self._tables[name] = Table(self._spark, f"{self.folder}/{name}")
         return self._tables[name]
 
     def build(
@@ -72,51 +90,59 @@ class Warehouse:
         monthly_rate_list: str,
         lookback: timedelta = timedelta(),
         rebuild: bool = False,
-    ) -> tuple[DataFrame, SuiteRun]:
-        """Run everything in dependency order: rate lists, staging views, star schema, snapshot, tests.
+        run: int | None = None,
+    ) -> SuiteRun:
+        """Run everything in dependency order: rate lists, star schema, staging views, snapshot, tests.
 
-        Returns the row count of each model and the test results. Failing tests do not stop the build.
+        Returns the results of the declared tests and the fact test, which ``test_history`` keeps for every
+        build. Failing tests do not stop the build. Builds are numbered from 1, and a stopped one keeps its
+        number. A scheduler may pass the number as ``run``; repeating a finished run then changes nothing.
         """
-        lists = {"exchange_rate": flat_rate_list, "exchange_rate_monthly": monthly_rate_list}
-        flat_rates, monthly_rates = concurrently(self._spark, [partial(self._load_rates, *i) for i in lists.items()])
-        raw = RawLayer(events, ip_locations, products, monthly_rates)
-        views = create_staging_views(raw, flat_rates)
-        snapshot = partial(snapshot_buyers, self.table(SNAPSHOT), events, datetime.now(timezone.utc))
-        concurrently(self._spark, [partial(self.build_star_schema, raw, lookback, rebuild), snapshot])
-        layers = {"staging": views, "mart": self.models(), "snapshots": self.models([SNAPSHOT])}
-        return _row_counts(self._spark, layers), self.run_tests()
-
-    def build_star_schema(self, raw: RawLayer, lookback: timedelta = timedelta(), rebuild: bool = False) -> None:
+        history = self.table("test_history")
+        finished = history.progress().get("run", 0)
+        run = run or finished + 1
+        if run > finished:
+            lists = zip(RATE_LISTS, (flat_rate_list, monthly_rate_list))
+            inputs = {name: read_rate_list(self._spark, path, schemas.BY_TABLE[name]) for name, path in lists}
+            inputs |= {_LOOKUPS: ip_locations, _CRAWLED: products}
+            _, rates, *lookups = concurrently(self._spark, [partial(self._store, *each) for each in inputs.items()])
+            self.build_star_schema(RawLayer(events, *lookups, rates), lookback, rebuild, run)
+            checkouts, now = self.table(_CHECKOUTS).read(), datetime.now(timezone.utc)
+            snapshot = partial(snapshot_buyers, self.table(SNAPSHOT), checkouts, now)
+            _, declared, of_fact = concurrently(self._spark, [snapshot, self.run_tests, partial(self._test_fact, run)])
+            history.append(declared.results.union(of_fact).selectExpr(f"{run} AS run", "*"), run=run)
+        self.register_views(ADMIN)
+        results = history.read().where(F.col("run") == run).drop("run")
+        return SuiteRun(results, results.where("NOT passed").count())
+
+    def build_star_schema(
+        self, raw: RawLayer, lookback: timedelta = timedelta(), rebuild: bool = False, run: int | None = None
+    ) -> None:
         """Replace the dimensions and the rate fact, and bring the sales fact up to date.
 
-        Members keep their keys from build to build, also when ``rebuild`` reloads all sales.
-        Once new members have keys, the nine tables are independent and are written side by side.
+        Members keep their keys from build to build, also when ``rebuild`` reloads all sales. Events are read
+        by six narrow scans; keys and facts are made from what those leave. Once new members have keys, the
+        nine tables are independent and are written side by side.
         """
         sales = self.table(SALES)
-        run = sales.progress().get("run", 0) + 1
-        self._keys.register(keys.member_mentions(raw.events, raw.ip_locations, raw.monthly_rates), run)
-        members = {
-            keys.CUSTOMER: partial(dimensions.customers, raw.events),
-            keys.PRODUCT: partial(dimensions.products, raw.events, raw.products),
-            keys.LOCATION: partial(dimensions.locations, raw.ip_locations),
-            keys.DEVICE: partial(dimensions.devices, raw.events),
-            keys.STORE: partial(dimensions.stores, raw.events, self._naming),
-            keys.CURRENCY: partial(dimensions.currencies, raw.events, raw.monthly_rates),
-        }
+        run = run or sales.progress().get("run", 0) + 1
+        members = self._gather_members(raw)
+        self._keys.register(keys.member_ids(members), run)
 
         def store_sales() -> None:
-            load_sales(sales, raw.events, raw.ip_locations, raw.monthly_rates, self._keys, run, lookback, rebuild)
+            checkouts = self.table(_CHECKOUTS).read()
+            load_sales(sales, checkouts, raw.ip_locations, raw.monthly_rates, self._keys, run, lookback, rebuild)
 
         def store_rates() -> None:
             rates = facts.rate_fact(raw.monthly_rates, self._keys.keys_of(keys.CURRENCY, "currency_code"))
             self.table(RATES).replace(facts.stamp(rates, facts.RATES_SOURCE))
 
         def store_dates() -> None:
-            days = dimensions.dates(raw.events, raw.monthly_rates)
+            days = dimensions.dates(self.table(_DAYS).read(), raw.monthly_rates)
             self.table("dim_date").replace(facts.stamp(days, facts.DATES_SOURCE))
 
         def store_dimension(dimension: keys.Dimension) -> None:
-            keyed = self._keys.keyed_members(dimension, members[dimension]())
+            keyed = self._keys.keyed_members(dimension, members[dimension])
             self.table(dimension.table).replace(facts.stamp(keyed, dimension.record_source))
 
         store_dimensions = [partial(store_dimension, dimension) for dimension in members]
@@ -126,45 +152,95 @@ class Warehouse:
         """Run the declared tests on the stored models and keep the results as ``test_results``."""
         tally = Observation()
         results = run_checks(self.models(), suite).observe(tally, F.expr("count_if(NOT passed) AS failed"))
-        outcome = SuiteRun(self.table("test_results").replace(results).read(), tally.get["failed"])
+        outcome = SuiteRun(self._store("test_results", results), tally.get["failed"])
         if not outcome.passed:
             log.error("%d of %d data tests failed", outcome.failed_tests, len(suite))
         return outcome
 
+    def faulty_lines(self, run: int) -> Table:
+        """The sales lines that the fact test found at fault in a build."""
+        return self.table(f"faulty_sales_lines/{run}")
+
     def models(self, names: Sequence[str] = MART) -> dict[str, DataFrame]:
         """Read stored models by name; by default the seven dimensions and two facts."""
         return {name: self.table(name).read() for name in names}
 
+    def layers(self) -> dict[str, dict[str, DataFrame]]:
+        """All models of the last build, by layer and name."""
+        staged = self.models([_CHECKOUTS, _DAYS, _LOOKUPS, _CRAWLED, "exchange_rate"])
+        views = {
+            "stg_checkout_success": staging.stage_checkouts(staged[_CHECKOUTS]),
+            "stg_cart_product": staging.stage_cart_lines(staged[_CHECKOUTS]),
+            "stg_ip_location": staging.stage_ip_locations(staged[_LOOKUPS]),
+            "stg_product": staging.stage_products(staged[_CRAWLED]),
+            "stg_exchange_rate": staged["exchange_rate"],
+            "raw_row_count": staged[_DAYS].selectExpr("coalesce(sum(events), 0) AS total_rows"),
+        }
+        return {"staging": views, "mart": self.models(), "snapshots": self.models([SNAPSHOT])}
+
+    def register_views(self, role: str) -> list[str]:
+        """Give the session every model under its SQL name, as ``role`` may see it, and return the names."""
+        models = {name: model for layer in self.layers().values() for name, model in layer.items()}
+        for name, model in models.items():
+            secure_view(model, role).createOrReplaceTempView(name)
+        return list(models)
+
+    def row_counts(self) -> DataFrame:
+        """Count all models in one aggregation, in which a row of weight 0 keeps an empty model listed."""
+        layers = self.layers()
+        listed = [(name, layer, 0) for layer, models in layers.items() for name in models]
+        rows = (layers[layer][name].selectExpr(f"'{name}'", f"'{layer}'", "1") for name, layer, _ in listed)
+        weightless = literal_rows(self._spark, listed, "model string, layer string, weight int")
+        weighted = reduce(DataFrame.union, rows, weightless)
+        return weighted.groupBy("model", "layer").agg(F.sum("weight").alias("row_count"))
+
     def sales(self) -> DataFrame:
         """The stored fact with the ids and places behind its keys, as the reports expect it."""
+        ids = {dimension.name: dimension.id_columns for dimension in (keys.CUSTOMER, keys.STORE, keys.LOCATION)}
+        return self.with_attributes(self.table(SALES).read(), ids)
+
+    def publish_dashboard_sales(self) -> DataFrame:
+        """Replace the wide table ``dashboard_sales``: each sales line with what its keys name in all dimensions."""
+        wide = self.with_attributes(self.table(SALES).read().drop("product_id", "currency_code"), DASHBOARD_ATTRIBUTES)
+        shown = (column for columns in DASHBOARD_ATTRIBUTES.values() for column in columns)
+        wide = wide.select(*LINE_KEY, "order_id", *shown, "order_qty", "sales_amount_usd")
+        return self._store("dashboard_sales", wide)
+
+    def with_attributes(
+        self, rows: DataFrame, attributes: Mapping[str, Sequence[str]], spread_by: str = "event_id"
+    ) -> DataFrame:
+        """Add columns of the named dimensions through the keys in ``rows``. A null key gives nulls."""
         lookups = [
-            (self.table(dimension.table).read().selectExpr(dimension.key, *dimension.id_columns), [dimension.key])
-            for dimension in (keys.CUSTOMER, keys.STORE, keys.LOCATION)
+            (self.table(f"dim_{name}").read().select(f"{name}_key", *columns), [f"{name}_key"])
+            for name, columns in attributes.items()
         ]
-        return look_up(self.table(SALES).read(), *lookups, spread_by="event_id")
-
-    def _load_rates(self, name: str, rate_list: str) -> DataFrame:
-        return self.table(name).replace(read_rate_list(self._spark, rate_list, schemas.BY_TABLE[name])).read()
-
-
-def create_staging_views(raw: RawLayer, flat_rates: DataFrame) -> dict[str, DataFrame]:
-    """Expose the staging models as views of the session, and return them by name."""
-    views = {
-        "stg_checkout_success": staging.stage_checkouts(raw.events),
-        "stg_cart_product": staging.stage_cart_lines(raw.events),
-        "stg_ip_location": staging.stage_ip_locations(raw.ip_locations),
-        "stg_product": staging.stage_products(raw.products),
-        "stg_exchange_rate": flat_rates,
-        "raw_row_count": staging.count_rows(raw.events),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
-
-
-def _row_counts(spark: SparkSession, layers: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    """Count all models in one aggregation, in which a row of weight 0 keeps an empty model listed."""
-    listed = [(name, layer, 0) for layer, models in layers.items() for name in models]
-    rows = (layers[layer][name].selectExpr(f"'{name}'", f"'{layer}'", "1") for name, layer, _ in listed)
-    weighted = reduce(DataFrame.union, rows, literal_rows(spark, listed, "model string, layer string, weight int"))
-    return weighted.groupBy("model", "layer").agg(F.sum("weight").alias("row_count"))
+        return look_up(rows, *lookups, spread_by=spread_by)
+
+    def _gather_members(self, raw: RawLayer) -> dict[keys.Dimension, DataFrame]:
+        """Aggregate each dimension once, side by side, and store the checkouts and the days on the way."""
+
+        def currencies() -> DataFrame:
+            return dimensions.currencies(self._store(_CHECKOUTS, staging.raw_checkouts(raw.events)), raw.monthly_rates)
+
+        def store_days() -> None:
+            self.table(_DAYS).replace(dimensions.events_per_day(raw.events))
+
+        plans = {
+            keys.CUSTOMER: partial(dimensions.customers, raw.events),
+            keys.PRODUCT: partial(dimensions.products, raw.events, raw.products),
+            keys.LOCATION: partial(dimensions.locations, raw.ip_locations),
+            keys.DEVICE: partial(dimensions.devices, raw.events),
+            keys.STORE: partial(dimensions.stores, raw.events, self._naming),
+            keys.CURRENCY: currencies,
+        }
+
+        def gather(dimension: keys.Dimension) -> DataFrame:
+            return materialize(plans[dimension](), dimension.table)
+
+        return dict(zip(plans, concurrently(self._spark, [*(partial(gather, each) for each in plans), store_days])))
+
+    def _test_fact(self, run: int) -> DataFrame:
+        return fact_test_results(self.faulty_lines(run).replace(faulty_sales_lines(self.table(SALES).read())).read())
+
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.table(name).replace(rows).read()

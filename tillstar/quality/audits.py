@@ -5,7 +5,6 @@ Wherever two tables are compared, both are first counted per key, so a hot key i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +19,8 @@ from tillstar.reports.revenue import summarize
 from tillstar.sources.inputs import RawLayer
 from tillstar.warehouse.sales import LINE_KEY, cart_members, sales_lines
 
+DUPLICATE_CHECKS = ("event_id", "ip", "product_id", "order_id")
+
 
 def address_match_rate(events: DataFrame, ip_locations: DataFrame) -> DataFrame:
     """How many rows a left join of events to locations would give, matched and not, without building them."""
@@ -35,11 +36,16 @@ def address_match_rate(events: DataFrame, ip_locations: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(rows: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
-    """Non-null keys with several rows, and how many ``versions`` of the ``compared`` columns those hold."""
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Non-null keys with several rows, and how many ``versions`` of the whole row those are.
+
+    Rows are compared by a SHA-256 digest of all their columns, so wide rows are read but never shuffled.
+    """
+    version = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
     return (
         rows.where(f"{key} IS NOT NULL")
-        .groupBy(key, *(column for column in compared if column != key))
+        .select(key, version.alias("version"))
+        .groupBy(key, "version")
         .count()
         .groupBy(key)
         .agg(F.expr("sum(count) AS total_rows"), F.expr("count(*) AS versions"))
@@ -48,22 +54,10 @@ def repeated_keys(rows: DataFrame, key: str, compared: Sequence[str]) -> DataFra
     )
 
 
-def duplicate_keys(
-    events: DataFrame, ip_locations: DataFrame, products: DataFrame, verify_copies: bool = False
-) -> DataFrame:
-    """Repeated event ids, addresses, product ids and order ids. One version means exact copies.
-
-    Rows with one ``event_id`` come from one document, so by default the id stands for the whole row
-    and the wide event columns are not read. ``verify_copies`` compares them all.
-    """
-    event_content = events.columns if verify_copies else ["event_id"]
-    findings = (
-        repeated_keys(events, "event_id", event_content),
-        repeated_keys(ip_locations, "ip", ip_locations.columns),
-        repeated_keys(products, "product_id", products.columns),
-        repeated_keys(of_type(events, CHECKOUT), "order_id", event_content),
-    )
-    return reduce(DataFrame.union, findings)
+def duplicate_keys(events: DataFrame, ip_locations: DataFrame, products: DataFrame) -> DataFrame:
+    """Repeated event ids, addresses, product ids and order ids. One version means exact copies."""
+    tables = events, ip_locations, products, of_type(events, CHECKOUT)
+    return reduce(DataFrame.union, map(repeated_keys, tables, DUPLICATE_CHECKS))
 
 
 def orphans(raw: RawLayer) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from tillstar.functions.json_values import with_json_value
 from tillstar.functions.literals import translate
 from tillstar.functions.times import utc_date
 from tillstar.operators.sizing import spread
+from tillstar.session import concurrently
 from tillstar.sources.files import Files
 from tillstar.sources.inputs import literal_rows
 
 # JSON types by the first letters of their VARIANT type. All others are numbers.
 _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "OB": "object", "AR": "array", "": "invalid"}
 
+_FOOTERS_AT_ONCE = 64
+
 
 def profile(table: DataFrame, null_columns: Sequence[str], distinct_columns: Sequence[str]) -> DataFrame:
     """One row with ``total_rows`` and an exact ``null_<column>`` or ``distinct_<column>`` for each column."""
@@ -49,11 +53,17 @@ def sketch_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def schema_listing(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per top-level column of each Parquet table, with its position, full type and stored nullability."""
+    """One row per top-level column of each Parquet table, with its position, full type and stored nullability.
+
+    A column is nullable unless every file requires it. Footers are read only while some column still might be.
+    """
     rows = []
     for name, table in tables.items():
-        file = min(table.inputFiles(), default=None)
-        required = Files(spark, file).required_columns(file) if file else set()
+        files = table.inputFiles()
+        required = set(table.columns if files else ())
+        while required and files:
+            readers = [partial(Files(spark, file).required_columns, file) for file in files[-_FOOTERS_AT_ONCE:]]
+            required, files = required.intersection(*concurrently(spark, readers)), files[:-_FOOTERS_AT_ONCE]
         for position, field in enumerate(table.schema, start=1):
             rows.append((name, field.name, position, field.dataType.simpleString(), field.name not in required))
     ddl = "table_name string, column_name string, ordinal_position int, data_type string, is_nullable boolean"
@@ -61,13 +71,17 @@ def schema_listing(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
 
 def load_counts(events: DataFrame) -> DataFrame:
-    """Rows, distinct events and events exported after their own UTC day, per export day and type."""
-    late = (utc_date("time_stamp") < F.col("export_date")).alias("late")
+    """Rows, distinct events and events exported after their own UTC day, per export day and type.
+
+    Rows without an id count as rows only.
+    """
+    late = (utc_date("time_stamp") < F.col("export_date")) & F.isnotnull("event_id")
+    totals = "sum(rows) AS total_rows", "count(event_id) AS events", "count_if(late) AS late_events"
     return (
-        events.groupBy("export_date", "collection", "event_id", late)
-        .count()
+        events.groupBy("export_date", "collection", "event_id")
+        .agg(F.count("*").alias("rows"), F.max(late).alias("late"))
         .groupBy("export_date", "collection")
-        .agg(F.expr("sum(count) AS total_rows"), F.expr("count(*) AS events"), F.expr("count_if(late) AS late_events"))
+        .agg(*map(F.expr, totals))
     )
 
 

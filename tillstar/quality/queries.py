@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.warehouse import Warehouse
 from tillstar.quality import audits, profiles
-from tillstar.quality.star_schema import faulty_sales_lines
-from tillstar.sources.inputs import RawLayer, input_path, read_events, read_input, read_monthly_rates
+from tillstar.quality.star_schema import faults_as_delivered
+from tillstar.sources.inputs import RawLayer, input_path, read_events, read_input, read_monthly_rates, stored_input
 from tillstar.sources.scratch import scratch_folder
-from tillstar.warehouse.facts import standalone_sales_fact
 from tillstar.warehouse.sales import read_sales
 
 RAW_TABLES = ("raw_event", "raw_ip_location", "raw_product")
@@ -25,7 +24,7 @@ def dq_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines, before copies are removed, that break the grain, lack a key or are negative."""
     events, ip_locations = read_events(spark, data_dir), read_input(spark, data_dir, "raw_ip_location")
-    return faulty_sales_lines(standalone_sales_fact(events, ip_locations, read_monthly_rates(spark, data_dir)), events)
+    return faults_as_delivered(events, ip_locations, read_monthly_rates(spark, data_dir))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,13 @@ def approx_profile_raw_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns and types of the raw tables as they are stored, not as they are declared."""
-    return profiles.schema_listing(spark, {name: spark.read.parquet(input_path(data_dir, name)) for name in RAW_TABLES})
+    """The columns and types of the raw tables as they are stored in any of their files, not as they are declared."""
+
+    def as_stored(name: str) -> DataFrame:
+        loaded = stored_input(spark, data_dir, name)
+        return loaded.read() if loaded else spark.read.parquet(input_path(data_dir, name), mergeSchema=True)
+
+    return profiles.schema_listing(spark, {name: as_stored(name) for name in RAW_TABLES})
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.events import CHECKOUT, of_type
+from tillstar.operators.lookup import look_up
+from tillstar.operators.numbering import count_up
 from tillstar.quality.checks import Check, between, in_set, not_null, relationships, unique
-from tillstar.warehouse.sales import LINE_KEY
+from tillstar.sources.scratch import materialize
+from tillstar.warehouse.dimensions import PLACE, address_places
+from tillstar.warehouse.sales import LINE_KEY, delivered_lines, with_dollars
 
 SALES = "fact_sales_order_detail"
 RATES = "fact_exchange_rate"
@@ -53,6 +56,8 @@ SUITE = (
     between(SALES, "sales_amount_usd", 0),
 )
 
+REPEATED_LINE = "duplicate_sales_order_detail_key"
+
 # Conditions under which a single sales line is at fault.
 LINE_FAULTS = {
     **{
@@ -64,30 +69,42 @@ LINE_FAULTS = {
 }
 
 
-def faulty_sales_lines(fact: DataFrame, events: DataFrame | None = None) -> DataFrame:
-    """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well.
+def faulty_sales_lines(fact: DataFrame) -> DataFrame:
+    """Name the fact rows that repeat, lack a dimension key or have a negative amount. Empty means all is well."""
+    faults = (F.expr(f"count_if({fault}) AS {name}") for name, fault in LINE_FAULTS.items())
+    return _findings(fact.groupBy(*LINE_KEY).agg(F.expr("count(*) AS copies"), *faults))
 
-    Given the raw ``events``, each line counts as often as its event was delivered, which shows the
-    faults of a fact that is built without removing copies.
-    """
-    lines = fact.groupBy(*LINE_KEY).agg(
-        F.expr("count(*) AS rows"), *(F.expr(f"count_if({fault}) AS {name}") for name, fault in LINE_FAULTS.items())
-    )
-    if events is None:
-        lines = lines.withColumn("copies", F.lit(1))
-    else:
-        lines = lines.join(of_type(events, CHECKOUT).groupBy("event_id").agg(F.expr("count(*) AS copies")), "event_id")
-    findings = [
-        "'duplicate_sales_order_detail_key', rows * copies, bigint(rows * copies > 1)",
-        *(f"'{name}', 1L, {name} * copies" for name in LINE_FAULTS),
-    ]
-    found = lines.selectExpr(
-        *LINE_KEY, f"stack({len(findings)}, {', '.join(findings)}) AS (test_name, total_rows, times)"
-    )
-    return _repeat_rows(found.where("times > 0")).selectExpr("test_name", *LINE_KEY, "total_rows")
 
+def faults_as_delivered(events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    """The ``faulty_sales_lines`` of a fact built without removing copies, found without building it.
 
-def _repeat_rows(rows: DataFrame, block: int = 1_000) -> DataFrame:
-    """Repeat each row ``times`` times. Blocks of repeats are dealt out first, so no task makes them all."""
-    blocks = rows.selectExpr("*", f"explode(sequence(0L, times - 1, {block})) AS done").hint("rebalance")
-    return blocks.selectExpr("*", f"explode(sequence(1L, least(times - done, {block})))")
+    A key is null exactly when its id is, so ids stand in for keys and no dimension is numbered. An unlisted
+    address lacks a key only if there is no all-null place to give it.
+    """
+    columns = "customer_id order_date ip_address device_id store_id currency_code unit_price sales_amount copies"
+    lines = materialize(delivered_lines(events).select(*LINE_KEY, *columns.split()), "delivered_lines")
+    places = address_places(ip_locations)
+    if places.where(F.coalesce(*PLACE).isNull()).isEmpty():
+        listed = places.selectExpr("ip_address", "true AS location_key").distinct()
+        lines = look_up(lines, (listed, ["ip_address"]), spread_by="event_id")
+    else:
+        lines = lines.withColumn("location_key", F.lit(True))
+    stand_ins = {f"{name}_key": F.col(f"{name}_id") for name in ("customer", "device", "store")}
+    stand_ins |= {"date_key": F.col("order_date"), "currency_key": F.col("currency_code")}
+    faults = (f"if({fault}, copies, 0) AS {name}" for name, fault in LINE_FAULTS.items())
+    return _findings(with_dollars(lines, monthly_rates).withColumns(stand_ins).selectExpr(*LINE_KEY, "copies", *faults))
+
+
+def fact_test_results(faulty_lines: DataFrame) -> DataFrame:
+    """One row per branch of the fact test, passing ones too, in the columns of the declared tests' results."""
+    failures = (f"count_if(test_name = '{name}') AS {name}" for name in (REPEATED_LINE, *LINE_FAULTS))
+    branches = faulty_lines.selectExpr(*failures).unpivot([], None, "test", "failures")
+    return branches.selectExpr(f"'{SALES}' AS model", "'' AS column_name", "*", "failures = 0 AS passed")
+
+
+def _findings(lines: DataFrame) -> DataFrame:
+    """From each line's ``copies`` and count of each fault: a row if it repeats, and a row per faulty occurrence."""
+    branches = [f"'{REPEATED_LINE}', copies, bigint(copies > 1)", *(f"'{name}', 1L, {name}" for name in LINE_FAULTS)]
+    stacked = f"stack({len(branches)}, {', '.join(branches)}) AS (test_name, total_rows, times)"
+    found = lines.selectExpr(*LINE_KEY, stacked).where("times > 0")
+    return count_up(found, "times", "occurrence").selectExpr("test_name", *LINE_KEY, "total_rows")

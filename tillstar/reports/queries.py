@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.reports import bestsellers, revenue
 from tillstar.sources.inputs import read_events, read_input, read_monthly_rates
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import stored
 from tillstar.warehouse.dimensions import stores
 from tillstar.warehouse.sales import checkout_totals, read_sales, sales_lines, with_dollars, with_places
@@ -26,18 +28,17 @@ def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar revenue and orders per buyer's country."""
-    return revenue.by_country(_placed_sales(spark, data_dir))
+    return revenue.by_country(_placed_sales(spark, data_dir, "order_id"))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar revenue and orders per region within each country."""
-    return revenue.by_region(_placed_sales(spark, data_dir))
+    return revenue.by_region(_placed_sales(spark, data_dir, "order_id"))
 
 
 def customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers per country."""
-    lines = sales_lines(read_events(spark, data_dir))
-    return revenue.customers_by_country(with_places(lines, read_input(spark, data_dir, "raw_ip_location")))
+    return revenue.customers_by_country(_placed_lines(spark, data_dir, "customer_id"))
 
 
 def revenue_by_option(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def orders_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals for every combination of the dashboard's month, store and country filters."""
-    return stored(revenue.cube(_placed_sales(spark, data_dir)), "revenue_cube")
+    sales = _placed_sales(spark, data_dir, "store_id", "order_id", "customer_id")
+    return stored(revenue.cube(sales), "revenue_cube")
 
 
 def store_daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +88,16 @@ def top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's three best-selling products and their share of its revenue."""
-    return bestsellers.top_products_per_country(_placed_sales(spark, data_dir))
+    return bestsellers.top_products_per_country(_placed_sales(spark, data_dir, "product_id"))
 
 
-def _placed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_places(read_sales(spark, data_dir), read_input(spark, data_dir, "raw_ip_location"))
+def _placed_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    lines = _placed_lines(spark, data_dir, "order_date", "currency_code", "unit_price", "sales_amount", *columns)
+    return with_dollars(lines, read_monthly_rates(spark, data_dir))
+
+
+def _placed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """A lookup in a large table reads the lines twice, so they are then stored instead of derived twice."""
+    lines = sales_lines(read_events(spark, data_dir)).select("event_id", "ip_address", *columns)
+    ip_locations = read_input(spark, data_dir, "raw_ip_location")
+    return with_places(lines if fits_broadcast(ip_locations) else materialize(lines, "sales_lines"), ip_locations)

@@ -21,6 +21,8 @@ from tillstar.warehouse.staging import stage_ip_locations, stage_products
 
 PLACE = ("country_code", "country_name", "region_name", "city_name")
 
+NAMED_PRODUCTS = "concat(array(product_id, viewing_product_id), coalesce(cart_products.product_id, array()))"
+
 _FIRST_SEEN = "timestamp_seconds(min(time_stamp))"
 _SEEN_SPAN = (f"{_FIRST_SEEN} AS first_seen_at", "timestamp_seconds(max(time_stamp)) AS last_seen_at")
 
@@ -87,8 +89,7 @@ def stores(events: DataFrame, naming: StoreNaming = DEFAULT_STORE_NAMING) -> Dat
 
 def product_mentions(events: DataFrame) -> DataFrame:
     """Each ``product_id`` that an event names, shows recommendations for or has in its cart, in one scan."""
-    named = "concat(array(product_id, viewing_product_id), coalesce(cart_products.product_id, array()))"
-    return events.selectExpr(f"explode({named}) AS product_id").where("product_id IS NOT NULL")
+    return events.selectExpr(f"explode({NAMED_PRODUCTS}) AS product_id").where("product_id IS NOT NULL")
 
 
 def with_product_details(rows: DataFrame, crawled: DataFrame) -> DataFrame:
@@ -107,9 +108,14 @@ def products(events: DataFrame, crawled: DataFrame) -> DataFrame:
     return with_product_details(product_mentions(events).distinct(), crawled)
 
 
-def dates(events: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-    """Every UTC day with an event and every month with a rate. The key is the day as yyyymmdd."""
-    days = events.select(utc_date("time_stamp").alias("full_date")).union(monthly_rates.select("rate_month"))
+def events_per_day(events: DataFrame) -> DataFrame:
+    """The number of ``events`` on each UTC day, the ``full_date``; null for those without a time."""
+    return events.groupBy(utc_date("time_stamp").alias("full_date")).agg(F.count("*").alias("events"))
+
+
+def dates(event_days: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    """Every day of ``events_per_day`` and every month with a rate. The key is the day as yyyymmdd."""
+    days = event_days.select("full_date").union(monthly_rates.select("rate_month"))
     return (
         days.distinct()
         .where("full_date IS NOT NULL")

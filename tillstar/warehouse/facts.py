@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import date_key
 from tillstar.operators.numbering import number_rows
-from tillstar.sources.scratch import scratch_folder
-from tillstar.warehouse.keys import KeyRegistry, member_mentions
-from tillstar.warehouse.sales import sales_lines, with_dollars, with_places
+from tillstar.sources.scratch import materialize
+from tillstar.warehouse.keys import KeyRegistry
+from tillstar.warehouse.sales import with_dollars, with_places
 
 SALES_SOURCE = "raw_event"
 RATES_SOURCE = "exchange_rate_monthly"
@@ -54,8 +54,10 @@ def stamp(rows: DataFrame, record_source: str) -> DataFrame:
 def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame, keys: KeyRegistry) -> DataFrame:
     """Sales lines as fact rows, followed by ``product_id``, ``rate_source`` and ``order_month``.
 
-    A line whose address is unknown gets the key of the all-null place, if any lookup has failed.
+    A line whose address is unknown gets the key of the all-null place, if any lookup has failed. The lines
+    are written out first, because each lookup in a large table takes a look at them to find its hot keys.
     """
+    lines = materialize(lines.drop("member", "collection", "local_time", "event_timestamp"), "sales_lines")
     keyed = keys.keyed_lines(with_places(with_dollars(lines, monthly_rates), ip_locations))
     own_keys = {"sales_order_detail_key": F.expr(_LINE_HASH), "date_key": date_key("order_date")}
     return keyed.withColumns(own_keys).selectExpr(
@@ -63,13 +65,6 @@ def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFra
     )
 
 
-def standalone_sales_fact(events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-    """The whole fact outside any warehouse, with the keys that a first build would hand out."""
-    keys = KeyRegistry(events.sparkSession, scratch_folder(events.sparkSession, "dimension_keys"))
-    keys.register(member_mentions(events, ip_locations, monthly_rates))
-    return sales_fact(sales_lines(events), ip_locations, monthly_rates, keys)
-
-
 def rate_fact(monthly_rates: DataFrame, currency_keys: DataFrame) -> DataFrame:
     """The monthly dollar rates, numbered by currency and month and keyed to both dimensions."""
     return (

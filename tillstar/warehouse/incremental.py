@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.lookup import look_up
 from tillstar.sources.table import Table
 from tillstar.warehouse.facts import SALES_SOURCE, sales_fact, stamp
-from tillstar.warehouse.keys import KeyRegistry
+from tillstar.warehouse.keys import KeyRegistry, all_member_ids
 from tillstar.warehouse.sales import LINE_KEY, dollar_columns, sales_lines
 
 # 1900-01-01 00:00:00 UTC in epoch seconds: the mark of a table that holds no dated line.
@@ -73,7 +73,7 @@ def load_sales(
         return stamp(fact.selectExpr("*", f"{run} AS first_run", f"{run} AS last_run"), SALES_SOURCE)
 
     if rebuild or not target.exists():
-        target.replace(fact_rows(events), run=run)
+        target.replace(target.balanced(fact_rows(events)), run=run)
         return
     stored = target.read()
     mark = stored.selectExpr(f"coalesce(unix_seconds(max(order_datetime_utc)), {NO_MARK})").first()[0]
@@ -86,7 +86,24 @@ def load_sales(
             .withColumn("first_run", F.coalesce("_inserted_by", "first_run"))
             .drop("_inserted_by")
         )
-    target.upsert(taken, LINE_KEY, dated_by="order_datetime_utc", run=run)
+    target.upsert(target.balanced(taken), LINE_KEY, dated_by="order_datetime_utc", run=run)
+
+
+def replay_sales_loads(
+    events: DataFrame,
+    ip_locations: DataFrame,
+    monthly_rates: DataFrame,
+    folder: str,
+    runs: Sequence[Run],
+    lookback: timedelta = timedelta(),
+) -> Table:
+    """Keep the fact alone, outside a warehouse, through some runs. Its keys are those that a warehouse would give."""
+    keys = KeyRegistry(events.sparkSession, f"{folder}/dimension_keys")
+    target = sales_table(events.sparkSession, f"{folder}/fact_sales_order_detail")
+    for run in runs:
+        keys.register(all_member_ids(run.new(events), ip_locations, monthly_rates), run.number)
+        load_sales(target, run.visible(events), ip_locations, monthly_rates, keys, run.number, lookback)
+    return target
 
 
 def backfill_rates(sales: Table, monthly_rates: DataFrame, flat_rates: DataFrame) -> None:

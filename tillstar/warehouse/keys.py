@@ -13,10 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.events import CHECKOUT
+from tillstar.functions.currency import currency_code
 from tillstar.operators.lookup import look_up
 from tillstar.operators.numbering import number_rows, number_series
 from tillstar.sources.table import Table
-from tillstar.warehouse.dimensions import PLACE, address_places, currency_mentions, product_mentions
+from tillstar.warehouse.dimensions import NAMED_PRODUCTS, PLACE, address_places
 
 
 @dataclass(frozen=True)
@@ -64,16 +66,29 @@ CURRENCY = Dimension("currency", ("currency_code",), "raw_event, exchange_rate_m
 KEYED_DIMENSIONS = (CUSTOMER, PRODUCT, LOCATION, DEVICE, STORE, CURRENCY)
 
 
-def member_mentions(events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame) -> dict[Dimension, DataFrame]:
-    """Per dimension, rows that name all its members. Only the id columns of these are ever read."""
-    return {
-        CUSTOMER: events.selectExpr("user_id_db AS customer_id"),
-        PRODUCT: product_mentions(events),
-        LOCATION: address_places(ip_locations),
-        DEVICE: events,
-        STORE: events,
-        CURRENCY: currency_mentions(events, monthly_rates),
+def member_ids(mentions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """``dimension`` and ``member_id`` for rows that hold the id columns of their dimension."""
+    named = (
+        rows.selectExpr(f"'{dimension.name}' AS dimension", f"{dimension.member_id} AS member_id")
+        for dimension, rows in mentions.items()
+    )
+    return reduce(DataFrame.union, named)
+
+
+def all_member_ids(events: DataFrame, ip_locations: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    """The ``member_ids`` of all six dimensions, from a single scan of the events."""
+    labels = F.expr(f"if(collection = '{CHECKOUT}', array_distinct(cart_products.currency), NULL)")
+    named = {
+        CUSTOMER: F.array("user_id_db"),
+        PRODUCT: F.expr(NAMED_PRODUCTS),
+        DEVICE: F.array("device_id"),
+        STORE: F.array("store_id"),
+        CURRENCY: F.transform(labels, lambda label: currency_code(label)),
     }
+    pairs = (part for dimension, ids in named.items() for part in (F.lit(dimension.name), ids))
+    lists = events.select(F.explode(F.create_map(*pairs)).alias("dimension", "ids"))
+    elsewhere = member_ids({LOCATION: address_places(ip_locations), CURRENCY: monthly_rates})
+    return lists.selectExpr("dimension", "explode(ids) AS member_id").union(elsewhere)
 
 
 class KeyRegistry:
@@ -82,17 +97,13 @@ class KeyRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, partition_by="dimension")
 
-    def register(self, mentions: Mapping[Dimension, DataFrame], run: int = 1) -> None:
-        """Give new members the next keys of their dimension, in id order.
+    def register(self, mentions: DataFrame, run: int = 1) -> None:
+        """Give the new ones among some ``member_ids`` the next keys of their dimension, in id order.
 
         All dimensions share one shuffle, one sort and one commit. The new keys and the count of keys
         in use are committed together, so a stopped run cannot hand out a key twice.
         """
-        named = (
-            rows.selectExpr(f"'{dimension.name}' AS dimension", f"{dimension.member_id} AS member_id")
-            for dimension, rows in mentions.items()
-        )
-        members = reduce(DataFrame.union, named).where("member_id IS NOT NULL").distinct()
+        members = mentions.where("member_id IS NOT NULL").distinct()
         if self._table.exists():
             members = members.join(self._table.read(), ["dimension", "member_id"], "left_anti")
         in_use = self._table.progress().get("last_keys")

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.events import CHECKOUT, of_type
 from tillstar.sources import schemas
 from tillstar.sources.inputs import read_events, read_input, read_monthly_rates
 from tillstar.sources.rate_lists import read_rate_list, write_rate_list
@@ -69,8 +68,8 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that occur in events or monthly rates, with their calendar attributes."""
-    days = dimensions.dates(read_events(spark, data_dir), read_monthly_rates(spark, data_dir))
-    return _stored_model(days, "dim_date", facts.DATES_SOURCE)
+    days = dimensions.events_per_day(read_events(spark, data_dir))
+    return _stored_model(dimensions.dates(days, read_monthly_rates(spark, data_dir)), "dim_date", facts.DATES_SOURCE)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def dim_device_stable_keys(spark: SparkSession, data_dir: str, run_days: Sequenc
     events = read_events(spark, data_dir)
     registry = keys.KeyRegistry(spark, scratch_folder(spark, "dimension_keys"))
     for run in incremental.runs_on(run_days):
-        registry.register({keys.DEVICE: run.new(events)}, run.number)
+        registry.register(keys.member_ids({keys.DEVICE: run.new(events)}), run.number)
     return registry.entries(keys.DEVICE).selectExpr("member_id AS device_id", "member_key AS device_key", "first_run")
 
 
@@ -112,9 +111,7 @@ def fact_exchange_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cart line of a successful checkout, with dimension keys and dollar amounts."""
-    fact = facts.stamp(facts.standalone_sales_fact(*_sales_inputs(spark, data_dir)), facts.SALES_SOURCE)
-    table = incremental.sales_table(spark, scratch_folder(spark, "fact_sales_order_detail"))
-    return table.replace(fact).read().selectExpr(*facts.SALES_FACT_COLUMNS)
+    return _replay_sales_loads(spark, data_dir, RUN_DAYS[-1:], timedelta()).selectExpr(*facts.SALES_FACT_COLUMNS)
 
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
@@ -142,13 +139,9 @@ def fact_sales_upsert_lookback(spark: SparkSession, data_dir: str, run_days: Seq
 def fact_rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sales lines after missing rates were filled in from earlier months or the flat list."""
     rates = read_monthly_rates(spark, data_dir)
-    reported = (*LINE_KEY, "currency_code", "rate_source", "exchange_rate_to_usd", "sales_amount_usd")
-    also_stored = ("order_date", "order_datetime_utc", "unit_price", "unit_price_usd", "sales_amount")
-    lines = dollar_sales(read_events(spark, data_dir), rates)
-    table = scratch_table(spark, "sales_lines")
-    table.replace(lines.selectExpr(*reported, *also_stored))
+    table = scratch_table(spark, "sales_lines").replace(dollar_sales(read_events(spark, data_dir), rates))
     incremental.backfill_rates(table, rates, read_input(spark, data_dir, "exchange_rate"))
-    return table.read().selectExpr(*reported)
+    return table.read().select(*LINE_KEY, "currency_code", "rate_source", "exchange_rate_to_usd", "sales_amount_usd")
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
@@ -171,19 +164,10 @@ def sales_with_email_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_history.emails_at_order(sales, customer_email_history(spark, data_dir))
 
 
-def _sales_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in ("raw_event", "raw_ip_location", "exchange_rate_monthly")]
-
-
 def _replay_sales_loads(spark: SparkSession, data_dir: str, run_days: Sequence[date], lookback: timedelta) -> DataFrame:
-    """Only the fact is kept here, so each run hands out keys just to the members of its new checkouts."""
-    events, ip_locations, rates = _sales_inputs(spark, data_dir)
-    registry = keys.KeyRegistry(spark, scratch_folder(spark, "dimension_keys"))
-    target = incremental.sales_table(spark, scratch_folder(spark, "fact_sales_order_detail"))
-    for run in incremental.runs_on(run_days):
-        registry.register(keys.member_mentions(of_type(run.new(events), CHECKOUT), ip_locations, rates), run.number)
-        incremental.load_sales(target, run.visible(events), ip_locations, rates, registry, run.number, lookback)
-    return target.read()
+    inputs = (read_input(spark, data_dir, name) for name in ("raw_event", "raw_ip_location", "exchange_rate_monthly"))
+    folder = scratch_folder(spark, "sales_fact")
+    return incremental.replay_sales_loads(*inputs, folder, incremental.runs_on(run_days), lookback).read()
 
 
 def _stored_dimension(dimension: keys.Dimension, members: DataFrame) -> DataFrame:

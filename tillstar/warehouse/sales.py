@@ -44,9 +44,18 @@ def cart_members(events: DataFrame, *, keep_empty: bool = False, with_options: b
 
     Carts are flattened in place. Joining checkouts to their lines instead would square the copies.
     """
-    checkouts = sales_events(events, with_options)
-    staged = with_checkout_columns(without_copies(checkouts))
-    return explode_carts(staged, keep_empty).withColumns(
+    return _flattened(without_copies(sales_events(events, with_options)), keep_empty)
+
+
+def delivered_lines(events: DataFrame) -> DataFrame:
+    """The ``sales_lines``, each with the number of ``copies`` of its event."""
+    checkouts = sales_events(events).drop("export_date")
+    counted = checkouts.groupBy(*checkouts.columns).agg(F.count("*").alias("copies"))
+    return _flattened(counted, keep_empty=False).where("product_id IS NOT NULL")
+
+
+def _flattened(checkouts: DataFrame, keep_empty: bool) -> DataFrame:
+    return explode_carts(with_checkout_columns(checkouts), keep_empty).withColumns(
         {"order_datetime_utc": F.col("event_timestamp"), "sales_amount": line_amount("order_qty", "unit_price")}
     )
 

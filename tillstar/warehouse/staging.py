@@ -12,6 +12,16 @@ from tillstar.functions.times import local_datetime, time_of_day, utc_date
 
 CART_LINE_FIELDS = ("product_id", "amount", "price", "currency")
 
+_CHECKOUT_INPUTS = (
+    "event_id collection order_id user_id_db store_id device_id ip time_stamp local_time current_url referrer_url "
+    "email_address user_agent resolution cart_products"
+).split()
+
+
+def raw_checkouts(events: DataFrame) -> DataFrame:
+    """The successful checkouts with the raw columns that staging, sales and the customer snapshot are made of."""
+    return of_type(events, CHECKOUT).selectExpr(*_CHECKOUT_INPUTS)
+
 
 def stage_checkouts(events: DataFrame) -> DataFrame:
     """Successful checkouts with typed UTC and local times."""
