@@ -9,7 +9,8 @@ import pytest
 
 from tests.helpers import NEW_YEAR, assert_same_rows, defined_rows, event, frame, records, table_rows, write_tables
 from tillstar.functions.times import midnight
-from tillstar.learning import queries, robots
+from tillstar.learning import queries, recommendations, robots
+from tillstar.sources.inputs import read_events
 
 CUT = midnight(queries.TRAINING_CUT)
 
@@ -88,6 +89,13 @@ def test_recommendations_do_not_depend_on_the_join_strategy(spark, awkward_dir,
     assert_same_rows(queries.product_recommendations(spark, awkward_dir), expected)
 
 
+def test_neighbors_are_exact_in_a_very_long_history(spark, as_if_large):
+    found = spark.range(2_003).selectExpr("id >= 2000 AS customer_id", "id AS product_id", "id DIV 3 AS found_at")
+    histories = range(2_000), range(2_000, 2_003)
+    expected = [(a, b) for own in histories for a in own for b in range(a - 5, a + 6) if b != a and b in own]
+    assert_same_rows(recommendations.neighbors(found), expected)
+
+
 def test_recommendations_beat_the_bestsellers(spark, large_sample_dir):
     earlier, later = interactions(large_sample_dir)
     audience = Counter(product for products in earlier.values() for product in products)
@@ -148,10 +156,26 @@ def test_every_device_is_assessed(spark, data_dir):
     assert_same_rows(verdicts.select("device_id", "events"), list(events.items()))
 
 
-def test_the_monitoring_robot_is_found_by_its_behavior_alone(spark, large_sample_dir):
+def test_loud_and_quiet_robots_are_found_by_their_behavior_alone(spark, large_sample_dir):
     (busiest, _), *_ = Counter(row["device_id"] for row in table_rows(large_sample_dir, "raw_event")).most_common(1)
-    found = records(queries.robot_traffic_detection(spark, large_sample_dir).where("is_robot"))
-    assert [(row["device_id"], row["reason"] in robots.SIGNALS) for row in found] == [(busiest, True)]
+    # The three devices and their browser are made up for the test.
+    planted = [
+        *(event(f"a{n}", time_stamp=NEW_YEAR + n, device_id="sweeper", store_id=str(n % 35)) for n in range(200)),
+        *(event(f"b{n}", "checkout_success", NEW_YEAR + 86_400 * n, device_id="orderer") for n in range(18)),
+        *(event(f"c{n}", time_stamp=NEW_YEAR + 3_600 * n, device_id="pinger") for n in range(48)),
+    ]
+    planted = frame(spark, "raw_event", [{**row, "user_agent": "Mozilla/5.0 Lookfar/9"} for row in planted])
+
+    found = records(robots.detect_robots(read_events(spark, large_sample_dir).union(planted)).where("is_robot"))
+
+    assert {row["device_id"] for row in found} == {busiest, "sweeper", "orderer", "pinger"}
+    assert all(row["reason"] in robots.SIGNALS for row in found)
+
+
+def test_reviews_teach_a_model_that_holds_on_other_devices(spark, large_sample_dir, empty_dir):
+    scored = records(queries.watched_device_scores(spark, large_sample_dir).where("held_out AND label IS NOT NULL"))
+    assert sum((row["robot_chance"] > 0.5) == (row["label"] == "robot") for row in scored) > 0.85 * len(scored)
+    assert queries.watched_device_scores(spark, empty_dir).isEmpty()
 
 
 def test_headline_figures_leave_out_the_robot(spark, sample_dir):

@@ -29,9 +29,6 @@ _DAILY_COUNTS = {
     "signed_in": "count_if(is_signed_in)",
 }
 
-# Beyond this many idle days, a longer absence says nothing more.
-_MAX_IDLE_DAYS = 35
-
 
 def device_histories(events: DataFrame, cut: date) -> DataFrame:
     """One row per device seen before ``cut``, with its features now and one horizon earlier."""
@@ -89,5 +86,5 @@ def _features(as_of: date) -> str:
     """The logarithms of the counts before a day, and of the idle days up to it."""
     age = f"datediff(DATE'{as_of}', day)"
     totals = [f"sum(if({age} > 0, {name}, 0))" for name in _DAILY_COUNTS]
-    idle_days = f"least(min(if({age} > 0, {age}, NULL)), {_MAX_IDLE_DAYS})"
+    idle_days = f"min(if({age} > 0, {age}, NULL))"
     return "array(" + ", ".join(f"log1p({feature})" for feature in [*totals, idle_days]) + ")"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.behavior.customers import customer_values
 from tillstar.learning import forecast, propensity, recommendations, robots, segments
 from tillstar.reports.revenue import headline
-from tillstar.sources.inputs import read_events
+from tillstar.sources.inputs import read_events, read_input
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.table import stored
 from tillstar.warehouse.sales import read_sales
@@ -47,3 +47,12 @@ def robot_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures without the test orders of detected robots."""
     return headline(robots.without_robots(read_sales(spark, data_dir), robot_traffic_detection(spark, data_dir)))
+
+
+def watched_device_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each watched device is a robot, learned from reviews of all but a held-out quarter of them."""
+    activity = robots.device_activity(read_input(spark, data_dir, "watched_event"))
+    reviewed = activity.join(robots.final_opinions(read_input(spark, data_dir, "device_labels")), "device_id", "left")
+    reviewed = reviewed.selectExpr("*", "crc32(device_id) % 4 = 0 AS held_out")
+    scored = robots.with_robot_chance(reviewed, robots.learn_from_reviews(reviewed.where("NOT held_out")))
+    return scored.select("device_id", "events", "label", "held_out", "robot_chance")

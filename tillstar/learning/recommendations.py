@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from tillstar.events import CART_ADDITION, PRODUCT_VIEW, of_type
 from tillstar.functions.times import midnight
 from tillstar.operators.lookup import look_up
-from tillstar.operators.numbering import number_rows
+from tillstar.operators.numbering import count_up, number_rows
 from tillstar.sources.scratch import materialize
 
 # Two products are close if a customer found them at most this many products apart.
 NEARBY = 5
 
-# A history with more products, which is usually a robot's, is dealt into strands of about this length.
-STRAND = 500
-
 # Confidence is damped as if each product had this many more customers, who went on to nothing.
 SHRINKAGE = 5
 
@@ -41,20 +38,21 @@ def discoveries(events: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def learn_rules(found: DataFrame, customers: DataFrame, audiences: DataFrame) -> DataFrame:
+def neighbors(found: DataFrame) -> DataFrame:
+    """Each ``product_id`` with each ``other`` that a customer found at most ``NEARBY`` products before or after it.
+
+    All histories are numbered in one distributed sort and joined on their numbers, so even a robot's history
+    is spread over tasks like any other rows.
+    """
+    numbered = number_rows(found, ["customer_id", "found_at", "product_id"], "number")
+    ahead = numbered.withColumn("number", F.expr(f"explode(sequence(number + 1, number + {NEARBY}))"))
+    pairs = ahead.join(numbered.selectExpr("customer_id", "number", "product_id AS later"), ["customer_id", "number"])
+    return pairs.selectExpr("stack(2, product_id, later, later, product_id) AS (product_id, other)")
+
+
+def learn_rules(found: DataFrame, audiences: DataFrame) -> DataFrame:
     """Per ``product_id``, the bounded list ``leads_to`` of other products and their confidence."""
-    strand = F.expr(f"pmod(hash(product_id), ceil(known / {STRAND}))")
-    in_order = Window.partitionBy("customer_id", strand).orderBy("found_at", "product_id")
-    following = F.array(*(F.lead("product_id", distance).over(in_order) for distance in range(1, NEARBY + 1)))
-    together = (
-        look_up(found, (customers, ["customer_id"]), spread_by="product_id")
-        .select(F.col("product_id").alias("earlier"), following.alias("following"))
-        .selectExpr("earlier", "explode(following) AS later")
-        .where("later IS NOT NULL")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, other)")
-        .groupBy("product_id", "other")
-        .count()
-    )
+    together = materialize(neighbors(found).groupBy("product_id", "other").count(), "product_pairs")
     return (
         look_up(together, (audiences, ["product_id"]), spread_by="other")
         .selectExpr("product_id", "other", f"cast(count / (audience + {SHRINKAGE}) AS decimal(7,6)) AS confidence")
@@ -69,7 +67,7 @@ def recommend(events: DataFrame, cut: date, count: int = 10) -> DataFrame:
     found = materialize(discoveries(events, cut), "discoveries")
     audiences = found.groupBy("product_id").agg(F.expr("count(*) AS audience"))
     customers = found.groupBy("customer_id").agg(F.expr("count(*) AS known"))
-    rules = materialize(learn_rules(found, customers, audiences), "association_rules")
+    rules = materialize(learn_rules(found, audiences), "association_rules")
     by_rule = look_up(found, (rules, ["product_id"]), spread_by="customer_id").selectExpr(
         "customer_id", "inline(leads_to) AS (product_id, confidence)"
     )
@@ -89,6 +87,6 @@ def recommend(events: DataFrame, cut: date, count: int = 10) -> DataFrame:
 def _popular_products(customers: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``count`` of them must be new."""
     charts = number_rows(audiences.selectExpr("*", "-audience AS rarity"), ["rarity", "product_id"], "place")
-    places = customers.selectExpr("customer_id", f"explode(sequence(1L, known + {count})) AS place")
+    places = count_up(customers, f"known + {count}", "place")
     listed = look_up(places, (charts, ["place"]), spread_by="customer_id")
     return listed.where("product_id IS NOT NULL").select("customer_id", "product_id", "audience")

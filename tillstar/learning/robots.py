@@ -1,73 +1,152 @@
 """Finding the devices that are robots or test probes.
 
-There are no labels, but nearly all devices are people. The usual range of each activity measure is
-therefore learned from quartiles, which a few robots cannot move however busy they are.
+Without labels, ``detect_robots`` relies on nearly all devices being people. It learns what is usual from
+quantiles, which a few robots cannot move however busy they are. Loud robots stand out by volume, and quiet
+ones by keeping time too well or by ordering without looking. Where reviewers have judged some devices,
+``learn_from_reviews`` fits a classifier to the same measures.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.events import CHECKOUT
+from tillstar.events import CHECKOUT, PRODUCT_VIEW, VISIT_GAP
 from tillstar.functions.times import HOUR, period
 from tillstar.operators.lookup import look_up
-from tillstar.sources.scratch import checkpoint, materialize
+from tillstar.sources.scratch import materialize
+
+VOLUMES = ("events", "active_hours", "stores", "checkouts", "peak_rate")
+RHYTHMS = ("pace", "returns")
+SIGNALS = (*VOLUMES, *RHYTHMS, "blind_orders")
+
+# A volume is too high at this many times its own spread, from the median to the ninth decile on a log scale.
+FENCE = 3.5
 
-SIGNALS = ("events", "active_hours", "stores", "checkouts")
+# A habit is too regular if the chance that a person shows it is below this.
+CHANCE = 1e-6
 
-# Tukey's fence for far outliers: this many interquartile ranges above the upper quartile, on a log scale.
-FENCE = 3.0
+# Most people share one value of a count such as the number of stores, so a spread is at least a doubling.
+_MIN_SPREAD = math.log(2)
 
-# The least range assumed, since most people share one value of measures such as the number of stores.
-_MIN_SPREAD = 1.0
+# Clocks tick in seconds, so gaps that vary by less than this share are no further evidence.
+_MIN_VARIATION = 0.01
 
 # Words by which well-behaved robots announce themselves in their user agent.
 _DECLARED = r"(?i)bot[/;)]|\bbot\b|crawler|spider|probe|monitor|headless"
 
+_FEATURES = (
+    *VOLUMES,
+    *(f"{rhythm}.{measure}" for rhythm in RHYTHMS for measure in ("gaps", "level", "variation")),
+    *(f"{count} / events" for count in ("checkouts", "views", "referred", "products", "addresses", "stores")),
+    "event_types",
+    "blind_orders",
+    "int(self_declared)",
+)
+
 
 def device_activity(events: DataFrame) -> DataFrame:
-    """Per device: its ``SIGNALS``, and whether most of its events carry a robot's user agent."""
-    return (
+    """Per device: its ``SIGNALS``, a few more counts, and whether most of its events carry a robot's user agent."""
+    distinct = (
         events.where("device_id <> ''")
         .select(
-            "event_id",
-            "device_id",
-            "store_id",
-            period("time_stamp", HOUR).alias("hour"),
-            F.expr(f"collection = '{CHECKOUT}' AS is_checkout"),
+            *("event_id", "device_id", "time_stamp", "collection", "store_id", "product_id", "ip"),
+            F.expr("referrer_url <> '' AS is_referred"),
             F.col("user_agent").rlike(_DECLARED).alias("is_declared"),
         )
         .distinct()
-        .groupBy("device_id", "store_id", "hour")
+    )
+    distinct = materialize(distinct, "device_events")
+    varieties = {"stores": "store_id", "products": "product_id", "addresses": "ip", "event_types": "collection"}
+    counts = distinct.groupBy("device_id").agg(
+        F.expr("count(*) AS events"),
+        F.expr(f"count_if(collection = '{CHECKOUT}') AS checkouts"),
+        F.expr(f"count_if(collection = '{PRODUCT_VIEW}') AS views"),
+        F.expr("count_if(is_referred) AS referred"),
+        *(F.approx_count_distinct(column).alias(name) for name, column in varieties.items()),
+        F.expr("2 * count_if(is_declared) > count(*) AS self_declared"),
+    )
+    timed = counts.join(_timing(distinct.where("time_stamp IS NOT NULL")), "device_id", "left")
+    return materialize(timed.fillna(0), "device_activity")
+
+
+def _timing(events: DataFrame) -> DataFrame:
+    """How a device spends time, from one summary per device and slot of clock time.
+
+    ``pace`` describes the gaps within visits and ``returns`` those from one visit's start to the next: their
+    number, and the mean and deviation of their logarithms. ``peak_rate`` is in events per minute, and
+    ``blind_orders`` counts the visits that open with nothing but checkouts.
+    """
+    in_order = Window.partitionBy("device_id").orderBy("slot")
+    pause = F.col("seconds")[0] - F.lag(F.element_at("seconds", -1)).over(in_order)
+    earlier_start = F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    steps = "transform(slice(seconds, 2, size(seconds)), (second, before) -> second - seconds[before])"
+    slots = (
+        events.groupBy("device_id", period("time_stamp", VISIT_GAP).alias("slot"))
         .agg(
             F.expr("count(*) AS events"),
-            F.expr("count_if(is_checkout) AS checkouts"),
-            F.expr("count_if(is_declared) AS declared"),
-        )
-        .groupBy("device_id")
-        .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("count(DISTINCT hour) AS active_hours"),
-            F.expr("count(DISTINCT store_id) AS stores"),
-            F.expr("sum(checkouts) AS checkouts"),
-            F.expr("2 * sum(declared) > sum(events) AS self_declared"),
+            F.expr(f"every(collection <=> '{CHECKOUT}') AS only_checkouts"),
+            F.expr("sort_array(collect_set(time_stamp)) AS seconds"),
         )
+        .withColumn("pause", F.when(pause <= VISIT_GAP, pause))
+        .withColumn("start", F.expr("if(pause IS NULL, seconds[0], NULL)"))
+        .withColumn("pace", F.expr(f"array_compact(array_append({steps}, pause))"))
+        .withColumn("returns", F.array_compact(F.array(F.col("start") - earlier_start)))
+    )
+    return slots.groupBy("device_id").agg(
+        F.expr(f"count(DISTINCT floor(seconds[0] / {HOUR})) AS active_hours"),
+        F.expr("max(60 * events / greatest(element_at(seconds, -1) - seconds[0], 60)) AS peak_rate"),
+        F.expr("count(start) AS visits"),
+        F.expr("count_if(start IS NOT NULL AND only_checkouts) AS blind_orders"),
+        *(F.expr(f"{_rhythm(gaps)} AS {gaps}") for gaps in RHYTHMS),
     )
 
 
+def _rhythm(gaps: str) -> str:
+    count = f"sum(size({gaps}))"
+    level, square = (
+        f"try_divide(sum(aggregate({gaps}, 0D, (total, gap) -> total + pow(ln(gap), {power}))), {count})"
+        for power in (1, 2)
+    )
+    variation = f"if({count} > 1, round(sqrt(greatest({square} - pow({level}, 2), 0)), 5), NULL)"
+    return f"struct({count} AS gaps, round({level}, 5) AS level, {variation} AS variation)"
+
+
 def detect_robots(events: DataFrame) -> DataFrame:
-    """Assess every device. ``anomaly_score`` is how far its most unusual signal, the ``reason``, lies out."""
-    activity = checkpoint(device_activity(events))
-    quartiles = activity.selectExpr(*(f"percentile_approx(log1p({name}), array(0.25, 0.75))" for name in SIGNALS))
-    excesses = []
-    for name, bounds in zip(SIGNALS, quartiles.first()):
-        lower, upper = bounds or (0.0, 0.0)
-        excess = f"(log1p({name}) - {upper}D) / {max(upper - lower, _MIN_SPREAD)}D"
-        excesses.append(f"struct({excess} AS excess, '{name}' AS name)")
-    return activity.selectExpr("*", f"greatest({', '.join(excesses)}) AS worst").selectExpr(
-        *activity.columns,
-        "greatest(worst.excess, 0) AS anomaly_score",
-        f"self_declared OR worst.excess > {FENCE} AS is_robot",
-        f"CASE WHEN worst.excess > {FENCE} THEN worst.name WHEN self_declared THEN 'user_agent' END AS reason",
+    """Assess every device. ``anomaly_score`` is its most unusual signal, the ``reason``, as a share of the limit."""
+    activity = device_activity(events)
+    usual = activity.selectExpr(
+        *(f"percentile_approx(log1p({name}), array(0.5, 0.9)) AS {name}" for name in VOLUMES),
+        *(f"percentile_approx(if({name}.gaps >= 4, {name}.variation, NULL), 0.5) AS {name}" for name in RHYTHMS),
+        "(count_if(blind_orders > 0) + 1) / (count(*) + 2) AS blind_orders",
+    ).first()
+
+    scores, limit = {}, -math.log(CHANCE)
+    for name in VOLUMES:
+        median, decile = usual[name] or (0.0, 0.0)
+        scores[name] = f"(log1p({name}) - {median}D) / {FENCE * max(decile - median, _MIN_SPREAD)}D"
+    for name in RHYTHMS:
+        # Chernoff's bound on the chance that so many gaps of the usual variation happen to vary so little.
+        ratio = f"least(greatest({name}.variation, {_MIN_VARIATION}D) / {max(usual[name] or 0, _MIN_SPREAD)}D, 1)"
+        scores[name] = f"greatest({name}.gaps - 1, 0) * ((pow({ratio}, 2) - 1) / 2 - ln({ratio})) / {limit}D"
+    # Likewise for the chance of so many blind orders among the device's visits.
+    expected = f"visits * {usual['blind_orders']}D"
+    scores["blind_orders"] = f"blind_orders * (ln(try_divide(blind_orders, {expected})) - 1) / {limit}D"
+
+    worst = ", ".join(f"struct({score} AS score, '{name}' AS name)" for name, score in scores.items())
+    return activity.selectExpr("*", f"greatest({worst}) AS worst").selectExpr(
+        "device_id",
+        *VOLUMES,
+        *(f"{name}.variation AS {name}_variation" for name in RHYTHMS),
+        "blind_orders",
+        "self_declared",
+        "greatest(worst.score, 0) AS anomaly_score",
+        "self_declared OR worst.score > 1 AS is_robot",
+        "CASE WHEN worst.score > 1 THEN worst.name WHEN self_declared THEN 'user_agent' END AS reason",
     )
 
 
@@ -76,3 +155,31 @@ def without_robots(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     robots = materialize(verdicts.where("is_robot").select("device_id", "is_robot"), "robots")
     flagged = look_up(rows, (robots, ["device_id"]), spread_by="event_id")
     return flagged.where("is_robot IS NULL").selectExpr(*rows.columns)
+
+
+def final_opinions(reviews: DataFrame) -> DataFrame:
+    """Per device, the ``label`` of its latest review that says ``robot`` or ``person``."""
+    decided = reviews.where("label IN ('robot', 'person')")
+    return decided.groupBy("device_id").agg(F.max_by("label", "review_id").alias("label"))
+
+
+def learn_from_reviews(activity: DataFrame) -> RandomForestClassificationModel:
+    """Fit a random forest to the rows of ``device_activity`` that have a ``label``. Its votes outlast wrong reviews.
+
+    One blank example of each label acts as a prior, so there is a model even before the first review.
+    """
+    examples = activity.where("label IS NOT NULL").selectExpr(_features(), "double(label = 'robot') AS label")
+    blank = f"array_repeat(-1D, {len(_FEATURES)})"
+    prior = activity.sparkSession.range(0, 2, numPartitions=1).selectExpr(blank, "double(id)")
+    training = examples.union(prior).withColumn("features", array_to_vector("features"))
+    return RandomForestClassifier(numTrees=60, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=1).fit(training)
+
+
+def with_robot_chance(activity: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """Add the ``robot_chance`` that the model gives to each row of ``device_activity``."""
+    scored = model.transform(activity.withColumn("features", array_to_vector(F.expr(_features()))))
+    return scored.select(*activity.columns, F.round(vector_to_array("probability")[1], 6).alias("robot_chance"))
+
+
+def _features() -> str:
+    return f"array({', '.join(f'coalesce(double({feature}), -1D)' for feature in _FEATURES)}) AS features"
