@@ -1,7 +1,9 @@
 """Subword ids, packing and token totals against the tokenizer library applied to whole texts."""
 
+import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +19,16 @@ from tillstar.llm.subwords import SubwordEncoder
 from tillstar.llm.token_counts import TokenLedger
 from tillstar.sources.journal import Journal
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\x01", " ", "'s", "J̌", "ΑΣ", "<|endoftext|>", "word", "."])
+FRAGMENTS = st.sampled_from(
+    [*" \n\x0b\x01\xa0.,Aaİ", ". ", ", ", " W", "'s", "J\u030c", "ΑΣ", "word", "<|endoftext|>", "<|Endoftext|>"]
+)
 
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_batches_get_the_ids_of_whole_texts(file_name):
-    encoder = SubwordEncoder.named(file_name)
-    encoder._cached_words = 5
+    encoder = SubwordEncoder(Path(os.environ["TOKENIZER_DIR"], file_name), cached_words=5)
 
-    @settings(max_examples=150, deadline=None, database=None)
+    @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=5)).map("".join), min_size=1, max_size=4))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()), end_id=7)

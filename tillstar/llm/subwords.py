@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +23,7 @@ BATCH_BYTES = 8 << 20
 _BYTES_PER_CALL = 4096
 _ID_LISTS = pa.list_(pa.uint32())
 _SEPARATOR = "\x01"
-_PROBE = " It's  a\tprobe,\n\nof 12 words .\r\nOr\x0bso\x0c! "
+_PROBE = " It's  a\tprobe,\n\nof 12 Words.\r\nOr\x0bso\x0c! Unpronounceably, "
 
 
 class SubwordEncoder:
@@ -34,7 +37,6 @@ class SubwordEncoder:
         self._definition = Path(path).read_text("utf-8")
         self.version = f"{Path(path).stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
         self._cached_words = cached_words
-        self._tokenizer: Tokenizer | None = None
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         self._uses = np.zeros(0, np.int64)
 
@@ -43,22 +45,28 @@ class SubwordEncoder:
         """The encoder for a file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name))
 
-    @property
+    @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, built on first use."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        """The library's tokenizer."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def ends_word(self) -> np.ndarray:
+        """For each id of the vocabulary, whether the tokenizer marks it as the last of a word."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        return np.array([bool(suffix and piece and piece.endswith(suffix)) for piece in pieces])
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_tokenizer": None}
+        return {name: value for name, value in vars(self).items() if name != "tokenizer"}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, each followed by ``end_id`` if given, and the texts' offsets."""
-        if self._ids(_PROBE) == [number for word in _PROBE.split() for number in self._ids(word)]:
-            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        if split := self._safe_split():
+            words = split(texts.cast(pa.string()))
             lists = self._look_up(words.values)
             ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets.to_numpy()].astype(np.int64)
         else:
@@ -68,13 +76,23 @@ class SubwordEncoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _safe_split(self) -> Callable[[pa.Array], pa.ListArray] | None:
+        """The finest way of cutting texts into words that leaves this tokenizer's ids as they are, if any."""
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added), ""])
+        for split in (_plain_words, pc.ascii_split_whitespace):
+            if self._encode_each(split(pa.array([probe])).values.to_pylist())[0].tolist() == self._ids(probe):
+                return split
+        return None
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         # Codes are given in order of appearance, so the remembered words keep their positions.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         codes, new = coded.indices[known:], coded.dictionary[known:]
-        learned = [self._encode_words(new[part].to_pylist()) for part in portions(bytes_of(new)[1], _BYTES_PER_CALL)]
-        word_ids = pa.concat_arrays([self._word_ids, *learned])
+        marked = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False) & self.ends_word.any()
+        learned = pa.concat_arrays([self._encode_words(new.filter(marked == kind), kind) for kind in (False, True)])
+        word_ids = pa.concat_arrays([self._word_ids, learned.take(np.argsort(np.argsort(marked, kind="stable")))])
 
         uses = np.bincount(codes.to_numpy(), minlength=len(word_ids))
         uses[:known] += self._uses
@@ -82,15 +100,21 @@ class SubwordEncoder:
         self._words, self._word_ids, self._uses = coded.dictionary.take(kept), word_ids.take(kept), uses[kept]
         return word_ids.take(codes)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """One call for many words costs far less than a call each. A separator word shows where each ends."""
-        separator = self._ids(_SEPARATOR)
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) == 1 and len(ends) == len(words):
-            ids, lengths = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        else:
-            ids, lengths = self._encode_each(words)
+    def _encode_words(self, words: pa.Array, marked: bool) -> pa.ListArray:
+        """One call for many words costs far less than a call each, but their ends must be found again.
+
+        Unless the tokenizer has ``marked`` them, a separator is put after each word.
+        """
+        gap, separator = (" ", []) if marked else (f" {_SEPARATOR} ", self._ids(_SEPARATOR))
+        bounds = [0, *(part.stop for part in portions(bytes_of(words)[1], _BYTES_PER_CALL))]
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words), gap).to_pylist()
+        ids = np.fromiter(chain.from_iterable(self._ids(line + gap) for line in lines), np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids] if marked else np.isin(ids, separator))
+        lengths = np.diff(ends, prepend=-1) - len(separator)
+        if len(ends) != len(words):
+            ids, lengths = self._encode_each(words.to_pylist())
+        elif separator:
+            ids = np.delete(ids, ends)
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), ids, _ID_LISTS)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +125,33 @@ class SubwordEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Sequences of ids as binary values of little-endian unsigned 32-bit numbers."""
-    buffers = [None, pa.py_buffer(4 * offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+def _plain_words(texts: pa.Array) -> pa.ListArray:
+    """Words without an ASCII initial capital, and a closing comma or full stop as a word of its own.
+
+    To a tokenizer that folds case and splits off punctuation this is the same text, in far fewer distinct words.
+    """
+    data, offsets = bytes_of(texts)
+    small, blank = (data - ord("a")) < 26, (data == ord(" ")) | (data == ord("\n"))
+    small[offsets[offsets < len(data)]] = blank[offsets[offsets > 0] - 1] = False
+    inner = data[1:-1]
+    capitals = 1 + np.flatnonzero(blank[:-2] & ((inner - ord("A")) < 26) & small[2:])
+    stops = 1 + np.flatnonzero(small[:-2] & ((inner == ord(",")) | (inner == ord("."))) & blank[2:])
+    spaced = np.insert(data, stops, ord(" "))
+    spaced[capitals + np.searchsorted(stops, capitals)] += ord("a") - ord("A")
+    return pc.ascii_split_whitespace(_from_bytes(spaced, offsets + np.searchsorted(stops, offsets), pa.string()))
+
+
+def pack_ids(ids: np.ndarray, offsets: np.ndarray, id_type: str = "<u4") -> pa.Array:
+    """Sequences of ids as binary values, by default of little-endian unsigned 32-bit numbers."""
+    return _from_bytes(np.ascontiguousarray(ids, id_type), np.dtype(id_type).itemsize * offsets, pa.binary())
 
 
-def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unpack_ids(packed: pa.Array, id_type: str = "<u4") -> tuple[np.ndarray, np.ndarray]:
     """The ids and offsets that ``pack_ids`` was given."""
     data, offsets = bytes_of(packed)
-    return data.view("<u4"), offsets // 4
+    return data.view(id_type), offsets // np.dtype(id_type).itemsize
+
+
+def _from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    bounds = pa.array(offsets).cast(pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
