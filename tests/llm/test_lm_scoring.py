@@ -65,7 +65,8 @@ def test_overlapping_windows_carry_context_across_their_border(model):
 
 def test_the_gradient_matches_finite_differences(model):
     ids = np.array([9, 2, 7, 7, 0, 8])
-    gradient = model.gradient(*model._batch(ids, Windows.covering(np.array([0, 6]), 8, 0), slice(None)))
+    (batch,) = model._batches(ids, Windows.covering(np.array([0, 6]), 8, 0), np.array([0]))
+    gradient = model.gradient(*batch[:3])
     base, numeric = model.weights.copy(), []
     for nudge in 1e-6 * np.eye(len(base)):
         losses = []

@@ -40,21 +40,19 @@ class Architecture:
 
 
 class Windows(NamedTuple):
-    """Stretches of a token stream: their ``start``, the ``first`` position that they score, and their text's bounds."""
+    """Stretches of a token stream: their ``start``, whether each ``opens`` its text, and that text's ``stop``."""
 
     start: np.ndarray
-    first: np.ndarray
-    text_start: np.ndarray
-    text_stop: np.ndarray
+    opens: np.ndarray
+    stop: np.ndarray
 
     @classmethod
     def covering(cls, offsets: np.ndarray, size: int, overlap: int) -> Windows:
-        """Windows that score every token exactly once, with ``overlap`` tokens before it or from its text's start."""
+        """Windows over every text, each of which begins with the last ``overlap`` tokens of the one before."""
         stride, lengths = size - overlap, np.diff(offsets)
         counts = np.where(lengths > 0, np.maximum(lengths - size + stride - 1, 0) // stride + 1, 0)
         text, number = owners(counts), ranges(0, counts)
-        start = offsets[text] + stride * number
-        return cls(start, start + overlap * (number > 0), offsets[text], offsets[text + 1])
+        return cls(offsets[text] + stride * number, number == 0, offsets[text + 1])
 
 
 class AttentionModel:
@@ -73,7 +71,7 @@ class AttentionModel:
         self._row_of = 1 + self._class_of
         frequent = by_frequency[: shape.own_embeddings]
         self._row_of[frequent] = 1 + shape.classes + np.arange(len(frequent))
-        self._shapes = {
+        layers = {
             "embedding": (1 + shape.classes + len(frequent), shape.width),
             "position": (shape.window, shape.width),
             "query": (shape.width, shape.width),
@@ -82,22 +80,26 @@ class AttentionModel:
             "contract": (shape.hidden, shape.width),
             "output": (shape.width, shape.classes),
         }
-        size = sum(rows * columns for rows, columns in self._shapes.values())
-        self.weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
+        bounds = offsets_of([rows * columns for rows, columns in layers.values()]).tolist()
+        self._layout = list(zip(layers, layers.values(), map(slice, bounds, bounds[1:])))
+        self.weights = np.random.default_rng(0).normal(0, 0.1, bounds[-1]).astype(np.float32)
         self._layers(self.weights)["output"][:] = 0
         self._prior = (class_mass / class_mass.sum()).astype(np.float32)
         self._causal = np.tri(shape.window, dtype=np.float32)
+        self._embedding_cells = np.arange(bounds[1]).reshape(layers["embedding"])
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each id, given those before it in its window."""
+        """The natural log probability of each id, given those before it in its window.
+
+        Each id is scored once: where windows overlap, the later one uses the ids only as context.
+        """
         windows = Windows.covering(offsets, self.shape.window, self.shape.overlap)
         scores = self._log_within_class[ids]
-        for first in range(0, len(windows.start), self.shape.batch_windows):
-            rows, targets, scored = self._batch(ids, windows, slice(first, first + self.shape.batch_windows))
-            odds = self._forward(rows)[-1]
-            chances = odds.take(self._cells(targets)) * self._prior[targets] / (odds @ self._prior)
-            logs = np.log(chances[scored])
-            scores[windows.first[first] :][: len(logs)] += logs
+        for chosen, known in ((windows.opens, 0), (~windows.opens, self.shape.overlap)):
+            for rows, targets, scored, positions in self._batches(ids, windows, np.flatnonzero(chosen), known):
+                odds = self._forward(rows, known)[-1]
+                chances = odds.take(self._cells(targets)) * self._prior[targets] / (odds @ self._prior)
+                scores[positions[scored]] += np.log(chances[scored])
         return scores
 
     def log10_scores(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -111,15 +113,15 @@ class AttentionModel:
         for ids, offsets in texts:
             tokens += len(ids)
             windows = Windows.covering(offsets, self.shape.window, 0)
-            order = shuffler.permutation(len(windows.start))
-            for first in range(0, len(order), self.shape.batch_windows):
-                gradient = self.gradient(*self._batch(ids, windows, order[first : first + self.shape.batch_windows]))
+            for rows, targets, scored, _ in self._batches(ids, windows, shuffler.permutation(len(windows.start))):
+                gradient = self.gradient(rows, targets, scored)
                 self.steps += 1
-                taken = self.steps - first_step
-                mean += 0.1 * (gradient - mean)
-                energy += 0.01 * (gradient * gradient - energy)
-                rate = self.shape.learning_rate * (1 + self.steps / 100) ** -0.5
-                self.weights -= rate * (1 - 0.99**taken) ** 0.5 / (1 - 0.9**taken) * mean / (np.sqrt(energy) + 1e-7)
+                mean *= 0.9
+                mean += gradient
+                energy *= 0.99
+                energy += gradient * gradient
+                taken, rate = self.steps - first_step, self.shape.learning_rate * (1 + self.steps / 100) ** -0.5
+                self.weights -= rate * (1 - 0.99**taken) ** 0.5 / (1 - 0.9**taken) * mean / (np.sqrt(energy) + 1e-6)
         return tokens
 
     def gradient(self, rows: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
@@ -128,13 +130,12 @@ class AttentionModel:
         slope = self._layers(gradient)
         inputs, queries, attention, context, attended, active, state, odds = self._forward(rows)
 
-        weight = scored / self.weights.dtype.type(scored.sum())
-        d_logits = odds
-        d_logits *= (weight / (odds @ self._prior))[:, None]
-        d_logits *= self._prior
-        d_logits.reshape(-1)[self._cells(targets)] -= weight
-        slope["output"][:] = state.T @ d_logits
-        d_state = d_logits @ layer["output"].T.copy()
+        # The classes' priors are factored out of the large array and put on the small ones.
+        weight = scored / self.weights.dtype.type(np.count_nonzero(scored))
+        odds *= (weight / (odds @ self._prior))[:, None]
+        odds.reshape(-1)[self._cells(targets)] -= weight / self._prior[targets]
+        slope["output"][:] = state.T @ odds * self._prior
+        d_state = odds @ (layer["output"] * self._prior).T.copy()
 
         slope["contract"][:] = active.T @ d_state
         d_active = d_state @ layer["contract"].T.copy()
@@ -157,44 +158,50 @@ class AttentionModel:
         d_inputs += attention.mT @ d_context
         d_inputs += d_affinity.mT @ queries
         slope["position"][:] = d_inputs.sum(axis=0)
-        for column, values in enumerate(d_state.T):
-            slope["embedding"][:, column] = np.bincount(rows.ravel(), values, len(slope["embedding"]))
+        np.add.at(gradient, self._embedding_cells.take(rows, axis=0).ravel(), d_inputs.ravel())
         return gradient
 
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The activations for a batch of windows. The last holds each class's odds relative to its prior."""
-        layer, flat = self._layers(self.weights), (rows.size, self.shape.width)
+    def _forward(self, rows: np.ndarray, known: int = 0) -> tuple[np.ndarray, ...]:
+        """The activations for a batch of windows, from position ``known`` on.
+
+        The last holds each class's odds relative to its prior.
+        """
+        layer, width = self._layers(self.weights), self.shape.width
         inputs = layer["embedding"].take(rows, axis=0)
         inputs += layer["position"]
-        queries = (inputs.reshape(flat) @ layer["query"]).reshape(inputs.shape)
+        asking = inputs[:, known:].reshape(-1, width)
+        queries = (asking @ layer["query"]).reshape(len(rows), -1, width)
         attention = _bounded_exp(queries @ inputs.mT)
-        attention *= self._causal
-        attention *= 1 / (attention.reshape(rows.size, -1) @ self._causal[-1]).reshape(*rows.shape, 1)
-        context = (attention @ inputs).reshape(flat)
+        attention *= self._causal[known:]
+        attention *= 1 / (attention.reshape(len(asking), -1) @ self._causal[-1]).reshape(len(rows), -1, 1)
+        context = (attention @ inputs).reshape(-1, width)
         attended = context @ layer["value"]
-        attended += inputs.reshape(flat)
-        active = np.maximum(attended @ layer["expand"], 0)
+        attended += asking
+        active = attended @ layer["expand"]
+        active.clip(0, np.inf, out=active)
         state = active @ layer["contract"]
         state += attended
         return inputs, queries, attention, context, attended, active, state, _bounded_exp(state @ layer["output"])
 
-    def _batch(self, ids: np.ndarray, windows: Windows, chosen: slice | np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each position of some windows: the embedding of the id before it, its class, and whether it counts."""
-        start, first, text_start, text_stop = (column[chosen, None] for column in windows)
-        positions = start + np.arange(-1, self.shape.window)
-        tokens = ids.take(positions, mode="clip").astype(np.intp)
-        rows = self._row_of[tokens[:, :-1]]
-        rows[:, :1] *= start > text_start
-        scored = (positions[:, 1:] >= first) & (positions[:, 1:] < text_stop)
-        return rows, self._class_of[tokens[:, 1:]].ravel(), scored.ravel()
+    def _batches(self, ids: np.ndarray, windows: Windows, order: np.ndarray, known: int = 0) -> Iterator[tuple]:
+        """Per batch of windows, the embedding rows of the id before each position.
+
+        With them come, from position ``known`` on: its class, whether it is within the text, and its place in ``ids``.
+        """
+        for first in range(0, len(order), self.shape.batch_windows):
+            chosen = order[first : first + self.shape.batch_windows, None]
+            positions = windows.start[chosen] + np.arange(self.shape.window)
+            rows = self._row_of.take(ids.take(positions - 1, mode="clip"))
+            rows[:, :1] *= ~windows.opens[chosen]
+            positions = positions[:, known:]
+            targets = self._class_of.take(ids.take(positions, mode="clip"))
+            yield rows, targets.ravel(), (positions < windows.stop[chosen]).ravel(), positions.ravel()
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         return np.arange(len(targets)) * self.shape.classes + targets
 
     def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        bounds = offsets_of([rows * columns for rows, columns in self._shapes.values()])
-        layout = zip(self._shapes.items(), bounds, bounds[1:])
-        return {name: vector[start:stop].reshape(shape) for (name, shape), start, stop in layout}
+        return {name: vector[part].reshape(shape) for name, shape, part in self._layout}
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
