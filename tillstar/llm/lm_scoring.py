@@ -9,7 +9,7 @@ their average would mean little.
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,7 @@ def tokenize(documents: DataFrame, held_out: Column, encoder: SubwordEncoder) ->
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
             ids, offsets = shared.value.encode(batch["text"], end_id)
             rest = batch.drop_columns("text").append_column("n_subwords", pa.array(np.diff(offsets)))
-            yield rest.append_column("ids", pack_ids(ids, offsets))
+            yield rest.append_column("ids", pack_ids(ids, offsets, "<u2" if end_id < 1 << 16 else "<u4"))
 
     texts = texts_of(documents, text_hash(), held_out.alias("held_out"))
     encoded = texts.mapInArrow(encode, f"{_DOCUMENT}, n_subwords long, ids binary")
@@ -76,9 +76,7 @@ def tokenize(documents: DataFrame, held_out: Column, encoder: SubwordEncoder) ->
 
 def train_model(tokenized: DataFrame, encoder: SubwordEncoder, shape: Architecture = Architecture()) -> AttentionModel:
     """Count and train on all of ``tokenized``. Only vectors of the vocabulary's or the model's size are collected."""
-    pieces = map(encoder.tokenizer.id_to_token, range(encoder.tokenizer.get_vocab_size()))
-    suffix = getattr(encoder.tokenizer.model, "end_of_word_suffix", None) or ""
-    ends_word = np.array([*((piece or "").endswith(suffix) for piece in pieces), True])
+    ends_word = np.append(encoder.ends_word, True)
     size = len(ends_word)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +95,7 @@ def model_scores(tokenized: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "ids", _ID_BYTES):
-            scores = shared.value.log10_scores(*unpack_ids(batch["ids"]))
+            scores = shared.value.log10_scores(*_unpacked(batch))
             yield batch.drop_columns("ids").append_column("score", pa.array(scores))
 
     return tokenized.drop("round").mapInArrow(score, f"{_DOCUMENT}, n_subwords long, score double")
@@ -118,7 +116,12 @@ def _train_round(model: AttentionModel, texts: DataFrame, tokens: int) -> None:
 
 
 def _id_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (unpack_ids(batch["ids"]) for batch in bounded_batches(batches, "ids", _ID_BYTES))
+    return map(_unpacked, bounded_batches(batches, "ids", _ID_BYTES))
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    id_bytes = len(batch["ids"][0].as_buffer()) // batch["n_subwords"][0].as_py()
+    return unpack_ids(batch["ids"], f"<u{id_bytes}")
 
 
 def _vector_rows(vector: np.ndarray) -> pa.RecordBatch:
@@ -126,7 +129,7 @@ def _vector_rows(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"slot": slots, "value": vector[slots].astype(np.float64)})
 
 
-def _summed_vector(tokenized: DataFrame, per_task, size: int) -> np.ndarray:
-    parts = tokenized.select("ids").mapInArrow(per_task, "slot long, value double")
+def _summed_vector(tokenized: DataFrame, per_task: Callable, size: int) -> np.ndarray:
+    parts = tokenized.select("n_subwords", "ids").mapInArrow(per_task, "slot long, value double")
     slots, values = parts.groupBy("slot").sum("value").toArrow().columns
     return np.bincount(slots.to_numpy(), values.to_numpy(), size)
