@@ -31,7 +31,8 @@ def unigram_scores(documents: DataFrame, held_out: Column, broadcast_words: int
     ``log10((c + 1) / (N + V + 1))`` over the tokens, for a token's count c and V distinct training tokens.
     """
     texts = texts_of(documents, text_hash(), held_out.alias("held_out"))
-    counts = texts.mapInArrow(_count_words, "word string, uses long, seen long")
+    # Each batch is already counted, so a second combining step before the shuffle would cost more than it saves.
+    counts = texts.mapInArrow(_count_words, "word string, uses long, seen long").repartition("word")
     counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("seen").alias("seen")), "words")
     counts = counts.withColumn("band", F.floor(8 * F.log2("uses")))
     bands = counts.groupBy("band").agg(F.count("*"), F.sum("seen"), F.count_if(F.col("seen") > 0)).collect()
