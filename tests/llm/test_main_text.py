@@ -6,13 +6,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import pages, prose, sample_rows, with_clashing_columns
 from tillstar.llm import queries
 from tillstar.llm.arrays import mix, offsets_of
+from tillstar.llm.html_blocks import page_blocks
 from tillstar.llm.main_text import extract_main_text
 from tillstar.llm.suffix_array import repeated_substrings, suffix_array
+from tillstar.llm.unique_runs import Coverage, main_blocks
 from tillstar.llm.words import Words
 
 LONE_PAGES = {
@@ -23,6 +27,7 @@ LONE_PAGES = {
     "<article><h1>title</h1><p>yes<article>no</article></article><article><p>a teaser</article>": ["title", "yes"],
     "<div class=x><h1>a</h1><p>short story</div><div class=y><p>a rather long comment</div>": ["a", "short story"],
     "<div><h1>a</h1></div><section><p>first part</section><section><p>end</section><p>no": ["a", "first part", "end"],
+    "<div><h1>a</h1>loose<br>text</div><div><p>a comment</div>": ["a", "loose text"],
     "<div class=sidebar-layout><p>no<article>yes</article></div>": ["yes"],
     "<main><p>yes</p><section id='comments'><article><p>no</p></article></section></main>": ["yes"],
     "<form><div class='has-sidebar'><article>yes<form><h2>no</h2></form></article></div></form>": ["yes"],
@@ -72,6 +77,16 @@ def test_repeats_alone_reveal_a_template_however_the_host_is_sharded(spark, as_i
     assert_same_rows(found, [(number, url, paragraphs) for number, (url, _, paragraphs) in site])
 
 
+def test_an_article_under_several_addresses_is_no_boilerplate(spark):
+    rows, expected = [], []
+    for number in range(10):
+        title, story = prose(f"title {min(number, 6)}", 7), prose(f"story {min(number, 6)}", 80)
+        top, bottom = f"<div><h1>{prose('site', 6)}</h1></div>", f"<div>{prose('legal', 200)}</div><i>seen {number}</i>"
+        rows.append((number, f"//a.example/{number}", f"{top}<div><h1>{title}</h1><p>{story}</p></div>{bottom}"))
+        expected.append((number, [title, story]))
+    assert_same_rows(extract_main_text(pages(spark, rows)).drop("url"), expected)
+
+
 def test_pages_are_parsed_and_shuffled_once(spark):
     found = extract_main_text(pages(spark, [(0, *page[:2]) for page in unmarked_site("a.example", 9)]))
     found.collect()
@@ -87,6 +102,19 @@ def test_markup_odd_rows_and_empty_tables(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
+TAGS = ["p", "div", "div class=x", "article", "main", "section", "h1", "a", "nav", "form", "li", "td", "span hidden"]
+SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS), *["word "] * 12, "<", "<br>", "='"]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(SOUP), min_size=10, max_size=60).map("".join), st.randoms(use_true_random=False))
+def test_any_tag_soup_gives_some_of_its_blocks_in_order(page, draw):
+    blocks = page_blocks(page)
+    kinds = [Coverage(False, False, 1), Coverage(True, False, 0.1), Coverage(True, True, 0.001)]
+    remaining = (block.text for block in blocks)
+    assert all(text in remaining for text in main_blocks(blocks, draw.choices(kinds, k=len(blocks))))
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page in sample_rows(sample_dir, "pages"):

@@ -152,7 +152,10 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                place = self._holder.block_tag, self._holder.zone, self._holder.family, self._holder.container
+                holder = self._holder
+                # Loose text beside other blocks belongs with them, rather than with its element's siblings.
+                is_loose = holder.block_tag not in PROSE_TAGS and self._opened > holder.serial
+                place = holder.block_tag, holder.zone, holder.family, holder.extent if is_loose else holder.container
                 self.blocks.append(Block(text, *place, self._linked / len(text)))
             self._pieces, self._linked = [], 0
 

@@ -7,29 +7,31 @@ how. A substring on a given share of the host's pages is on that share of at lea
 2. every shard counts the pages with each of its host's nominees, which gives exact counts for the host;
 3. each page drops the blocks that widespread repeats cover, and keeps the unique runs around its article.
 
-Pages are parsed and shuffled once, compressed; the three steps read the same shuffle. Repetition alone
-cannot clean a host with one page or tell a reader's comment from the article, so markup that declares a
-part to be furniture or content is honored as well.
+Pages are parsed and shuffled once, compressed; the three steps read the same shuffle. A host's list of repeats
+does not grow with its pages: no more substrings can be on a tenth of them than ten average pages have tokens.
+
+Repetition alone cannot clean a host with one page or tell a reader's comment from the article, so markup
+that declares a part to be furniture or content is honored as well.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Vocabulary, distinct, offsets_of, segment_sums
-from tillstar.llm.html_blocks import ARTICLE, CHROME, PROSE_TAGS, UNMARKED, Block, page_blocks
+from tillstar.llm.html_blocks import Block, page_blocks
 from tillstar.llm.joins import key_table
 from tillstar.llm.suffix_array import repeated_substrings
 from tillstar.llm.tasks import readable
+from tillstar.llm.unique_runs import Coverage, main_blocks
 from tillstar.llm.words import Words, hash_words
 from tillstar.operators.sizing import spread
 
@@ -37,10 +39,6 @@ _SHARD = ["host", "shard"]
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FAN_OUT = 1024
 
-# In finding the article, repeated text counts for next to nothing, and text beside the title for more.
-_REPEAT_DISCOUNT = 1000
-_TITLE_BONUS = 3
-
 
 @dataclass(frozen=True)
 class BoilerplateRule:
@@ -66,39 +64,39 @@ def extract_main_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule(
     rows are each reported and count as pages, null ids are carried along, and an empty table gives no rows.
     """
     shards = _parsed_shards(pages, shard_pages).repartition(*_SHARD).groupBy(*_SHARD)
+    nothing = np.zeros(0, np.int64)
 
     def nominate(shard: pa.Table) -> pa.Table:
         alone = shard["shards"][0].as_py() == 1
         enough = max(np.floor(rule.common_share * len(shard)), rule.min_pages if alone else 1)
+        if len(shard) < enough:
+            return _of_host(shard, substring=nothing)
         return _of_host(shard, substring=repeated_substrings(_Shard(shard).pages, rule.min_tokens, enough))
 
     def count(shard: pa.Table, nominees: pa.Table) -> pa.Table:
         if not len(shard) or not len(nominees):
-            return _of_host(shard, substring=np.zeros(0, np.int64), pages=np.zeros(0, np.int64))
-        tokens, substrings = _Shard(shard).pages, _vocabulary(nominees["substrings"])
+            return _of_host(shard, substring=nothing, pages=nothing)
+        tokens, substrings = _Shard(shard).pages, Vocabulary(_listed(nominees["substrings"]))
         positions, numbers = substrings.find(tokens.ngrams(rule.min_tokens))
         on_pages = distinct(numbers << 32 | np.searchsorted(tokens.offsets, positions, "right")) >> 32
         return _of_host(shard, substring=substrings.hashes, pages=np.bincount(on_pages, minlength=len(substrings)))
 
     def clean(shard: pa.Table, template: pa.Table) -> pa.Table:
         parsed = _Shard(shard)
-        covered = (parsed.covered(_vocabulary(template[kind]), rule.min_tokens) for kind in ("common", "universal"))
-        blocks = pa.array(map(_main_blocks, parsed.blocks, *covered), pa.list_(pa.string()))
+        blocks = pa.array(map(main_blocks, parsed.blocks, parsed.coverage(template, rule)), pa.list_(pa.string()))
         return shard.select(["page_id", "url"]).append_column("blocks", blocks)
 
     about_host = "host long, shards long, host_pages long"
     nominated = shards.applyInArrow(nominate, f"{about_host}, substring long")
     nominees = nominated.distinct().groupBy("host", "shards").agg(F.collect_list("substring").alias("substrings"))
     counted = shards.cogroup(_for_each_shard(nominees)).applyInArrow(count, f"{about_host}, substring long, pages long")
-
-    def reaching(least_pages: int, share: float):
-        enough = F.col("pages") >= F.greatest(F.lit(least_pages), share * F.col("host_pages"))
-        return F.collect_list(F.when(enough, F.col("substring")))
-
-    totals = counted.groupBy("host", "shards", "host_pages", "substring").agg(F.sum("pages").alias("pages"))
-    templates = totals.groupBy("host", "shards").agg(
-        reaching(rule.min_pages, rule.common_share).alias("common"),
-        reaching(2 * rule.min_pages, rule.universal_share).alias("universal"),
+    templates = (
+        counted.groupBy("host", "shards", "host_pages", "substring")
+        .agg(F.sum("pages").alias("pages"))
+        .where(F.col("pages") >= F.greatest(F.lit(rule.min_pages), rule.common_share * F.col("host_pages")))
+        .groupBy("host", "shards", "host_pages")
+        .agg(F.collect_list(F.struct("substring", "pages")).alias("repeats"))
+        .selectExpr("host", "shards", "host_pages", "repeats.substring AS substrings", "repeats.pages AS pages")
     )
     with_templates = shards.cogroup(_for_each_shard(templates))
     return with_templates.applyInArrow(clean, "page_id long, url string, blocks array<string>")
@@ -117,15 +115,16 @@ def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
             blocks = [compress(pickle.dumps(list(map(tuple, page_blocks(html.as_py()))))) for html in batch["html"]]
             yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.binary()))
 
-    parsed = spread(pages).mapInArrow(parse, "page_id long, url string, host long, blocks binary")
+    dealt = spread(pages).withColumn("shard", F.xxhash64("page_id", "url", "html"))
+    parsed = dealt.mapInArrow(parse, "page_id long, url string, host long, shard long, blocks binary")
     return (
         parsed.join(large_hosts, "host", "left")
         .withColumn("shards", F.coalesce(F.ceil(F.col("host_pages") / shard_pages), F.lit(1)))
-        .withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards"))
+        .withColumn("shard", F.pmod("shard", "shards"))
     )
 
 
-def _for_each_shard(hosts: DataFrame):
+def _for_each_shard(hosts: DataFrame) -> GroupedData:
     """Group a copy of each host's row under each of its shards. Two steps keep one task from making them all."""
     spans = hosts.withColumn("first", F.expr(f"explode(sequence(0L, shards - 1, {_FAN_OUT}))"))
     shard = F.expr(f"explode(sequence(first, least(first + {_FAN_OUT}, shards) - 1))")
@@ -133,14 +132,15 @@ def _for_each_shard(hosts: DataFrame):
 
 
 def _of_host(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """The columns, each row led by the shard's ``host``, ``shards`` and ``host_pages``."""
     first = (shard.select(["host", "shards", "host_pages"])[:1].to_pylist() or [{"host": 0, "shards": 0}])[0]
     facts = {**first, "host_pages": first.get("host_pages") or len(shard)}
     repeated = {name: np.full(len(columns["substring"]), value, np.int64) for name, value in facts.items()}
     return pa.table({**repeated, **{name: values.view(np.int64) for name, values in columns.items()}})
 
 
-def _vocabulary(lists: pa.ChunkedArray) -> Vocabulary:
-    return Vocabulary(lists.combine_chunks().flatten().to_numpy().view(np.uint64))
+def _listed(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().view(np.uint64)
 
 
 class _Shard:
@@ -154,56 +154,24 @@ class _Shard:
         self._tokens = hash_words(pa.array(tagged, pa.large_string()))
         self.pages = Words(self._tokens.hashes, self._tokens.offsets[self._first_blocks])
 
-    def covered(self, substrings: Vocabulary, length: int) -> list[list[bool]]:
-        """Per page and block, whether the substrings cover at least half of its words."""
-        starts, _ = substrings.find(self.pages.ngrams(length))
-        inside = np.zeros(len(self._tokens.hashes), np.int32)
-        for ahead in range(length):
-            inside[starts + ahead] = 1
-        offsets = self._tokens.offsets
-        inside[offsets[:-1]] = 0
-        flags = (2 * segment_sums(inside, offsets) >= np.maximum(np.diff(offsets) - 1, 1)).tolist()
-        return [flags[first:stop] for first, stop in zip(self._first_blocks, self._first_blocks[1:])]
-
-
-def _main_blocks(blocks: list[Block], common: list[bool], universal: list[bool]) -> list[str]:
-    """The texts in the page's main run that are neither furniture nor covered by the host's repeats."""
-    content = {number: block for number, block in enumerate(blocks) if not _is_furniture(block)}
-    zone = max((block.zone for block in content.values()), default=None)
-    titles = [n for n, block in content.items() if block.tag == "h1" and block.zone >= UNMARKED and not common[n]]
-    own_text = {
-        number: len(block.text) / _REPEAT_DISCOUNT ** (common[number] + universal[number])
-        for number, block in content.items()
-        if block.zone == zone
-    }
-    if not own_text:
-        return []
-    body, run = _main_run(blocks, own_text, titles)
-
-    paragraphs = {n for n in run if blocks[n].family == body or zone == ARTICLE and blocks[n].tag in PROSE_TAGS}
-    has_own_text = not all(universal[number] for number in paragraphs)
-    kept = [n for n in run if not (universal[n] and has_own_text if n in paragraphs else common[n])]
-    title = [number for number in titles if number < run[0]][-1:] if set(titles).isdisjoint(run) else []
-    return [blocks[number].text for number in title + kept]
-
-
-def _main_run(blocks: list[Block], own_text: dict[int, float], titles: list[int]) -> tuple[int, list[int]]:
-    """The family with the most text that the host does not repeat, and the blocks in its container.
-
-    That leaves out unmarked comments and teasers. But a container with neither the title nor half of such
-    text may be only a part of the article, and then all blocks stay.
-    """
-    titled = {tuple(blocks[number].container) for number in titles}
-    weights: Counter[int] = Counter()
-    for number, size in own_text.items():
-        weights[blocks[number].family] += size * (_TITLE_BONUS if tuple(blocks[number].container) in titled else 1)
-    body = max(weights, key=weights.get)
-    container = range(*next(block.container for block in blocks if block.family == body))
-    run = [number for number in own_text if number in container]
-    is_article = any(n in container for n in titles) or 2 * sum(map(own_text.get, run)) >= sum(own_text.values())
-    return body, run if is_article else list(own_text)
-
-
-def _is_furniture(block: Block) -> bool:
-    is_paragraph = block.zone == ARTICLE and block.tag in PROSE_TAGS and block.tag != "li"
-    return block.zone == CHROME or block.link_share > 0.5 and not is_paragraph
+    def coverage(self, template: pa.Table, rule: BoilerplateRule) -> list[list[Coverage]]:
+        """Per page and block, given the host's common substrings and the number of pages with each."""
+        hashes, host_pages = _listed(template["substrings"]), sum(template["host_pages"].to_pylist()) or 1
+        starts, numbers = Vocabulary(hashes).find(self.pages.ngrams(rule.min_tokens))
+        repeats = _listed(template["pages"])[np.argsort(hashes)][numbers]
+        on_pages = np.ones(len(self._tokens.hashes))
+        for ahead in range(rule.min_tokens):
+            on_pages[starts + ahead] = np.maximum(on_pages[starts + ahead], repeats)
+
+        # A block's tag helps to find repeats, but counts only if the block has no words.
+        tags, sizes = self._tokens.offsets[:-1], np.diff(self._tokens.offsets)
+        on_pages, sizes = np.delete(on_pages, tags[sizes > 1]), np.maximum(sizes - 1, 1)
+        universal_pages = max(2 * rule.min_pages, rule.universal_share * host_pages)
+        # Copies of an article share its words among them. Words that are on every page belong to almost none.
+        own = (1 - on_pages / (host_pages + 0.01)) / on_pages
+        common, universal, own = (
+            segment_sums(values.astype(float), offsets_of(sizes)) / sizes
+            for values in (on_pages > 1, on_pages >= universal_pages, own)
+        )
+        blocks = list(map(Coverage, (common >= 0.5).tolist(), (universal >= 0.5).tolist(), own.tolist()))
+        return [blocks[first:stop] for first, stop in zip(self._first_blocks, self._first_blocks[1:])]
