@@ -23,6 +23,9 @@ from tillstar.sources.scratch import materialize
 
 _BATCH_BYTES = 16 << 20
 
+# Longer words are never broadcast, so that their number also bounds the bytes.
+_LONGEST_WORD = 64
+
 
 def unigram_scores(documents: DataFrame, held_out: Column, broadcast_words: int = 500_000) -> DataFrame:
     """Score every distinct ``(doc_id, text_hash, held_out)`` with exact counts from all documents not held out.
@@ -34,7 +37,7 @@ def unigram_scores(documents: DataFrame, held_out: Column, broadcast_words: int
     # Each batch is already counted, so a second combining step before the shuffle would cost more than it saves.
     counts = texts.mapInArrow(_count_words, "word string, uses long, seen long").repartition("word")
     counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("seen").alias("seen")), "words")
-    counts = counts.withColumn("band", F.floor(8 * F.log2("uses")))
+    counts = counts.withColumn("band", F.expr(f"if(octet_length(word) > {_LONGEST_WORD}, -1, floor(8 * log2(uses)))"))
     bands = counts.groupBy("band").agg(F.count("*"), F.sum("seen"), F.count_if(F.col("seen") > 0)).collect()
     band, words, seen, known = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 4).T
     rare = F.col("band") <= int(band[np.cumsum(words) > broadcast_words].max(initial=-1))
