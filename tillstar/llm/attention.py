@@ -10,7 +10,8 @@ corpus counts give the id within its class. The probabilities of all ids still a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -128,30 +129,30 @@ class AttentionModel:
         """Of the mean cross-entropy of the scored target classes, for windows of embedding ``rows``."""
         layer, gradient = self._layers(self.weights), np.zeros_like(self.weights)
         slope = self._layers(gradient)
-        inputs, queries, attention, context, attended, active, state, odds = self._forward(rows)
+        inputs, keys, queries, attention, context, attended, active, state, odds = self._forward(rows)
 
         # The classes' priors are factored out of the large array and put on the small ones.
         weight = scored / self.weights.dtype.type(np.count_nonzero(scored))
         odds *= (weight / (odds @ self._prior))[:, None]
         odds.reshape(-1)[self._cells(targets)] -= weight / self._prior[targets]
-        slope["output"][:] = state.T @ odds * self._prior
+        slope["output"][:] = _outer_sum(state, odds) * self._prior
         d_state = odds @ (layer["output"] * self._prior).T.copy()
 
-        slope["contract"][:] = active.T @ d_state
+        slope["contract"][:] = _outer_sum(active, d_state)
         d_active = d_state @ layer["contract"].T.copy()
         d_active *= active > 0
-        slope["expand"][:] = attended.T @ d_active
+        slope["expand"][:] = _outer_sum(attended, d_active)
         d_state += d_active @ layer["expand"].T.copy()
 
-        slope["value"][:] = context.T @ d_state
+        slope["value"][:] = _outer_sum(context, d_state)
         d_context = d_state @ layer["value"].T.copy()
         expected = ((d_context * context) @ np.ones_like(context[0])).reshape(*rows.shape, 1)
         d_context = d_context.reshape(inputs.shape)
-        d_affinity = d_context @ inputs.mT
+        d_affinity = d_context @ keys
         d_affinity -= expected
         d_affinity *= attention
         d_queries = (d_affinity @ inputs).reshape(state.shape)
-        slope["query"][:] = inputs.reshape(state.shape).T @ d_queries
+        slope["query"][:] = _outer_sum(inputs.reshape(state.shape), d_queries)
 
         d_state += d_queries @ layer["query"].T.copy()
         d_inputs = d_state.reshape(inputs.shape)
@@ -171,7 +172,8 @@ class AttentionModel:
         inputs += layer["position"]
         asking = inputs[:, known:].reshape(-1, width)
         queries = (asking @ layer["query"]).reshape(len(rows), -1, width)
-        attention = _bounded_exp(queries @ inputs.mT)
+        keys = inputs.mT.copy()
+        attention = _bounded_exp(queries @ keys)
         attention *= self._causal[known:]
         attention *= 1 / (attention.reshape(len(asking), -1) @ self._causal[-1]).reshape(len(rows), -1, 1)
         context = (attention @ inputs).reshape(-1, width)
@@ -181,7 +183,8 @@ class AttentionModel:
         active.clip(0, np.inf, out=active)
         state = active @ layer["contract"]
         state += attended
-        return inputs, queries, attention, context, attended, active, state, _bounded_exp(state @ layer["output"])
+        odds = _bounded_exp(state @ layer["output"])
+        return inputs, keys, queries, attention, context, attended, active, state, odds
 
     def _batches(self, ids: np.ndarray, windows: Windows, order: np.ndarray, known: int = 0) -> Iterator[tuple]:
         """Per batch of windows, the embedding rows of the id before each position.
@@ -204,6 +207,12 @@ class AttentionModel:
         return {name: vector[part].reshape(shape) for name, shape, part in self._layout}
 
 
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right`` for tall, narrow arrays, in slices that fit the processor's cache."""
+    slices = math.gcd(len(left), 16)
+    return (left.reshape(slices, -1, left.shape[1]).mT @ right.reshape(slices, -1, right.shape[1])).sum(axis=0)
+
+
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LIMIT, _LIMIT, out=logits), out=logits)
 
