@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.literals import constant
 from tillstar.llm.arrays import offsets_of, owners, ranges
-from tillstar.llm.joins import key_table
+from tillstar.llm.joins import MAX_BROADCAST_KEYS, key_table
 from tillstar.llm.subwords import BATCH_BYTES, SubwordEncoder, pack_ids
 from tillstar.llm.tasks import bounded_batches, share, texts_of
 
@@ -62,7 +62,8 @@ def write_buckets(
                 }
             )
 
-    pieces = texts_of(documents).mapInArrow(decompose, _PIECES)
+    # With no more writers than this, their counts per bucket can be broadcast when the pieces are numbered.
+    pieces = texts_of(documents).coalesce(MAX_BROADCAST_KEYS // len(sizes)).mapInArrow(decompose, _PIECES)
     pieces.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, None, "length", "zstd")
 
 
