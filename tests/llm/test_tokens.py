@@ -103,6 +103,11 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path, monkeypatc
     assert reopened.batches() == ["first", "new tokenizer", "second"]
     assert_same_rows(reopened.totals(), recounted([first[1], *changes[:2]], encoders))
 
+    reopened.compact()
+    assert reopened.deltas().count() == 3 * len(encoders)
+    assert reopened.commit("third", deletes=documents(spark, [(1, "")])) and not reopened.commit(*batch)
+    assert_same_rows(reopened.totals(), recounted([first[1], changes[1]], encoders))
+
 
 def test_totals_of_odd_rows_and_empty_tables(spark, tmp_path, odd_documents, no_documents, encoder):
     ledger = TokenLedger(spark, str(tmp_path))

@@ -59,15 +59,15 @@ class TokenLedger:
 
     def batches(self) -> list[str]:
         """The ids of the committed batches, oldest first."""
-        return list(self._folders())
+        return self._state()["batches"]
 
     def totals(self) -> DataFrame:
         """The current ``MEASURES`` per ``DIMENSIONS``. Null is a group, and a group without documents has no row."""
-        return self._read("totals", _TOTALS, list(self._folders().values())[-1:])
+        return self._read("totals", _TOTALS, self._state()["totals"])
 
     def deltas(self) -> DataFrame:
         """Every signed count so far. Those of a document add up to its current count."""
-        return self._read("deltas", _DELTAS, list(self._folders().values()))
+        return self._read("deltas", _DELTAS, self._state()["deltas"])
 
     def commit(
         self,
@@ -86,8 +86,8 @@ class TokenLedger:
         with one id count once, as the one with the most tokens, then bytes, then greatest source and language.
         Rows with a null id each count and can never be revised. An empty batch records only its id.
         """
-        folders = self._folders()
-        if str(batch_id) in folders:
+        state = self._state()
+        if batch_id in state["batches"]:
             return False
         if upserts is not None and not encoders:
             raise ValueError("upserts need at least one encoder")
@@ -96,7 +96,7 @@ class TokenLedger:
         if upserts is not None:
             counted = materialize(count_tokens(upserts, encoders), "token_counts")
             deltas = _one_per_document(counted)
-            if folders:
+            if state["deltas"]:
                 earlier = self.deltas().where(F.col("tokenizer_version").isin([each.version for each in encoders]))
                 revised = earlier.join(key_table(counted.select("doc_id"), "upserted_ids"), "doc_id", "semi")
                 deltas = deltas.unionByName(_taken_back(revised))
@@ -109,11 +109,18 @@ class TokenLedger:
         deltas.write.parquet(f"{self.path}/deltas/{folder}")
         changes = self._read("deltas", _DELTAS, [folder]).drop("doc_id")
         _summed(self.totals().unionByName(changes), DIMENSIONS).write.parquet(f"{self.path}/totals/{folder}")
-        self._journal.record({"batches": {**folders, str(batch_id): folder}})
+        batches, folders = [*state["batches"], batch_id], [*state["deltas"], folder]
+        self._journal.record({"batches": batches, "deltas": folders, "totals": [folder]})
         return True
 
-    def _folders(self) -> dict[str, str]:
-        return self._journal.latest().get("batches", {})
+    def compact(self) -> None:
+        """Fold each document's deltas into its current count, so that later commits have less to search."""
+        folder = uuid.uuid4().hex
+        _summed(self.deltas(), ["doc_id", *DIMENSIONS]).write.parquet(f"{self.path}/deltas/{folder}")
+        self._journal.record({**self._state(), "deltas": [folder]})
+
+    def _state(self) -> dict[str, list[str]]:
+        return self._journal.latest() or {"batches": [], "deltas": [], "totals": []}
 
     def _read(self, kind: str, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{kind}/{folder}" for folder in folders))
