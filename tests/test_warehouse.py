@@ -26,7 +26,7 @@ from tillstar.enrichment.queries import map_ip_locations
 from tillstar.plans import lookup_refresh, queries
 from tillstar.plans.daily_revenue import revenue_from_documents
 from tillstar.plans.warehouse import MART, Warehouse
-from tillstar.quality.star_schema import SALES
+from tillstar.quality.star_schema import LINE_FAULTS, REPEATED_LINE, SALES
 from tillstar.reports import revenue
 from tillstar.sources.inputs import RawLayer, read_input
 from tillstar.sources.rate_lists import RATE_LISTS, write_rate_list
@@ -169,6 +169,24 @@ def test_every_build_keeps_its_test_results_once_and_serves_masked_views(spark,
         assert session.sql(statement).collect() == [(ip, email, email, ip)]
 
 
+def test_each_runs_results_are_those_of_the_rows_that_it_saw_and_kept(spark, awkward_dir, tmp_path_factory):
+    tables = {name: table_rows(awkward_dir, name) for name in ("raw_ip_location", "raw_product", *RATE_LISTS)}
+    loaded_in = {line["event_id"]: line["load_run"] for line in defined_rows(awkward_dir, "fact_sales_incremental")}
+    expected = []
+    for run in runs_on(RUN_DAYS):
+        tables["raw_event"] = [
+            row if loaded_in.get(row["event_id"], 9) <= run.number else {**row, "collection": "never loaded"}
+            for row in defined_rows(awkward_dir, "distinct_events")
+            if not run.until or row["export_date"] < run.until
+        ]
+        folder = write_tables(tmp_path_factory.mktemp("seen"), tables)
+        expected += [(run.number, *result.values()) for result in defined_rows(folder, "dq_declared_tests")]
+        faults = Counter(row["test_name"] for row in defined_rows(folder, "dq_fact_checks"))
+        branches = (REPEATED_LINE, *LINE_FAULTS)
+        expected += [(run.number, SALES, "", test, faults[test], not faults[test]) for test in branches]
+    assert_same_rows(queries.warehouse_test_history(spark, awkward_dir), expected)
+
+
 def test_each_role_sees_every_model_with_its_own_values(spark, awkward_dir):
     snapshot = [row for row in defined_rows(awkward_dir, "customer_snapshot") if row["valid_to"] is None]
     models = {name: defined_rows(awkward_dir, name) for name in (*STAGING, *MART)}

@@ -17,6 +17,7 @@ from tillstar.enrichment.crawl import BATCHES
 from tillstar.governance.views import VIEWER
 from tillstar.ingest import export, landing, load
 from tillstar.plans.checked_load import load_and_check
+from tillstar.plans.lookup_refresh import refresh_lookups
 from tillstar.plans.product_names import ProductEnrichment
 from tillstar.plans.warehouse import Warehouse
 from tillstar.session import build_session
@@ -95,6 +96,13 @@ def run_build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return tests.passed
 
 
+def run_refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Make places and product names afresh from a data folder, and report sales by place and product."""
+    names = ("raw_event", "ip_ranges", "page_fetches", "exchange_rate_monthly")
+    inputs = [read_input(spark, args.data_dir, name) for name in names]
+    return _deliver(refresh_lookups(*inputs, args.work), args.output)
+
+
 def parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     root = argparse.ArgumentParser(prog="tillstar", description=__doc__)
@@ -133,6 +141,7 @@ def parser() -> argparse.ArgumentParser:
     build.add_argument("--rebuild", action="store_true", help="reload all sales")
     build.add_argument("--run", type=int, help="the number of this build; a finished one is not repeated")
     build.add_argument("--publish", action="store_true", help="also replace the dashboard's wide sales table")
+    command(run_refresh, "data_dir", "work").add_argument("--output", help="a new folder for the report")
     return root
 
 

@@ -6,6 +6,7 @@ narrow columns first, and only that page is parsed.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 from functools import partial
@@ -109,7 +110,8 @@ def _settle(fetches: DataFrame, chosen: DataFrame, results: Table, batches: int,
     if results.exists():
         chosen = chosen.join(results.read(), "product_id", "left_anti")
     tallies = "count(*) AS total", "count_if(status = 'success') AS success", "count_if(status = 'failed') AS error"
-    chosen, totals, committing = materialize(chosen, "chosen_fetches"), Counter(), Lock()
+    chosen, ranges = _with_even_ranges(chosen, batches)
+    totals, committing = Counter(), Lock()
 
     def settle(in_batch: Column) -> None:
         counts = Observation()
@@ -120,17 +122,18 @@ def _settle(fetches: DataFrame, chosen: DataFrame, results: Table, batches: int,
             results.commit([folder], settled.schema, append=True)
             totals.update(counts.get)
 
-    concurrently(results.spark, [partial(settle, in_batch) for in_batch in _fetch_ranges(chosen, batches)])
+    concurrently(results.spark, [partial(settle, in_batch) for in_batch in ranges])
     log.info("settled products in %s: %s", results.path, dict(totals))
     return totals
 
 
-def _fetch_ranges(chosen: DataFrame, batches: int) -> list[Column]:
-    """Cut the chosen fetches into even ranges of ``fetch_id``, so that each batch scans only its own pages."""
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = chosen.approxQuantile("fetch_id", shares, 0.1 / batches) if shares else []
-    starts = [-(2**63), *sorted(set(map(int, cuts))), 2**63]
-    return [F.col("fetch_id").between(start, end - 1) for start, end in zip(starts, starts[1:])]
+def _with_even_ranges(chosen: DataFrame, batches: int) -> tuple[DataFrame, list[Column]]:
+    """Store the chosen fetches and cut them into ranges of ``fetch_id``, so that a batch scans only its own pages."""
+    written, shares = Observation(), [batch / batches for batch in range(batches)]
+    cuts = F.to_json(F.percentile_approx("fetch_id", shares)).alias("cuts")
+    chosen = materialize(chosen.observe(written, cuts), "chosen_fetches")
+    starts = [-(2**63), *sorted(set(json.loads(written.get["cuts"] or "[]")))[1:], 2**63]
+    return chosen, [F.col("fetch_id").between(start, end - 1) for start, end in zip(starts, starts[1:])]
 
 
 def final_results(first_crawl: DataFrame, retries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.lookup import look_up
 from tillstar.operators.numbering import count_up
 from tillstar.quality.checks import Check, between, in_set, not_null, relationships, unique
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import reusable
 from tillstar.warehouse.dimensions import PLACE, address_places
 from tillstar.warehouse.sales import LINE_KEY, delivered_lines, with_dollars
 
@@ -82,7 +82,7 @@ def faults_as_delivered(events: DataFrame, ip_locations: DataFrame, monthly_rate
     address lacks a key only if there is no all-null place to give it.
     """
     columns = "customer_id order_date ip_address device_id store_id currency_code unit_price sales_amount copies"
-    lines = materialize(delivered_lines(events).select(*LINE_KEY, *columns.split()), "delivered_lines")
+    lines = reusable(delivered_lines(events).select(*LINE_KEY, *columns.split()), "delivered_lines")
     places = address_places(ip_locations)
     if places.where(F.coalesce(*PLACE).isNull()).isEmpty():
         listed = places.selectExpr("ip_address", "true AS location_key").distinct()

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.sizing import fits_broadcast
 from tillstar.reports import bestsellers, revenue
 from tillstar.sources.inputs import read_events, read_input, read_monthly_rates
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import reusable
 from tillstar.sources.table import stored
 from tillstar.warehouse.dimensions import stores
 from tillstar.warehouse.sales import checkout_totals, read_sales, sales_lines, with_dollars, with_places
@@ -97,7 +96,5 @@ def _placed_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 
 def _placed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """A lookup in a large table reads the lines twice, so they are then stored instead of derived twice."""
     lines = sales_lines(read_events(spark, data_dir)).select("event_id", "ip_address", *columns)
-    ip_locations = read_input(spark, data_dir, "raw_ip_location")
-    return with_places(lines if fits_broadcast(ip_locations) else materialize(lines, "sales_lines"), ip_locations)
+    return with_places(reusable(lines, "sales_lines"), read_input(spark, data_dir, "raw_ip_location"))

@@ -9,6 +9,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.sizing import fits_broadcast
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a temporary one only for an unconfigured local session."""
@@ -43,6 +45,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def reusable(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows that will be read several times: materialized, unless they are small enough to derive again."""
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 class LoopState:
     """The state of an iteration. Storing a step removes the folder that was made for the step before."""
 

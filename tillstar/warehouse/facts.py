@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import date_key
 from tillstar.operators.numbering import number_rows
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import reusable
 from tillstar.warehouse.keys import KeyRegistry
 from tillstar.warehouse.sales import with_dollars, with_places
 
@@ -55,9 +55,9 @@ def sales_fact(lines: DataFrame, ip_locations: DataFrame, monthly_rates: DataFra
     """Sales lines as fact rows, followed by ``product_id``, ``rate_source`` and ``order_month``.
 
     A line whose address is unknown gets the key of the all-null place, if any lookup has failed. The lines
-    are written out first, because each lookup in a large table takes a look at them to find its hot keys.
+    must be reusable, because each lookup in a large table first reads them to find its hot keys.
     """
-    lines = materialize(lines.drop("member", "collection", "local_time", "event_timestamp"), "sales_lines")
+    lines = reusable(lines.drop("member", "collection", "local_time", "event_timestamp"), "sales_lines")
     keyed = keys.keyed_lines(with_places(with_dollars(lines, monthly_rates), ip_locations))
     own_keys = {"sales_order_detail_key": F.expr(_LINE_HASH), "date_key": date_key("order_date")}
     return keyed.withColumns(own_keys).selectExpr(
