@@ -54,5 +54,7 @@ def watched_device_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = robots.device_activity(read_input(spark, data_dir, "watched_event"))
     reviewed = activity.join(robots.final_opinions(read_input(spark, data_dir, "device_labels")), "device_id", "left")
     reviewed = reviewed.selectExpr("*", "crc32(device_id) % 4 = 0 AS held_out")
-    scored = robots.with_robot_chance(reviewed, robots.learn_from_reviews(reviewed.where("NOT held_out")))
+    model_path = scratch_folder(spark, "robot_model")
+    robots.learn_from_reviews(reviewed.where("NOT held_out"), model_path)
+    scored = robots.with_robot_chance(reviewed, model_path)
     return scored.select("device_id", "events", "label", "held_out", "robot_chance")

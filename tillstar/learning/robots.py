@@ -20,7 +20,8 @@ from tillstar.functions.times import HOUR, period
 from tillstar.operators.lookup import look_up
 from tillstar.sources.scratch import materialize
 
-VOLUMES = ("events", "active_hours", "stores", "checkouts", "peak_rate")
+# Many checkouts alone are no signal: the best customers have them too.
+VOLUMES = ("events", "active_hours", "stores", "peak_rate")
 RHYTHMS = ("pace", "returns")
 SIGNALS = (*VOLUMES, *RHYTHMS, "blind_orders")
 
@@ -43,6 +44,7 @@ _FEATURES = (
     *VOLUMES,
     *(f"{rhythm}.{measure}" for rhythm in RHYTHMS for measure in ("gaps", "level", "variation")),
     *(f"{count} / events" for count in ("checkouts", "views", "referred", "products", "addresses", "stores")),
+    "checkouts",
     "event_types",
     "blind_orders",
     "int(self_declared)",
@@ -141,6 +143,7 @@ def detect_robots(events: DataFrame) -> DataFrame:
     return activity.selectExpr("*", f"greatest({worst}) AS worst").selectExpr(
         "device_id",
         *VOLUMES,
+        "checkouts",
         *(f"{name}.variation AS {name}_variation" for name in RHYTHMS),
         "blind_orders",
         "self_declared",
@@ -163,8 +166,8 @@ def final_opinions(reviews: DataFrame) -> DataFrame:
     return decided.groupBy("device_id").agg(F.max_by("label", "review_id").alias("label"))
 
 
-def learn_from_reviews(activity: DataFrame) -> RandomForestClassificationModel:
-    """Fit a random forest to the rows of ``device_activity`` that have a ``label``. Its votes outlast wrong reviews.
+def learn_from_reviews(activity: DataFrame, model_path: str) -> None:
+    """Fit a random forest to the rows of ``device_activity`` that have a ``label``, and save it at a new path.
 
     One blank example of each label acts as a prior, so there is a model even before the first review.
     """
@@ -172,11 +175,13 @@ def learn_from_reviews(activity: DataFrame) -> RandomForestClassificationModel:
     blank = f"array_repeat(-1D, {len(_FEATURES)})"
     prior = activity.sparkSession.range(0, 2, numPartitions=1).selectExpr(blank, "double(id)")
     training = examples.union(prior).withColumn("features", array_to_vector("features"))
-    return RandomForestClassifier(numTrees=60, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=1).fit(training)
+    forest = RandomForestClassifier(numTrees=60, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=1)
+    forest.fit(training).save(model_path)
 
 
-def with_robot_chance(activity: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
-    """Add the ``robot_chance`` that the model gives to each row of ``device_activity``."""
+def with_robot_chance(activity: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``robot_chance`` that a saved model gives to each row of ``device_activity``."""
+    model = RandomForestClassificationModel.load(model_path)
     scored = model.transform(activity.withColumn("features", array_to_vector(F.expr(_features()))))
     return scored.select(*activity.columns, F.round(vector_to_array("probability")[1], 6).alias("robot_chance"))
 
