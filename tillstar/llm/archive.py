@@ -25,7 +25,7 @@ class Archive:
     """The archive at ``path``, with one writer at a time. A batch of records appears whole or not at all.
 
     Payloads of any length are kept whole, and a null one is empty. Repeated records and null ids are stored
-    and given back as they came. An empty archive gives no rows.
+    and given back as they came. Other columns are ignored, and an empty archive gives no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):

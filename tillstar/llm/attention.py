@@ -78,7 +78,7 @@ class AttentionModel:
             "query": (shape.width, shape.width),
             "value": (shape.width, shape.width),
             "expand": (shape.width, shape.hidden),
-            "contract": (shape.hidden, shape.width),
+            "shrink": (shape.hidden, shape.width),
             "output": (shape.width, shape.classes),
         }
         bounds = offsets_of([rows * columns for rows, columns in layers.values()]).tolist()
@@ -138,8 +138,8 @@ class AttentionModel:
         slope["output"][:] = _outer_sum(state, odds) * self._prior
         d_state = odds @ (layer["output"] * self._prior).T.copy()
 
-        slope["contract"][:] = _outer_sum(active, d_state)
-        d_active = d_state @ layer["contract"].T.copy()
+        slope["shrink"][:] = _outer_sum(active, d_state)
+        d_active = d_state @ layer["shrink"].T.copy()
         d_active *= active > 0
         slope["expand"][:] = _outer_sum(attended, d_active)
         d_state += d_active @ layer["expand"].T.copy()
@@ -181,7 +181,7 @@ class AttentionModel:
         attended += asking
         active = attended @ layer["expand"]
         active.clip(0, np.inf, out=active)
-        state = active @ layer["contract"]
+        state = active @ layer["shrink"]
         state += attended
         odds = _bounded_exp(state @ layer["output"])
         return inputs, keys, queries, attention, context, attended, active, state, odds

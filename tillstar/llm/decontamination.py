@@ -79,7 +79,8 @@ def find_leaks(
     One index holds about ``index_bytes`` of item text, which bounds what is collected and broadcast. A larger
     benchmark is searched in several passes. Null texts are empty. Empty texts and items shorter than
     ``rule.run_words`` match nothing. Texts of any length are searched whole. Repeated documents and items
-    are each reported, null ids are carried along, and an empty table on either side gives no rows.
+    are each reported, null ids are carried along, and an empty table on either side gives no rows. Other
+    columns are ignored.
     """
     texts = texts_of(documents)
     passes = (texts.select("doc_id", F.inline(leaks("text"))) for leaks in _searches(items, rule, index_bytes))
@@ -89,7 +90,7 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 16 << 20
 ) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing, null and empty texts included.
+    """The documents in which ``find_leaks`` finds nothing, null and empty texts included, with all their columns.
 
     Between passes the rest is stored, so that a task never holds more than one index.
     """

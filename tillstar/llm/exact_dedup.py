@@ -33,7 +33,8 @@ def exact_duplicate_groups(documents: DataFrame, ways: int = 8) -> DataFrame:
     Texts are equal if they are identical without their ASCII white space, and the digest is of that form.
     Of equal texts the longest original stays, then the smallest ``doc_id``, with null ids last. Null, empty
     and blank texts form one group. Texts of any length are compared whole. Repeated rows are each reported
-    and counted, and exactly one row per group is ``kept``. An empty table gives no rows.
+    and counted, and exactly one row per group is ``kept``. Other columns are ignored, and an empty table
+    gives no rows.
 
     The texts of all supposed copies are also compared byte for byte; a mismatch raises ``DigestCollision``.
     """
@@ -43,7 +44,7 @@ def exact_duplicate_groups(documents: DataFrame, ways: int = 8) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame, ways: int = 8) -> DataFrame:
-    """The rows that ``exact_duplicate_groups`` marks as kept."""
+    """The rows that ``exact_duplicate_groups`` marks as kept, with all their columns."""
     return apply_verdicts(documents, _verdicts(documents, ways))
 
 

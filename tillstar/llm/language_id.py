@@ -140,7 +140,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 
     ``score`` is the posterior probability of the language, and ties go to the first in alphabetical order.
     A null text, one without a letter, and any text if no language was learned get ``und``, a score of 0 and
-    null bits. Repeated rows are each reported, null ids are carried along, and an empty table gives no rows.
+    null bits. Repeated rows are each reported, null ids are carried along, other columns are ignored, and an
+    empty table gives no rows.
     """
     predicted = texts_of(documents).select("doc_id", _prediction(documents, profiles, F.col("text")).alias("found"))
     return predicted.select("doc_id", "found.*")
@@ -149,7 +150,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 def keep_identified(
     documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
-    """The documents that are in one of the learned languages, found without a shuffle.
+    """The documents that are in one of the learned languages, with all their columns. Nothing is shuffled.
 
     Rejected are texts that get ``und``, whose language is less probable than ``min_score``, or that take
     more than ``max_bits_per_byte``. By default that is a text which even the best tree makes longer.

@@ -126,7 +126,7 @@ def scan_licenses(
 
     Long paragraphs are read in overlapping passages, so texts of any length are scanned whole, without a
     shuffle. Null and empty texts are ``unknown``. Repeated rows are each reported, null ids are carried along,
-    and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, classifier)
 

@@ -1,8 +1,8 @@
 """Scoring documents with a causal self-attention model that is trained on the corpus itself.
 
-Texts are tokenized once and their ids are stored. Training is one pass over every training token, in rounds
-that each hold about eight times the documents of the round before. In a round every task trains its own
-copy, and Spark averages their changes. The small early rounds give the copies a common start, without which
+Texts are tokenized once and their ids are stored. Training is one pass over every training token, in phases
+that each hold about eight times the documents of the phase before. In a phase every task trains its own
+copy, and Spark averages their changes. The small early phases give the copies a common start, without which
 their average would mean little.
 """
 
@@ -40,9 +40,9 @@ def score_documents(
     log10 probability of the text's ids and its end) and ``n_subwords`` (how many those are).
 
     A null or empty text consists of its end alone, and texts of any length are scored whole. Repeated rows
-    each count in training but are reported once; null ids are carried along. Without training documents
-    every id is equally likely, and an empty table gives no rows. The baseline is exact. The model, like any
-    that is trained in parallel, varies slightly with how the documents are partitioned.
+    each count in training but are reported once; null ids are carried along and other columns are ignored.
+    Without training documents every id is equally likely, and an empty table gives no rows. The baseline is
+    exact. The model, like any that is trained in parallel, varies slightly with how documents are partitioned.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     tokenized = tokenize(documents, held_out, encoder)
@@ -56,7 +56,7 @@ def score_documents(
 
 
 def tokenize(documents: DataFrame, held_out: Column, encoder: SubwordEncoder) -> DataFrame:
-    """Store each document's packed ``ids``, which close with an id beyond the vocabulary, by training ``round``."""
+    """Store each document's packed ``ids``, which close with an id beyond the vocabulary, by training ``phase``."""
     spark, end_id = documents.sparkSession, encoder.tokenizer.get_vocab_size()
     shared = share(spark, encoder)
 
@@ -69,8 +69,8 @@ def tokenize(documents: DataFrame, held_out: Column, encoder: SubwordEncoder) ->
     texts = texts_of(documents, text_hash(), held_out.alias("held_out"))
     encoded = texts.mapInArrow(encode, f"{_DOCUMENT}, n_subwords long, ids binary")
     lot = (F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1 << 48)) + 1) / (1 << 48)
-    encoded, folder = encoded.withColumn("round", F.ceil(F.log(float(_GROWTH), lot))), scratch_folder(spark, "subwords")
-    encoded.write.parquet(folder, partitionBy="round")
+    encoded, folder = encoded.withColumn("phase", F.ceil(F.log(float(_GROWTH), lot))), scratch_folder(spark, "subwords")
+    encoded.write.parquet(folder, partitionBy="phase")
     return spark.read.schema(encoded.schema).parquet(folder)
 
 
@@ -83,9 +83,9 @@ def train_model(tokenized: DataFrame, encoder: SubwordEncoder, shape: Architectu
         yield _vector_rows(sum((np.bincount(ids, minlength=size) for ids, _ in _id_batches(batches)), np.zeros(size)))
 
     model = AttentionModel(_summed_vector(tokenized, count, size), ends_word, shape)
-    for number, tokens in sorted(tokenized.groupBy("round").sum("n_subwords").collect()):
-        texts = tokenized.where(F.col("round") == number).coalesce(tokens // _TASK_TOKENS + 1)
-        _train_round(model, texts, tokens)
+    for number, tokens in sorted(tokenized.groupBy("phase").sum("n_subwords").collect()):
+        texts = tokenized.where(F.col("phase") == number).coalesce(tokens // _TASK_TOKENS + 1)
+        _train_phase(model, texts, tokens)
     return model
 
 
@@ -98,10 +98,10 @@ def model_scores(tokenized: DataFrame, model: AttentionModel) -> DataFrame:
             scores = shared.value.log10_scores(*_unpacked(batch))
             yield batch.drop_columns("ids").append_column("score", pa.array(scores))
 
-    return tokenized.drop("round").mapInArrow(score, f"{_DOCUMENT}, n_subwords long, score double")
+    return tokenized.drop("phase").mapInArrow(score, f"{_DOCUMENT}, n_subwords long, score double")
 
 
-def _train_round(model: AttentionModel, texts: DataFrame, tokens: int) -> None:
+def _train_phase(model: AttentionModel, texts: DataFrame, tokens: int) -> None:
     """Move the model by the mean of the tasks' changes, and of their steps, weighted by their share of ``tokens``."""
     shared = share(texts.sparkSession, model)
 

@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule(
 
     ``shard_pages`` is about how many pages one task holds at a time. A null or empty ``html`` gives no blocks,
     and pages of any length are read whole. Pages without a host in their ``url`` count as one host. Repeated
-    rows are each reported and count as pages, null ids are carried along, and an empty table gives no rows.
+    rows are each reported and count as pages, null ids are carried along, other columns are ignored, and an
+    empty table gives no rows. Of two equally good runs of text, the first is taken for the article.
     """
     shards = _parsed_shards(pages, shard_pages).repartition(*_SHARD).groupBy(*_SHARD)
     nothing = np.zeros(0, np.int64)

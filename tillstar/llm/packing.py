@@ -31,8 +31,8 @@ def write_buckets(
 
     A document's ids, followed by ``end_id``, are cut into as many pieces of ``max_length`` as fit and then
     into ever shorter powers of two, so texts of any length are kept whole. A null or empty text is one piece
-    that holds ``end_id``. Repeated rows are each packed, null ids are carried along, and an empty table
-    gives no pieces.
+    that holds ``end_id``. Repeated rows are each packed, null ids are carried along, other columns are
+    ignored, and an empty table gives no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")

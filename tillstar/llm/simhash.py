@@ -33,14 +33,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest
     ``doc_id`` reachable through links. Null and empty texts have fingerprint zero and link like any other.
     Texts of any length are read whole. Repeated rows are each reported and counted. A null id names a
-    component only if it has no other id. An empty table gives no rows.
+    component only if it has no other id. Other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     return grouped.selectExpr("doc_id", "fingerprint", "keeper.doc_id AS component_id", "group_size")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one row of each component of ``near_duplicate_groups``: that with the smallest ``doc_id``."""
+    """Keep one row of each component of ``near_duplicate_groups``: that with the smallest ``doc_id``, whole."""
     kept = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash")
     return apply_verdicts(documents, _grouped(documents, shingle_words, max_distance).withColumn("kept", kept))
 

@@ -21,6 +21,7 @@ from tillstar.llm.tasks import bytes_of
 BATCH_BYTES = 8 << 20
 
 _BYTES_PER_CALL = 4096
+_LONGEST_CACHED_WORD = 48
 _ID_LISTS = pa.list_(pa.uint32())
 _SEPARATOR = "\x01"
 _PROBE = " It's  a\tprobe,\n\nof 12 Words.\r\nOr\x0bso\x0c! Unpronounceably, "
@@ -96,7 +97,8 @@ class SubwordEncoder:
 
         uses = np.bincount(codes.to_numpy(), minlength=len(word_ids))
         uses[:known] += self._uses
-        kept = np.argsort(-uses, kind="stable")[: self._cached_words]
+        short = np.flatnonzero(np.diff(bytes_of(coded.dictionary)[1]) <= _LONGEST_CACHED_WORD)
+        kept = short[np.argsort(-uses[short], kind="stable")[: self._cached_words]]
         self._words, self._word_ids, self._uses = coded.dictionary.take(kept), word_ids.take(kept), uses[kept]
         return word_ids.take(codes)
 

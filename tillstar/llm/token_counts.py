@@ -84,7 +84,8 @@ class TokenLedger:
 
         Null and empty texts are documents of no tokens, and texts of any length are counted whole. Rows
         with one id count once, as the one with the most tokens, then bytes, then greatest source and language.
-        Rows with a null id each count and can never be revised. An empty batch records only its id.
+        Rows with a null id each count and can never be revised. Other columns are ignored, and an empty batch
+        records only its id.
         """
         state = self._state()
         if batch_id in state["batches"]:
