@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences: identify, deduplicate twice, decontaminate and pack.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return rows of their input unchanged, whatever further columns it has. An empty input gives an empty output.
+return rows of their input unchanged, whatever further columns it has. Texts of any length are read whole, a null
+id or label is no reason to drop a row, and an empty input gives an empty output. Repeated rows share their fate,
+except that deduplication leaves one of them.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from tillstar.llm.inputs import read_corpus
 from tillstar.llm.language_id import keep_identified, learn_languages
 from tillstar.llm.queries import pack_and_list
 from tillstar.llm.simhash import drop_near_duplicates
+from tillstar.session import build_session
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.table import Table
 
@@ -22,7 +28,7 @@ from tillstar.sources.table import Table
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages and keep texts in one of them. Null texts and those without a letter go.
 
-    A null ``lang`` does not matter, unless no document has a label: then nothing can be identified.
+    If no document has a label, nothing can be identified and all go.
     """
     return keep_identified(docs, learn_languages(docs))
 
@@ -42,9 +48,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return drop_contaminated(docs, split_items(read_corpus(spark, sf_dir, "benchmark")))
 
 
-def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the pieces that every row is cut into, with the ``folder`` from which ``read_sequences`` gets their ids."""
-    folder = scratch_folder(spark, "buckets")
+    folder = f"{work_dir}/buckets/{uuid.uuid4().hex}" if work_dir else scratch_folder(spark, "buckets")
     return pack_and_list(docs, folder).withColumn("folder", F.lit(folder))
 
 
@@ -60,14 +66,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents of a data folder, storing each result as Parquet for the next.
 
-    The results go to ``work_dir``, or else to a new scratch folder. Run with the same ``work_dir`` again,
-    the pipeline continues after the last stage that finished.
+    The results and the packed ids go to ``work_dir``, or else to a new scratch folder. Run with the same
+    ``work_dir`` again, the pipeline continues after the last stage that finished.
     """
     work_dir = work_dir or scratch_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = Table(spark, f"{work_dir}/{name}")
         if not result.exists():
-            result.replace(stage(spark, docs, sf_dir))
+            options = {"work_dir": work_dir} if stage is packed else {}
+            result.replace(stage(spark, docs, sf_dir, **options))
         docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="where the stages keep their results")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.work_dir).groupBy("folder", "length").count().show(truncate=False)
