@@ -1,7 +1,7 @@
 """Reading the input tables of a data folder by name.
 
 A table there is one that a load has stored as ``<table>``, a rate list ``<table>.csv``, or ``<table>.parquet``.
-So every query also runs on the raw layer that the loaders keep.
+So every batch query also runs on the raw layer that the loaders keep.
 """
 
 from __future__ import annotations
