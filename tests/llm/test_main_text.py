@@ -28,6 +28,8 @@ LONE_PAGES = {
     "<div class=x><h1>a</h1><p>short story</div><div class=y><p>a rather long comment</div>": ["a", "short story"],
     "<div><h1>a</h1></div><section><p>first part</section><section><p>end</section><p>no": ["a", "first part", "end"],
     "<div><h1>a</h1>loose<br>text</div><div><p>a comment</div>": ["a", "loose text"],
+    "<div><h1>a</h1><p>the story</div><article><h2>no</h2><p>a teaser</article>": ["a", "the story"],
+    "<a name=top><section id=related-work><pre>x <i class=comment># y</i></pre></section>": ["x # y"],
     "<div class=sidebar-layout><p>no<article>yes</article></div>": ["yes"],
     "<main><p>yes</p><section id='comments'><article><p>no</p></article></section></main>": ["yes"],
     "<form><div class='has-sidebar'><article>yes<form><h2>no</h2></form></article></div></form>": ["yes"],

@@ -89,7 +89,7 @@ def page_blocks(html: str) -> list[Block]:
         if closing:
             reader.close(tag.lower())
         elif tag:
-            reader.open(tag.lower(), attributes)
+            reader.open(tag.lower(), attributes.lower())
         if text:
             reader.add_text(text)
     reader.end_block()
@@ -116,11 +116,12 @@ class _Reader:
             self.end_block()
             while (last := self._stack[-1].block_tag) == "p" or tag in _ENDED_BY.get(last, ()):
                 self.close(last)
-        if tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
+        if tag in _VOID_TAGS or tag == "svg" and attributes[-1:] == "/" or tag == "a" and "href" not in attributes:
             return
         parent = self._stack[-1]
         if inline:
-            muted = tag in _CHROME_TAGS or tag != "a" and attributes and _declared_zone(tag, attributes) == CHROME
+            # In a listing, classes such as "comment" only color the code.
+            muted = tag != "a" and parent.block_tag != "pre" and _declared_zone(tag, attributes) == CHROME
             element = _Element(tag, CHROME if muted else parent.zone, *parent[2:])
         else:
             element = self._block_element(tag, attributes, parent)
@@ -177,7 +178,7 @@ def _zones(tag: str, attributes: str, parent: _Element) -> tuple[int, int]:
     """The ``zone`` and ``outer_zone`` of a block element."""
     declared = _declared_zone(tag, attributes)
     if declared == CHROME:
-        may_hold_content = tag == "form" or parent.zone > UNMARKED and "header" in f"{tag} {attributes}".lower()
+        may_hold_content = tag == "form" or parent.zone > UNMARKED and "header" in f"{tag} {attributes}"
         return CHROME, parent.outer_zone if may_hold_content and (tag != "form" or parent.zone < MAIN) else CHROME
     if declared > UNMARKED:
         # An article inside an article is by convention a comment on it.
@@ -194,8 +195,10 @@ def _declared_zone(tag: str, attributes: str) -> int:
     zone = {"article": ARTICLE, "main": MAIN}.get(tag, UNMARKED)
     if not attributes or tag in ("html", "body"):
         return zone
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # The id of a heading or section is often made from its wording, as in "related-work".
+    is_slug = (tag in HEADINGS or tag == "section") and not values.get("id", "").isalpha()
+    names = f"{values.get('class', '')} {'' if is_slug else values.get('id', '')}".split()
     words = re.findall("[a-z]+", " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden or values.get("role") in _CHROME_ROLES or tag != "main" and not _CHROME_WORDS.isdisjoint(words):

@@ -25,16 +25,21 @@ def main_blocks(blocks: list[Block], coverage: list[Coverage]) -> list[str]:
     if not content:
         return []
     common, universal, own_share = zip(*coverage)
-    zone = max(block.zone for block in content.values())
-    own_text = {number: len(block.text) * own_share[number] for number, block in content.items() if block.zone == zone}
+    own_text = {number: len(block.text) * own_share[number] for number, block in content.items()}
 
     # A headline that is repeated much more than the page's best text names the site, not the article.
-    least_share = own_share[max(own_text, key=own_text.get)] / 2
+    least_share = own_share[max(content, key=lambda number: (blocks[number].zone, own_text[number]))] / 2
     headlines = (number for number, block in content.items() if block.tag == "h1" and block.zone >= UNMARKED)
     titles = {number for number in headlines if own_share[number] >= least_share}
 
+    # The likeliest zone counts alone, unless the title stands beside paragraphs of the page's own in another.
+    titled = {tuple(blocks[number].container) for number in titles}
+    beside_title = [b for n, b in content.items() if b.tag == "p" and not common[n] and tuple(b.container) in titled]
+    zone = max(block.zone for block in beside_title or content.values())
+    own_text = {number: size for number, size in own_text.items() if blocks[number].zone >= zone}
+
     body, run = _main_run(blocks, own_text, titles)
-    paragraphs = {n for n in run if blocks[n].family == body or zone == ARTICLE and blocks[n].tag in PROSE_TAGS}
+    paragraphs = {number for number in run if blocks[number].family == body or _is_declared_prose(blocks[number])}
 
     # Where the template resumes after the last paragraph, a smaller remainder is no longer the article.
     last_paragraph = max(paragraphs)
@@ -69,6 +74,9 @@ def _holds_most(part: list[int], whole: list[int], own_text: dict[int, float]) -
     return 2 * sum(map(own_text.get, part)) >= sum(map(own_text.get, whole))
 
 
+def _is_declared_prose(block: Block) -> bool:
+    return block.zone == ARTICLE and block.tag in PROSE_TAGS
+
+
 def _is_furniture(block: Block) -> bool:
-    is_paragraph = block.zone == ARTICLE and block.tag in PROSE_TAGS and block.tag != "li"
-    return block.zone == CHROME or block.link_share > 0.5 and not is_paragraph
+    return block.zone == CHROME or block.link_share > 0.5 and (block.tag == "li" or not _is_declared_prose(block))
