@@ -2,7 +2,9 @@
 
 import gzip
 import os
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -15,6 +17,7 @@ from tillstar.ingest.landing import EVENTS, IP_LOCATIONS, PRODUCTS, numbered_lin
 from tillstar.plans.checked_load import load_and_check
 from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Table
+from tillstar.streaming import runner
 from tillstar.streaming.raw_layer import load_arrivals
 
 
@@ -179,6 +182,27 @@ def test_names_that_spark_hides_load_like_any_other(spark, landing, raw):
     assert first_column(spark, raw, EVENTS) == sorted(names)
 
 
+def test_a_running_watch_picks_up_a_hidden_file(spark, landing, raw, monkeypatch):
+    def wait_for(events):
+        deadline = time.monotonic() + 120
+        while not (Table(spark, f"{raw}/file_log").exists() and first_column(spark, raw, EVENTS) == events):
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    monkeypatch.setattr(runner, "_POLL_SECONDS", 1)
+    folder = land(landing, {"raw/event/a.jsonl.gz": ['{"event_id": "a"}']})
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        watching = pool.submit(load_arrivals, spark, folder, raw, every="1 second")
+        try:
+            wait_for(["a"])
+            land(landing.with_name("upload"), {"b.jsonl.gz": ['{"event_id": "b"}']})
+            landing.with_name("upload").rename(landing / "raw/event/_resent")
+            wait_for(["a", "b"])
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+
+
 def test_loader_and_quarantine_agree_on_byte_order_marks(spark, landing, raw):
     files = {
         "raw/event/a.jsonl.gz": ['\ufeff{"event_id": "opening"}', '\ufeff{"event_id": "inside"}'],
