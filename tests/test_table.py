@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 from tillstar.sources import schemas
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.journal import Journal
@@ -131,3 +131,11 @@ def test_a_rate_that_is_no_number_is_null(spark, tmp_path):
     (tmp_path / "rates.csv").write_text("currency_code,exchange_rate_to_usd\nVND,0.000039001\nXXX,n/a\n")
     rates = read_rate_list(spark, str(tmp_path / "rates.csv"), schemas.FLAT_RATE)
     assert_same_rows(rates, [("VND", Decimal("0.000039001")), ("XXX", None)])
+
+
+def test_a_balanced_write_splits_a_large_partition_and_gathers_a_small_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="month")
+    rows = spark.range(80_000, numPartitions=8).selectExpr("id", "if(id % 1000 = 0, 'quiet', 'busy') AS month")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        table.replace(table.balanced(rows))
+    assert [len(list(tmp_path.glob(f"data/*/month={month}/*.parquet"))) for month in ("quiet", "busy")] == [1, 8]

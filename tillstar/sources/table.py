@@ -149,7 +149,10 @@ class Table:
         return self.replace(self.balanced(self.read()))
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """Deal out rows so that writing them gives evenly sized files, not one per task and partition."""
+        """Deal out rows so that writing them gives evenly sized files, not one per task and partition.
+
+        Adaptive execution cuts a large partition into as many tasks as its size calls for.
+        """
         return rows.hint("rebalance", *filter(None, [self._partition_by]))
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
