@@ -27,7 +27,7 @@ from tillstar.llm.tasks import bounded_batches, bytes_of, readable, share, texts
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 class ContextTree:

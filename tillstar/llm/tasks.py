@@ -30,6 +30,8 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: i
     for batch in batches:
         for rows in portions(bytes_of(batch[column])[1], max_bytes):
             yield batch[rows]
+    # Spark reuses the worker, whose next task may need this memory for NumPy instead of Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
