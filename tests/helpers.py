@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -59,8 +60,8 @@ def records(result):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(statement).to_arrow_table()
 
 
