@@ -2,7 +2,7 @@
 
 Without labels, ``detect_robots`` relies on nearly all devices being people. It learns what is usual from
 quantiles, which a few robots cannot move however busy they are. Loud robots stand out by volume, and quiet
-ones by keeping time too well or by ordering without looking. Where reviewers have judged some devices,
+ones by keeping time too well or by ordering without looking. Where some devices have been labelled by hand,
 ``learn_from_reviews`` fits a classifier to the same measures.
 """
 
