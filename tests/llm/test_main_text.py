@@ -37,6 +37,8 @@ LONE_PAGES = {
     "<div class='cookie-notice'>no</div><h1>title</h1><div class='entry-content'>yes</div>no": ["title", "yes"],
     "</div></b><table><tr><td>one<td>two<tr><td><b>three</table>four": ["one", "two", "three", "four"],
     "<div>" * 20_000 + prose(0, 50_000): [prose(0, 50_000)],
+    f"<p>&#{'1' * 5000}; &#{'0' * 5000}65;": ["\N{REPLACEMENT CHARACTER} A"],
+    "<script>'</scripts>no'</script ><p>yes<script>" + "</script " * 200_000: ["yes"],
     "": [],
     None: [],
 }

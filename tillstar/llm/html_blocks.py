@@ -42,13 +42,16 @@ _DESCRIPTIVE_NAME = re.compile(r"^(tag|category)-|\b(has|no|with|without)-|-(fre
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|template|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+           | (script|style|title|textarea|template|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
            | [!?][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses to convert thousands of digits, and eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Block(NamedTuple):
     """Text between block boundaries. Blocks with equal tags and attributes under one parent share a ``family``.
@@ -83,7 +86,7 @@ def page_blocks(html: str) -> list[Block]:
     Scripts, styles, comments and the title give none. Missing and stray end tags are tolerated.
     """
     reader = _Reader()
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.add_text(parts[0].lstrip("\ufeff"))
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
