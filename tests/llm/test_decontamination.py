@@ -3,11 +3,14 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, records
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows
@@ -15,7 +18,7 @@ from tillstar.llm import queries
 from tillstar.llm.arrays import mix
 from tillstar.llm.bm25 import K1, B, InvertedIndex
 from tillstar.llm.decontamination import drop_contaminated, find_leaks, split_items
-from tillstar.llm.words import hash_words
+from tillstar.llm.words import canonical, hash_words
 from tillstar.sources.inputs import literal_rows
 
 ITEMS = "item_id long, question string, answer string"
@@ -129,3 +132,26 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents):
     assert_same_rows(drop_contaminated(odd_documents, items), clean)
     assert drop_contaminated(odd_documents, items.limit(0)).count() == len(ODD_DOCUMENTS)
     assert find_leaks(no_documents, items).isEmpty()
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text(st.characters(max_codepoint=0x3FF, exclude_characters="\xad") | st.sampled_from("ﬁＡ漢"))))
+def test_canonical_form_of_a_batch_is_that_of_each_text(texts):
+    expected = [unicodedata.normalize("NFKC", text) for text in texts]
+    assert canonical(pa.array(["ﬁrst, skipped", *texts])[1:]).to_pylist() == expected
+
+
+def test_typesetting_and_unspaced_scripts_hide_no_item(spark):
+    asked, answered = "村里最老的木桥是由谁在哪一年修建的？", "是一位姓林的木匠在三百年前修建的。"
+    office = "What is the official name of the fifth office in the café district? The first floor office."
+    items = split_items(literal_rows(spark, [(1, asked + answered), (2, office)], "item_id long, text string"))
+    rows = [
+        f"今天的题目是{asked}{answered}谢谢大家",
+        f"请问{asked[:-1]}呢",
+        unicodedata.normalize("NFD", office).replace("fi", "ﬁ").replace("fl", "ﬂ"),
+        office.replace("ff", "f\xadf").replace("th", "t\u200bh"),
+        "村里的木匠今年修建了一座新桥，大家都很高兴。",
+    ]
+    both = "question_and_answer"
+    found = find_leaks(documents(spark, rows), items).select("doc_id", "item_id", "leaked")
+    assert_same_rows(found, [(0, 1, both), (1, 1, "question"), (2, 2, both), (3, 2, both)])

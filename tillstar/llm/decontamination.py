@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillstar.llm.arrays import portions, ranges
 from tillstar.llm.bm25 import InvertedIndex
 from tillstar.llm.tasks import bytes_of, readable, share, texts_of
-from tillstar.llm.words import Passages, hash_words
+from tillstar.llm.words import Passages, canonical, hash_words
 from tillstar.sources.scratch import materialize
 
 _BATCH_BYTES = 2 << 20
@@ -39,7 +39,7 @@ _LEAKS = pa.list_(pa.struct(_LEAK))
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a document counts as containing an item. Case, punctuation and spacing are ignored.
+    """When a document counts as containing an item. Case, punctuation, spacing and Unicode form are ignored.
 
     A word of the item is *matched* if it lies in a run of ``run_words`` words that the document has too.
     The question or the answer has leaked if ``part_share`` of its words are matched, provided that the item
@@ -61,7 +61,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     several sentences. A single sentence has an empty answer.
     """
     text = readable("text")
-    endings = (r"\banswer\s*:", r"\?\s", r"[.!]\s")
+    endings = (r"\banswer\s*:", r"(?:\?\s|？)", r"(?:[.!]\s|[。！])")
     cuts = (F.nullif(F.regexp_extract(text, rf"(?is)^(.*{ending})\s*\S", 1), F.lit("")) for ending in endings)
     asked = benchmark.select("item_id", text, F.coalesce(*cuts, text).alias("question"))
     return asked.selectExpr("item_id", "question", "substring(text, length(question) + 1) AS answer")
@@ -126,8 +126,8 @@ class _LeakFinder:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
-        self._question_words = np.diff(hash_words(items["question"].combine_chunks()).offsets)
-        words = hash_words(items["text"].combine_chunks())
+        self._question_words = np.diff(hash_words(canonical(items["question"].combine_chunks())).offsets)
+        words = hash_words(canonical(items["text"].combine_chunks()))
         self._offsets, self._runs = words.offsets, words.ngrams(rule.run_words)
 
         lengths = np.diff(words.offsets)
@@ -141,7 +141,7 @@ class _LeakFinder:
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """Query every passage of the texts, and verify each item against all passages that retrieved it."""
-        words = hash_words(texts)
+        words = hash_words(canonical(texts))
         passages = Passages.covering(words, self._rule.passage_words)
         queries = passages.terms(*self._index.vocabulary.find(words.ngrams(2)), size=2)
         retrieved = defaultdict(dict)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,9 @@ from tillstar.llm.tasks import bytes_of
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# The soft hyphen, zero-width spaces and joiners, direction marks and the byte-order mark.
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u202a-\u202e\u2060\ufeff]")
+
 
 class Words(NamedTuple):
     """A 64-bit hash per word, and the offsets of the texts among them."""
@@ -32,12 +37,25 @@ class Words(NamedTuple):
         return grams
 
 
+def canonical(texts: pa.Array) -> pa.Array:
+    """Texts in NFKC and without invisible characters, so that typesetting does not change their words."""
+    data, offsets = bytes_of(texts)
+    # ASCII and U+00C0-00FF are canonical already, so only texts with another leading byte are decoded.
+    others = np.flatnonzero((data >= 0xC2) & (data != 0xC3))
+    affected = pa.array(np.diff(np.searchsorted(others, offsets)) > 0)
+    rewritten = [unicodedata.normalize("NFKC", _INVISIBLE.sub("", text)) for text in texts.filter(affected).to_pylist()]
+    return pc.replace_with_mask(texts, affected, pa.array(rewritten, texts.type)) if rewritten else texts
+
+
 def hash_words(texts: pa.Array) -> Words:
-    """Split texts at white space and punctuation, and hash each word regardless of case."""
+    """Split texts at white space and punctuation, and hash each word regardless of case.
+
+    Chinese and Japanese are written without spaces, so every ideograph (U+4000-9FFF) also starts a word.
+    """
     data, offsets = bytes_of(pc.utf8_lower(texts))
     inside = _is_word_byte(data)
     joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[1:-1] = inside[1:] & inside[:-1] & ((data[1:] < 0xE4) | (data[1:] > 0xE9))
     joined[offsets] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
