@@ -16,6 +16,10 @@ UNSEEN_WORDINGS = {
     "This program is released under the GNU Affero General Public License.": ["AGPL"],
     "Photo by A. Nonymous, licensed under CC BY-SA 2.0": ["CC-BY-SA"],
     "Our articles are published under CC BY 4.0.": ["CC-BY"],
+    "These notes are shared under CC BY-NC 4.0.": ["CC-BY-NC"],
+    "These notes are shared under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"],
+    "Shared under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License.": ["CC-BY-NC-ND"],
+    "Name: widget\nVersion: 1.2\nLicense: MIT": ["MIT"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
     "Copyright 2031 Example Ltd. ALL RIGHTS RESERVED.": ["proprietary"],
     "(c) Example. All rights reserved. Licensed under the MIT License.": ["MIT", "proprietary"],

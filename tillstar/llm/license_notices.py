@@ -28,6 +28,7 @@ FAMILIES = {
     "MIT": Family(
         ("MIT License", "MIT Licence", "Expat License"),
         (
+            "License: MIT",
             "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         ),
@@ -43,6 +44,7 @@ FAMILIES = {
     "ISC": Family(
         ("ISC License",),
         (
+            "License: ISC",
             "SPDX-License-Identifier: ISC",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
         ),
@@ -58,6 +60,10 @@ FAMILIES = {
     "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike", "Attribution-Share Alike"),
     "CC-BY-NC": _creative_commons("BY-NC", "Attribution-NonCommercial", "Attribution-Non Commercial"),
     "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "CC-BY-NC-SA": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND": _creative_commons(
+        "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"
+    ),
     "public-domain": Family(
         ("CC0", "Creative Commons Zero", "Unlicense"),
         ("released into the public domain", "dedicated to the public domain", "This work is in the public domain"),
