@@ -94,3 +94,13 @@ def test_collisions_and_damage_are_noticed(spark, tmp_path, monkeypatch):
             store.add("second", made.where("record_id = 2"))
     with pytest.raises(Exception, match="missing or damaged payload"):
         store.restore().collect()
+
+
+def test_records_that_change_between_reads_are_not_committed(spark, tmp_path):
+    made = warc.response_records(pages(spark, [(1, "a", "one"), (2, "b", "two")]), CAPTURED)
+    changing = made.withColumn("payload", F.expr("payload || binary(string(current_timestamp()))"))
+    store = Archive(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="changed while"):
+        store.add("crawl", changing)
+    assert store.headers().isEmpty()
+    assert_same_rows(store.add("crawl", made).restore(), made)

@@ -46,6 +46,8 @@ class Archive:
 
         A payload whose digest occurs nowhere else is written as it is read. The others are compared byte for
         byte with their supposed copies, new or stored; if any differ, ``DigestCollision`` is raised.
+        Records are read three times rather than copied. If they change meanwhile, so that a header is left
+        without exactly one payload, ``RuntimeError`` is raised and the archive stays as it was.
         """
         state = {"batches": [], "headers": [], "payloads": [], **self._journal.latest()}
         if batch_id in state["batches"]:
@@ -63,6 +65,9 @@ class Archive:
             self._write_compared(payloads.join(repeated, "digest", "semi"), repeated),
             self._write("payloads", payloads.join(repeated, "digest", "anti")),
         ]
+        kept = self._read("payloads", state["payloads"] + folders).selectExpr("digest", "true")
+        if not new.union(kept).groupBy("digest").agg(F.expr("count_if(stored) AS held")).where("held <> 1").isEmpty():
+            raise RuntimeError(f"the records of batch {batch_id!r} changed while they were being archived")
         added = {"batches": [batch_id], "headers": [headers], "payloads": folders}
         self._journal.record({name: state[name] + added[name] for name in added})
         return self
