@@ -67,15 +67,15 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the documents of a data folder, storing each result as Parquet for the next.
 
     The results and the packed ids go to ``work_dir``, or else to a new scratch folder. Run with the same
-    ``work_dir`` again, the pipeline continues after the last stage that finished.
+    two folders again, the pipeline continues after the last stage that finished; another data folder starts anew.
     """
     work_dir = work_dir or scratch_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = Table(spark, f"{work_dir}/{name}")
-        if not result.exists():
+        if result.progress().get("data_dir") != sf_dir:
             options = {"work_dir": work_dir} if stage is packed else {}
-            result.replace(stage(spark, docs, sf_dir, **options))
+            result.replace(stage(spark, docs, sf_dir, **options), data_dir=sf_dir)
         docs = result.read()
     return docs
 
