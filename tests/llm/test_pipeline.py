@@ -46,3 +46,11 @@ def test_stages_take_odd_rows_and_empty_tables(spark, data_folder, request, tabl
         docs = materialize(stage(spark, docs, data_folder), "stage")
     survivors = [4, 5, 6, 7, 8, None, None, 2**63 - 1] if table == "odd_documents" else []
     assert_same_rows(docs.where("start = 0").select("doc_id"), [(doc_id,) for doc_id in survivors])
+
+
+def test_a_work_folder_does_not_answer_for_another_data_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, sf_dir: docs)])
+    for name in ("first", "second"):
+        rows, folder = documents(spark, [prose(name)]), str(tmp_path / name)
+        rows.write.parquet(input_path(folder, "documents"))
+        assert_same_rows(corpus_pipeline.run(spark, folder, str(tmp_path / "work")), rows)
