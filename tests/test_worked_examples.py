@@ -167,6 +167,23 @@ EXPECTED = {
         (kind, name, "ann", 2, 2)
         for kind, name in (("customer", "ann"), ("customer", "bob"), ("device", "d1"), ("device", "d2"))
     ],
+    "profile_raw_event": [(10, 0, 0, 0, 6, 6, 0, 0, 7, 6, 9, 5, 3, 2, 1, 3)],
+    "profile_raw_ip_location": [(3, 0, 0, 0, 0, 0, 2, 2, 2, 1, 2)],
+    "profile_raw_product": [(1, 0, 0, 1, 1, 1, 1, 1, 0, 0)],
+    "approx_profile_raw_event": [
+        ("event_id", 10, 0, 9),
+        ("collection", 10, 0, 5),
+        ("time_stamp", 10, 0, 9),
+        ("ip", 10, 6, 3),
+        ("user_id_db", 10, 6, 2),
+        ("device_id", 10, 0, 2),
+        ("store_id", 10, 0, 2),
+        ("product_id", 10, 7, 1),
+        ("order_id", 10, 6, 3),
+        ("current_url", 10, 9, 1),
+    ],
+    "approx_active_devices": [("1", JAN, 1, 1, 1), ("1", date(2024, 1, 3), 1, 1, 1), ("2", date(2024, 2, 5), 1, 1, 1)],
+    "approx_order_value_percentiles": [("1", 2, 33.0, 1040.0, 1040.0)],
     "stream_cart_conversion": [("a1", "d1", "ring", "c1", 90, False)],
 }
 
