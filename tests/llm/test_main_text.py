@@ -81,6 +81,31 @@ def test_repeats_alone_reveal_a_template_however_the_host_is_sharded(spark, as_i
     assert_same_rows(found, [(number, url, paragraphs) for number, (url, _, paragraphs) in site])
 
 
+@pytest.mark.parametrize("shard_pages", [256, 16])
+def test_a_dozen_templates_under_one_host_are_each_removed(spark, as_if_large, shard_pages):
+    site = list(enumerate(page for section in range(12) for page in unmarked_site(f"section {section}", 20)))
+    rows = [(number, f"https://hot.example/{number}", page) for number, (_, page, _) in site]
+    found = extract_main_text(pages(spark, rows), shard_pages=shard_pages)
+    assert_same_rows(found.drop("url"), [(number, paragraphs) for number, (_, _, paragraphs) in site])
+
+
+def test_three_pages_of_a_large_host_make_a_notice_common_but_not_a_copied_article(spark):
+    notice, copied = f"<center>{prose('notice', 20)}</center>", [prose("start", 40), prose("sub", 8), prose("end", 40)]
+    site = [(f"<p>{prose(number, 60)}</p>{notice * (number < 3)}", [prose(number, 60)]) for number in range(100)]
+    site += [("<p>{}</p><h2>{}</h2><p>{}</p>".format(*copied), copied)] * 3
+    rows = [(number, f"//a.example/{number}", page) for number, (page, _) in enumerate(site)]
+    found = extract_main_text(pages(spark, rows), shard_pages=8)
+    assert_same_rows(found.drop("url"), [(number, blocks) for number, (_, blocks) in enumerate(site)])
+
+
+def test_an_advert_does_not_take_the_line_that_it_quotes(spark):
+    lines = [prose(f"advert {number}", 12) for number in range(2)]
+    articles = [[prose(number, 60), *lines[: number == 0]] for number in range(40)]
+    site = (f"<div>{lines[n % 2]}</div><article><p>{'<p>'.join(own)}</article>" for n, own in enumerate(articles))
+    found = extract_main_text(pages(spark, [(n, f"//a.example/{n}", page) for n, page in enumerate(site)]))
+    assert_same_rows(found.drop("url"), list(enumerate(articles)))
+
+
 def test_an_article_under_several_addresses_is_no_boilerplate(spark):
     rows, expected = [], []
     for number in range(10):

@@ -1,14 +1,18 @@
 """Main text of web pages: what remains when the substrings that a host repeats across its pages are removed.
 
 A host may hold a third of the crawl, so its pages are dealt into shards, and the result does not depend on
-how. A substring on a given share of the host's pages is on that share of at least one shard's pages. So:
+how. It may also have any number of templates, so no share of all its pages is asked of a repeat:
 
-1. each shard builds a suffix array over its pages' concatenated token streams and nominates its repeats;
-2. every shard counts the pages with each of its host's nominees, which gives exact counts for the host;
-3. each page drops the blocks that widespread repeats cover, and keeps the unique runs around its article.
+1. every substring outside the paragraphs of an ``<article>`` is counted over the whole host, and the counts
+   return by substring to the shards that have it;
+2. a page's template is named by the heaviest repeat around its article, and the host is one more template;
+3. each shard builds a suffix array over each template's pages, paragraphs included, and nominates its repeats;
+4. every shard counts the pages with each of its templates' nominees, which gives exact counts per template;
+5. each page drops the blocks that repeats cover, and keeps the unique runs around its article.
 
-Pages are parsed and shuffled once, compressed; the three steps read the same shuffle. A host's list of repeats
-does not grow with its pages: no more substrings can be on a tenth of them than ten average pages have tokens.
+Pages are parsed and shuffled once, compressed; all steps read the same shuffle. Shards nominate at three quarters
+of the required share, so of every substring that has it they report at least the last quarter. That bounds a
+template's nominees: no more substrings can be on a fortieth of its pages than forty average pages have tokens.
 
 Repetition alone cannot clean a host with one page or tell a reader's comment from the article, so markup
 that declares a part to be furniture or content is honored as well.
@@ -17,37 +21,45 @@ that declares a part to be furniture or content is honored as well.
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import Vocabulary, distinct, offsets_of, segment_sums
+from tillstar.llm.arrays import Vocabulary, distinct, offsets_of, ranges, segment_sums
 from tillstar.llm.html_blocks import Block, page_blocks
 from tillstar.llm.joins import key_table
 from tillstar.llm.suffix_array import repeated_substrings
 from tillstar.llm.tasks import readable
-from tillstar.llm.unique_runs import Coverage, main_blocks
+from tillstar.llm.unique_runs import Coverage, is_declared_prose, main_blocks
 from tillstar.llm.words import Words, hash_words
 from tillstar.operators.sizing import spread
 
 _SHARD = ["host", "shard"]
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FAN_OUT = 1024
+_REPEATS = ["substring", "pages"]
+_TEMPLATE_REPEATS = ["template", "template_pages", *_REPEATS]
+
+# Stands for a substring that is on every page, so its template is the whole host.
+_EVERY_PAGE = 0
 
 
 @dataclass(frozen=True)
 class BoilerplateRule:
     """Which repeats are boilerplate. Tokens are words, and a tag before each block.
 
-    A substring of ``min_tokens`` tokens is *common* if it is on ``min_pages`` pages and on ``common_share`` of
-    its host's pages. A block goes if common substrings cover half of it. Articles legitimately share lines and
-    passages, so their paragraphs go only if covered by *universal* substrings, which are on twice ``min_pages``
-    pages and on ``universal_share`` of them all, and only if other paragraphs remain.
+    A substring of ``min_tokens`` tokens is *common* if it is on ``min_pages`` pages of its host, however large
+    that is. A block goes if common substrings cover half of it. Articles legitimately share lines and passages,
+    so their paragraphs go only if covered by *universal* substrings, which are on twice ``min_pages`` pages and
+    on ``universal_share`` of the pages of the template or host, and only if other paragraphs remain. In choosing
+    between ``<article>`` elements, their text counts as repeated if universal or on ``common_share`` of the host.
     """
 
     min_tokens: int = 6
@@ -65,46 +77,51 @@ def extract_main_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule(
     empty table gives no rows. Of two equally good runs of text, the first is taken for the article.
     """
     shards = _parsed_shards(pages, shard_pages).repartition(*_SHARD).groupBy(*_SHARD)
-    nothing = np.zeros(0, np.int64)
-
-    def nominate(shard: pa.Table) -> pa.Table:
-        alone = shard["shards"][0].as_py() == 1
-        enough = max(np.floor(rule.common_share * len(shard)), rule.min_pages if alone else 1)
-        if len(shard) < enough:
-            return _of_host(shard, substring=nothing)
-        return _of_host(shard, substring=repeated_substrings(_Shard(shard).pages, rule.min_tokens, enough))
-
-    def count(shard: pa.Table, nominees: pa.Table) -> pa.Table:
-        if not len(shard) or not len(nominees):
-            return _of_host(shard, substring=nothing, pages=nothing)
-        tokens, substrings = _Shard(shard).pages, Vocabulary(_listed(nominees["substrings"]))
-        positions, numbers = substrings.find(tokens.ngrams(rule.min_tokens))
-        on_pages = distinct(numbers << 32 | np.searchsorted(tokens.offsets, positions, "right")) >> 32
-        return _of_host(shard, substring=substrings.hashes, pages=np.bincount(on_pages, minlength=len(substrings)))
-
-    def clean(shard: pa.Table, template: pa.Table) -> pa.Table:
-        parsed = _Shard(shard)
-        blocks = pa.array(map(main_blocks, parsed.blocks, parsed.coverage(template, rule)), pa.list_(pa.string()))
+
+    def count_all(shard: pa.Table) -> pa.Table:
+        parsed = _Shard(shard, rule)
+        grams = parsed.undeclared_substrings()
+        found = _page_counts(grams[grams != 0], grams, parsed.pages.offsets)
+        return _of_shard(shard, _REPEATS, [found, ([_EVERY_PAGE], [len(shard)])])
+
+    def nominate(shard: pa.Table, known: pa.Table) -> pa.Table:
+        parsed, found = _Shard(shard, rule), []
+        least = rule.min_pages if shard["shards"][0].as_py() == 1 else 1
+        for (template, size), members in parsed.templates(known).items():
+            if len(members) >= least:
+                share = rule.common_share if template == _EVERY_PAGE else rule.universal_share
+                tokens, enough = parsed.tokens_of(members), max(0.75 * share * len(members), least)
+                nominees = repeated_substrings(tokens, rule.min_tokens, enough)
+                found.append((template, size, *_page_counts(nominees, tokens.ngrams(rule.min_tokens), tokens.offsets)))
+        return _of_shard(shard, _TEMPLATE_REPEATS, found)
+
+    def count_nominees(shard: pa.Table, known: pa.Table) -> pa.Table:
+        parsed, lists, found = _Shard(shard, rule), _lists(known), []
+        for (template, size), members in parsed.templates(known).items():
+            if template in lists:
+                found.append((template, size, *parsed.page_counts(lists[template][0], template, members)))
+        return _of_shard(shard, _TEMPLATE_REPEATS, found)
+
+    def clean(shard: pa.Table, known: pa.Table) -> pa.Table:
+        parsed = _Shard(shard, rule)
+        blocks = pa.array(map(main_blocks, parsed.blocks, parsed.coverage(known)), pa.list_(pa.string()))
         return shard.select(["page_id", "url"]).append_column("blocks", blocks)
 
-    about_host = "host long, shards long, host_pages long"
-    nominated = shards.applyInArrow(nominate, f"{about_host}, substring long")
-    nominees = nominated.distinct().groupBy("host", "shards").agg(F.collect_list("substring").alias("substrings"))
-    counted = shards.cogroup(_for_each_shard(nominees)).applyInArrow(count, f"{about_host}, substring long, pages long")
-    templates = (
-        counted.groupBy("host", "shards", "host_pages", "substring")
-        .agg(F.sum("pages").alias("pages"))
-        .where(F.col("pages") >= F.greatest(F.lit(rule.min_pages), rule.common_share * F.col("host_pages")))
-        .groupBy("host", "shards", "host_pages")
-        .agg(F.collect_list(F.struct("substring", "pages")).alias("repeats"))
-        .selectExpr("host", "shards", "host_pages", "repeats.substring AS substrings", "repeats.pages AS pages")
+    repeats = (
+        shards.applyInArrow(count_all, _schema(_REPEATS))
+        .withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "substring")))
+        .where((F.col("pages") >= rule.min_pages) | (F.col("substring") == _EVERY_PAGE))
     )
-    with_templates = shards.cogroup(_for_each_shard(templates))
+    required = F.when(F.col("template") == _EVERY_PAGE, rule.common_share).otherwise(rule.universal_share)
+    nominated = shards.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(nominate, _schema(_TEMPLATE_REPEATS))
+    with_nominees = shards.cogroup(_for_each_shard(repeats, nominated, 1, required / 4))
+    counted = with_nominees.applyInArrow(count_nominees, _schema(_TEMPLATE_REPEATS)).where("pages > 0")
+    with_templates = shards.cogroup(_for_each_shard(repeats, counted, rule.min_pages, required))
     return with_templates.applyInArrow(clean, "page_id long, url string, blocks array<string>")
 
 
 def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
-    """Each page's compressed blocks, with its host and shard. ``host_pages`` is null if the host has one shard."""
+    """Each page's compressed blocks, with its host, its shard and the host's number of ``shards``."""
     host = F.xxhash64(F.lower(F.regexp_extract(readable("url"), _HOST, 1))).alias("host")
     pages = pages.select(F.col("page_id").cast("long"), "url", host, readable("html"))
     sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
@@ -122,57 +139,172 @@ def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
         parsed.join(large_hosts, "host", "left")
         .withColumn("shards", F.coalesce(F.ceil(F.col("host_pages") / shard_pages), F.lit(1)))
         .withColumn("shard", F.pmod("shard", "shards"))
+        .drop("host_pages")
+    )
+
+
+def _for_each_shard(repeats: DataFrame, counts: DataFrame, min_pages: int, share: Column) -> GroupedData:
+    """Each shard's ``repeats``, and a list for each of its templates of the substrings whose ``counts`` suffice.
+
+    Lists are copied in two steps, which keeps one task from making them all.
+    """
+    template = ["host", "shards", "template"]
+    lists = (
+        counts.groupBy(*template, "template_pages", "substring")
+        .agg(F.sum("pages").alias("pages"))
+        .where(F.col("pages") >= F.greatest(F.lit(min_pages), share * F.col("template_pages")))
+        .groupBy(*template)
+        .agg(F.collect_list(F.struct(*_REPEATS)).alias("listed"))
+        .selectExpr("host AS owner", "template", "listed", f"explode(sequence(0L, shards DIV {_FAN_OUT})) AS span")
     )
+    # Plain equality would push a filter for nulls into the repeats, and Spark would count them anew.
+    has_template = F.expr(f"host <=> owner AND substring <=> template AND shard DIV {_FAN_OUT} <=> span")
+    return repeats.join(lists, has_template, "left").drop("owner", "span").groupBy(*_SHARD)
+
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{name} long" for name in [*_SHARD, "shards", *names])
+
 
+def _of_shard(shard: pa.Table, names: list[str], parts: list[tuple]) -> pa.Table:
+    """The parts' columns end to end, each row led by the shard's ``host``, ``shard`` and ``shards``."""
+    filled = [np.broadcast_arrays(*(np.asarray(column, np.uint64) for column in part)) for part in parts]
+    columns = np.hstack([np.zeros((len(names), 0), np.uint64), *filled]).view(np.int64)
+    facts = {name: pa.repeat(shard[name][0], columns.shape[1]) for name in [*_SHARD, "shards"]}
+    return pa.table({**facts, **dict(zip(names, columns))})
 
-def _for_each_shard(hosts: DataFrame) -> GroupedData:
-    """Group a copy of each host's row under each of its shards. Two steps keep one task from making them all."""
-    spans = hosts.withColumn("first", F.expr(f"explode(sequence(0L, shards - 1, {_FAN_OUT}))"))
-    shard = F.expr(f"explode(sequence(first, least(first + {_FAN_OUT}, shards) - 1))")
-    return spans.repartition("host", "first").withColumn("shard", shard).groupBy(*_SHARD)
 
+def _page_counts(substrings: np.ndarray, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct substrings, and how many pages have each among their ``grams``."""
+    vocabulary = Vocabulary(substrings)
+    positions, numbers = vocabulary.find(grams)
+    on_pages = distinct(numbers << 32 | np.searchsorted(offsets, positions, "right")) >> 32
+    return vocabulary.hashes, np.bincount(on_pages, minlength=len(vocabulary))
 
-def _of_host(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """The columns, each row led by the shard's ``host``, ``shards`` and ``host_pages``."""
-    first = (shard.select(["host", "shards", "host_pages"])[:1].to_pylist() or [{"host": 0, "shards": 0}])[0]
-    facts = {**first, "host_pages": first.get("host_pages") or len(shard)}
-    repeated = {name: np.full(len(columns["substring"]), value, np.int64) for name, value in facts.items()}
-    return pa.table({**repeated, **{name: values.view(np.int64) for name, values in columns.items()}})
 
+def _looked_up(grams: np.ndarray, substrings: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """For each gram, the pages of the substring that it equals, or zero."""
+    counts, (positions, numbers) = np.zeros(len(grams), np.int64), Vocabulary(substrings).find(grams)
+    counts[positions] = pages[np.argsort(substrings)][numbers]
+    return counts
 
-def _listed(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().view(np.uint64)
+
+def _lists(known: pa.Table) -> dict[int, list[np.ndarray]]:
+    """By template, its listed substrings and their pages."""
+    rows = known.filter(pc.is_valid(known["template"]))
+    listed = (list(map(_unsigned, repeats.values.flatten())) for repeats in rows["listed"])
+    return dict(zip(_unsigned(rows["template"]).tolist(), listed))
+
+
+def _unsigned(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return values.to_numpy().view(np.uint64)
 
 
 class _Shard:
     """The blocks of a shard's pages, and the pages' token streams end to end."""
 
-    def __init__(self, rows: pa.Table):
-        expand = zstandard.ZstdDecompressor().decompress
+    def __init__(self, rows: pa.Table, rule: BoilerplateRule):
+        self._rule, expand = rule, zstandard.ZstdDecompressor().decompress
         self.blocks = [list(map(Block._make, pickle.loads(expand(page)))) for page in rows["blocks"].to_pylist()]
         self._first_blocks = offsets_of(np.array(list(map(len, self.blocks)), np.int64))
         tagged = [f"{block.tag} {block.text}" for page in self.blocks for block in page]
         self._tokens = hash_words(pa.array(tagged, pa.large_string()))
         self.pages = Words(self._tokens.hashes, self._tokens.offsets[self._first_blocks])
-
-    def coverage(self, template: pa.Table, rule: BoilerplateRule) -> list[list[Coverage]]:
-        """Per page and block, given the host's common substrings and the number of pages with each."""
-        hashes, host_pages = _listed(template["substrings"]), sum(template["host_pages"].to_pylist()) or 1
-        starts, numbers = Vocabulary(hashes).find(self.pages.ngrams(rule.min_tokens))
-        repeats = _listed(template["pages"])[np.argsort(hashes)][numbers]
-        on_pages = np.ones(len(self._tokens.hashes))
-        for ahead in range(rule.min_tokens):
-            on_pages[starts + ahead] = np.maximum(on_pages[starts + ahead], repeats)
+        self._grams = self._main_grams = self.pages.ngrams(rule.min_tokens)
+        self._declared = np.array([is_declared_prose(block) for page in self.blocks for block in page], bool)
+
+    def undeclared_substrings(self) -> np.ndarray:
+        """Per token, the substring that starts there; zero if it lies wholly in an ``<article>``'s paragraphs."""
+        return self._touching(~self._declared)
+
+    def page_counts(self, substrings: np.ndarray, template: int, members: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings, and how many pages of one of the ``templates`` have each.
+
+        Below the host only main text counts, or an advert that quotes an article would take the quote from it.
+        """
+        grams = self._grams if template == _EVERY_PAGE else self._main_grams
+        return _page_counts(substrings, grams[self._positions(members)], self._offsets(members))
+
+    def tokens_of(self, members: list[int]) -> Words:
+        """The token streams of some of the pages."""
+        return Words(self.pages.hashes[self._positions(members)], self._offsets(members))
+
+    def templates(self, known: pa.Table) -> dict[tuple[int, int], list[int]]:
+        """The numbers of each template's pages, by the substring that names it and the host's pages with that.
+
+        Of the common blocks outside a page's main text, the one whose substrings are repeated most in all gives
+        its most widespread substring. What is universal on the host tells no template from another.
+        """
+        host_pages, counts = self._host_counts(known)
+        members = defaultdict(list, {(_EVERY_PAGE, host_pages): list(range(len(self.blocks)))})
+        telling, offsets = counts * (counts < self._universal_pages(host_pages)), self._tokens.offsets
+        weights, is_main = segment_sums(telling, offsets).tolist(), np.zeros(len(self._declared), bool)
+        for page, coverage in enumerate(self._coverage(counts, counts > telling, host_pages)):
+            blocks, first = self.blocks[page], int(self._first_blocks[page])
+            repeated = [n for n, on in enumerate(coverage, first) if weights[n] and on.common and not on.universal]
+            kept = set(main_blocks(blocks, coverage) if repeated else ())
+            is_main[first : first + len(blocks)] = [block.text in kept for block in blocks]
+            if around := [number for number in repeated if not is_main[number]]:
+                heaviest = max(around, key=weights.__getitem__)
+                span = slice(offsets[heaviest], offsets[heaviest + 1])
+                most = telling[span].max()
+                members[int(self._grams[span][telling[span] == most].min()), int(most)].append(page)
+        self._main_grams = self._touching(is_main)
+        return {key: pages for key, pages in members.items() if key[1] >= min(self._universal_pages(0), host_pages)}
+
+    def coverage(self, known: pa.Table) -> list[list[Coverage]]:
+        """Per page and block, given the repeats of the host and the lists of the templates."""
+        (host_pages, counts), lists = self._host_counts(known), _lists(known)
+        universal = np.zeros(len(counts), bool)
+        for (template, size), members in self.templates(known).items():
+            if template in lists:
+                positions = self._positions(members)
+                within = _looked_up(self._grams[positions], *lists[template])
+                positions, within = positions[within > 0], within[within > 0]
+                # The host comes first. A passage that it often quotes can fill a small template by chance, so a
+                # template must exceed the host's rate by four standard deviations.
+                by_chance = 0 if template == _EVERY_PAGE else size * counts[positions] / host_pages + 2 * size**0.5
+                universal[positions] |= within >= np.maximum(self._universal_pages(size), by_chance)
+                counts[positions] = np.maximum(counts[positions], within)
+        return self._coverage(counts, universal, host_pages)
+
+    def _touching(self, blocks: np.ndarray) -> np.ndarray:
+        touches = np.repeat(blocks, np.diff(self._tokens.offsets))
+        for _ in range(self._rule.min_tokens - 1):
+            touches[:-1] = touches[:-1] | touches[1:]
+        return self._grams * touches
+
+    def _offsets(self, members: list[int]) -> np.ndarray:
+        return offsets_of(np.diff(self.pages.offsets)[members])
+
+    def _positions(self, members: list[int]) -> np.ndarray:
+        return ranges(self.pages.offsets[members], np.diff(self.pages.offsets)[members])
+
+    def _universal_pages(self, pages: int) -> float:
+        return max(2 * self._rule.min_pages, self._rule.universal_share * pages)
+
+    def _host_counts(self, known: pa.Table) -> tuple[int, np.ndarray]:
+        """The host's pages, and per token how many of them repeat the undeclared substring that starts there."""
+        substrings, pages = _unsigned(known["substring"]), known["pages"].to_numpy()
+        real = substrings != _EVERY_PAGE
+        return pages[~real].item(), _looked_up(self.undeclared_substrings(), substrings[real], pages[real])
+
+    def _coverage(self, counts: np.ndarray, is_universal: np.ndarray, host_pages: int) -> list[list[Coverage]]:
+        """Per page and block, given for each token the pages with its substring and whether that is universal."""
+        starts, universal_starts = np.flatnonzero(counts), np.flatnonzero(is_universal)
+        on_pages, everywhere = np.ones(len(counts)), np.zeros(len(counts), bool)
+        for ahead in range(self._rule.min_tokens):
+            on_pages[starts + ahead] = np.maximum(on_pages[starts + ahead], counts[starts])
+            everywhere[universal_starts + ahead] = True
 
         # A block's tag helps to find repeats, but counts only if the block has no words.
         tags, sizes = self._tokens.offsets[:-1], np.diff(self._tokens.offsets)
-        on_pages, sizes = np.delete(on_pages, tags[sizes > 1]), np.maximum(sizes - 1, 1)
-        universal_pages = max(2 * rule.min_pages, rule.universal_share * host_pages)
+        on_pages, everywhere = np.delete(on_pages, tags[sizes > 1]), np.delete(everywhere, tags[sizes > 1])
+        sizes = np.maximum(sizes - 1, 1)
         # Copies of an article share its words among them. Words that are on every page belong to almost none.
         own = (1 - on_pages / (host_pages + 0.01)) / on_pages
         common, universal, own = (
-            segment_sums(values.astype(float), offsets_of(sizes)) / sizes
-            for values in (on_pages > 1, on_pages >= universal_pages, own)
+            segment_sums(values.astype(float), offsets_of(sizes)) / sizes for values in (on_pages > 1, everywhere, own)
         )
         blocks = list(map(Coverage, (common >= 0.5).tolist(), (universal >= 0.5).tolist(), own.tolist()))
         return [blocks[first:stop] for first, stop in zip(self._first_blocks, self._first_blocks[1:])]

@@ -39,7 +39,12 @@ def main_blocks(blocks: list[Block], coverage: list[Coverage]) -> list[str]:
     own_text = {number: size for number, size in own_text.items() if blocks[number].zone >= zone}
 
     body, run = _main_run(blocks, own_text, titles)
-    paragraphs = {number for number in run if blocks[number].family == body or _is_declared_prose(blocks[number])}
+    paragraphs = {number for number in run if blocks[number].family == body or is_declared_prose(blocks[number])}
+
+    # Copies of an article repeat its subheadings and lists too, but hardly more often than its paragraphs.
+    if all(common[number] and not universal[number] for number in paragraphs):
+        copied_share = max(own_share[number] for number in paragraphs) / 2
+        common = [repeated and share < copied_share for repeated, share in zip(common, own_share)]
 
     # Where the template resumes after the last paragraph, a smaller remainder is no longer the article.
     last_paragraph = max(paragraphs)
@@ -74,9 +79,10 @@ def _holds_most(part: list[int], whole: list[int], own_text: dict[int, float]) -
     return 2 * sum(map(own_text.get, part)) >= sum(map(own_text.get, whole))
 
 
-def _is_declared_prose(block: Block) -> bool:
+def is_declared_prose(block: Block) -> bool:
+    """Whether markup makes the block a paragraph of an article."""
     return block.zone == ARTICLE and block.tag in PROSE_TAGS
 
 
 def _is_furniture(block: Block) -> bool:
-    return block.zone == CHROME or block.link_share > 0.5 and (block.tag == "li" or not _is_declared_prose(block))
+    return block.zone == CHROME or block.link_share > 0.5 and (block.tag == "li" or not is_declared_prose(block))
