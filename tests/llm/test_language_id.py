@@ -53,6 +53,24 @@ def test_pruned_trees_from_a_sample_still_tell_languages_apart(spark):
     assert found.field("lang_pred").to_pylist() == ["aa", "bb"]
 
 
+def test_a_rare_language_keeps_its_tree_beside_many_large_ones(spark):
+    large = [(number, prose(number, 3000), f"large {number}") for number in range(12)]
+    rare, unseen = prose("rare", 40, "bb"), prose("unseen", 40, "bb")
+    profiles = learn_languages(documents(spark, [*large, (12, rare, "bb")]), max_nodes=1500)
+    assert profiles.code_lengths(pa.array([unseen]))[0, 0] == pytest.approx(textbook_bits([rare], unseen, 4))
+    assert keep_identified(documents(spark, [unseen]), profiles).count() == 1
+
+
+def test_pruned_counts_go_to_the_escape(spark):
+    training = ["abc"] * 9 + ["abd", "abe", "abf"]
+    rows = [(number, text, "aa") for number, text in enumerate(training)]
+    profiles = learn_languages(documents(spark, rows), order=2, max_nodes=6)
+    start, kept, cut, short = profiles.code_lengths(pa.array(["ab", "abc", "abd", "bd"])).ravel()
+    assert [kept, short] == pytest.approx([textbook_bits(training, text, 2) for text in ("abc", "bd")])
+    # After "ab", four kinds and three pruned uses of 16 escape; after "b" without "c", "d" is one of seven.
+    assert cut - start == pytest.approx(-math.log2(7 / 16 * 1 / 7))
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample_dir, "documents")}
     found = records(queries.document_languages(spark, sample_dir))

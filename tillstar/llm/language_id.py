@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.literals import constant
 from tillstar.llm.arrays import segment_sums
 from tillstar.llm.tasks import bounded_batches, bytes_of, readable, share, texts_of
+from tillstar.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -31,11 +32,18 @@ _BYTES_AT_ONCE = 2 << 20
 
 
 class ContextTree:
-    """One language's code lengths, from the ``counts`` of ascending ``grams`` that include all their suffixes."""
+    """One language's code lengths, from the ``counts`` of ascending ``grams`` that include all their suffixes.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        contexts, context_of, symbols = np.unique(grams >> 8, return_inverse=True, return_counts=True)
-        mass = np.bincount(context_of, counts) + symbols
+    ``pruned`` is, per gram, the mass that was cut from its context. It goes to the escape, by which the bytes
+    that were cut are now reached.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, pruned: np.ndarray):
+        contexts, first, context_of, symbols = np.unique(
+            grams >> 8, return_index=True, return_inverse=True, return_counts=True
+        )
+        escapes = symbols + pruned[first]
+        mass = np.bincount(context_of, counts) + escapes
 
         # After an escape the bytes of this context are ruled out, which leaves more to the others in the next
         # shorter one. That gain depends on this context alone, so it is booked with the escape. Below the empty
@@ -47,7 +55,7 @@ class ContextTree:
         last = np.iinfo(np.int64).max
         self._grams, self._contexts = np.append(grams, last), np.append(contexts, last)
         self._symbol_bits = -np.log2(counts / mass[context_of])
-        self._escape_bits = -np.log2(symbols / mass / (1 - ruled_out))
+        self._escape_bits = -np.log2(escapes / mass / (1 - ruled_out))
 
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The bits that the last byte of each gram takes after the up to ``order`` bytes before it."""
@@ -107,8 +115,10 @@ def learn_languages(
     """Grow a tree with contexts of up to ``order`` bytes for each non-null ``lang``.
 
     A language learns from the whole texts of about ``sample_documents`` of its documents, chosen by a hash of
-    their id. Together the trees keep their ``max_nodes`` most frequent nodes, which bounds what is collected
-    and broadcast; rare contexts then end at a shorter order. Null and empty texts add no counts.
+    their id. Each tree has ``max_nodes`` nodes to itself, so no language depends on the others. A larger tree
+    keeps its most frequent nodes, and beyond the budget all whose context is one byte or none; rare contexts
+    then end at a shorter order. What is collected and broadcast thus grows with the languages, not with the
+    documents. Null and empty texts add no counts.
     """
     if not 0 <= order <= 6:
         raise ValueError("a byte and its context must fit into 56 bits, so order must be from 0 to 6")
@@ -127,11 +137,10 @@ def learn_languages(
                         yield pa.record_batch({"lang": pa.repeat(language, len(kinds)), "gram": kinds, "uses": uses})
 
     counted = texts_of(sample, F.col("lang")).mapInArrow(count, "lang string, gram long, uses long")
-    totals = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    # A gram's suffixes are at least as frequent and are smaller numbers, so none is cut before it.
-    nodes = totals.orderBy(F.desc("uses"), "gram", "lang").limit(max_nodes).toArrow().sort_by("gram")
+    totals = materialize(counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "context_counts")
+    nodes = _within_budget(totals, order, max_nodes).toArrow().sort_by("gram")
     grown = (nodes.filter(pc.field("lang") == language) for language in sizes)
-    trees = [ContextTree(own["gram"].to_numpy(), own["uses"].to_numpy()) for own in grown]
+    trees = [ContextTree(*(own[name].to_numpy() for name in ("gram", "uses", "pruned"))) for own in grown]
     return LanguageProfiles(list(sizes), np.array(list(sizes.values())), trees, order)
 
 
@@ -159,6 +168,29 @@ def keep_identified(
     return documents.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
 
 
+def _within_budget(totals: DataFrame, order: int, max_nodes: int) -> DataFrame:
+    """The nodes that each language keeps, with the mass that is ``pruned`` from their contexts.
+
+    A histogram gives each language's cut-off, so that no task has to rank a whole tree.
+    """
+    # A gram's suffixes are at least as frequent and are smaller numbers, so none is cut before it.
+    merit = (256 * F.col("uses") - F.shiftright("gram", 8 * order)).alias("merit")
+    histogram, cutoffs = totals.groupBy("lang", merit).count().toArrow(), {}
+    for language in histogram["lang"].unique().to_pylist():
+        own = histogram.filter(pc.field("lang") == language).sort_by([("merit", "descending")])
+        beyond = own["merit"].to_numpy()[np.cumsum(own["count"].to_numpy()) > max_nodes]
+        cutoffs[language] = int(beyond.max(initial=0))
+    if not any(cutoffs.values()):
+        return totals.withColumn("pruned", F.lit(0))
+
+    kept = (F.col("gram") < 1 << 16) | (merit > F.try_element_at(constant(cutoffs, "map<string,bigint>"), "lang"))
+    contexts = totals.groupBy("lang", F.shiftright("gram", 8)).agg(
+        F.collect_list(F.when(kept, F.struct("gram", "uses"))).alias("nodes"),
+        F.sum(F.when(kept, 0).otherwise(F.col("uses") + 1)).alias("pruned"),
+    )
+    return contexts.select("lang", F.inline("nodes"), "pruned")
+
+
 def _prediction(documents: DataFrame, profiles: LanguageProfiles, text: Column) -> Column:
     shared = share(documents.sparkSession, profiles)
 
