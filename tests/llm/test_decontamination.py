@@ -85,6 +85,19 @@ def test_each_kind_of_leak_is_named(spark, index_bytes):
     assert_same_rows(clean.select("doc_id"), [(5,), (6,)])
 
 
+def test_short_items_leak_when_question_and_answer_are_both_there(spark):
+    # These quiz items and their copies are made up for the test.
+    novel, choice = "Who wrote the novel Pride and Prejudice?", "Is Oslo or Rome further north?"
+    texts = [f"{novel} Answer: Jane Austen", "Capital of Peru? Lima", f"{choice} Oslo", "Hund? Answer: dog"]
+    items = split_items(literal_rows(spark, enumerate(texts), "item_id long, text string"))
+    leaks = [f"{novel} Jane Austen", f"{novel} It was Jane Austen.", texts[1], f"{choice} Surely Oslo.", "Hund: dog"]
+    clean = [novel, f"{novel} {prose(2, 200)} Jane Austen", "the capital of Peru is not far from Lima", choice]
+    rows = documents(spark, [f"{prose(0, 125)} {text} {prose(1)}" for text in leaks + clean])
+    found = find_leaks(rows, items).where("leaked = 'question_and_answer'").select("doc_id", "item_id", "matched_words")
+    assert_same_rows(found, [(0, 0, 9), (1, 0, 9), (2, 1, 4), (3, 2, 7), (4, 3, 2)])
+    assert_same_rows(drop_contaminated(rows, items).select("doc_id"), [(5,), (6,), (7,), (8,)])
+
+
 def test_no_run_of_thirteen_words_escapes_wherever_it_lies(spark):
     draw = random.Random(0)
     items = [prose(f"item {number}", draw.randint(13, 300)) for number in range(60)]

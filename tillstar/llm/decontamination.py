@@ -22,10 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillstar.llm.arrays import portions, ranges
 from tillstar.llm.bm25 import InvertedIndex
 from tillstar.llm.tasks import bytes_of, readable, share, texts_of
-from tillstar.llm.words import Passages, canonical, hash_words
+from tillstar.llm.words import Passages, Words, canonical, hash_words
 from tillstar.sources.scratch import materialize
 
 _BATCH_BYTES = 2 << 20
+_MARKER = r"\banswer\s*:"
 _LEAK = {
     "item_id": pa.int64(),
     "bm25_score": pa.float64(),
@@ -45,6 +46,10 @@ class LeakRule:
     The question or the answer has leaked if ``part_share`` of its words are matched, provided that the item
     has ``evidence_words`` matched words or is matched whole. Otherwise ``fragment_words`` matched words
     make a leaked fragment. The evidence must lie within one passage of ``passage_words`` words.
+
+    However short they are, question and answer have also leaked if a passage has each of them verbatim. A
+    question shorter than a run may be a mere phrase, so its answer must follow directly. An "Answer:" between
+    the two belongs to neither.
     """
 
     run_words: int = 5
@@ -61,7 +66,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     several sentences. A single sentence has an empty answer.
     """
     text = readable("text")
-    endings = (r"\banswer\s*:", r"(?:\?\s|？)", r"(?:[.!]\s|[。！])")
+    endings = (_MARKER, r"(?:\?\s|？)", r"(?:[.!]\s|[。！])")
     cuts = (F.nullif(F.regexp_extract(text, rf"(?is)^(.*{ending})\s*\S", 1), F.lit("")) for ending in endings)
     asked = benchmark.select("item_id", text, F.coalesce(*cuts, text).alias("question"))
     return asked.selectExpr("item_id", "question", "substring(text, length(question) + 1) AS answer")
@@ -77,10 +82,10 @@ def find_leaks(
     ``question``, ``answer`` or ``fragment``.
 
     One index holds about ``index_bytes`` of item text, which bounds what is collected and broadcast. A larger
-    benchmark is searched in several passes. Null texts are empty. Empty texts and items shorter than
-    ``rule.run_words`` match nothing. Texts of any length are searched whole. Repeated documents and items
-    are each reported, null ids are carried along, and an empty table on either side gives no rows. Other
-    columns are ignored.
+    benchmark is searched in several passes. Null texts are empty. Empty texts match nothing, nor does a lone
+    question or answer shorter than ``rule.run_words``. Texts of any length are searched whole. Repeated documents
+    and items are each reported, null ids are carried along, and an empty table on either side gives no rows.
+    Other columns are ignored.
     """
     texts = texts_of(documents)
     passes = (texts.select("doc_id", F.inline(leaks("text"))) for leaks in _searches(items, rule, index_bytes))
@@ -103,7 +108,8 @@ def drop_contaminated(
 def _searches(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[Callable[[Column | str], Column]]:
     """For each index, a function from a text column to the list of its leaks."""
     whole = F.concat_ws(" ", readable("question"), readable("answer")).alias("text")
-    items = items.select(F.col("item_id").cast("long"), readable("question"), whole)
+    question = F.regexp_replace(readable("question"), rf"(?i){_MARKER}\s*\z", "").alias("question")
+    items = items.select(F.col("item_id").cast("long"), question, readable("answer"), whole)
     passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
 
     def search(number: int) -> Callable[[Column | str], Column]:
@@ -126,18 +132,27 @@ class _LeakFinder:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
-        self._question_words = np.diff(hash_words(canonical(items["question"].combine_chunks())).offsets)
-        words = hash_words(canonical(items["text"].combine_chunks()))
-        self._offsets, self._runs = words.offsets, words.ngrams(rule.run_words)
+        question, answer, words = (
+            hash_words(canonical(items[name].combine_chunks())) for name in ("question", "answer", "text")
+        )
+        self._words, self._offsets, self._runs = *words, words.ngrams(rule.run_words)
 
         lengths = np.diff(words.offsets)
-        parts = np.stack([self._question_words, lengths - self._question_words])
+        self._parts = parts = np.diff([question.offsets, answer.offsets])
         shorter_part = np.floor(rule.part_share * np.where(parts > 0, parts, lengths).min(axis=0)).astype(int)
         least_words = np.minimum(np.maximum(shorter_part, rule.evidence_words), lengths).clip(max=rule.fragment_words)
         # Each separate run of matched words has one pair fewer than it has words.
         least_pairs = least_words - least_words // rule.run_words
-        pairs = np.where(lengths >= rule.run_words, lengths - 1, 0)
-        self._index = InvertedIndex(words.ngrams(2)[ranges(words.offsets[:-1], pairs)], pairs, least_pairs)
+        answered = parts.all(axis=0)
+        least_pairs = np.where(answered, np.minimum(least_pairs, np.maximum(parts.sum(axis=0) - 2, 1)), least_pairs)
+        pairs = np.where(answered | (lengths >= rule.run_words), lengths - 1, 0)
+        terms = words.ngrams(2)[ranges(words.offsets[:-1], pairs)]
+
+        # Two single words that are copied without the marker between them would share no pair with their item.
+        bridged = (parts == 1).all(axis=0) & (lengths == 3)
+        ends = words.hashes[(words.offsets[:-1][bridged, None] + [0, 2]).ravel()]
+        terms = np.insert(terms, np.cumsum(pairs)[bridged], Words(ends, np.array([0, len(ends)])).ngrams(2)[::2])
+        self._index = InvertedIndex(terms, pairs + bridged, least_pairs)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """Query every passage of the texts, and verify each item against all passages that retrieved it."""
@@ -150,22 +165,43 @@ class _LeakFinder:
 
         runs, found = words.ngrams(self._rule.run_words), [[] for _ in range(len(texts))]
         for (row, item), scores in retrieved.items():
-            nearby = np.concatenate([runs[passages.start[passage] : passages.stop[passage]] for passage in scores])
-            if overlap := self._verify(item, nearby):
+            spans = [slice(passages.start[passage], passages.stop[passage]) for passage in scores]
+            verbatim = any(self._has_both_parts(item, words.hashes[span]) for span in spans)
+            if overlap := self._verify(item, np.concatenate([runs[span] for span in spans]), verbatim):
                 found[row].append({"item_id": self._ids[item], "bm25_score": max(scores.values()), **overlap})
         return found
 
-    def _verify(self, item: int, document_runs: np.ndarray) -> dict | None:
+    def _has_both_parts(self, item: int, passage: np.ndarray) -> bool:
+        """Whether the passage has the question verbatim and, outside it, the answer."""
+        words, (asked, answered) = self._words[self._offsets[item] : self._offsets[item + 1]], self._parts[:, item]
+        if not asked or not answered:
+            return False
+        question, answer = words[:asked], words[-answered:]
+        if asked < self._rule.run_words:
+            return bool(_starts(words, passage) or _starts(np.concatenate([question, answer]), passage))
+        answers = _starts(answer, passage)
+        return any(not -answered < reply - start < asked for start in _starts(question, passage) for reply in answers)
+
+    def _verify(self, item: int, document_runs: np.ndarray, verbatim: bool) -> dict | None:
         rule, runs = self._rule, self._runs[self._offsets[item] : self._offsets[item + 1]]
         shared = np.isin(runs, document_runs) & (runs != 0)
         matched = np.convolve(shared, np.ones(rule.run_words, bool))[: len(runs)]
+        asked, answered = self._parts[:, item]
+        parts = {"question": matched[:asked], "answer": matched[len(matched) - answered :]}
+        for part in parts.values():
+            part |= verbatim
         count = int(matched.sum())
 
-        parts = zip(("question", "answer"), np.split(matched, [self._question_words[item]]))
-        overlaps = {name: part.mean() for name, part in parts if len(part)}
-        convincing = count >= min(rule.evidence_words, len(matched))
+        overlaps = {name: part.mean() for name, part in parts.items() if len(part)}
+        convincing = verbatim or count >= min(rule.evidence_words, len(matched))
         leaked = [name for name, overlap in overlaps.items() if convincing and overlap >= rule.part_share]
         if not leaked and count < rule.fragment_words:
             return None
         shares = {f"{name}_overlap": overlap for name, overlap in overlaps.items()}
         return {"matched_words": count, **shares, "leaked": "_and_".join(leaked) or "fragment"}
+
+
+def _starts(words: np.ndarray, passage: np.ndarray) -> list[int]:
+    """Where the passage has the words in a row."""
+    candidates = np.flatnonzero(passage == words[0]).tolist()
+    return [start for start in candidates if np.array_equal(passage[start : start + len(words)], words)]
