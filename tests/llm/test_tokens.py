@@ -15,7 +15,7 @@ from tests.helpers import Stopped, assert_same_rows, records, stopping_at
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows
 from tillstar.llm import queries
 from tillstar.llm.packing import read_sequences, write_buckets
-from tillstar.llm.subwords import SubwordEncoder
+from tillstar.llm.subwords import BATCH_BYTES, SubwordEncoder
 from tillstar.llm.token_counts import TokenLedger
 from tillstar.sources.journal import Journal
 
@@ -119,3 +119,20 @@ def test_totals_of_odd_rows_and_empty_tables(spark, tmp_path, odd_documents, no_
 def test_sample_totals(spark, sample_dir, encoder):
     rows = [tuple(row.values())[:4] for row in sample_rows(sample_dir, "documents")]
     assert_same_rows(queries.token_totals(spark, sample_dir), recounted(rows, [encoder]))
+
+
+def test_a_packing_task_holds_few_texts_at_a_time(spark, tmp_path):
+    class Weighing:
+        """Gives each text one id: the size of the buffer that it came in."""
+
+        def encode(self, texts, end_id):
+            return np.full(len(texts), texts.buffers()[2].size, np.uint32), np.arange(len(texts) + 1)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, source, folder = spark.conf.get(setting), str(tmp_path / "texts"), str(tmp_path / "buckets")
+    spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text").write.parquet(source)
+    write_buckets(spark.read.parquet(source), folder, Weighing(), 1)
+
+    held = [int.from_bytes(row.ids, "little") for row in read_sequences(spark, folder).collect()]
+    assert len(held) == 300 and max(held) <= BATCH_BYTES
+    assert spark.conf.get(setting) == before

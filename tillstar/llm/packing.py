@@ -19,7 +19,7 @@ from tillstar.functions.literals import constant
 from tillstar.llm.arrays import offsets_of, owners, ranges
 from tillstar.llm.joins import MAX_BROADCAST_KEYS, key_table
 from tillstar.llm.subwords import BATCH_BYTES, SubwordEncoder, pack_ids
-from tillstar.llm.tasks import bounded_batches, share, texts_of
+from tillstar.llm.tasks import bounded_batches, bounded_transfers, share, texts_of
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary, writer long, serial long, length long"
 
@@ -64,7 +64,9 @@ def write_buckets(
 
     # With no more writers than this, their counts per bucket can be broadcast when the pieces are numbered.
     pieces = texts_of(documents).coalesce(MAX_BROADCAST_KEYS // len(sizes)).mapInArrow(decompose, _PIECES)
-    pieces.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, None, "length", "zstd")
+    # The text that fills a batch runs past the limit; with room for it, a batch is seldom cut a second time.
+    with bounded_transfers(documents.sparkSession, BATCH_BYTES * 7 // 8):
+        pieces.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, None, "length", "zstd")
 
 
 def read_sequences(spark: SparkSession, folder: str, batch_tokens: int = 1 << 20) -> DataFrame:

@@ -90,6 +90,8 @@ class SubwordEncoder:
         known = len(self._words)
         # Codes are given in order of appearance, so the remembered words keep their positions.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # The hash table just freed is the largest thing that a batch needs.
+        pa.default_memory_pool().release_unused()
         codes, new = coded.indices[known:], coded.dictionary[known:]
         marked = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False) & self.ends_word.any()
         learned = pa.concat_arrays([self._encode_words(new.filter(marked == kind), kind) for kind in (False, True)])

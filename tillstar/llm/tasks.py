@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import portions
 from tillstar.operators.sizing import spread
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable(column: str) -> Column:
     """The text as valid UTF-8, with null as the empty text."""
@@ -30,8 +33,25 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: i
     for batch in batches:
         for rows in portions(bytes_of(batch[column])[1], max_bytes):
             yield batch[rows]
-    # Spark reuses the worker, whose next task may need this memory for NumPy instead of Arrow.
-    pa.default_memory_pool().release_unused()
+            # Arrow keeps what it has freed, where NumPy cannot use it for the next portion or the worker's next task.
+            pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def bounded_transfers(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Have the jobs that run meanwhile send a batch to Python as soon as it holds ``max_bytes``.
+
+    A batch lies outside the heap twice in the JVM and once in the worker, however finely the task cuts it.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() <= max_bytes:
+        yield
+        return
+    before = spark.conf.get(_TRANSFER_BYTES)
+    spark.conf.set(_TRANSFER_BYTES, max_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_TRANSFER_BYTES, before)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
