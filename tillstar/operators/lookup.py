@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import fits_broadcast
+from tillstar.operators.sizing import fits_driver
 
 # Bounds both the number of keys treated as hot and the number of pieces that each is cut into.
 MAX_SALTS = 1_000
@@ -16,17 +16,18 @@ MAX_SALTS = 1_000
 def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]], spread_by: str) -> DataFrame:
     """Left-join each ``(table, key columns)`` to ``rows``.
 
-    A table within the session's broadcast limit is joined plainly, which does not shuffle ``rows``. If
-    instead ``rows`` are that small, as in a micro-batch, the table is cut down to their keys before it
-    is shuffled. Otherwise one pass over ``rows`` finds the hot keys, and those are salted by the
-    ``spread_by`` column, which should be close to unique.
+    A table that is within the session's broadcast limit when unpacked is joined plainly, which does not
+    shuffle ``rows``. If instead ``rows`` are that small, as in a micro-batch, the table is cut down to their
+    keys before it is shuffled. Otherwise neither passes through the driver: one pass over ``rows`` finds the
+    hot keys, and those are salted by the ``spread_by`` column, which should be close to unique.
     """
     joins, large = [], []
     for table, on in lookups:
-        if not fits_broadcast(table):
-            if fits_broadcast(wanted := rows.select(*on).distinct()):
+        if not fits_driver(table):
+            if fits_driver(wanted := rows.select(*on).distinct()):
                 table = table.join(wanted, list(on), "left_semi")
             else:
+                table = table.hint("merge")
                 large.append(tuple(on))
         joins.append((table, on))
     hot = dict(zip(large, hot_keys(_cross_section(rows, spread_by), *large))) if large else {}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from tillstar.operators.sizing import join_side
 from tillstar.sources.journal import Journal
 from tillstar.sources.schemas import record
 from tillstar.sources.scratch import scratch_folder
@@ -211,6 +212,7 @@ def _with_upsert_columns(schema: StructType) -> StructType:
 
 def _untouched(base: DataFrame, changes: DataFrame, version: dict) -> DataFrame:
     """The base rows whose key was not upserted. History out of the upserts' reach is not shuffled."""
+    changes = join_side(changes.select(*version["key"]))
     same_key = [base[name].eqNullSafe(changes[name]) for name in version["key"]]
     column, since = version["dated_by"], version["since"]
     if column is None or since is None:
