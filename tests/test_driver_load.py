@@ -1,11 +1,16 @@
 """Tables that grow with the input stay out of the driver, although their files are within the broadcast limit."""
 
+from datetime import datetime, timezone
+
 import pytest
 
-from tests.helpers import counting_rows, settings
+from tests.helpers import counting_rows, frame, settings
+from tillstar.operators.history import apply_snapshot
 from tillstar.operators.lookup import look_up
 from tillstar.operators.sizing import fits_broadcast
 from tillstar.sources.table import Table
+from tillstar.warehouse.dimensions import with_product_details
+from tillstar.warehouse.keys import DEVICE, KeyRegistry, member_ids
 
 MEMBERS = 20_000
 
@@ -35,3 +40,25 @@ def test_upserted_keys_are_not_collected(spark, tmp_path, members):
     with counting_rows(spark) as totals:
         assert table.read().count() == MEMBERS
     assert totals["driver_bytes"] < 16 * MEMBERS
+
+
+def test_registered_keys_are_not_collected(spark, tmp_path, members):
+    registry, devices = KeyRegistry(spark, str(tmp_path / "keys")), members.selectExpr("id AS device_id")
+    registry.register(member_ids({DEVICE: devices}))
+    with counting_rows(spark) as totals:
+        registry.register(member_ids({DEVICE: devices}), run=2)
+        keys = registry.keyed_members(DEVICE, devices).selectExpr("count(DISTINCT device_key)", "max(device_key)")
+        assert keys.first() == (MEMBERS, MEMBERS)
+    assert totals["driver_bytes"] < 16 * MEMBERS
+
+
+def test_open_versions_and_crawled_products_are_not_collected(spark, tmp_path, members):
+    history = Table(spark, str(tmp_path / "history"))
+    apply_snapshot(history, members, "id", ["number"], datetime(2024, 1, 1, tzinfo=timezone.utc))
+    named = members.selectExpr("id AS product_id", "'Ring' AS product_name")
+    crawled = frame(spark, "raw_product", []).unionByName(named, allowMissingColumns=True)
+    with counting_rows(spark) as totals:
+        apply_snapshot(history, members, "id", ["number"], datetime(2024, 1, 2, tzinfo=timezone.utc))
+        products = with_product_details(named.select("product_id"), crawled)
+        assert history.read().count() == products.where("product_name = 'Ring'").count() == MEMBERS
+    assert totals["driver_bytes"] < 16 * MEMBERS

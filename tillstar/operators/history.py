@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import DAY, period
+from tillstar.operators.sizing import join_side
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.table import Table
 
@@ -37,7 +38,7 @@ def _changed_versions(current: DataFrame, source: DataFrame, key: str, watched:
     unchanged = " AND ".join(["_open IS NOT NULL", *(f"{column} <=> _open.{column}" for column in watched)])
     opened = f"struct({', '.join(source.columns)}, {now} AS valid_from, timestamp(NULL) AS valid_to)"
     closed = f"if(_open IS NULL, NULL, struct(_open.*, {now} AS valid_to))"
-    changed = source.join(earlier, key, "left").where(f"NOT ({unchanged})")
+    changed = source.join(join_side(earlier), key, "left").where(f"NOT ({unchanged})")
     return changed.selectExpr(f"inline(array_compact(array({opened}, {closed})))")
 
 

@@ -17,6 +17,7 @@ from tillstar.functions.currency import currency_code, currency_name, currency_s
 from tillstar.functions.text import normalize
 from tillstar.functions.times import END_OF_TIME, date_key, utc_date
 from tillstar.functions.urls import web_domain
+from tillstar.operators.sizing import join_side
 from tillstar.warehouse.staging import stage_ip_locations, stage_products
 
 PLACE = ("country_code", "country_name", "region_name", "city_name")
@@ -100,7 +101,7 @@ def with_product_details(rows: DataFrame, crawled: DataFrame) -> DataFrame:
     columns = ("product_name", "product_url", "final_url")
     details = stage_products(crawled).groupBy("product_id").agg(*(F.max(name).alias(name) for name in columns))
     name = F.expr("coalesce(product_name, 'Unknown Product ' || product_id)")
-    return rows.join(details, "product_id", "left").withColumn("product_name", name)
+    return rows.join(join_side(details), "product_id", "left").withColumn("product_name", name)
 
 
 def products(events: DataFrame, crawled: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import look_up
+from tillstar.operators.sizing import join_side
 from tillstar.sources.table import Table
 from tillstar.warehouse.facts import SALES_SOURCE, sales_fact, stamp
 from tillstar.warehouse.keys import KeyRegistry, all_member_ids
@@ -82,7 +83,7 @@ def load_sales(
     if lookback:
         rewritten = stored.where(f"order_datetime_utc > timestamp_seconds({start})")
         taken = (
-            taken.join(rewritten.selectExpr(*LINE_KEY, "first_run AS _inserted_by"), list(LINE_KEY), "left")
+            taken.join(join_side(rewritten.selectExpr(*LINE_KEY, "first_run AS _inserted_by")), list(LINE_KEY), "left")
             .withColumn("first_run", F.coalesce("_inserted_by", "first_run"))
             .drop("_inserted_by")
         )

@@ -17,6 +17,7 @@ from tillstar.events import CHECKOUT
 from tillstar.functions.currency import currency_code
 from tillstar.operators.lookup import look_up
 from tillstar.operators.numbering import number_rows, number_series
+from tillstar.operators.sizing import join_side
 from tillstar.sources.table import Table
 from tillstar.warehouse.dimensions import NAMED_PRODUCTS, PLACE, address_places
 
@@ -105,7 +106,9 @@ class KeyRegistry:
         """
         members = mentions.where("member_id IS NOT NULL").distinct()
         if self._table.exists():
-            members = members.join(self._table.read(), ["dimension", "member_id"], "left_anti")
+            # Spark would repeat an anti join for each part of the mentions.
+            keyed = members.join(join_side(self._table.read()), ["dimension", "member_id"], "left")
+            members = keyed.where("member_key IS NULL").select("dimension", "member_id")
         in_use = self._table.progress().get("last_keys")
         numbered = number_series(members, "dimension", ["member_id"], "member_key", in_use)
         entries = numbered.rows.selectExpr("member_id", "member_key", f"{run} AS first_run", "dimension")
@@ -121,7 +124,7 @@ class KeyRegistry:
 
     def keyed_members(self, dimension: Dimension, members: DataFrame) -> DataFrame:
         """Put the key before each member of a dimension."""
-        keyed = members.join(self.keys_of(dimension, "_id"), F.expr(f"_id = {dimension.member_id}"), "left")
+        keyed = members.join(join_side(self.keys_of(dimension, "_id")), F.expr(f"_id = {dimension.member_id}"), "left")
         return keyed.selectExpr(dimension.key, *members.columns)
 
     def keyed_lines(self, lines: DataFrame) -> DataFrame:
