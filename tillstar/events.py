@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import spread_by_key
+
 CHECKOUT = "checkout_success"
 PRODUCT_VIEW = "view_product_detail"
 OPTION_CHOICE = "select_product_option"
@@ -29,9 +31,10 @@ def of_type(events: DataFrame, *types: str) -> DataFrame:
 def without_copies(events: DataFrame) -> DataFrame:
     """One row per event. Files that are delivered again bring exact copies, so any of them will do.
 
-    Copies are combined before the shuffle, and Spark shuffles only the columns that are used later.
+    Copies are dropped after the shuffle, in tasks of bounded size. Combining them before it would sort every
+    file split whole, unpacked, for the few copies within it. Spark shuffles only the columns that are used later.
     """
-    return events.dropDuplicates(["event_id"])
+    return spread_by_key(events, "event_id").dropDuplicates(["event_id"])
 
 
 def latest(value: Column | str) -> Column:

@@ -11,6 +11,9 @@ _SMALLEST_TASK_BYTES = 64 * 1024
 # Rows take about this many times more room in memory than in compressed files.
 _UNPACKING = 10
 
+# The share of compressed files that one task sorts: a few hundred megabytes in memory.
+_SORT_BYTES = 32 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, which derives from the sizes of the files read."""
@@ -46,6 +49,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def spread_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each ``key`` together, in more than the session's partitions if those would grow too large."""
+    tasks = estimated_bytes(rows) // _SORT_BYTES + 1
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(key)
+    return rows.repartition(tasks, key)
+
+
 def spread_unsplittable(rows: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:
     """Deal out the rows of gzip files, which one task each must read, if one exceeds half a core's share."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
