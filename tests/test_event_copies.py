@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, event, frame, write_tables
 from tillstar.events import without_copies
 from tillstar.operators import sizing
-from tillstar.sources.inputs import read_events
+from tillstar.sources.inputs import input_path, read_events
+from tillstar.sources.table import Table
+from tillstar.streaming.raw_layer import keep_clean_events
+from tillstar.streaming.runner import event_stream
 
 EVENTS = [event(f"e{number}") for number in range(2_000)]
 
@@ -29,3 +32,16 @@ def test_more_events_get_more_tasks(spark, delivered_twice):
     kept = without_copies(read_events(spark, delivered_twice))
     assert max(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()) < len(EVENTS) / 12
     assert_same_rows(kept, frame(spark, "raw_event", EVENTS))
+
+
+def test_a_large_micro_batch_gets_more_tasks(spark, tmp_path, delivered_twice):
+    stream = event_stream(spark, input_path(delivered_twice, "raw_event"))
+    clean = keep_clean_events(stream, Table(spark, str(tmp_path / "clean"))).read()
+    assert max(size for _, size in clean.groupBy(F.input_file_name()).count().collect()) < len(EVENTS) / 12
+    assert_same_rows(clean, frame(spark, "raw_event", EVENTS))
+
+
+def test_events_need_not_have_a_known_size(spark, delivered_twice):
+    unsized = spark.createDataFrame([("a",), ("b",), ("a",)], "event_id string")
+    assert_same_rows(without_copies(unsized), [("a",), ("b",)])
+    assert without_copies(event_stream(spark, input_path(delivered_twice, "raw_event"))).isStreaming

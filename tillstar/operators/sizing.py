@@ -14,6 +14,9 @@ _UNPACKING = 10
 # The share of compressed files that one task sorts: a few hundred megabytes in memory.
 _SORT_BYTES = 32 * 1024 * 1024
 
+# A larger estimate is Spark's stand-in for a size that it does not know, as of a batch from a message queue.
+_CREDIBLE_BYTES = 1 << 45
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, which derives from the sizes of the files read."""
@@ -50,9 +53,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each ``key`` together, in more than the session's partitions if those would grow too large."""
-    tasks = estimated_bytes(rows) // _SORT_BYTES + 1
-    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    """Bring the rows of each ``key`` together, in more than the session's partitions if those would grow too large.
+
+    A micro-batch of files has their size. A stream, or rows of unknown size, get the session's partitions.
+    """
+    size = 0 if rows.isStreaming else estimated_bytes(rows)
+    tasks = size // _SORT_BYTES + 1
+    if size > _CREDIBLE_BYTES or tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return rows.repartition(key)
     return rows.repartition(tasks, key)
 
