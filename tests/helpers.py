@@ -124,7 +124,7 @@ def stopping_at(monkeypatch, owner, method, when=lambda *args, **kwargs: True):
 def counting_rows(spark):
     """Give a counter that afterwards holds the rows which tasks ``read`` from files and ``shuffled`` meanwhile.
 
-    ``driver_bytes`` is the size of all that they sent to the driver.
+    ``driver_bytes`` is the size of all that they sent to the driver, ``shuffled_bytes`` of all that they shuffled.
     """
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
@@ -134,4 +134,4 @@ def counting_rows(spark):
     for stage in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
         attempt = context.statusStore().lastStageAttempt(stage)
         totals.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
-        totals.update(driver_bytes=attempt.resultSize())
+        totals.update(driver_bytes=attempt.resultSize(), shuffled_bytes=attempt.shuffleWriteBytes())

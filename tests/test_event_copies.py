@@ -1,18 +1,25 @@
 """Copies of events are dropped by tasks whose share does not grow with the table."""
 
+import random
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, event, frame, write_tables
+from tests.helpers import arrow_table, assert_same_rows, counting_rows, event, frame, write_tables
 from tillstar.events import without_copies
 from tillstar.operators import sizing
 from tillstar.sources.inputs import input_path, read_events
+from tillstar.sources.schemas import DATED_EVENT
 from tillstar.sources.table import Table
 from tillstar.streaming.raw_layer import keep_clean_events
 from tillstar.streaming.runner import event_stream
 
 EVENTS = [event(f"e{number}") for number in range(2_000)]
 
+PAYLOAD_BYTES = 2_000
+
 
 @pytest.fixture
 def delivered_twice(spark, tmp_path, monkeypatch):
@@ -22,6 +29,29 @@ def delivered_twice(spark, tmp_path, monkeypatch):
     return folder
 
 
+@pytest.fixture
+def clean_after(spark, tmp_path):
+    """A function that delivers files of events as one micro-batch and gives the clean table."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(*files):
+        for events in files:
+            pq.write_table(arrow_table("raw_event", events), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        return keep_clean_events(event_stream(spark, str(inbox)), Table(spark, str(tmp_path / "clean"))).read()
+
+    return deliver
+
+
+def wide_events(prefix, **columns):
+    """A hundred events with made-up payloads that a shuffle cannot compress."""
+    noise = random.Random(prefix)
+    return [
+        event(f"{prefix}-{number}", payload_json=f'"{noise.randbytes(PAYLOAD_BYTES // 2).hex()}"', **columns)
+        for number in range(100)
+    ]
+
+
 def test_no_file_split_is_sorted_before_the_shuffle(spark, tmp_path, capsys):
     without_copies(read_events(spark, write_tables(tmp_path, {"raw_event": EVENTS}))).explain()
     _, before_shuffle = capsys.readouterr().out.split("Exchange")
@@ -45,3 +75,59 @@ def test_events_need_not_have_a_known_size(spark, delivered_twice):
     unsized = spark.createDataFrame([("a",), ("b",), ("a",)], "event_id string")
     assert_same_rows(without_copies(unsized), [("a",), ("b",)])
     assert without_copies(event_stream(spark, input_path(delivered_twice, "raw_event"))).isStreaming
+
+
+def test_only_files_with_copies_are_shuffled(spark, as_if_large, clean_after):
+    files = [wide_events(number) for number in range(40)]
+    for batch in (files[:20], files[20:]):
+        with counting_rows(spark) as totals:
+            clean = clean_after(*batch, files[0])
+        assert totals["shuffled_bytes"] < 4 * len(files[0]) * PAYLOAD_BYTES
+    assert_same_rows(clean, frame(spark, "raw_event", sum(files, [])))
+
+
+def test_only_the_days_with_copies_of_a_long_file_are_shuffled(spark, as_if_large, clean_after):
+    days = [wide_events(day, export_date=date(2024, 1, day)) for day in range(1, 21)]
+    with counting_rows(spark) as totals:
+        clean = clean_after(sum(days, days[0]))
+    assert totals["shuffled_bytes"] < 4 * len(days[0]) * PAYLOAD_BYTES
+    assert_same_rows(clean, frame(spark, "raw_event", sum(days, [])))
+
+
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_a_batch_with_copies_nowhere_or_everywhere_needs_no_third_read(spark, clean_after, deliveries):
+    with counting_rows(spark) as totals:
+        clean = clean_after(*deliveries * [EVENTS])
+    assert totals["read"] <= 2 * deliveries * len(EVENTS)
+    assert_same_rows(clean, frame(spark, "raw_event", EVENTS))
+
+
+def test_a_batch_keeps_one_row_per_id_however_odd_its_rows(clean_after):
+    later = date(2024, 1, 2)
+    clean = clean_after(
+        [event("redated"), event("bare", None, None, export_date=None), event("single", export_date=later)],
+        [event("redated", export_date=later), event("bare", None, None, export_date=None)],
+        [event(None), event("edited", ip="a", export_date=later)],
+        [event(None, ip="b"), event("edited", ip="b", export_date=None)],
+        [],
+    )
+    assert_same_rows(clean.select("event_id"), [("redated",), ("bare",), ("single",), ("edited",), (None,)])
+
+
+def test_odd_rows_of_later_batches_meet_the_stored_ids(clean_after):
+    assert clean_after([]).count() == 0
+    clean_after([event("redated"), event("undated", export_date=None), event(None)])
+    assert clean_after([]).count() == 3
+    again = [event("redated", export_date=date(2024, 1, 2)), event("undated", export_date=None)]
+    clean = clean_after(again, [event("new"), event(None)])
+    assert_same_rows(clean.select("event_id"), [("redated",), ("undated",), ("new",), (None,), (None,)])
+
+
+@pytest.mark.parametrize("sources", [1, 2])
+def test_a_stream_that_must_be_parsed_is_read_once(spark, tmp_path, sources):
+    frame(spark, "raw_event", 2 * EVENTS).write.json(str(tmp_path / "lines"))
+    first, second = (spark.readStream.schema(DATED_EVENT).json(str(tmp_path / "lines")) for _ in range(2))
+    with counting_rows(spark) as totals:
+        clean = keep_clean_events(first if sources == 1 else first.union(second), Table(spark, str(tmp_path / "clean")))
+    assert totals["read"] == sources * 2 * len(EVENTS)
+    assert_same_rows(clean.read(), frame(spark, "raw_event", EVENTS))
