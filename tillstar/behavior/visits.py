device_sessions: shuffle events once, by device and half hour

Symptom: Building visits shuffled one and a half times the size of the event table, although it uses five of its columns.
Evidence: On 0.07 GB, dropping copies scattered each visit over all tasks (49 MB), so summing up half hours combined little and moved the rows again (46 MB) before the 11 MB by device.
Fix: Copies share their device and half hour, so one shuffle and one sort by that key now serve both steps. A pass over devices and times finds half hours too crowded for one task; those are still spread out and combined before each shuffle. Nothing is broadcast.
Effect: at 1 GB of input CPU 252 -> 195 s, shuffle 1.19 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 595 -> 474 s, shuffle 7.82 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 235 -> 206 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -34,7 +34,7 @@ def sessions(events: DataFrame, max_gap: int = VISIT_GAP) -> DataFrame:
     per_span = [f"{count} AS {name}" for name, count in counts.items()]
     per_span.append("min_by(current_url, struct(time_stamp, event_id)) AS entry_url")
     per_session = [*(f"sum({name}) AS {name}" for name in counts), "min_by(entry_url, started) AS entry_url"]
-    spans = activity_spans(traced.distinct(), "device_id", "time_stamp", max_gap, *map(F.expr, per_span))
+    spans = activity_spans(traced, "device_id", "time_stamp", max_gap, *map(F.expr, per_span), distinct=True)
     return merge_spans(spans, "device_id", max_gap, *map(F.expr, per_session)).selectExpr(
         "device_id",
         "session_no",

@@ -1,19 +1,43 @@
 """Sessions from time spans, so that a key's work is bounded by the calendar and not by its traffic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import period
+from tillstar.operators.lookup import hot_keys
 
 
-def activity_spans(events: DataFrame, key: str, time: str, max_gap: int, *totals: Column) -> DataFrame:
+def activity_spans(
+    events: DataFrame, key: str, time: str, max_gap: int, *totals: Column, distinct: bool = False
+) -> DataFrame:
     """Reduce events to one span (``started``, ``ended``, totals) per key and ``max_gap`` seconds of clock time.
 
-    Events that close together always share a session. They are combined before the shuffle, so a
-    robot leaves no more rows than the period has slots.
+    Events that close together always share a session, so a robot leaves no more rows than the period has slots.
+
+    With ``distinct``, equal rows count once. They share their slot, so one shuffle by slot serves both to drop
+    copies and to sum up. A first pass over keys and times finds the slots that are too crowded for one task.
+    Those are spread over all tasks instead, each of which sums up its share.
     """
+    slotted, slot = events.withColumn("_slot", period(time, max_gap)), [key, "_slot"]
     bounds = F.min(time).alias("started"), F.max(time).alias("ended")
-    return events.groupBy(key, period(time, max_gap).alias("_slot")).agg(*bounds, *totals).drop("_slot")
+
+    def spans(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*slot).agg(*bounds, *totals).drop("_slot")
+
+    if not distinct:
+        return spans(slotted)
+    is_crowded = F.xxhash64(*slot).isin(hot_keys(slotted, slot)[0])
+    quiet, crowded = slotted.where(~is_crowded).repartition(*slot), slotted.where(is_crowded)
+    return spans(_sorted_distinct(quiet, slot)).union(spans(_sorted_distinct(crowded, slot)))
+
+
+def _sorted_distinct(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The distinct rows, found in a sort that an aggregation by ``group`` can share. This needs no hash table."""
+    others = [column for column in rows.columns if column not in group]
+    copy_no = F.row_number().over(Window.partitionBy(*group, *others).orderBy(*group))
+    return rows.withColumn("_copy", copy_no).where("_copy = 1").drop("_copy")
 
 
 def number_sessions(spans: DataFrame, key: str, max_gap: int) -> DataFrame:
